@@ -1,0 +1,78 @@
+"""Audits of what gets loaded: staging constraints, and agreement between the two sales facts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.cleaning.feeds import FEEDS, RawFeeds
+from starloom.functions.dates import key_to_month
+from starloom.functions.money import TOTAL, total
+from starloom.operators.matching import union_all
+from starloom.operators.quality import length_violations, unique_violations
+from starloom.plans.lines import clean_line_source
+from starloom.plans.schemas import STAGING_TABLES
+from starloom.plans.star import open_star
+
+# The longest values, in characters, that the reporting database's staging columns accept.
+LENGTH_LIMITS = {
+    "user_data_all": {"user_id": 30, "name": 200, "street": 200},
+    "orders_clean": {"order_id": 100, "user_id": 30},
+    "product_list": {"product_id": 30, "product_name": 255},
+    "campaign_data": {"campaign_id": 30, "campaign_name": 255},
+    "staff_data": {"staff_id": 30, "name": 255, "street": 255},
+    "merchant_data": {"merchant_id": 30, "name": 255, "street": 255},
+    "fact_line_item_src": {"product_name": 255},
+}
+
+# The columns that should identify a row; repeats abort a load or inflate the facts.
+UNIQUE_KEYS = {
+    "product_list": ["product_id", "product_name"],
+    "campaign_data": ["campaign_id"],
+    "orders_clean": ["order_id"],
+    "order_delays_clean": ["order_id"],
+    "transactional_campaign_clean": ["order_id"],
+    "order_with_merchant_clean": ["order_id"],
+}
+
+
+def staging_constraint_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the rows bound for staging that break each length limit and uniqueness rule."""
+    feeds = RawFeeds(spark, input_dir)
+    checks = []
+    for rule, violations, constraints in [
+        ("length", length_violations, LENGTH_LIMITS),
+        ("unique", unique_violations, UNIQUE_KEYS),
+    ]:
+        for table, constraint in constraints.items():
+            feed = STAGING_TABLES[table].feed
+            rows = feeds.clean(feed) if feed in FEEDS else clean_line_source(feeds)
+            checks.append(
+                violations(rows, constraint).selectExpr(
+                    f"'{table}' AS table_name", "column_name", f"'{rule}' AS rule", "violations"
+                )
+            )
+    return union_all(checks)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the totals of the line fact and the order fact, and the orders that differ."""
+    star = open_star(spark, folder)
+    amounts = union_all(
+        [
+            star.lines().select("order_id", "date_key", "line_amount"),
+            star.orders().select("order_id", "date_key", "order_amount"),
+        ]
+    )
+    return (
+        amounts.groupBy(key_to_month().alias("month_key"), "order_id")
+        .agg(total("line_amount").alias("by_lines"), total("order_amount").alias("by_order"))
+        .groupBy("month_key")
+        .agg(
+            total("by_lines").alias("line_total"),
+            total("by_order").alias("order_total"),
+            (total("by_order") - total("by_lines")).cast(TOTAL).alias("difference"),
+            F.count("*").alias("order_count"),
+            F.expr("count_if(by_lines != by_order) AS orders_off"),
+        )
+    )
