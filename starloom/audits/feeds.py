@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS, RawFeeds
-from starloom.functions.text import null_if_token, trim
+from starloom.functions.text import trimmed_or_null
 from starloom.operators.matching import union_all, union_labelled
 from starloom.operators.quality import normalize_text
 from starloom.sources.raw import FILE_ORDER
@@ -94,8 +94,7 @@ def approx_feed_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def profile_text(raw: DataFrame) -> DataFrame:
     """One row per column, from one pass in which each task hands on only a few small sketches."""
     values = {column: f"{column}_value" for column in raw.columns}
-    rows = raw.withColumns({value: trim(column) for column, value in values.items()})
-    rows = rows.withColumns({value: null_if_token(value) for value in values.values()})
+    rows = raw.withColumns({value: trimmed_or_null(column) for column, value in values.items()})
     profiles = [
         F.struct(
             F.lit(column).alias("column_name"),

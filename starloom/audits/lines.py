@@ -1,4 +1,4 @@
-"""Audits of order lines: lost pairs, products that don't match the list, and prices off it."""
+"""Audits of order lines: lost pairs, products and prices off the list, totals that disagree."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import RawFeeds
-from starloom.functions.money import total
-from starloom.operators.matching import last_per_key, pick_preferred
-from starloom.operators.skew import is_small, salted_join
-from starloom.plans.lines import count_products, pair_lines_in_file_order, pairing_summary
+from starloom.functions.dates import key_to_month
+from starloom.functions.money import TOTAL, total
+from starloom.operators.matching import last_per_key, pick_preferred, union_all
+from starloom.operators.skew import salted_join
+from starloom.plans.lines import count_products, lines_in_file_order, pairing_summary
+from starloom.plans.star import open_star
 
 
 def line_pairing_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def product_match_report(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.count("*").alias("line_rows"))
     )
     listed = {"list_row_no": "row_no", "list_name": "product_name", "product_type": "product_type"}
-    hot = [] if is_small(products) else feeds.hot("line_products", "product_id")
+    hot = feeds.hot("line_products", "product_id")
     matched = pick_preferred(sold, products, "product_id", "product_name", "row_no", listed, hot)
     return matched.selectExpr(
         *sold.columns,
@@ -46,8 +48,8 @@ def catalog_price_variance(spark: SparkSession, input_dir: str) -> DataFrame:
     feeds = RawFeeds(spark, input_dir)
     products = feeds.clean("products").selectExpr("row_no", "product_id", "price AS list_price")
     list_prices = last_per_key(products, ["product_id"], ["row_no"])
-    lines = pair_lines_in_file_order(spark, input_dir).where("status = 'paired'")
-    hot = [] if is_small(products) else feeds.hot("line_products", "product_id")
+    lines = lines_in_file_order(feeds).where("status = 'paired'")
+    hot = feeds.hot("line_products", "product_id")
     return (
         salted_join(lines, list_prices, "product_id", hot_left=hot)
         .groupBy("product_id", "list_price")
@@ -60,3 +62,26 @@ def catalog_price_variance(spark: SparkSession, input_dir: str) -> DataFrame:
             total(F.expr("(unit_price - list_price) * quantity")).alias("variance_amount"),
         )
     )
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the totals of the line fact and the order fact, and the orders that differ."""
+    star = open_star(spark, folder)
+    amounts = union_all(
+        [
+            star.lines().select("order_id", "date_key", "line_amount"),
+            star.orders().select("order_id", "date_key", "order_amount"),
+        ]
+    )
+    return (
+        amounts.groupBy(key_to_month().alias("month_key"), "order_id")
+        .agg(total("line_amount").alias("by_lines"), total("order_amount").alias("by_order"))
+        .groupBy("month_key")
+        .agg(
+            total("by_lines").alias("line_total"),
+            total("by_order").alias("order_total"),
+            (total("by_order") - total("by_lines")).cast(TOTAL).alias("difference"),
+            F.count("*").alias("order_count"),
+            F.expr("count_if(by_lines != by_order) AS orders_off"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import RawFeeds
@@ -11,7 +11,7 @@ from starloom.functions.text import pad_id
 from starloom.operators.matching import last_per_key, union_labelled
 from starloom.operators.ordering import number_within
 from starloom.operators.quality import normalize_text
-from starloom.operators.skew import hot_keys, is_small, salted_join
+from starloom.operators.skew import hot_keys, salted_join
 from starloom.operators.versions import VERSION_ORDER
 from starloom.plans.dimensions import VERSIONED_FEEDS
 
@@ -43,11 +43,8 @@ def late_arriving_members(spark: SparkSession, input_dir: str) -> DataFrame:
 def version_history_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The members with versions on one day, at one instant, or filed out of time order."""
     feeds = RawFeeds(spark, input_dir)
-    histories = {
-        member: _history_faults(feeds.clean(feed).withColumnRenamed(f"{member}_id", "member_id"))
-        for member, feed in VERSIONED_FEEDS.items()
-    }
-    return union_labelled("dimension", histories)
+    faults = {member: _history_faults(feeds, member) for member in VERSIONED_FEEDS}
+    return union_labelled("dimension", faults)
 
 
 def staff_id_padding_repair(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def staff_id_padding_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     def padded(assignments: DataFrame) -> DataFrame:
         return assignments.withColumn("padded_id", pad_id("staff_id", STAFF_PREFIX))
 
-    hot = [] if is_small(names) else hot_keys(feeds.raw("order_merchants"), "padded_id", padded)
+    hot = hot_keys(feeds.raw("order_merchants"), "padded_id", padded)
     found = salted_join(padded(feeds.clean("order_merchants")), latest, "padded_id", "left", hot)
     # Listed ids are all padded, so an id that padding changes can't be listed as it stands.
     return found.where("staff_name IS NULL OR padded_id != staff_id").selectExpr(
@@ -74,10 +71,13 @@ def user_alignment_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         F.col("source_file").isin(USER_FILE, *USER_SIDE_FILES)
     )
 
-    def row_of(file_name: str):
+    def row_of(file_name: str) -> Column:
         return F.max(F.when(F.col("source_file") == file_name, F.struct("user_id", "name")))
 
-    sides = [F.struct(F.lit(f).alias("side_file"), row_of(f).alias("side")) for f in USER_SIDE_FILES]
+    sides = [
+        F.struct(F.lit(name).alias("side_file"), row_of(name).alias("side"))
+        for name in USER_SIDE_FILES
+    ]
     return (
         rows.groupBy("row_no")
         .agg(row_of(USER_FILE).alias("main"), F.array(*sides).alias("sides"))
@@ -101,26 +101,33 @@ def _unlisted_uses(feeds: RawFeeds, member: str) -> DataFrame:
     key = f"{member}_id"
     uses = feeds.clean(using_feed).select(key, "order_id").dropna()
     master = feeds.checked(master_feed).groupBy(key).agg(F.bool_and("is_issue").alias("rejected"))
-    hot = [] if is_small(feeds.raw(master_feed)) else feeds.hot(using_feed, key)
     return (
-        salted_join(uses, master, key, "left", hot)
+        salted_join(uses, master, key, "left", feeds.hot(using_feed, key))
         .where("rejected IS NOT FALSE")
         .selectExpr(f"{key} AS member_id", "order_id", "rejected IS TRUE AS is_rejected")
     )
 
 
-def _history_faults(versions: DataFrame) -> DataFrame:
-    versions = versions.select("member_id", *VERSION_ORDER)
+def _history_faults(feeds: RawFeeds, member: str) -> DataFrame:
+    feed, key = VERSIONED_FEEDS[member], f"{member}_id"
+    versions = number_within(
+        feeds.clean(feed).selectExpr(f"{key} AS member_id", *VERSION_ORDER),
+        ["member_id"],
+        VERSION_ORDER,
+        "version_no",
+        previous=VERSION_ORDER,
+        hot=feeds.hot(feed, key),
+    )
+    is_same_day = F.to_date("creation_date") == F.to_date("previous_creation_date")
     return (
-        number_within(versions, ["member_id"], VERSION_ORDER, "version_no", previous=VERSION_ORDER)
-        .groupBy("member_id")
+        versions.groupBy("member_id")
         .agg(
-            F.expr("count(*) AS versions"),
-            F.expr("count_if(date(creation_date) = date(previous_creation_date)) same_day_versions"),
+            F.count("*").alias("versions"),
+            F.count_if(is_same_day).alias("same_day_versions"),
             F.expr("count_if(creation_date = previous_creation_date) AS same_instant_versions"),
             F.expr("count_if(row_no < previous_row_no) AS out_of_order_versions"),
-            F.expr("date(min(creation_date)) AS first_day"),
-            F.expr("date(max(creation_date)) AS last_day"),
+            F.to_date(F.min("creation_date")).alias("first_day"),
+            F.to_date(F.max("creation_date")).alias("last_day"),
         )
         .where("same_day_versions > 0 OR out_of_order_versions > 0")
     )

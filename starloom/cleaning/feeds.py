@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.cleaning import campaigns, members, transactions
 from starloom.operators.quality import clean_rows, flag_issues
-from starloom.operators.skew import hot_keys
+from starloom.operators.skew import HotKeys, hot_keys
 from starloom.sources.raw import read_raw
 
 
@@ -94,29 +94,38 @@ FEEDS = {
 }
 
 
-class CleanFeeds(Protocol):
-    """What the warehouse is built from: raw feeds cleaned on the fly, or the staging tables."""
+class CleanFeeds(ABC):
+    """What the warehouse is built from: raw feeds cleaned on the fly, or stored clean rows."""
 
-    spark: SparkSession
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._hot: dict[str, dict[str, HotKeys]] = {}
 
+    @abstractmethod
     def clean(self, feed: str) -> DataFrame:
         """A feed's clean rows."""
 
-    def hot(self, feed: str, key: str = "order_id") -> list:
+    def hot(self, feed: str, key: str = "order_id") -> HotKeys:
         """The values of `key` that hold too many of a feed's clean rows for one task."""
+        return self._hot.setdefault(feed, {}).setdefault(key, self._find_hot(feed, key))
+
+    def _forget_hot(self, feed: str) -> None:
+        self._hot.pop(feed, None)
 
+    def _find_hot(self, feed: str, key: str) -> HotKeys:
+        return hot_keys(self.clean(feed), key)
 
-class RawFeeds:
+
+class RawFeeds(CleanFeeds):
     """The feeds of one input folder, cleaned on demand. `replaced` stands in for raw tables."""
 
     def __init__(
         self, spark: SparkSession, input_dir: str, replaced: Mapping[str, DataFrame] | None = None
     ):
-        self.spark = spark
+        super().__init__(spark)
         self.input_dir = str(input_dir)
         self._raw = dict(replaced or {})
         self._clean: dict[str, DataFrame] = {}
-        self._hot: dict[tuple[str, str], list] = {}
 
     def raw(self, feed: str) -> DataFrame:
         """A feed as delivered."""
@@ -125,22 +134,24 @@ class RawFeeds:
             self._raw[feed] = read_raw(self.spark, self.input_dir, rules.raw_table, rules.optional)
         return self._raw[feed]
 
+    def replace(self, feed: str, raw: DataFrame) -> RawFeeds:
+        """The same feeds, one of them with other raw rows."""
+        return RawFeeds(self.spark, self.input_dir, {**self._raw, feed: raw})
+
     def where(self, feed: str, condition: Column) -> RawFeeds:
         """The same feeds, one of them with only the raw rows that meet a condition."""
-        return RawFeeds(self.spark, self.input_dir, {**self._raw, feed: self.raw(feed).where(condition)})
+        return self.replace(feed, self.raw(feed).where(condition))
 
     def checked(self, feed: str) -> DataFrame:
         """All of a feed's typed rows, with `is_issue`."""
         return FEEDS[feed].checked(self.raw(feed))
 
     def clean(self, feed: str) -> DataFrame:
-        """A feed's clean rows."""
         if feed not in self._clean:
             self._clean[feed] = FEEDS[feed].clean(self.raw(feed))
         return self._clean[feed]
 
-    def hot(self, feed: str, key: str = "order_id") -> list:
-        """The values of `key` that hold too many of a feed's clean rows for one task."""
-        if (feed, key) not in self._hot:
-            self._hot[feed, key] = hot_keys(self.raw(feed), key, prepare=FEEDS[feed].clean)
-        return self._hot[feed, key]
+    def _find_hot(self, feed: str, key: str) -> HotKeys:
+        # A sample of the customer files has no rows that line up, so it can't be cleaned.
+        prepare = members.main_user_rows if feed == "users" else FEEDS[feed].clean
+        return hot_keys(self.raw(feed), key, prepare)

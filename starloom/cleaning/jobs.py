@@ -6,10 +6,15 @@ Each job types one feed, writes its clean rows and its issue rows to separate fo
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.cleaning.campaigns import parse_campaigns_legacy, type_order_campaigns_legacy
-from starloom.cleaning.feeds import RawFeeds
+from starloom.cleaning.feeds import FEEDS, RawFeeds
+from starloom.concurrency import run_together
+from starloom.operators.matching import summarise_each
 from starloom.operators.quality import flag_issues
 from starloom.sources.files import output_folder
 from starloom.sources.raw import read_raw
@@ -123,3 +128,14 @@ def legacy_clean_order_campaigns(
     """Type campaign offers by the older rules, under which any null is an issue."""
     offers = type_order_campaigns_legacy(read_raw(spark, input_dir, "raw_order_campaigns"))
     return write_cleaned(flag_issues(offers), "legacy_order_campaigns", output_dir).rows
+
+
+def export_cleaned_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every feed's clean and issue rows as CSV for the departments, and count them back."""
+    folder = f"{output_folder(spark, output_dir)}/exports"
+    exports = [partial(clean_feed, spark, feed, input_dir, folder, "csv") for feed in FEEDS]
+    flags = [written.rows.select("is_issue") for written in run_together(spark, exports)]
+    counts = ["count_if(NOT is_issue) AS clean_rows", "count_if(is_issue) AS issue_rows"]
+    return summarise_each("feed", dict(zip(FEEDS, flags)), *map(F.expr, counts)).drop("row_count")

@@ -49,6 +49,11 @@ def user_file(raw: DataFrame, file_name: str) -> DataFrame:
     return raw.where(F.col("source_file") == file_name)
 
 
+def main_user_rows(raw: DataFrame) -> DataFrame:
+    """The rows of the customer file that defines the users' versions."""
+    return user_file(raw, USER_FILE).selectExpr("row_no", *USER_COLUMNS)
+
+
 def merge_user_files(raw: DataFrame) -> DataFrame:
     """Attach job and card to each user version by row position, and cross-check the names.
 
@@ -56,8 +61,8 @@ def merge_user_files(raw: DataFrame) -> DataFrame:
     that they are still aligned: `name_mismatch` is true if a side file lacks the row or names
     someone else.
     """
-    users = user_file(raw, USER_FILE).selectExpr("row_no", *USER_COLUMNS, "false AS _mismatch")
-    users = normalize_text(users, untrimmed=USER_COLUMNS)
+    users = normalize_text(main_user_rows(raw), untrimmed=USER_COLUMNS)
+    users = users.withColumn("_mismatch", F.lit(False))
     for file_name, columns in USER_SIDE_FILES.items():
         side = user_file(raw, file_name).selectExpr("row_no", *columns, "name _name", "true _found")
         other_name = F.isnotnull("_name") & ~F.equal_null("_name", trim("name"))

@@ -9,19 +9,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
 
-def run_together(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call `work` on every item concurrently, wait for all, and raise the first failure.
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the steps concurrently, wait for all, and return their results or the first failure.
 
     The threads inherit the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

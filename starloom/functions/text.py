@@ -6,11 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property. Spark's own trim removes blanks only.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
 )
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 
 # How the departments' exports spell a missing value.
@@ -32,15 +31,14 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def null_if_token(column: str) -> Column:
-    """Turn already trimmed text that spells "missing" into null."""
-    return F.expr(f"CASE WHEN {column} NOT IN {MISSING_TOKENS} THEN {column} END")
+def trimmed_or_null(column: str) -> Column:
+    """A column's trimmed text, or null if that is a spelling of "missing"."""
+    return _unless_missing(column, keep_padding=False)
 
 
-def null_if_missing(column: str) -> Column:
-    """Turn text that trims to a spelling of "missing" into null; leave other text untouched."""
-    trimmed = f"btrim({column}, '{WHITE_SPACE}')"
-    return F.expr(f"CASE WHEN {trimmed} NOT IN {MISSING_TOKENS} THEN {column} END")
+def untrimmed_or_null(column: str) -> Column:
+    """A column's text as it is, or null if it trims to a spelling of "missing"."""
+    return _unless_missing(column, keep_padding=True)
 
 
 def whole_match(text: Column | str, pattern: str) -> Column:
@@ -71,3 +69,16 @@ def pad_id(text: Column | str, prefix: str, width: int = 5) -> Column:
     digits = F.regexp_extract(text, rf"\A\Q{prefix}\E([0-9]{{1,{width}}})\z", 1)
     padded = F.concat(F.lit(prefix), F.lpad(null_if_empty(digits), width, "0"))
     return F.coalesce(padded, text)
+
+
+def _unless_missing(column: str, keep_padding: bool) -> Column:
+    last_byte = f"substr(binary({column}), -1)"
+    trimmed = f"btrim({column}, '{WHITE_SPACE}')"
+    # Most values start and end with visible ASCII, which is far cheaper to see than to trim.
+    return F.expr(
+        f"""CASE
+            WHEN {column} > '!' AND {column} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'
+                AND {column} NOT IN {MISSING_TOKENS} THEN {column}
+            WHEN {trimmed} NOT IN {MISSING_TOKENS} THEN {column if keep_padding else trimmed}
+        END"""
+    )

@@ -1,68 +1,49 @@
-"""Bring the stored line fact up to date after new and late order files, month by month."""
+"""Bring the stored facts up to date after new and late order files, month by month.
+
+The lists of months that are collected here are bounded by the calendar.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.cleaning.feeds import FEEDS, RawFeeds
+from starloom.cleaning.feeds import RawFeeds
 from starloom.concurrency import run_together
 from starloom.functions.dates import key_to_month, month_key, parse_date
 from starloom.functions.money import total
+from starloom.functions.text import trimmed_or_null
 from starloom.operators.ordering import surrogate_keys
+from starloom.operators.skew import fits_broadcast
 from starloom.plans.dimensions import late_products, late_users
+from starloom.plans.facts import campaign_fact, order_fact
 from starloom.plans.lines import clean_line_source
+from starloom.plans.schemas import key_column
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.files import checkpoint
 from starloom.sources.tables import MONTH, stage
 
 
-def reload_months(warehouse: Warehouse, feeds: RawFeeds, arrived: DataFrame) -> list[int]:
-    """Rewrite the months of the line fact to which newly arrived raw order rows add lines.
-
-    `feeds` holds everything delivered so far, `arrived` included. A month is rebuilt from all its
-    orders and replaced only if it differs from the stored one, so a replay writes nothing. Returns
-    the months written. The lists of months are bounded by the calendar.
-    """
-    arrived_months = _months(FEEDS["orders"].clean(arrived).select(key_to_month().alias(MONTH)))
-    affected = _orders_of_months(feeds, arrived_months)
-    source = stage(clean_line_source(affected))
-    listed_products = warehouse.read("dim_product").where("NOT is_late").select("product_id")
-    placeholders = {
-        "dim_user": late_users(affected.clean("orders"), warehouse.read("dim_user").where("user_key > 0")),
-        "dim_product": late_products(source, listed_products).join(
-            warehouse.read("dim_product"), ["product_id", "product_name"], "left_anti"
-        ),
-    }
-    run_together(feeds.spark, lambda table: _extend(warehouse, table, placeholders[table]), placeholders)
-
-    stored = warehouse.read("fact_line_item").where(F.col(MONTH).isin(arrived_months))
-    rebuilt_counts = source.groupBy(key_to_month().alias(MONTH)).count()
-    changed = _months(rebuilt_counts.subtract(stored.groupBy(MONTH).count()))
-    if changed:
-        lines = warehouse.build("fact_line_item", affected, source.where(key_to_month().isin(changed)))
-        warehouse.replace_months("fact_line_item", lines)
-    return changed
-
-
-def reload_changed_fact_months(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    first_new_file: str = "order_data_2023-07",
+def reload_fact_months(
+    spark: SparkSession, input_dir: str, output_dir: str, first_new_file: str
 ) -> DataFrame:
-    """Load the line fact from the order files before `first_new_file`, then add the others.
+    """Add the order files from `first_new_file` on to a warehouse, rewriting only their months.
 
-    Returns each month's rows before and after, its amount, and whether its files were replaced.
+    Returns the line fact's rows per month before and after, its amount, and whether the month's
+    files were replaced.
     """
     feeds = RawFeeds(spark, input_dir)
-    is_new = F.col("source_file") >= first_new_file
     warehouse = Warehouse(spark, output_dir)
-    warehouse.load_through("fact_line_item", feeds.where("orders", ~is_new))
     before = checkpoint(_month_summary(warehouse))
-    reload_months(warehouse, feeds, feeds.raw("orders").where(is_new))
+    arrived = feeds.where("orders", F.col("source_file") >= first_new_file).clean("orders")
+    reload_line_months(warehouse, feeds, arrived)
+    if warehouse.has("fact_orders"):
+        reload_order_months(warehouse, feeds, arrived)
     earlier = before.selectExpr(MONTH, "rows AS rows_before", "a_file AS file_before")
-    return _month_summary(warehouse).join(earlier, MONTH, "left").selectExpr(
+    compared = _month_summary(warehouse).join(earlier, MONTH, "left")
+    return compared.selectExpr(
         MONTH,
         "coalesce(rows_before, 0) AS rows_before",
         "rows AS rows_after",
@@ -71,20 +52,76 @@ def reload_changed_fact_months(
     )
 
 
+def reload_line_months(warehouse: Warehouse, feeds: RawFeeds, arrived: DataFrame) -> None:
+    """Rewrite the months of the line fact to which newly arrived clean order rows add lines.
+
+    `feeds` holds everything delivered so far, `arrived` included. A month is rebuilt from all its
+    orders and replaced only if it has grown, so a replay writes nothing.
+    """
+    months = _months(arrived.select(key_to_month().alias(MONTH)))
+    affected = _feeds_of_months(feeds, months)
+    source = stage(clean_line_source(affected))
+    _add_placeholders(warehouse, affected.clean("orders"), source)
+
+    stored = warehouse.read("fact_line_item").where(F.col(MONTH).isin(months))
+    rebuilt_counts = source.groupBy(key_to_month().alias(MONTH)).count()
+    if changed := _months(rebuilt_counts.subtract(stored.groupBy(MONTH).count())):
+        lines = source.where(key_to_month().isin(changed))
+        warehouse.replace_months("fact_line_item", warehouse.build("fact_line_item", feeds, lines))
+
+
+def reload_order_months(warehouse: Warehouse, feeds: RawFeeds, arrived: DataFrame) -> None:
+    """Roll up again every month in which an order of the arrived rows has a header.
+
+    A repeated header changes its order's rows in all these months, not only in its own.
+    """
+    headers = feeds.clean("orders").join(arrived.select("order_id"), "order_id", "left_semi")
+    months = _months(headers.select(key_to_month().alias(MONTH)))
+    lines = warehouse.read("fact_line_item").where(F.col(MONTH).isin(months))
+    orders = order_fact(lines, feeds, warehouse.read("dim_campaign"))
+    warehouse.replace_months("fact_orders", orders)
+    if warehouse.has("fact_campaigns"):
+        stored = warehouse.read("fact_orders").where(F.col(MONTH).isin(months))
+        warehouse.replace_months("fact_campaigns", campaign_fact(stored))
+
+
 def _months(rows: DataFrame) -> list[int]:
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
 
 
-def _orders_of_months(feeds: RawFeeds, months: list[int]) -> RawFeeds:
-    """The feeds with only those order rows that are dated in the given months."""
-    return feeds.where("orders", month_key(parse_date("transaction_date")).isin(months))
+def _feeds_of_months(feeds: RawFeeds, months: list[int]) -> RawFeeds:
+    """The feeds with only the order rows of some months.
+
+    If these orders are few, the lines of all others are dropped at the scan. Otherwise they are
+    paired too, and fall away for lack of a header.
+    """
+    feeds = feeds.where("orders", month_key(parse_date("transaction_date")).isin(months))
+    wanted = stage(feeds.clean("orders").selectExpr("order_id AS wanted_id"))
+    if fits_broadcast(wanted):
+        is_wanted = trimmed_or_null("order_id") == F.col("wanted_id")
+        for feed in ("line_products", "line_prices"):
+            feeds = feeds.replace(feed, feeds.raw(feed).join(wanted, is_wanted, "left_semi"))
+    return feeds
+
+
+def _add_placeholders(warehouse: Warehouse, orders: DataFrame, source: DataFrame) -> None:
+    users, products = warehouse.read("dim_user"), warehouse.read("dim_product")
+    unlisted_products = late_products(source, products.where("NOT is_late"))
+    placeholders = {
+        "dim_user": late_users(orders, users.where("user_key > 0")),
+        "dim_product": unlisted_products.join(products, ["product_id", "product_name"], "anti"),
+    }
+    steps = [partial(_extend, warehouse, table, new) for table, new in placeholders.items()]
+    run_together(warehouse.spark, steps)
 
 
 def _extend(warehouse: Warehouse, table: str, members: DataFrame) -> None:
     """Add members to a dimension under keys above all that it has."""
-    key = table.removeprefix("dim_") + "_key"
-    taken = warehouse.read(table).agg(F.max(key)).first()[0] or 0
-    warehouse.append(table, surrogate_keys(members, members.columns, key, above=taken))
+    members = checkpoint(members)
+    if not members.isEmpty():
+        key = key_column(table)
+        taken = warehouse.read(table).agg(F.max(key)).first()[0] or 0
+        warehouse.append(table, surrogate_keys(members, members.columns, key, above=taken))
 
 
 def _month_summary(warehouse: Warehouse) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.cleaning.feeds import RawFeeds
+from starloom.cleaning.feeds import CleanFeeds, RawFeeds
 from starloom.cleaning.transactions import type_assignments
 from starloom.operators.matching import last_per_key, union_all
 from starloom.operators.ordering import number_rows, number_within
-from starloom.operators.skew import hot_keys
-from starloom.operators.versions import lookup_version, match_kind, version_history
+from starloom.operators.skew import HotKeys, hot_keys, salted_join
+from starloom.operators.versions import lookup_version, match_kind
+from starloom.plans.dimensions import member_history
 from starloom.plans.lines import assigned_orders
+from starloom.plans.warehouse import Warehouse
 from starloom.sources.batches import UpsertTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import FILE_ORDER, read_raw
@@ -31,8 +33,7 @@ class AssignmentTable:
 
         A file that an order's row already reflects is ignored, so a replay changes nothing.
         """
-        rows = type_assignments(raw).where("order_id IS NOT NULL")
-        delivered = last_per_key(rows, ["order_id", "source_file"], ["row_no"]).selectExpr(
+        delivered = _deliveries(raw).selectExpr(
             "order_id",
             "merchant_id",
             "staff_id",
@@ -41,23 +42,26 @@ class AssignmentTable:
             "0L AS revisions",
             "true AS is_new",
         )
-        stored = self.table.read(matching=rows.select("order_id"))
+        stored = self.table.read(matching=type_assignments(raw).select("order_id"))
         applied = stored.selectExpr("order_id", "last_file AS applied_file")
-        new = delivered.join(applied, "order_id", "left").where(
+        hot = hot_keys(raw, "order_id", prepare=_deliveries)
+        new = salted_join(delivered, applied, "order_id", "left", hot).where(
             "applied_file IS NULL OR last_file > applied_file"
         )
-        self.table.upsert(_fold(union_all([stored, new]), hot=_hot(raw)), self.table.next_batch())
+        self.table.upsert(_fold(union_all([stored, new]), hot), self.table.next_batch())
 
     def complete(self) -> DataFrame:
         """The orders whose last delivery names both a merchant and a staff member."""
         return self.table.read().dropna(subset=["merchant_id", "staff_id"])
 
 
-def _hot(raw: DataFrame) -> list:
-    return hot_keys(raw, "order_id", prepare=type_assignments)
+def _deliveries(raw: DataFrame) -> DataFrame:
+    """What each file says about each order: its last row for it."""
+    rows = type_assignments(raw).where("order_id IS NOT NULL")
+    return last_per_key(rows, ["order_id", "source_file"], ["row_no"])
 
 
-def _fold(deliveries: DataFrame, hot: list) -> DataFrame:
+def _fold(deliveries: DataFrame, hot: HotKeys) -> DataFrame:
     """Fold each order's stored row and new deliveries into one row; untouched orders drop out."""
     ids = deliveries.withColumn("ids", F.struct("merchant_id", "staff_id"))
     return (
@@ -98,12 +102,13 @@ def upsert_order_merchants(
     return assignments.complete()
 
 
-def orders_to_rekey(orders: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The assigned order rows that two sets of clean merchant versions resolve differently."""
-    for age, versions in [("old", before), ("new", after)]:
+def orders_to_rekey(feeds: CleanFeeds, earlier_history: DataFrame) -> DataFrame:
+    """The order rows whose merchant version differs between an earlier history and the feeds'."""
+    orders = assigned_orders(feeds, "inner")
+    day, hot = F.col("transaction_date"), feeds.hot("order_merchants", "merchant_id")
+    for age, history in [("old", earlier_history), ("new", member_history(feeds, "merchant"))]:
         columns = {f"{age}_merchant_row_no": "row_no", f"{age}_from": "effective_from"}
-        history = version_history(versions, "merchant_id")
-        orders = lookup_version(orders, history, "merchant_id", F.col("transaction_date"), columns)
+        orders = lookup_version(orders, history, "merchant_id", day, columns, hot)
     return orders.where("NOT old_merchant_row_no <=> new_merchant_row_no").select(
         *FILE_ORDER,
         "order_id",
@@ -115,14 +120,7 @@ def orders_to_rekey(orders: DataFrame, before: DataFrame, after: DataFrame) -> D
     )
 
 
-def rekey_orders_after_late_versions(
-    spark: SparkSession, input_dir: str, arrives_late: str = "row_no % 2 != 0"
-) -> DataFrame:
-    """The orders that must point at another merchant version once the late versions are there.
-
-    `arrives_late` is a condition on clean merchant rows.
-    """
-    feeds = RawFeeds(spark, input_dir)
-    merchants = feeds.clean("merchants")
-    on_time = merchants.where(f"({arrives_late}) IS NOT TRUE")
-    return orders_to_rekey(assigned_orders(feeds, "inner"), on_time, merchants)
+def find_orders_to_rekey(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The orders that merchant versions delivered since the warehouse was loaded would move."""
+    loaded = Warehouse(spark, output_dir).read("dim_merchant")
+    return orders_to_rekey(RawFeeds(spark, input_dir), loaded)

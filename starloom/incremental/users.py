@@ -9,7 +9,7 @@ from starloom.cleaning.feeds import RawFeeds
 from starloom.operators.matching import union_all
 from starloom.operators.ordering import surrogate_keys
 from starloom.operators.versions import HISTORY_COLUMNS, history_changes
-from starloom.plans.dimensions import describe_users, user_dimension
+from starloom.plans.dimensions import describe_users, late_users, unknown_member
 from starloom.plans.schemas import DIMENSIONS
 from starloom.sources.batches import UpsertTable
 from starloom.sources.files import checkpoint, output_folder
@@ -20,43 +20,42 @@ _COLUMNS = DIMENSIONS["dim_user"] + ", creation_date timestamp_ntz"
 
 
 class UserDimension:
-    """A user dimension that is built once and then merged into."""
+    """A user dimension under an output folder that grows load by load.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, _COLUMNS, key=["user_key"])
+    A version is known by its `row_no`, so later deliveries must continue the numbering.
+    """
 
-    def create(self, users: DataFrame, orders: DataFrame) -> None:
-        """Build the dimension from clean users and orders, unless it exists."""
-        if self.table.next_batch() == 0:
-            self.table.upsert(user_dimension(users, orders), 0)
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.table = UpsertTable(spark, f"{output_dir}/merged_dim_user", _COLUMNS, ["user_key"])
 
-    def merge(self, users: DataFrame) -> None:
-        """Merge in clean user versions, new or back-dated; known ones change nothing.
+    def merge(self, users: DataFrame, orders: DataFrame | None = None) -> int:
+        """Merge in clean user versions, new or back-dated, and return the number of this load.
 
         Only the histories of the arriving users are recomputed, and only changed rows are
-        written. A user's placeholder is removed once a real version is there.
+        written, so known versions change nothing. Unlisted users of clean `orders` get a
+        placeholder, which is removed once a real version is there.
         """
-        stored = self.table.read(matching=users.select("user_id").distinct())
+        load = self.table.next_batch()
+        stored = self.table.read(matching=users.select("user_id"))
         real = stored.where("member_kind = 'real'")
         delivered = [c for c in real.columns if c not in ("user_key", *HISTORY_COLUMNS)]
-        changes = checkpoint(history_changes(real, describe_users(users).select(delivered), "user_id"))
-        # Keys of removed placeholders aren't given out again: older facts may still hold them.
-        taken = self.table.ever_written().agg(F.max("user_key")).first()[0] or 0
-        new = changes.where("user_key IS NULL").drop("user_key")
-        keyed = surrogate_keys(new, ["row_no"], "user_key", above=taken)
-        self.table.upsert(
-            union_all([changes.where("user_key IS NOT NULL"), keyed]),
-            self.table.next_batch(),
-            removed=stored.where("member_kind = 'late'"),
-        )
+        changes = [history_changes(real, describe_users(users).select(delivered), "user_id")]
+        if orders is not None:
+            listed = union_all([self.table.ever_written().where("user_key > 0"), users])
+            changes.append(late_users(orders, listed))
+        if load == 0:
+            changes.append(unknown_member(users.sparkSession, "user"))
+        keyed = self._with_keys(checkpoint(union_all(changes)))
+        self.table.upsert(keyed, load, removed=stored.where("member_kind = 'late'"))
+        return load
 
-    def compared_with_first_load(self) -> DataFrame:
-        """Every row's interval, whether merges inserted, updated or kept it, and its first key."""
+    def changes_since(self, load: int) -> DataFrame:
+        """Every row's interval and key, and what the loads from `load` on did to it."""
         identity = F.struct("user_id", "member_kind", "row_no").alias("identity")
-        first = self.table.read(before=1).select(
+        before = self.table.read(before=load).select(
             identity, F.expr("user_key AS previous_key"), F.expr("effective_to AS previous_to")
         )
-        compared = self.table.read().select("*", identity).join(first, "identity", "left")
+        compared = self.table.read().select("*", identity).join(before, "identity", "left")
         return compared.selectExpr(
             "user_id",
             "version_no",
@@ -72,20 +71,19 @@ class UserDimension:
             "previous_key",
         )
 
+    def _with_keys(self, changes: DataFrame) -> DataFrame:
+        # Keys of removed placeholders aren't given out again: older facts may still hold them.
+        taken = self.table.ever_written().agg(F.max("user_key")).first()[0] or 0
+        new = changes.where("user_key IS NULL").drop("user_key")
+        keyed = surrogate_keys(new, ["user_id", "version_no"], "user_key", above=taken)
+        return changes.where("user_key IS NOT NULL").unionByName(keyed)
 
-def merge_dim_user(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    arrives_late: str = "row_no % 2 != 0",
-) -> DataFrame:
-    """Build the user dimension, merge in the versions that arrive late, and show what changed.
 
-    `arrives_late` is a condition on clean user rows; every version goes into one of the two loads.
-    """
+def merge_user_versions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge a delivery of users and orders into the stored dimension, and show what it changed."""
     feeds = RawFeeds(spark, input_dir)
-    users = stage(feeds.clean("users"))
-    dimension = UserDimension(spark, f"{output_folder(spark, output_dir)}/merged_dim_user")
-    dimension.create(users.where(f"({arrives_late}) IS NOT TRUE"), feeds.clean("orders"))
-    dimension.merge(users.where(arrives_late))
-    return dimension.compared_with_first_load()
+    dimension = UserDimension(spark, output_folder(spark, output_dir))
+    load = dimension.merge(stage(feeds.clean("users")), feeds.clean("orders"))
+    return dimension.changes_since(load)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from starloom.functions.text import null_if_empty
+from starloom.operators.skew import spread
 from starloom.sources import formats
-from starloom.sources.raw import read_raw
-
-# The header name of each field of an order record.
-ORDER_HEADERS = {
-    "order_id": "order_id",
-    "user_id": "user_id",
-    "estimated_arrival": "estimated arrival",
-    "transaction_date": "transaction_date",
-}
+from starloom.sources.raw import FILE_NAMES, HEADER_NAMES, delivered_fields, read_raw
 
 
 def has_ending(*endings: str) -> Column:
@@ -28,9 +21,9 @@ def has_ending(*endings: str) -> Column:
     return F.col("file_path").rlike(rf"(?i)\.({'|'.join(endings)})\z")
 
 
-def is_order_csv(path: str) -> Column:
-    """Whether a path names an order delivery in CSV, in whatever folder."""
-    return F.col(path).rlike(r"(\A|/)order_data_[^/]*\.csv\z")
+def is_named(path: str, names: str) -> Column:
+    """Whether the column `path` is a CSV file, in any folder, whose name matches a pattern."""
+    return F.col(path).rlike(rf"(\A|/)({names})\.csv\z")
 
 
 def per_file(function: Callable[..., tuple], result_type: str) -> Callable[..., Column]:
@@ -41,7 +34,7 @@ def per_file(function: Callable[..., tuple], result_type: str) -> Callable[...,
         values = zip(*(column.to_pylist() for column in columns))
         return pa.array([tuple(function(*arguments)) for arguments in values], arrow_type)
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, result_type)
 
 
 def decode_files(files: DataFrame, file_format: Column, as_csv: bool = False) -> DataFrame:
@@ -51,31 +44,30 @@ def decode_files(files: DataFrame, file_format: Column, as_csv: bool = False) ->
     return files.withColumn("table", decode(file_format, "file_bytes")).select(*others, "table.*")
 
 
-def records_by_header(tables: DataFrame, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """One row per record of decoded files, with fields picked by each file's own header.
+def records_of(tables: DataFrame, path: str) -> DataFrame:
+    """One row per `record` of decoded files, with its file, its `header` and its `row_no`."""
+    records = tables.where("size(header) > 0").select(path, "header", F.posexplode("rows"))
+    return records.selectExpr(path, "bigint(pos) AS row_no", "header", "col AS record")
+
+
+def fields_by_header(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace `header` and `record` by the given fields, picked by each file's own header.
 
     An absent column or an empty value is null. A record whose length differs from the header's
     `is_malformed`, and all its values are null, since nothing says which field is missing.
     """
-    positions = [
-        F.nullif(F.array_position("header", header), F.lit(0)).cast("int").alias(f"{name}_at")
-        for name, header in headers.items()
-    ]
-    records = (
-        tables.select(path, "rows", F.size("header").alias("width"), *positions)
-        .select("*", F.posexplode("rows").alias("row_no", "record"))
-        .withColumn("is_malformed", F.expr("size(record) != width"))
-    )
-    fields = [
-        null_if_empty(F.expr(f"if(is_malformed, NULL, element_at(record, {name}_at))")).alias(name)
-        for name in headers
-    ]
-    return records.select(path, F.col("row_no").cast("long"), *fields, "is_malformed")
+    is_malformed = F.size("record") != F.size("header")
+    values = []
+    for field in fields:
+        position = F.array_position("header", HEADER_NAMES.get(field, field)).cast("int") - 1
+        values.append(null_if_empty(F.when(~is_malformed, F.get("record", position))).alias(field))
+    origin = [column for column in records.columns if column not in ("header", "record")]
+    return records.select(*origin, *values, is_malformed.alias("is_malformed"))
 
 
 def html_first_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """The data cells of each HTML page's first table, with the header text above them."""
-    pages = read_raw(spark, input_dir, "landing_files").where(has_ending("html"))
+    pages = _landing_files(spark, input_dir, has_ending("html"))
     return (
         decode_files(pages, F.lit("html"))
         .selectExpr("file_path", "header", "posexplode(rows) AS (row_index, cells)")
@@ -92,7 +84,7 @@ def html_first_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def json_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every cell of the JSON files that hold an array of records or an object of columns."""
-    files = read_raw(spark, input_dir, "landing_files").where(has_ending("json"))
+    files = _landing_files(spark, input_dir, has_ending("json"))
     return (
         decode_files(files, F.lit("json"))
         .selectExpr("file_path", "header", "inline(arrays_zip(labels, rows)) AS (row_label, cells)")
@@ -106,5 +98,10 @@ def json_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def scan_order_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """All delivered order CSV files as one feed, each record with its file and position."""
-    files = read_raw(spark, input_dir, "landing_files").where(is_order_csv("file_path"))
-    return records_by_header(decode_files(files, F.lit("csv")), "file_path", ORDER_HEADERS)
+    files = _landing_files(spark, input_dir, is_named("file_path", FILE_NAMES["raw_orders"]))
+    tables = decode_files(files, F.lit("csv"))
+    return fields_by_header(records_of(tables, "file_path"), delivered_fields("raw_orders"))
+
+
+def _landing_files(spark: SparkSession, input_dir: str, wanted: Column) -> DataFrame:
+    return spread(read_raw(spark, input_dir, "landing_files").where(wanted), "file_path")

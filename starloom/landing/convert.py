@@ -1,29 +1,18 @@
-"""Convert HTML, JSON and Parquet deliveries to CSV, and take order deliveries to a clean feed."""
+"""Convert HTML, JSON and Parquet deliveries to CSV."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.cleaning.feeds import FEEDS
-from starloom.cleaning.jobs import write_cleaned
-from starloom.landing.cells import (
-    ORDER_HEADERS,
-    decode_files,
-    has_ending,
-    is_order_csv,
-    per_file,
-    records_by_header,
-)
+from starloom.landing.cells import has_ending, per_file
+from starloom.operators.skew import spread
 from starloom.sources import formats
 from starloom.sources.batches import AppendTable
 from starloom.sources.files import output_folder, qualified
+from starloom.sources.folders import read_folder
 from starloom.sources.raw import read_raw
-from starloom.sources.tables import Written, stage, write_table
-
-log = logging.getLogger(__name__)
+from starloom.sources.tables import Written
 
 SOURCE_FORMATS = ("html", "json", "parquet")
 _OUTCOME = """file_path string, modified_at timestamp_ntz, csv_path string, status string,
@@ -40,12 +29,18 @@ def deliveries(files: DataFrame, endings: tuple[str, ...] = SOURCE_FORMATS) -> D
     )
 
 
-def mark_up_to_date(sources: DataFrame, csv_files: DataFrame) -> DataFrame:
-    """Add `is_up_to_date`: `csv_files` lists the source's CSV as at least as new as the source."""
-    newest = csv_files.groupBy("csv_path").agg(F.max("modified_at").alias("csv_modified_at"))
+def csv_files(files: DataFrame) -> DataFrame:
+    """The `csv_path` and `modified_at` of the files that were delivered as CSV."""
+    listed = files.where(F.col("file_path").endswith(".csv"))
+    return listed.selectExpr("file_path AS csv_path", "modified_at")
+
+
+def mark_up_to_date(sources: DataFrame, existing: DataFrame) -> DataFrame:
+    """Add `is_up_to_date`: `existing` lists the source's CSV as at least as new as the source."""
+    newest = existing.groupBy("csv_path").agg(F.max("modified_at").alias("csv_modified_at"))
     is_up_to_date = F.expr("coalesce(csv_modified_at >= modified_at, false)")
-    marked = sources.join(newest, "csv_path", "left").withColumn("is_up_to_date", is_up_to_date)
-    return marked.drop("csv_modified_at")
+    joined = spread(sources, "csv_path").join(newest, "csv_path", "left")
+    return joined.withColumn("is_up_to_date", is_up_to_date).drop("csv_modified_at")
 
 
 def write_csv_files(sources: DataFrame, output_dir: str) -> DataFrame:
@@ -71,7 +66,7 @@ def convert_deliveries(files: DataFrame, output_dir: str) -> Written:
     """
     conversions = AppendTable(files.sparkSession, f"{output_dir}/conversion_log", _OUTCOME)
     earlier = conversions.read().where("status = 'converted'").select("csv_path", "modified_at")
-    sources = mark_up_to_date(deliveries(files), _csv_files(files).unionByName(earlier))
+    sources = mark_up_to_date(deliveries(files), csv_files(files).unionByName(earlier))
     to_convert = sources.withColumn("file_bytes", F.expr("if(is_up_to_date, NULL, file_bytes)"))
     outcomes = write_csv_files(to_convert, output_dir).withColumns(
         {
@@ -86,44 +81,14 @@ def convert_deliveries(files: DataFrame, output_dir: str) -> Written:
 def convert_landing_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Convert every delivery to CSV and report it as converted, skipped or failed."""
+    """Convert the table of landing files to CSV; report each as converted, skipped or failed."""
     files = read_raw(spark, input_dir, "landing_files")
     return convert_deliveries(files, output_folder(spark, output_dir)).rows.drop("modified_at")
 
 
-def ingest_mixed_format_orders(
+def convert_department_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean the order deliveries of all four formats as one feed.
-
-    A readable source that is newer than the CSV of the same name replaces it. Files that can't
-    be read are listed in `broken_order_files` and left out.
-    """
-    folder = output_folder(spark, output_dir)
-    files = read_raw(spark, input_dir, "landing_files")
-    candidates = deliveries(files, (*SOURCE_FORMATS, "csv")).where(
-        is_order_csv("csv_path") & F.expr("file_format != 'csv' OR file_path = csv_path")
-    )
-    wanted = mark_up_to_date(candidates, _csv_files(files)).where(
-        "file_format = 'csv' OR NOT is_up_to_date"
-    )
-    tables = stage(decode_files(wanted, F.col("file_format"), as_csv=True))
-    broken = tables.where("error IS NOT NULL").select("file_path", "error")
-    broken_count = write_table(broken, f"{folder}/broken_order_files").row_count
-    if broken_count:
-        log.warning("%d order files are broken; see %s/broken_order_files", broken_count, folder)
-    chosen = (
-        tables.where("error IS NULL")
-        .groupBy("csv_path")
-        .agg(F.expr("max_by(file_path, struct(file_format != 'csv', file_path)) AS file_path"))
-    )
-    records = records_by_header(
-        tables.join(chosen.select("file_path"), "file_path", "left_semi"), "csv_path", ORDER_HEADERS
-    )
-    orders = FEEDS["orders"].checked(records.drop("row_no", "is_malformed")).drop("date_key")
-    return write_cleaned(orders, "delivered_orders", folder).rows
-
-
-def _csv_files(files: DataFrame) -> DataFrame:
-    listed = files.where(F.col("file_path").endswith(".csv"))
-    return listed.selectExpr("file_path AS csv_path", "modified_at")
+    """Like `convert_landing_files`, for the files in a folder tree."""
+    files = read_folder(spark, input_dir)
+    return convert_deliveries(files, output_folder(spark, output_dir)).rows.drop("modified_at")

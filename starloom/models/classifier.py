@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.models.linear import feature_vector, linear_score
 from starloom.operators.skew import hot_keys, salted_join
 from starloom.sources.files import checkpoint
 from starloom.sources.tables import stage
@@ -47,15 +47,14 @@ def predict_probability(
         rate = F.coalesce(F.expr(f"_rates[coalesce(_fold, {_FOLDS})]"), F.lit(overall))
         encoded = salted_join(encoded, rates, category, "left", hot_keys(examples, category))
         encoded = encoded.withColumn(f"{category}_odds", F.log(rate / (1 - rate))).drop("_rates")
-    features = [*numbers, *(f"{category}_odds" for category in categories)]
-    encoded = checkpoint(
-        encoded.withColumns(
-            {"features": array_to_vector(F.array(*features)), "label": F.col(label).cast("double")}
-        )
+    encoded = checkpoint(encoded)
+    features = [F.col(name) for name in (*numbers, *(f"{c}_odds" for c in categories))]
+    regression = LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial")
+    model = regression.fit(
+        encoded.where(trained).select(feature_vector(features), F.expr(f"double({label}) label"))
     )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial").fit(encoded.where(trained))
-    scored = model.transform(encoded.where(f"NOT {trained}"))
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+    probability = 1 / (1 + F.exp(-linear_score(model, features)))
+    return encoded.where(f"NOT {trained}").withColumn("probability", probability)
 
 
 def _rates_by_fold(training: DataFrame, category: str, label: str, overall: float) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
+from starloom.models.linear import feature_vector, linear_score
 from starloom.operators.matching import last_per_key, union_all
-from starloom.operators.skew import is_small, salted_join
+from starloom.operators.skew import salted_join
 from starloom.plans.dimensions import date_dimension
 from starloom.reports.sales import REPORTING_END, REPORTING_START
 from starloom.sources.files import checkpoint
@@ -27,7 +27,8 @@ def forecast_daily_demand(
     last: date = REPORTING_END,
 ) -> DataFrame:
     """Forecast each type's orders for every day from `first` to `last`, beside the actual ones."""
-    return forecast(checkpoint(daily_demand(RawFeeds(spark, input_dir))), history_start, first, last)
+    demand = checkpoint(daily_demand(RawFeeds(spark, input_dir)))
+    return forecast(demand, history_start, first, last)
 
 
 def daily_demand(feeds: CleanFeeds) -> DataFrame:
@@ -37,14 +38,13 @@ def daily_demand(feeds: CleanFeeds) -> DataFrame:
         feeds.clean("line_products"),
         last_per_key(products, ["product_id"], ["row_no"]),
         "product_id",
-        hot_left=[] if is_small(products) else feeds.hot("line_products", "product_id"),
+        hot_left=feeds.hot("line_products", "product_id"),
     ).select("order_id", "product_type")
     orders = feeds.clean("orders").selectExpr("order_id", "transaction_date AS day")
-    return (
-        salted_join(lines, orders, "order_id", "inner", feeds.hot("line_products"), feeds.hot("orders"))
-        .groupBy("product_type", "day")
-        .agg(F.count_distinct("order_id").alias("orders"))
+    dated = salted_join(
+        lines, orders, "order_id", "inner", feeds.hot("line_products"), feeds.hot("orders")
     )
+    return dated.groupBy("product_type", "day").agg(F.count_distinct("order_id").alias("orders"))
 
 
 def forecast(demand: DataFrame, history_start: date, first: date, last: date) -> DataFrame:
@@ -69,8 +69,9 @@ def forecast(demand: DataFrame, history_start: date, first: date, last: date) ->
             .agg(F.sum("orders").alias("label"))
         )
         regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
-        model = regression.fit(checkpoint(_with_calendar_features(totals, first)))
-        days = model.transform(_with_calendar_features(days, first))
+        features = _calendar_features(first)
+        model = regression.fit(checkpoint(totals.select(feature_vector(features), "label")))
+        days = days.withColumn("prediction", F.exp(linear_score(model, features)))
     else:
         days = days.withColumn("prediction", F.lit(0.0))
     return days.join(demand, ["product_type", "day"], "left").selectExpr(
@@ -81,10 +82,10 @@ def forecast(demand: DataFrame, history_start: date, first: date, last: date) ->
     )
 
 
-def _with_calendar_features(days: DataFrame, origin: date) -> DataFrame:
+def _calendar_features(origin: date) -> list[Column]:
     features = [
         f"datediff(day, DATE '{origin}') / 365",
         *(f"double(weekday(day) = {weekday})" for weekday in range(7)),
         *(f"double(month(day) = {month})" for month in range(1, 13)),
     ]
-    return days.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    return [F.expr(feature) for feature in features]

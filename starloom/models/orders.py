@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starloom.cleaning.feeds import RawFeeds
 from starloom.models.classifier import predict_probability
 from starloom.operators.skew import salted_join
-from starloom.operators.versions import lookup_version, version_history
+from starloom.operators.versions import lookup_version
+from starloom.plans.dimensions import member_history
 
 CUTOFF_DAY = date(2023, 7, 1)
 
@@ -23,7 +24,9 @@ _MAX_ESTIMATE_DAYS = 30
 _MAX_DISCOUNT_PCT = 100
 
 
-def predict_order_delay(spark: SparkSession, input_dir: str, cutoff: date = CUTOFF_DAY) -> DataFrame:
+def predict_order_delay(
+    spark: SparkSession, input_dir: str, cutoff: date = CUTOFF_DAY
+) -> DataFrame:
     """The chance of a delay, from the promised days, the merchant and the time of year."""
     feeds = RawFeeds(spark, input_dir)
     orders = feeds.clean("orders").groupBy("order_id").agg(
@@ -65,10 +68,11 @@ def predict_campaign_uptake(
     buyers = feeds.clean("orders").groupBy("order_id").agg(F.min("user_id").alias("user_id"))
     examples = lookup_version(
         offers.join(buyers, "order_id", "left"),
-        version_history(feeds.clean("users"), "user_id"),
+        member_history(feeds, "user"),
         "user_id",
         F.col("offer_date"),
         {"user_type": "user_type"},
+        feeds.hot("orders", "user_id"),
     )
     return predict_probability(
         examples,

@@ -8,16 +8,16 @@ product against every other, its cost grows linearly with them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import RawFeeds
 from starloom.models.orders import CUTOFF_DAY
 from starloom.operators.ordering import number_within
 from starloom.operators.skew import hot_keys, salted_join
-from starloom.sources.files import checkpoint
 from starloom.sources.tables import stage
 
 TASTES = 16
@@ -36,10 +36,13 @@ def recommend_products(
     """For everyone who bought before the cut-off day, the best products they haven't bought."""
     feeds = RawFeeds(spark, input_dir)
     orders = feeds.clean("orders").where(F.col("transaction_date") < cutoff)
-    orders = orders.select("order_id", "user_id")
-    lines = feeds.clean("line_products").select("order_id", "product_id")
-    hot_orders = hot_keys(orders, "order_id") if feeds.hot("orders") else []
-    bought = salted_join(lines, orders, "order_id", "inner", feeds.hot("line_products"), hot_orders)
+    bought = salted_join(
+        feeds.clean("line_products").select("order_id", "product_id"),
+        orders.select("order_id", "user_id"),
+        "order_id",
+        hot_left=feeds.hot("line_products"),
+        hot_right=feeds.hot("orders"),
+    )
     return recommend(stage(bought.select("user_id", "product_id").distinct()), places)
 
 
@@ -51,18 +54,15 @@ def recommend(purchases: DataFrame, places: int, tastes: int = TASTES) -> DataFr
     """
     model = _TasteModel(purchases, tastes)
     products = model.fit()
-    chances = products.select("product_id", F.posexplode(F.array(*model.columns)).alias("taste", "score"))
+    scores = products.select("product_id", F.posexplode(model.all_tastes).alias("taste", "score"))
     rankings = number_within(
-        chances.withColumn("rarity", -F.col("score")), ["taste"], ["rarity", "product_id"], "rank"
-    )
-    membership = F.array(*model.columns)
-    candidates = model.memberships(products).select(
-        "user_id",
-        (F.array_position(membership, F.array_max(membership)) - 1).cast("int").alias("taste"),
-        F.expr(f"explode(sequence(1L, purchases + {places})) AS rank"),
+        scores.withColumn("rarity", -F.col("score")), ["taste"], ["rarity", "product_id"], "rank"
     )
+    ranks = F.expr(f"explode(sequence(1L, purchases + {places}))")
     return (
-        candidates.join(rankings, ["taste", "rank"])
+        model.likeliest_tastes(products)
+        .withColumn("rank", ranks)
+        .join(rankings, ["taste", "rank"])
         .join(purchases, ["user_id", "product_id"], "left_anti")
         .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("rank")))
         .where(f"place <= {places}")
@@ -74,52 +74,63 @@ class _TasteModel:
     """Tables of users and of products that have one column per taste."""
 
     def __init__(self, purchases: DataFrame, tastes: int):
-        self.purchases = purchases
-        self.columns = [f"taste_{number}" for number in range(tastes)]
-        self._hot_users = hot_keys(purchases, "user_id")
+        self._purchases = purchases
+        self._tastes = [f"taste_{number}" for number in range(tastes)]
+        self._hot = {key: hot_keys(purchases, key) for key in ("user_id", "product_id")}
+        self.all_tastes = F.array(*self._tastes)
 
     def fit(self) -> DataFrame:
         """Each product's probability under each taste."""
-        products = self._product_chances(self._first_memberships())
+        products = self._product_chances(self._seeded_users())
         for _ in range(_REFINEMENTS):
-            products = self._product_chances(self.memberships(products))
+            evidence = self._evidence(products).withColumn("best", F.array_max(self.all_tastes))
+            weights = {t: F.expr(f"exp({_EVIDENCE_WEIGHT} * ({t} - best))") for t in self._tastes}
+            products = self._product_chances(evidence.withColumns(weights))
         return products
 
-    def memberships(self, products: DataFrame) -> DataFrame:
-        """Each user's probability of each taste, given the tastes' product probabilities."""
-        evidence = self._per_user(
-            self.purchases.join(products, "product_id"), [F.sum(F.ln(c)) for c in self.columns]
+    def likeliest_tastes(self, products: DataFrame) -> DataFrame:
+        """Each user's number of `purchases`, and the `taste` that explains them best."""
+        taste = F.array_position(self.all_tastes, F.array_max(self.all_tastes)).cast("int") - 1
+        return self._evidence(products).select("user_id", "purchases", taste.alias("taste"))
+
+    def _seeded_users(self) -> DataFrame:
+        """Weights that start each taste with the buyers of one of the most popular products."""
+        buyers = self._purchases.groupBy("product_id").count()
+        seeds = buyers.orderBy(F.desc("count"), "product_id").take(len(self._tastes))
+        weights = [F.count_if(F.col("product_id") == product) / count for product, count in seeds]
+        weights += [F.lit(0.0)] * (len(self._tastes) - len(seeds))
+        # Whoever bought none of them belongs to all tastes alike.
+        return self._per_user(self._purchases, (weight + 1e-30 for weight in weights))
+
+    def _evidence(self, products: DataFrame) -> DataFrame:
+        """The log-likelihood of each user's purchases under each taste."""
+        sums = (F.expr(f"sum(ln({taste}))") for taste in self._tastes)
+        return self._per_user(self._purchases_with(products, "product_id"), sums)
+
+    def _product_chances(self, users: DataFrame) -> DataFrame:
+        """Deal every purchase out to the tastes in proportion to its user's weights."""
+        influence = f"least(1D, {_MAX_INFLUENCE} / purchases)"
+        users = users.selectExpr(
+            "*", f"{influence} AS influence", f"{influence} / ({' + '.join(self._tastes)}) AS unit"
         )
-        best = f"greatest({', '.join(self.columns)})"
-        weights = {c: F.expr(f"exp({_EVIDENCE_WEIGHT} * ({c} - best))") for c in self.columns}
-        return self._normalised(evidence.withColumn("best", F.expr(best)).withColumns(weights))
-
-    def _first_memberships(self) -> DataFrame:
-        """Seed each taste with the buyers of one of the most popular products."""
-        popular = self.purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-        seeds = popular.take(len(self.columns))
-        weights = [F.count_if(F.col("product_id") == product) / buyers for product, buyers in seeds]
-        weights += [F.lit(0.0)] * (len(self.columns) - len(seeds))
-        return self._normalised(self._per_user(self.purchases, [w + 1e-30 for w in weights]))
-
-    def _product_chances(self, memberships: DataFrame) -> DataFrame:
-        weighted = salted_join(self.purchases, memberships, "user_id", hot_left=self._hot_users)
-        counts = checkpoint(
-            weighted.withColumn("weight", F.expr(f"least(1D, {_MAX_INFLUENCE} / purchases)"))
+        counts = stage(
+            self._purchases_with(users, "user_id")
             .groupBy("product_id")
-            .agg(F.expr("sum(weight) AS weight"), *(F.expr(f"sum(weight * {c}) AS {c}") for c in self.columns))
+            .agg(
+                F.sum("influence").alias("overall"),
+                *(F.expr(f"sum(unit * {taste}) AS {taste}") for taste in self._tastes),
+            )
         )
-        totals = counts.agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in counts.columns[1:])).first()
-        prior = F.col("weight") * _PRIOR_PURCHASES / totals.weight
-        return counts.select(
+        totals = counts.selectExpr(*(f"nvl(sum({c}), 1) {c}" for c in counts.columns[1:])).first()
+        prior = f"overall * {_PRIOR_PURCHASES} / {totals.overall}D"
+        return counts.selectExpr(
             "product_id",
-            *(((F.col(c) + prior) / (totals[c] + _PRIOR_PURCHASES)).alias(c) for c in self.columns),
+            *(f"({t} + {prior}) / {totals[t] + _PRIOR_PURCHASES}D AS {t}" for t in self._tastes),
         )
 
-    def _per_user(self, rows: DataFrame, aggregates: list) -> DataFrame:
-        named = [aggregate.alias(column) for aggregate, column in zip(aggregates, self.columns)]
-        return rows.groupBy("user_id").agg(F.count("*").alias("purchases"), *named)
+    def _purchases_with(self, details: DataFrame, key: str) -> DataFrame:
+        return salted_join(self._purchases, details, key, hot_left=self._hot[key])
 
-    def _normalised(self, users: DataFrame) -> DataFrame:
-        with_total = users.withColumn("total", F.expr(" + ".join(self.columns)))
-        return with_total.selectExpr("user_id", "purchases", *(f"{c} / total {c}" for c in self.columns))
+    def _per_user(self, rows: DataFrame, aggregates: Iterable[Column]) -> DataFrame:
+        named = [aggregate.alias(taste) for aggregate, taste in zip(aggregates, self._tastes)]
+        return rows.groupBy("user_id").agg(F.count("*").alias("purchases"), *named)

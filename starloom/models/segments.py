@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.models.linear import feature_vector
 from starloom.plans.star import open_star
 from starloom.reports.customers import buyer_measures
 from starloom.sources.files import checkpoint
@@ -37,6 +37,6 @@ def with_segments(rows: DataFrame, measures: Sequence[str], segments: int) -> Da
         (log - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
         for log, mean, deviation in zip(logs, means, deviations)
     ]
-    points = rows.withColumn("features", array_to_vector(F.array(*point)))
+    points = rows.select("*", feature_vector(point))
     k_means = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=0)
     return k_means.fit(points).transform(points).drop("features")

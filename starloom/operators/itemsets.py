@@ -104,8 +104,9 @@ def _count_next(
         .agg(F.sum("baskets").alias("basket_count"), F.lit(0).cast("long").alias("probed_in"))
     )
     if has_probed:
+        of_prefixes = prefixes.selectExpr("items AS prefix", "probed_in AS with_prefix")
         counts = (
-            counts.join(prefixes.selectExpr("items AS prefix", "probed_in AS with_prefix"), "prefix")
+            counts.join(of_prefixes, "prefix")
             .join(singles.selectExpr("item", "probed_in AS with_item"), "item")
             .withColumn("probed_in", F.expr("with_prefix & with_item"))
         )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import number_within
-from starloom.operators.skew import hot_keys, is_small, salted_join
+from starloom.operators.skew import HotKeys, hot_keys, salted_join
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,6 +22,18 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def summarise_each(label: str, frames: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
+    """One row per frame, even an empty one, with its `row_count` and further aggregates.
+
+    All frames go through one aggregation, so many small ones don't cost a stage each.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    rows = union_labelled(label, frames).withColumn("_is_row", F.lit(True))
+    names = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(frames))).alias(label))
+    row_count = F.count("_is_row").alias("row_count")
+    return union_all([rows, names]).groupBy(label).agg(row_count, *aggregates)
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row in the given order, whole; all null keys are one key.
 
@@ -38,7 +50,7 @@ def pair_by_position(
     key: str,
     order: Sequence[str],
     position: str,
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Match the nth left row of every key with its nth right row, counting from 0.
 
@@ -46,16 +58,30 @@ def pair_by_position(
     the columns that only one side has, and `has_left` and `has_right`, so rows without a partner
     are kept. Both sides share one shuffle, and stay partitioned by the key unless some are hot.
     """
-    own_columns = [c for c in left.columns if c not in right.columns]
-    own_columns += [c for c in right.columns if c not in left.columns]
-    stacked = union_all([left.selectExpr("*", "true _left"), right.selectExpr("*", "false _left")])
-    numbered = number_within(stacked, [key, "_left"], order, position, hot=hot)
-    pairs = numbered.groupBy(key, position).agg(
-        *(F.expr(f"max({column}) AS {column}") for column in own_columns),
-        F.expr("bool_or(_left) AS has_left"),
-        F.expr("bool_or(NOT _left) AS has_right"),
+    left_columns = [column for column in left.columns if column not in right.columns]
+    right_columns = [column for column in right.columns if column not in left.columns]
+    stacked = union_all(
+        [left.selectExpr("*", "true AS has_left"), right.selectExpr("*", "true AS has_right")]
+    )
+    numbered = number_within(stacked, [key, "has_right"], order, position, hot=hot)
+    # The first row of each pair takes on the values of the second.
+    pair = Window.partitionBy(key, position).orderBy("has_right")
+    pairs = numbered.select(
+        key,
+        position,
+        *left_columns,
+        *(F.coalesce(F.lead(c).over(pair), c).alias(c) for c in [*right_columns, "has_right"]),
+        "has_left",
+        F.lag("has_left").over(pair).alias("_is_second"),
+    )
+    return pairs.where("_is_second IS NULL").selectExpr(
+        key,
+        f"int({position} - 1) AS {position}",
+        *left_columns,
+        *right_columns,
+        "has_left IS TRUE AS has_left",
+        "has_right IS TRUE AS has_right",
     )
-    return pairs.withColumn(position, F.expr(f"int({position} - 1)"))
 
 
 def pick_preferred(
@@ -65,7 +91,7 @@ def pick_preferred(
     prefer: str,
     newest: str,
     columns: Mapping[str, str],
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Attach to each row the best candidate with its `key`, or nulls if there is none.
 
@@ -74,7 +100,7 @@ def pick_preferred(
     per join key first, so no row is multiplied however many candidates a key has.
     """
     if hot is None:
-        hot = [] if is_small(candidates) else hot_keys(rows, key)
+        hot = hot_keys(rows, key)
     picked = F.struct(*(F.expr(f"{source} AS {name}") for name, source in columns.items()))
     best = F.max_by(picked, newest)
     by_key = candidates.groupBy(key).agg(best.alias("_by_key"))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import hot_keys, is_among, salted_join
+from starloom.operators.skew import HotKeys, hot_keys, salted_join
 from starloom.sources.files import checkpoint
 
 _KEY_LANES = 1 << 14
 
+# Per step from a row, the columns to add, each with the column that it is fetched from.
+_Neighbours = Mapping[int, Mapping[str, str]]
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on in the given order, which should have no ties.
@@ -64,7 +69,7 @@ def number_within(
     name: str,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in the given order, which should have no ties.
 
@@ -73,32 +78,62 @@ def number_within(
     partitioned by `group[0]`. Hot values of that column, looked up unless given, are sorted across
     many tasks instead.
     """
-    key = group[0]
-    neighbours = [("previous", -1, previous), ("next", 1, following)]
-    hot = hot_keys(rows, key) if hot is None else hot
+    neighbours = {
+        -1: {f"previous_{column}": column for column in previous},
+        1: {f"next_{column}": column for column in following},
+    }
+    if hot is None:
+        hot = hot_keys(rows, group[0])
     if not hot:
         return _number_by_window(rows, group, order, name, neighbours)
-    is_hot = is_among(key, hot)
+    is_hot = hot.include(group[0])
     return _number_by_window(rows.where(~is_hot), group, order, name, neighbours).unionByName(
         _number_by_ranges(rows.where(is_hot), group, order, name, neighbours)
     )
 
 
-def _number_by_window(rows, group, order, name, neighbours) -> DataFrame:
+def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int) -> DataFrame:
+    """Add a score per merit: 1, plus 1 for every full 1/`levels` of the rows that does worse.
+
+    That many rows are strictly worse exactly if the merit at that place in the sorted column is.
+    One distributed sort finds these few bounds, and scoring is then a comparison with constants.
+    The merits must share a type, and `rows` is read several times.
+    """
+    row_count = rows.count()
+    places = [math.ceil(Fraction(step * row_count, levels)) for step in range(1, levels)]
+    # The hash lets a value that many rows share be sorted by several tasks.
+    values = rows.select(
+        F.posexplode(F.array(*merits.values())).alias("merit", "value"),
+        F.hash(*rows.columns).alias("spread"),
+    )
+    wanted = [merit * row_count + place for merit in range(len(merits)) for place in places]
+    found = number_rows(values, values.columns, "place").where(F.col("place").isin(wanted))
+    bounds = {row.place: row.value for row in found.collect()}
+    scores = {}
+    for index, (name, merit) in enumerate(merits.items()):
+        passed = [merit > F.lit(bounds.get(index * row_count + place)) for place in places]
+        scores[name] = sum((is_better.cast("int") for is_better in passed), F.lit(1))
+    return rows.withColumns(scores)
+
+
+def _number_by_window(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, neighbours: _Neighbours
+) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     added = {name: F.row_number().over(window).cast("long")}
-    for prefix, step, columns in neighbours:
-        fetch = F.lead if step > 0 else F.lag
-        added |= {f"{prefix}_{column}": fetch(column).over(window) for column in columns}
+    for step, columns in neighbours.items():
+        added |= {new: F.lead(column, step).over(window) for new, column in columns.items()}
     return (rows.repartition(group[0]) if len(group) > 1 else rows).withColumns(added)
 
 
-def _number_by_ranges(rows, group, order, name, neighbours) -> DataFrame:
+def _number_by_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, neighbours: _Neighbours
+) -> DataFrame:
     placed = number_rows(rows, [*group, *order], name).withColumn("_group", F.struct(*group))
     numbered = placed
-    for prefix, step, columns in neighbours:
+    for step, columns in neighbours.items():
         if columns:
-            fetched = [f"{column} AS {prefix}_{column}" for column in columns]
+            fetched = [f"{column} AS {new}" for new, column in columns.items()]
             adjacent = placed.selectExpr("_group", f"{name} - ({step}) AS {name}", *fetched)
             numbered = numbered.join(adjacent, ["_group", name], "left")
     # One row per hot group, of which there are few by construction.

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions import text
+from starloom.functions.text import trimmed_or_null, untrimmed_or_null
 
 
 def normalize_text(
     rows: DataFrame, trimmed: Sequence[str] = (), untrimmed: Sequence[str] = ()
 ) -> DataFrame:
     """Turn every spelling of "missing" into null, and trim the values of the `trimmed` columns."""
-    if trimmed:
-        rows = rows.withColumns({column: text.trim(column) for column in trimmed})
     return rows.withColumns(
-        {column: text.null_if_token(column) for column in trimmed}
-        | {column: text.null_if_missing(column) for column in untrimmed}
+        {column: trimmed_or_null(column) for column in trimmed}
+        | {column: untrimmed_or_null(column) for column in untrimmed}
     )
 
 
@@ -31,6 +29,11 @@ def flag_issues(
     return rows.withColumn("is_issue", F.expr(" OR ".join([*nulls, *faults])))
 
 
+def without_issues(checked: DataFrame) -> DataFrame:
+    """The rows that were flagged as no issue, without the flag."""
+    return checked.where("NOT is_issue").drop("is_issue")
+
+
 def clean_rows(rows: DataFrame, required: Sequence[str], faults: Sequence[str] = ()) -> DataFrame:
     """The rows that `flag_issues` would not flag.
 
@@ -54,23 +57,24 @@ def conform(rows: DataFrame, columns: str) -> DataFrame:
     )
 
 
-def length_violations(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Per column, the number of values with more characters than its limit, in one pass."""
-    counts = [F.expr(f"count_if(length({c}) > {limit}) AS {c}") for c, limit in limits.items()]
-    return rows.agg(*counts).unpivot([], list(limits), "column_name", "violations")
-
-
-def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the number of nulls, in one pass."""
-    counts = [F.expr(f"count_if({column} IS NULL) AS {column}") for column in columns]
-    return rows.agg(*counts).unpivot([], list(columns), "column_name", "violations")
+def count_violations(rows: DataFrame, broken: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """Per `column_name` and `rule`, the rows that meet its condition, all counted in one pass."""
+    counts = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            F.count_if(condition).alias("violations"),
+        )
+        for (column, rule), condition in broken.items()
+    ]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def unique_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of rows beyond the first of each value of `columns`."""
-    return (
-        rows.groupBy(*columns)
-        .count()
-        .agg(F.expr("coalesce(sum(count - 1), 0) AS violations"))
-        .select(F.lit(",".join(columns)).alias("column_name"), "violations")
+    """The rows beyond the first of each value of `columns`, in the form of `count_violations`."""
+    repeats = rows.groupBy(*columns).count()
+    return repeats.selectExpr(
+        f"'{','.join(columns)}' AS column_name",
+        "'unique' AS rule",
+        "coalesce(sum(count - 1), 0) AS violations",
     )

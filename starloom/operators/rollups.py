@@ -31,6 +31,7 @@ def subtotals(
     # The sums ride along under the cell itself, which partial aggregation collapses at once.
     own = F.struct(F.lit("").alias("_count"), F.to_json(F.struct("_cell")).alias("_id"))
     added = [F.sum(column).alias(column) for column in sums]
+    groups = F.array_distinct(F.flatten(F.transform("_cells", groups_of)))
     return (
         rows.withColumn("_cell", cell)
         .select("_cell", *sums, F.inline(F.array(own, *ids)))
@@ -39,7 +40,7 @@ def subtotals(
         .agg(F.sort_array(F.collect_set("_cell")).alias("_cells"), *added)
         .groupBy("_count", "_cells")
         .agg(F.count("_id").alias("_ids"), *added)
-        .withColumn("_group", F.explode(F.array_distinct(F.flatten(F.transform("_cells", groups_of)))))
+        .withColumn("_group", F.explode(groups))
         .groupBy("_group")
         .agg(*(F.expr(f"sum(if(_count = '{c}', _ids, 0)) AS {c}") for c in distinct), *added)
         .select("_group.*", *distinct, *sums)

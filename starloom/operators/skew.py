@@ -2,54 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with about this many rows is split over several tasks.
 HOT_ROWS_SETTING = "spark.starloom.hotKeyRows"
-DEFAULT_HOT_ROWS = 200_000
+DEFAULT_HOT_ROWS = 50_000
 
 # A table up to this size fits one task as a whole and isn't searched for hot keys.
 SMALL_BYTES_SETTING = "spark.starloom.smallTableBytes"
-DEFAULT_SMALL_BYTES = 8 * 1024**2
+DEFAULT_SMALL_BYTES = 2 * 1024**2
 
 # Any key beyond the hottest thousand holds under a thousandth of the rows and takes the usual path.
 MAX_HOT_KEYS = 1000
 
+SALT = "_salt"
+
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
-_SALT = "_salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which it takes from the files, is within the small bound."""
-    bound = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= bound
+class HotKeys:
+    """The values of a key that hold too many rows for one task.
+
+    They only decide how work is spread, never what a result holds. The search runs on first use,
+    so a join that can broadcast never pays for it.
+    """
+
+    def __init__(self, search: Callable[[], Iterable]):
+        self._search = search
+
+    @cached_property
+    def values(self) -> list:
+        """The hot values, which may include null."""
+        return list(dict.fromkeys(self._search()))
+
+    def include(self, key: str) -> Column:
+        """Whether the column `key` has one of the hot values."""
+        listed = F.col(key).isin([value for value in self.values if value is not None])
+        return F.when(F.isnull(key), None in self.values).otherwise(listed)
+
+    def __bool__(self) -> bool:
+        return bool(self.values)
+
+    def __or__(self, other: HotKeys) -> HotKeys:
+        return HotKeys(lambda: self.values + other.values)
+
+
+NO_HOT_KEYS = HotKeys(list)
 
 
 def hot_keys(
     rows: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame] | None = None
-) -> list:
-    """The values of `key` that hold too many rows for one task, judged from a sample.
+) -> HotKeys:
+    """The hot values of `key`, judged from a sample.
 
-    The answer only decides how work is spread, never what a result holds. `prepare` is applied
-    to the sample before counting, which spares costly row-wise steps on the rest.
+    `prepare` is applied to the sample before counting, which spares costly steps on the rest.
     """
-    if is_small(rows):
-        return []
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    hits = min(hot_rows, _SAMPLED_ROWS_OF_A_HOT_KEY)
-    sample = rows.sample(hits / hot_rows, seed=0)
-    counts = (prepare(sample) if prepare else sample).groupBy(key).count()
-    hottest = counts.where(f"count >= {hits}").orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
 
+    def search() -> list:
+        settings = rows.sparkSession.conf
+        small_bytes = int(settings.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+        if _estimated_bytes(rows) <= small_bytes:
+            return []
+        hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        hits = min(hot_rows, _SAMPLED_ROWS_OF_A_HOT_KEY)
+        sample = rows.sample(hits / hot_rows, seed=0)
+        counts = (prepare(sample) if prepare else sample).groupBy(key).count()
+        hottest = counts.where(f"count >= {hits}").orderBy(F.desc("count"), key)
+        return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
 
-def is_among(key: str, values: Sequence) -> Column:
-    """Whether `key` is one of `values`, which may include null."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.isnull(key), None in values).otherwise(listed)
+    return HotKeys(search)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, for a step that is costly even on small input."""
+    return rows.repartition(_shuffle_partitions(rows), key)
 
 
 def salted_join(
@@ -57,43 +93,55 @@ def salted_join(
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot_left: Sequence | None = None,
-    hot_right: Sequence = (),
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """An inner or left equi-join in which no task gets all the rows of a hot key.
 
     A hot key's rows are dealt over many salts, and its partners on the other side are copied to
     each salt. Adaptive execution can't do this when a side was just grouped by the same key.
     Hot keys are values of the first join column. `hot_left` is looked up in `left` unless given;
-    the keys in `hot_right` must occur in `right`.
+    `hot_right` must have been found in `right` itself.
     """
     on = [on] if isinstance(on, str) else list(on)
     key = on[0]
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    if how == "left" and hot_right and len(on) > 1:
+    if how == "left" and hot_right is not NO_HOT_KEYS and len(on) > 1:
         raise ValueError("a left join can spread its right side only on a single column")
     if hot_left is None:
-        hot_left = [] if is_small(right) else hot_keys(left, key)
-    hot_right = [value for value in hot_right if value is not None and value not in hot_left]
-    if not hot_left and not hot_right:
+        hot_left = hot_keys(left, key)
+    if fits_broadcast(right) or not (hot_left | hot_right):
         return left.join(right, on, how)
-    joined = _salted(left, key, dealt=hot_left, copied=hot_right).join(
-        _salted(right, key, dealt=hot_right, copied=hot_left).withColumn("_matched", F.lit(True)),
-        [*on, _SALT],
+    only_right = HotKeys(lambda: set(hot_right.values) - {None, *hot_left.values})
+    joined = with_salt(left, key, dealt=hot_left, copied=only_right).join(
+        with_salt(right, key, dealt=only_right, copied=hot_left).withColumn("_met", F.lit(True)),
+        [*on, SALT],
         how,
     )
     # A copy that met no partner under its salt isn't unmatched: its partners drew other salts.
-    return joined.where(F.col("_matched") | ~is_among(key, hot_right)).drop(_SALT, "_matched")
+    return joined.where(F.col("_met") | ~only_right.include(key)).drop(SALT, "_met")
 
 
-def _salted(rows: DataFrame, key: str, dealt: Sequence, copied: Sequence) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def with_salt(
+    rows: DataFrame, key: str, dealt: HotKeys = NO_HOT_KEYS, copied: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """Add `SALT`: one of many for the `dealt` keys, each of them for the `copied` keys, else 0."""
+    salts = _shuffle_partitions(rows)
     # The partition separates identical rows; unlike a random salt, a retried task repeats it.
     own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     destinations = (
-        F.when(is_among(key, dealt), F.array(_SALT))
-        .when(is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+        F.when(dealt.include(key), F.array(SALT))
+        .when(copied.include(key), F.sequence(F.lit(0), F.lit(salts - 1)))
         .otherwise(F.array(F.lit(0)))
     )
-    return rows.withColumn(_SALT, own_salt).withColumn(_SALT, F.explode(destinations))
+    return rows.withColumn(SALT, own_salt).withColumn(SALT, F.explode(destinations))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which it takes from the sizes of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

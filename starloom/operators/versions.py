@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index
 from starloom.operators.ordering import number_within
+from starloom.operators.skew import SALT, HotKeys, fits_broadcast, hot_keys, with_salt
 
 VERSION_ORDER = ["creation_date", "row_no"]
 HISTORY_COLUMNS = ["version_no", "effective_from", "effective_to", "is_current"]
@@ -19,14 +20,14 @@ _SHORT_HISTORY = 31
 _MAX_LONG_HISTORIES = 100_000
 
 
-def version_history(versions: DataFrame, member: str) -> DataFrame:
+def version_history(versions: DataFrame, member: str, hot: HotKeys | None = None) -> DataFrame:
     """Give each member's versions their number and their interval of whole days.
 
     A version lasts until the day before the next one starts, so one that is replaced on its first
     day gets an empty interval. The last version is open-ended and current.
     """
     numbered = number_within(
-        versions, [member], VERSION_ORDER, "version_no", following=["creation_date"]
+        versions, [member], VERSION_ORDER, "version_no", following=["creation_date"], hot=hot
     )
     return numbered.selectExpr(
         *versions.columns,
@@ -46,12 +47,18 @@ def history_changes(stored: DataFrame, arriving: DataFrame, member: str) -> Data
     """
     known = stored.withColumn("_was", F.struct(*HISTORY_COLUMNS)).drop(*HISTORY_COLUMNS)
     new = arriving.join(stored.select("row_no"), "row_no", "left_anti")
-    merged = version_history(known.unionByName(new, allowMissingColumns=True), member)
+    hot = hot_keys(arriving, member) | hot_keys(stored, member)
+    merged = version_history(known.unionByName(new, allowMissingColumns=True), member, hot)
     return merged.where(~F.equal_null("_was", F.struct(*HISTORY_COLUMNS))).select(stored.columns)
 
 
 def lookup_version(
-    events: DataFrame, history: DataFrame, member: str, day: Column, columns: Mapping[str, str]
+    events: DataFrame,
+    history: DataFrame,
+    member: str,
+    day: Column,
+    columns: Mapping[str, str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Attach to each event the version of its member that was in force on `day`.
 
@@ -60,10 +67,46 @@ def lookup_version(
     member's intervals cover every day exactly once.
 
     Joining on the member alone would test each event against all its versions. Long histories
-    are therefore cut into months and joined on member and month: an event meets at most one
-    version per day of a month, and a busy member's events spread over many join keys.
+    are therefore cut into months and joined on member and month, so that an event meets at most
+    one version per day of a month. If the history is too large to broadcast, the events of `hot`
+    members, which are looked up unless given, are salted.
     """
-    intervals = (
+    intervals = _intervals(history, member, columns)
+    long_histories = F.broadcast(_long_histories(intervals))
+    pieces = (
+        intervals.join(long_histories, F.expr("_member = _long_member"), "left")
+        .withColumn("_piece", F.explode(F.sequence(_period("_from"), _period("_to"))))
+        .select("_member", "_piece", "_from", "_to", *columns)
+    )
+    dated = (
+        events.withColumn("_day", day)
+        .join(long_histories, F.expr(f"{member} = _long_member"), "left")
+        .withColumn("_period", _period("_day"))
+    )
+    in_force = f"{member} = _member AND _period = _piece AND _day >= _from AND _day <= _to"
+    if hot is None:
+        hot = hot_keys(events, member)
+    if fits_broadcast(intervals):
+        pieces = F.broadcast(pieces)
+    elif hot:
+        dated = with_salt(dated, member, dealt=hot)
+        pieces = with_salt(pieces, "_member", copied=hot).withColumnRenamed(SALT, "_piece_salt")
+        in_force += f" AND {SALT} = _piece_salt"
+    return dated.join(pieces, F.expr(in_force), "left").selectExpr(*events.columns, *columns)
+
+
+def match_kind(day: str, effective_from: str, unlisted: str) -> Column:
+    """How a lookup found its version: 'in_range', 'before_first', or `unlisted` if it didn't."""
+    return (
+        F.when(F.isnull(effective_from), unlisted)
+        .when(F.col(day) < F.col(effective_from), "before_first")
+        .otherwise("in_range")
+    )
+
+
+def _intervals(history: DataFrame, member: str, columns: Mapping[str, str]) -> DataFrame:
+    """The non-empty intervals of real versions, the first and last stretched over all time."""
+    return (
         history.where("version_no > 0")
         .selectExpr(
             f"{member} AS _member",
@@ -74,7 +117,11 @@ def lookup_version(
         )
         .where("_from <= _to")
     )
-    long_histories = F.broadcast(
+
+
+def _long_histories(intervals: DataFrame) -> DataFrame:
+    """The members with many versions, and the months in which their first and last one start."""
+    return (
         intervals.groupBy(F.col("_member").alias("_long_member"))
         .agg(
             F.count("*").alias("_versions"),
@@ -85,27 +132,6 @@ def lookup_version(
         .orderBy(F.desc("_versions"), "_long_member")
         .limit(_MAX_LONG_HISTORIES)
     )
-    pieces = (
-        intervals.join(long_histories, F.expr("_member = _long_member"), "left")
-        .withColumn("_piece", F.explode(F.sequence(_period("_from"), _period("_to"))))
-        .select("_member", "_piece", "_from", "_to", *columns)
-    )
-    dated = (
-        events.withColumn("_day", day)
-        .join(long_histories, F.expr(f"{member} = _long_member"), "left")
-        .select(*events.columns, "_day", _period("_day").alias("_period"))
-    )
-    in_force = F.expr(f"{member} = _member AND _period = _piece AND _day >= _from AND _day <= _to")
-    return dated.join(pieces, in_force, "left").select(*events.columns, *columns)
-
-
-def match_kind(day: str, effective_from: str, unlisted: str) -> Column:
-    """How a lookup found its version: 'in_range', 'before_first', or `unlisted` if it didn't."""
-    return (
-        F.when(F.isnull(effective_from), unlisted)
-        .when(F.col(day) < F.col(effective_from), "before_first")
-        .otherwise("in_range")
-    )
 
 
 def _period(day: str) -> Column:

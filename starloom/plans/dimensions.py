@@ -12,10 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.cleaning.feeds import CleanFeeds
 from starloom.functions.dates import date_key
 from starloom.operators.matching import last_per_key, union_all
 from starloom.operators.ordering import number_rows, surrogate_keys
 from starloom.operators.versions import version_history
+from starloom.sources.files import checkpoint
 
 UNKNOWN = "UNKNOWN"
 NO_CAMPAIGN = "N/A"
@@ -67,7 +69,7 @@ def late_products(sold: DataFrame, listed: DataFrame) -> DataFrame:
     return (
         sold.select("product_id", "product_name")
         .distinct()
-        .join(listed, "product_id", "left_anti")
+        .join(listed.select("product_id").distinct(), "product_id", "left_anti")
         .selectExpr("*", f"'{UNKNOWN}' AS product_type", "0.00 AS price", "true AS is_late")
     )
 
@@ -75,10 +77,16 @@ def late_products(sold: DataFrame, listed: DataFrame) -> DataFrame:
 def product_dimension(products: DataFrame, sold: DataFrame) -> DataFrame:
     """Listed products, then placeholders; a larger key means a member that was added later."""
     listed = listed_products(products).withColumn("is_late", F.lit(False))
-    members = union_all([listed, late_products(sold, products.select("product_id").distinct())])
+    members = checkpoint(union_all([listed, late_products(sold, products)]))
     return number_rows(members, ["is_late", "row_no", "product_id", "product_name"], "product_key")
 
 
+def member_history(feeds: CleanFeeds, member: str) -> DataFrame:
+    """The clean versions of all users, merchants or staff members, with their intervals."""
+    feed, member_id = VERSIONED_FEEDS[member], f"{member}_id"
+    return version_history(feeds.clean(feed), member_id, feeds.hot(feed, member_id))
+
+
 def unknown_member(spark: SparkSession, member: str) -> DataFrame:
     """The reserved row of a versioned dimension."""
     return spark.sql(
@@ -115,15 +123,14 @@ def late_users(orders: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def user_dimension(users: DataFrame, orders: DataFrame) -> DataFrame:
+def user_dimension(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Every user version, the placeholders and the unknown user."""
-    versions = version_history(describe_users(users), "user_id")
-    return _keyed(union_all([versions, late_users(orders, users)]), "user")
+    return _keyed(union_all([describe_users(history), late_users(orders, history)]), "user")
 
 
-def versioned_dimension(versions: DataFrame, member: str) -> DataFrame:
+def versioned_dimension(history: DataFrame, member: str) -> DataFrame:
     """Every version of every merchant or staff member, and the unknown member."""
-    return _keyed(version_history(versions, f"{member}_id"), member).drop("member_kind")
+    return _keyed(history, member).drop("member_kind")
 
 
 def _keyed(members: DataFrame, member: str) -> DataFrame:

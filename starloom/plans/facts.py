@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds
 from starloom.functions.dates import key_to_date
 from starloom.functions.money import AMOUNT, percent_of, total, total_if
 from starloom.operators.matching import pick_preferred
-from starloom.operators.skew import hot_keys, is_small, salted_join
+from starloom.operators.skew import HotKeys, hot_keys, salted_join
 from starloom.operators.versions import lookup_version
 from starloom.plans.dimensions import NO_CAMPAIGN, UNKNOWN, VERSIONED_FEEDS
 
@@ -22,51 +22,49 @@ ORDER_GRAIN = [
     "date_key",
 ]
 
+# What the order fact takes from each of the feeds that can have several rows per order.
+_ORDER_DETAILS = {
+    "orders": ["estimated_arrival_days"],
+    "order_delays": ["delay_in_days"],
+    "order_campaigns": ["campaign_id", "availed"],
+}
+
 
 def resolve_member(
-    rows: DataFrame, history: DataFrame, member: str, columns: Mapping[str, str]
+    rows: DataFrame, history: DataFrame, member: str, columns: Mapping[str, str], hot: HotKeys
 ) -> DataFrame:
     """Point rows at the version of `member` in force on their `date_key`, and add its `columns`.
 
     `<member>_version` is added too. A null or unlisted id becomes the unknown member, version 0.
     """
     member_id, version = f"{member}_id", f"{member}_version"
-    found = lookup_version(
-        rows, history, member_id, key_to_date(), {**columns, version: "version_no"}
-    )
-    return found.withColumns(
+    wanted = {**columns, version: "version_no"}
+    return lookup_version(rows, history, member_id, key_to_date(), wanted, hot).withColumns(
         {member_id: F.nvl2(version, member_id, F.lit(UNKNOWN)), version: F.zeroifnull(version)}
     )
 
 
-def resolve_product(lines: DataFrame, products: DataFrame, columns: list[str], hot=None) -> DataFrame:
-    """Add `columns` of the product with the line's id and name, else of the id's newest entry."""
-    newest = "product_key" if "product_key" in products.columns else "row_no"
-    picked = {column: column for column in columns}
-    return pick_preferred(lines, products, "product_id", "product_name", newest, picked, hot)
-
-
 def line_fact(
     source: DataFrame, dimensions: Mapping[str, DataFrame], dim_product: DataFrame
 ) -> DataFrame:
     """Give each stored row of the line source its dimension keys.
 
-    `dimensions` holds the user, merchant and staff dimensions by member name. If they are too
-    large to broadcast, the three lookups run once per order, and the lines are shuffled once
-    rather than three times.
+    `dimensions` holds the user, merchant and staff dimensions by member name. A line's product is
+    the one with its id and name, else the last that was added with its id.
     """
-    lines = resolve_product(source, dim_product, ["product_key", "product_name"])
-    if all(map(is_small, dimensions.values())):
-        return _with_member_keys(lines, dimensions)
-    # An order has one merchant and one staff member, but repeated headers can differ in these.
-    header = ["order_id", "_ordered_by", "date_key"]
-    member_ids = [f"{member}_id" for member in dimensions]
-    orders = source.selectExpr("order_id", "user_id _ordered_by", "date_key", *member_ids)
-    return salted_join(
-        lines.withColumnRenamed("user_id", "_ordered_by").drop(*member_ids),
-        _with_member_keys(orders.distinct(), dimensions),
-        header,
-        hot_left=hot_keys(source, "order_id"),
+    lines = source
+    for member, dimension in dimensions.items():
+        key, hot = f"{member}_key", hot_keys(source, f"{member}_id")
+        lines = resolve_member(lines, dimension, member, {key: key}, hot)
+        lines = lines.withColumn(key, F.zeroifnull(key))
+    return pick_preferred(
+        lines,
+        dim_product,
+        key="product_id",
+        prefer="product_name",
+        newest="product_key",
+        columns={"product_key": "product_key", "product_name": "product_name"},
+        hot=hot_keys(source, "product_id"),
     )
 
 
@@ -77,67 +75,78 @@ def order_fact(lines: DataFrame, feeds: CleanFeeds, dim_campaign: DataFrame) ->
     Repeats are counted first and multiply the amount, so they never multiply rows in a join.
     """
     grain = [column for column in ORDER_GRAIN if column in lines.columns]
-    totals = lines.groupBy(*grain).agg(F.sum("line_amount").alias("order_amount"))
-    details = (
-        _count_repeats(feeds, "orders", "estimated_arrival_days")
-        .join(_count_repeats(feeds, "order_delays", "delay_in_days"), "order_id", "left")
-        .join(_count_repeats(feeds, "order_campaigns", "campaign_id", "availed"), "order_id", "left")
-    )
-    amount = F.col("order_amount")
-    for repeats in ("orders", "order_delays", "order_campaigns"):
-        amount = F.try_multiply(amount, F.coalesce(repeats, F.lit(1)))
-    real_campaigns = dim_campaign.where("campaign_key > 0").select(
-        "campaign_id", "campaign_key", "discount_pct"
-    )
-    discount = F.when(
-        F.expr("availed = 1 AND discount_pct IS NOT NULL"), percent_of("order_amount", "discount_pct")
-    )
+    totals = lines.groupBy(*grain).agg(F.sum("line_amount").alias("line_total"))
+    orders = salted_join(totals, _order_details(feeds), "order_id", "left", feeds.hot("orders"))
+    amount = F.col("line_total")
+    for feed in _ORDER_DETAILS:
+        amount = F.try_multiply(amount, F.coalesce(f"{feed}_rows", F.lit(1)))
+    return _with_campaign(
+        orders.withColumn("order_amount", amount.try_cast(AMOUNT)), dim_campaign
+    ).drop("line_total", *(f"{feed}_rows" for feed in _ORDER_DETAILS))
+
+
+def campaign_totals(orders: DataFrame, *group: str) -> DataFrame:
+    """Per group of the order fact's rows: the reach, uptake, sales and cost of its offers."""
+    availed = F.expr("availed_flag = 1")
+    amounts = {
+        "gross_amount": total("order_amount"),
+        "availed_amount": total_if(availed, "order_amount"),
+        "discount_amount": total("discount_amount"),
+    }
     return (
-        salted_join(totals, details, "order_id", "left", hot_left=feeds.hot("orders"))
-        .withColumn("order_amount", amount.try_cast(AMOUNT))
-        .join(real_campaigns, "campaign_id", "left")
-        .withColumn("discount_amount", discount.otherwise(0).try_cast(AMOUNT))
-        .selectExpr(
-            *grain,
-            "order_amount",
-            "estimated_arrival_days",
-            "delay_in_days",
-            "if(campaign_id IS NULL, -1, coalesce(campaign_key, 0)) AS campaign_key",
-            f"""CASE WHEN campaign_id IS NULL THEN '{NO_CAMPAIGN}'
-                     WHEN campaign_key IS NULL THEN '{UNKNOWN}'
-                     ELSE campaign_id END AS campaign_id""",
-            "if(campaign_key IS NULL, 0, availed) AS availed_flag",
-            "discount_pct",
-            "discount_amount",
+        orders.groupBy(*group, "order_id")
+        .agg(F.bool_or(availed).alias("was_availed"), *_named(amounts))
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("offered_orders"),
+            F.count_if("was_availed").alias("availed_orders"),
+            *(total(name).alias(name) for name in amounts),
         )
     )
 
 
-def campaign_measures() -> list:
-    """Aggregates over the order fact: a campaign's reach, uptake, sales and cost."""
-    availed = F.expr("availed_flag = 1")
-    return [
-        F.count_distinct("order_id").alias("offered_orders"),
-        F.count_distinct(F.when(availed, F.col("order_id"))).alias("availed_orders"),
-        total("order_amount").alias("gross_amount"),
-        total_if(availed, "order_amount").alias("availed_amount"),
-        total("discount_amount").alias("discount_amount"),
-    ]
-
-
 def campaign_fact(orders: DataFrame) -> DataFrame:
     """One row per campaign and day on which it was offered, from the order fact."""
     offered = orders.where("campaign_key >= 0")
-    return offered.groupBy("campaign_key", "campaign_id", "date_key").agg(*campaign_measures())
+    return campaign_totals(offered, "campaign_key", "campaign_id", "date_key")
 
 
-def _with_member_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    for member, dimension in dimensions.items():
-        key = f"{member}_key"
-        rows = resolve_member(rows, dimension, member, {key: key})
-        rows = rows.withColumn(key, F.zeroifnull(key))
-    return rows
+def _order_details(feeds: CleanFeeds) -> DataFrame:
+    """Each known order's combinations of details, with how often each feed has its part."""
+    details = None
+    for feed, columns in _ORDER_DETAILS.items():
+        rows = feeds.clean(feed).selectExpr("order_id", *columns)
+        if not feeds.hot(feed):
+            # Nearly every row is a group of its own, so one shuffle serves grouping and joining.
+            rows = rows.repartition("order_id")
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{feed}_rows"))
+        details = counted if details is None else details.join(counted, "order_id", "left")
+    return details
+
+
+def _with_campaign(orders: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+    real = dim_campaign.select("campaign_id", "campaign_key", "discount_pct").where(
+        "campaign_key > 0"
+    )
+    discount = F.when(
+        F.expr("availed = 1 AND discount_pct IS NOT NULL"),
+        percent_of("order_amount", "discount_pct"),
+    )
+    member_id = f"""CASE WHEN campaign_id IS NULL THEN '{NO_CAMPAIGN}'
+                         WHEN campaign_key IS NULL THEN '{UNKNOWN}' ELSE campaign_id END"""
+    return (
+        orders.join(real, "campaign_id", "left")
+        .withColumns(
+            {
+                "campaign_key": F.expr("if(campaign_id IS NULL, -1, coalesce(campaign_key, 0))"),
+                "campaign_id": F.expr(member_id),
+                "availed_flag": F.expr("if(campaign_key IS NULL, 0, availed)"),
+                "discount_amount": discount.otherwise(0).try_cast(AMOUNT),
+            }
+        )
+        .drop("availed")
+    )
 
 
-def _count_repeats(feeds: CleanFeeds, feed: str, *columns: str) -> DataFrame:
-    return feeds.clean(feed).groupBy("order_id", *columns).agg(F.count("*").alias(feed))
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
@@ -10,22 +10,22 @@ from starloom.cleaning.jobs import write_cleaned
 from starloom.functions.money import AMOUNT, line_value, total_if
 from starloom.operators.matching import pair_by_position
 from starloom.operators.ordering import number_within
-from starloom.operators.quality import flag_issues
-from starloom.operators.skew import hot_keys, salted_join
+from starloom.operators.quality import flag_issues, without_issues
+from starloom.operators.skew import HotKeys, hot_keys, salted_join
+from starloom.plans.schemas import LINE_SOURCE, LINE_SOURCE_COLUMNS
 from starloom.sources.files import output_folder
 from starloom.sources.raw import FILE_ORDER
 from starloom.sources.tables import Written, write_table
 
-LINE_SOURCE = "line_source"
-LINE_SOURCE_COLUMNS = [
-    "order_id", "line_number", "product_id", "product_name", "user_id", "merchant_id", "staff_id",
-    "unit_price", "quantity", "line_amount", "date_key", "campaign_id",
-]
 
-
-def hot_line_orders(feeds: CleanFeeds) -> list:
+def hot_line_orders(feeds: CleanFeeds) -> HotKeys:
     """The orders with too many product rows or price rows for one task."""
-    return sorted({*feeds.hot("line_products"), *feeds.hot("line_prices")})
+    return feeds.hot("line_products") | feeds.hot("line_prices")
+
+
+def line_amount() -> Column:
+    """A line's value, or null if it is too large to be real."""
+    return line_value().try_cast(AMOUNT)
 
 
 def paired_lines(feeds: CleanFeeds) -> DataFrame:
@@ -34,34 +34,37 @@ def paired_lines(feeds: CleanFeeds) -> DataFrame:
     This is how the warehouse defines a line. Rows left over on either side vanish.
     """
     pairs = pair_by_position(
-        feeds.clean("line_products"),
+        # Rows with the same id and name are interchangeable, so their file needn't be shuffled.
+        feeds.clean("line_products").drop("source_file"),
         feeds.clean("line_prices"),
         "order_id",
         order=["product_id", "product_name", *FILE_ORDER],
         position="line_number",
         hot=hot_line_orders(feeds),
     )
-    return pairs.where("has_left AND has_right").drop("has_left", "has_right")
+    lines = pairs.where("has_left AND has_right").drop("has_left", "has_right", "source_file")
+    return lines.withColumn("line_amount", line_amount())
 
 
-def mark_paired_prices(
-    prices: DataFrame, product_counts: DataFrame, hot: list | None = None
-) -> DataFrame:
-    """Add `line_number` and `is_paired` to price rows, given each order's `product_rows`."""
-    hot = hot_keys(prices, "order_id") if hot is None else hot
-    numbered = number_within(prices, ["order_id"], FILE_ORDER, "_place", hot=hot)
-    return salted_join(numbered, product_counts, "order_id", "left", hot_left=hot).selectExpr(
-        *prices.columns,
-        "int(_place - 1) AS line_number",
-        "coalesce(_place <= product_rows, false) AS is_paired",
-    )
+def count_products(products: DataFrame) -> DataFrame:
+    """Each order's number of product rows, as `product_rows`."""
+    return products.groupBy("order_id").agg(F.count("*").alias("product_rows"))
 
 
-def pairing_summary(
-    prices: DataFrame, product_counts: DataFrame, hot: list | None = None
-) -> DataFrame:
+def paired_prices(feeds: CleanFeeds) -> DataFrame:
+    """The price rows of `paired_lines`, for everything that only adds up money.
+
+    Which prices find a partner depends only on how many products the order has, so the largest
+    feed is reduced to a count before it is shuffled.
+    """
+    counts = count_products(feeds.clean("line_products"))
+    marked = _mark_paired(feeds.clean("line_prices"), counts, feeds.hot("line_prices"))
+    return marked.where("is_paired").drop("is_paired").withColumn("line_amount", line_amount())
+
+
+def pairing_summary(prices: DataFrame, product_counts: DataFrame, hot: HotKeys) -> DataFrame:
     """Per order on either side, its row counts and the value of its paired and its lost prices."""
-    priced = mark_paired_prices(prices, product_counts, hot).withColumn("amount", line_value())
+    priced = _mark_paired(prices, product_counts, hot).withColumn("amount", line_value())
     sums = priced.groupBy("order_id").agg(
         F.count("*").alias("price_rows"),
         F.count_if("is_paired").alias("paired_rows"),
@@ -72,84 +75,70 @@ def pairing_summary(
     return orders.withColumns({column: F.zeroifnull(column) for column in orders.columns[1:]})
 
 
-def count_products(products: DataFrame) -> DataFrame:
-    """Each order's number of product rows, as `product_rows`."""
-    return products.groupBy("order_id").agg(F.count("*").alias("product_rows"))
+def with_orders(rows: DataFrame, feeds: CleanFeeds, hot: HotKeys, how: str = "left") -> DataFrame:
+    """Repeat rows for every clean row of their order, with its `user_id` and `date_key`."""
+    orders = feeds.clean("orders").selectExpr("order_id", "user_id", "date_key")
+    return salted_join(rows, orders, "order_id", how, hot, feeds.hot("orders"))
 
 
-def paired_prices(feeds: CleanFeeds) -> DataFrame:
-    """`paired_lines` without the product columns, for everything that only adds up money.
+def with_assignment(
+    rows: DataFrame, feeds: CleanFeeds, hot: HotKeys, how: str = "left"
+) -> DataFrame:
+    """Add the `merchant_id` and `staff_id` of each row's order."""
+    assignments = feeds.clean("order_merchants").drop(*FILE_ORDER)
+    return salted_join(rows, assignments, "order_id", how, hot)
 
-    Which prices find a partner depends only on how many products the order has, so the largest
-    feed is reduced to a count before it is shuffled.
-    """
-    product_counts = count_products(feeds.clean("line_products"))
-    marked = mark_paired_prices(feeds.clean("line_prices"), product_counts, feeds.hot("line_prices"))
-    return marked.where("is_paired").drop("is_paired", *FILE_ORDER)
+
+def with_used_campaigns(rows: DataFrame, feeds: CleanFeeds, hot: HotKeys) -> DataFrame:
+    """Repeat rows for every offer that was used on their order, with its `campaign_id`."""
+    used = feeds.clean("order_campaigns").where("availed = 1").selectExpr("order_id", "campaign_id")
+    hot_used = feeds.hot("order_campaigns") and hot_keys(used, "order_id")
+    return salted_join(rows, used, "order_id", "left", hot, hot_used)
 
 
 def assigned_orders(feeds: CleanFeeds, how: str = "left") -> DataFrame:
     """The clean order rows with their order's `merchant_id` and `staff_id`."""
-    return _with_assignment(feeds.clean("orders"), feeds, feeds.hot("orders"), how)
-
-
-def order_headers(feeds: CleanFeeds) -> DataFrame:
-    """What all lines of a known order share, once per order row and per campaign that was used."""
-    return _with_used_campaigns(assigned_orders(feeds), feeds, feeds.hot("orders")).selectExpr(
-        "order_id", "user_id", "date_key", "merchant_id", "staff_id", "campaign_id"
-    )
-
-
-def attach_headers(lines: DataFrame, headers: DataFrame, feeds: CleanFeeds) -> DataFrame:
-    """Repeat each line for every header of its order, and add `line_amount` and `is_issue`.
-
-    A line is an issue if its order is unknown or its amount is too large to be real.
-    """
-    joined = salted_join(
-        lines, headers, "order_id", "left", hot_line_orders(feeds), feeds.hot("orders")
-    )
-    valued = joined.withColumn("line_amount", line_value().try_cast(AMOUNT))
-    return flag_issues(valued, ["user_id", "line_amount"])
+    return with_assignment(feeds.clean("orders"), feeds, feeds.hot("orders"), how)
 
 
 def line_source(feeds: CleanFeeds) -> DataFrame:
     """The rows that the line fact is loaded from, with `is_issue`.
 
-    Lines of unknown orders still get their merchant, staff and campaign, which helps to trace
-    them. All joins are by order, so they reuse the shuffle that paired the lines.
+    A line is an issue if its order is unknown or its amount is too large to be real. It still gets
+    its merchant, staff and campaign, which helps to trace it. All joins are by order, so they
+    reuse the shuffle that paired the lines.
     """
-    orders = feeds.clean("orders").selectExpr("order_id", "user_id", "date_key")
-    hot = sorted({*hot_line_orders(feeds), *feeds.hot("orders")})
-    lines = _with_assignment(attach_headers(paired_lines(feeds), orders, feeds), feeds, hot)
-    return _with_used_campaigns(lines, feeds, hot).selectExpr(*LINE_SOURCE_COLUMNS, "is_issue")
+    hot = hot_line_orders(feeds)
+    lines = with_orders(paired_lines(feeds), feeds, hot)
+    hot |= feeds.hot("orders")
+    lines = with_used_campaigns(with_assignment(lines, feeds, hot), feeds, hot)
+    return flag_issues(lines.selectExpr(*LINE_SOURCE_COLUMNS), ["user_id", "line_amount"])
 
 
 def clean_line_source(feeds: CleanFeeds) -> DataFrame:
     """The rows of `line_source` that are no issue."""
-    return line_source(feeds).where("NOT is_issue").drop("is_issue")
+    return without_issues(line_source(feeds))
+
+
+def sold_lines(feeds: CleanFeeds) -> DataFrame:
+    """The lines behind `clean_line_source`, each once and with nothing attached."""
+    known = feeds.clean("orders").select("order_id").distinct()
+    lines = paired_lines(feeds).where("line_amount IS NOT NULL")
+    return salted_join(lines, known, "order_id", hot_left=hot_line_orders(feeds))
 
 
 def write_line_source(feeds: CleanFeeds, output_dir: str) -> Written:
     """Store the line source's clean and issue rows, and export the clean ones as CSV."""
     written = write_cleaned(line_source(feeds), LINE_SOURCE, output_dir)
-    clean = written.rows.where("NOT is_issue").drop("is_issue")
-    write_table(clean, f"{output_dir}/exports/{LINE_SOURCE}", "csv")
+    write_table(without_issues(written.rows), f"{output_dir}/exports/{LINE_SOURCE}", "csv")
     return written
 
 
-def build_line_item_source(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Pair products with prices and attach each line's user, merchant, staff and campaign."""
-    return write_line_source(RawFeeds(spark, input_dir), output_folder(spark, output_dir)).rows
-
-
-def pair_lines_in_file_order(spark: SparkSession, input_dir: str) -> DataFrame:
+def lines_in_file_order(feeds: RawFeeds) -> DataFrame:
     """Pair products with prices as both were delivered, and give every position a `status`.
 
     Issue rows keep their place, so one bad row doesn't shift the prices of the rest of its order.
     """
-    feeds = RawFeeds(spark, input_dir)
     products, prices = (
         feeds.checked(feed).where("order_id IS NOT NULL").withColumnRenamed("is_issue", flag)
         for feed, flag in [("line_products", "bad_product"), ("line_prices", "bad_price")]
@@ -168,11 +157,21 @@ def pair_lines_in_file_order(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _with_assignment(rows: DataFrame, feeds: CleanFeeds, hot: list, how: str = "left") -> DataFrame:
-    return salted_join(rows, feeds.clean("order_merchants").drop(*FILE_ORDER), "order_id", how, hot)
+def build_line_item_source(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Pair products with prices and attach each line's user, merchant, staff and campaign."""
+    return write_line_source(RawFeeds(spark, input_dir), output_folder(spark, output_dir)).rows
+
+
+def pair_lines_in_file_order(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pair products with prices by their delivered position, keeping rows without a partner."""
+    return lines_in_file_order(RawFeeds(spark, input_dir))
 
 
-def _with_used_campaigns(rows: DataFrame, feeds: CleanFeeds, hot: list) -> DataFrame:
-    used = feeds.clean("order_campaigns").where("availed = 1").selectExpr("order_id", "campaign_id")
-    hot_used = hot_keys(used, "order_id") if feeds.hot("order_campaigns") else []
-    return salted_join(rows, used, "order_id", "left", hot, hot_used)
+def _mark_paired(prices: DataFrame, product_counts: DataFrame, hot: HotKeys) -> DataFrame:
+    """The price rows with `is_paired`, given each order's `product_rows`."""
+    numbered = number_within(prices, ["order_id"], FILE_ORDER, "place", hot=hot)
+    return salted_join(numbered, product_counts, "order_id", "left", hot).selectExpr(
+        "order_id", "unit_price", "quantity", "coalesce(place <= product_rows, false) AS is_paired"
+    )

@@ -1,4 +1,4 @@
-"""Order tables beside the star: totals that repeats can't inflate, serial keys, a database copy."""
+"""Order tables beside the star: totals that repeats can't inflate, and serial keys."""
 
 from __future__ import annotations
 
@@ -6,28 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
-from starloom.cleaning.jobs import write_cleaned
-from starloom.functions.dates import key_to_month
 from starloom.functions.money import TOTAL, line_value, percent_of, total
 from starloom.operators.matching import last_per_key
 from starloom.operators.ordering import number_rows
 from starloom.operators.skew import salted_join
 from starloom.plans.lines import paired_prices
-from starloom.sources.database import Database, embedded_database, exceeds_varchar
 from starloom.sources.files import output_folder
 from starloom.sources.raw import FILE_ORDER
 from starloom.sources.tables import write_table
 
-# The reporting database's table of orders.
-DATABASE_TABLE = "orders_clean"
-ID_LIMITS = {"order_id": 100, "user_id": 30}
-DATABASE_COLUMNS = {
-    **{column: f"VARCHAR({limit})" for column, limit in ID_LIMITS.items()},
-    "transaction_date": "DATE",
-    "date_key": "INTEGER",
-    "estimated_arrival_days": "INTEGER",
-}
-
 
 def order_totals(feeds: CleanFeeds) -> DataFrame:
     """One row per order: its last header, its lines once each, its worst delay, its best offer."""
@@ -70,33 +57,6 @@ def dense_surrogate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def publish_orders_to_database(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    database: Database | None = None,
-) -> DataFrame:
-    """Replace a database's table of clean orders, and summarise by month what it then holds.
-
-    Rows whose ids are too long for the table are set aside as issues, never cut. Without a
-    `database`, a local session uses one inside its own process.
-    """
-    database = database or embedded_database(spark)
-    orders = RawFeeds(spark, input_dir).clean("orders")
-    checked = orders.withColumn("is_issue", exceeds_varchar(ID_LIMITS))
-    fitting = write_cleaned(checked, "published_orders", output_dir).rows.where("NOT is_issue")
-    database.replace(DATABASE_TABLE, DATABASE_COLUMNS, fitting, identity=FILE_ORDER)
-    return (
-        database.read(spark, DATABASE_TABLE, split_by="date_key")
-        .groupBy(key_to_month().alias("month_key"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("order_id").alias("distinct_orders"),
-            F.sum("estimated_arrival_days").alias("total_estimated_days"),
-        )
-    )
-
-
 def _best_used_campaign(feeds: CleanFeeds) -> DataFrame:
     used = feeds.clean("order_campaigns").where("availed = 1").select("order_id", "campaign_id")
     discounts = feeds.clean("campaigns").select("campaign_id", "discount_pct").dropna()

@@ -4,7 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from starloom.plans.lines import LINE_SOURCE
+# The paired order lines with their order's details, which are staged like a feed.
+LINE_SOURCE = "line_source"
+LINE_SOURCE_COLUMNS = {
+    "order_id": "string",
+    "line_number": "int",
+    "product_id": "string",
+    "product_name": "string",
+    "user_id": "string",
+    "merchant_id": "string",
+    "staff_id": "string",
+    "unit_price": "decimal(12,2)",
+    "quantity": "int",
+    "line_amount": "decimal(14,2)",
+    "date_key": "int",
+    "campaign_id": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -71,12 +86,31 @@ STAGING_TABLES = {
     "fact_line_item_src": StagingTable(
         LINE_SOURCE,
         "order_id",
-        """order_id string, line_number int, product_id string, product_name string,
-        user_id string, merchant_id string, staff_id string, unit_price decimal(12,2),
-        quantity int, line_amount decimal(14,2), date_key int, campaign_id string""",
+        ", ".join(f"{column} {data_type}" for column, data_type in LINE_SOURCE_COLUMNS.items()),
     ),
 }
 
+# The longest values, in characters, that the reporting database's staging columns accept.
+LENGTH_LIMITS = {
+    "user_data_all": {"user_id": 30, "name": 200, "street": 200},
+    "orders_clean": {"order_id": 100, "user_id": 30},
+    "product_list": {"product_id": 30, "product_name": 255},
+    "campaign_data": {"campaign_id": 30, "campaign_name": 255},
+    "staff_data": {"staff_id": 30, "name": 255, "street": 255},
+    "merchant_data": {"merchant_id": 30, "name": 255, "street": 255},
+    "fact_line_item_src": {"product_name": 255},
+}
+
+# The columns that should identify a staged row; repeats abort a load or inflate the facts.
+UNIQUE_KEYS = {
+    "product_list": ["product_id", "product_name"],
+    "campaign_data": ["campaign_id"],
+    "orders_clean": ["order_id"],
+    "order_delays_clean": ["order_id"],
+    "transactional_campaign_clean": ["order_id"],
+    "order_with_merchant_clean": ["order_id"],
+}
+
 _VALIDITY = "effective_from date, effective_to date, is_current boolean"
 _CONTACT = "street string, state string, city string, country string, contact_number string"
 _MEMBERS = """user_key bigint, user_id string, user_version int,
@@ -101,6 +135,16 @@ DIMENSIONS = {
         issuing_bank string, {_VALIDITY}""",
 }
 
+# What identifies a dimension's row apart from its key.
+NATURAL_KEYS = {
+    "dim_campaign": ["campaign_id"],
+    "dim_date": ["full_date"],
+    "dim_merchant": ["merchant_id", "version_no"],
+    "dim_product": ["product_id", "product_name"],
+    "dim_staff": ["staff_id", "version_no"],
+    "dim_user": ["user_id", "version_no"],
+}
+
 # In load order. A stored fact also has a unique `<table>_key` and is divided by `month_key`.
 FACTS = {
     "fact_line_item": f"""order_id string, line_number int, {_MEMBERS},
@@ -114,3 +158,11 @@ FACTS = {
         date_key int, offered_orders bigint, availed_orders bigint, gross_amount decimal(38,2),
         availed_amount decimal(38,2), discount_amount decimal(38,2)""",
 }
+
+# The facts that every refresh loads, each with its amount column.
+SALES_FACTS = {"fact_line_item": "line_amount", "fact_orders": "order_amount"}
+
+
+def key_column(table: str) -> str:
+    """The column with a dimension's or a stored fact's unique key."""
+    return table.removeprefix("dim_") + "_key"

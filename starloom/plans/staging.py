@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.cleaning.feeds import FEEDS, RawFeeds
+from starloom.cleaning.feeds import FEEDS, CleanFeeds, RawFeeds
 from starloom.concurrency import run_together
-from starloom.operators.matching import union_labelled
+from starloom.operators.matching import summarise_each
 from starloom.operators.quality import conform
-from starloom.operators.skew import hot_keys
-from starloom.plans.lines import LINE_SOURCE, clean_line_source
+from starloom.plans.lines import clean_line_source
 from starloom.plans.schemas import STAGING_TABLES
 from starloom.sources.files import output_folder
 from starloom.sources.tables import CURRENT_CONTENTS, Written, swap_table
@@ -18,18 +19,17 @@ from starloom.sources.tables import CURRENT_CONTENTS, Written, swap_table
 TABLE_OF_FEED = {table.feed: name for name, table in STAGING_TABLES.items()}
 
 
-class Staging:
+class Staging(CleanFeeds):
     """The staging tables under an output folder, addressed by the feed that fills them."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.spark = spark
+        super().__init__(spark)
         self.folder = f"{output_dir}/staging"
-        self._hot: dict[tuple[str, str], list] = {}
 
     def load(self, feed: str, clean: DataFrame) -> Written:
         """Create the feed's table or replace its contents; a failure leaves the old ones."""
         name = TABLE_OF_FEED[feed]
-        self._hot = {}
+        self._forget_hot(feed)
         return swap_table(conform(clean, STAGING_TABLES[name].columns), f"{self.folder}/{name}")
 
     def clean(self, feed: str) -> DataFrame:
@@ -38,23 +38,13 @@ class Staging:
         reader = self.spark.read.schema(STAGING_TABLES[name].columns)
         return reader.parquet(f"{self.folder}/{name}/{CURRENT_CONTENTS}")
 
-    def hot(self, feed: str, key: str = "order_id") -> list:
-        """The values of `key` that hold too many of a feed's staged rows for one task."""
-        known = self._hot
-        if (feed, key) not in known:
-            known[feed, key] = hot_keys(self.clean(feed), key)
-        return known[feed, key]
-
     def summary(self) -> DataFrame:
         """Each table's number of rows and of distinct ids, read back from storage."""
-        counts = {
-            name: self.clean(table.feed).agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(table.id_column).alias("distinct_ids"),
-            )
+        ids = {
+            name: self.clean(table.feed).selectExpr(f"{table.id_column} AS id")
             for name, table in STAGING_TABLES.items()
         }
-        return union_labelled("table_name", counts)
+        return summarise_each("table_name", ids, F.count_distinct("id").alias("distinct_ids"))
 
 
 def load_staging_tables(
@@ -67,6 +57,5 @@ def load_staging_tables(
     def load(feed: str) -> None:
         staging.load(feed, feeds.clean(feed) if feed in FEEDS else clean_line_source(feeds))
 
-    # The line source takes longest, so it starts first.
-    run_together(spark, load, sorted(TABLE_OF_FEED, key=lambda feed: feed != LINE_SOURCE))
+    run_together(spark, [partial(load, feed) for feed in TABLE_OF_FEED])
     return staging.summary()

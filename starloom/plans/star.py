@@ -1,8 +1,9 @@
 """How reports see the star schema: fact rows with just the attributes they ask for.
 
 An attribute is named by its member and column, as in `user_state`, `staff_job_level` or
-`product_type`, and has the value that was valid at the sale. `merchant_id` and `staff_id` come
-with any attribute of their member, such as `merchant_version`, which is 0 for the unknown member.
+`product_type`, and has the value that was valid at the sale. `merchant_id`, `staff_id` and
+`product_id` come with any attribute of their member, such as `merchant_version`, which is 0 for
+the unknown member. `line_number` comes with the product.
 """
 
 from __future__ import annotations
@@ -15,18 +16,26 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
 from starloom.functions.dates import key_to_date
-from starloom.operators.skew import is_small
-from starloom.operators.versions import lookup_version, version_history
+from starloom.operators.matching import pick_preferred
+from starloom.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, salted_join
+from starloom.operators.versions import lookup_version
 from starloom.plans.dimensions import (
     UNKNOWN,
     VERSIONED_FEEDS,
     campaign_dimension,
     describe_users,
+    member_history,
+)
+from starloom.plans.facts import order_fact, resolve_member
+from starloom.plans.lines import (
+    hot_line_orders,
+    paired_lines,
+    paired_prices,
+    with_assignment,
+    with_orders,
+    with_used_campaigns,
 )
-from starloom.plans.facts import order_fact, resolve_member, resolve_product
-from starloom.plans.lines import attach_headers, order_headers, paired_lines, paired_prices
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.files import exists
 
 
 class Star(Protocol):
@@ -48,7 +57,7 @@ class Star(Protocol):
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The warehouse stored in `folder` or, failing that, the one its raw feeds would give."""
     warehouse = Warehouse(spark, folder)
-    if exists(spark, warehouse.folder):
+    if warehouse.has("fact_line_item"):
         return StoredStar(warehouse)
     return DerivedStar(RawFeeds(spark, folder))
 
@@ -73,78 +82,82 @@ class StoredStar:
 
     def _described(self, fact: DataFrame, attributes: Sequence[str]) -> DataFrame:
         lacking = [name for name in attributes if name not in fact.columns]
+        rows = fact
         for member in (*VERSIONED_FEEDS, "product"):
             if names := _attributes_of(member, lacking):
-                dimension = self._warehouse.read(f"dim_{member}")
-                columns = [f"{_column(dimension, name)} AS {name}" for name in names]
-                key = f"{member}_key"
-                fact = fact.join(dimension.selectExpr(key, *columns), key, "left")
-        return fact
+                dimension, key = self._warehouse.read(f"dim_{member}"), f"{member}_key"
+                wanted = dimension.selectExpr(key, *(f"{_column(dimension, n)} {n}" for n in names))
+                rows = salted_join(rows, wanted, key, "left", hot_keys(fact, key))
+        return rows
 
 
 class DerivedStar:
     """The same rows, without surrogate keys, computed from the feeds with nothing stored.
 
-    Only the members that are asked for are looked up, once per order rather than per line.
+    Only the feeds that the asked attributes depend on are read.
     """
 
     def __init__(self, feeds: CleanFeeds):
         self._feeds = feeds
-        self._versions: dict[str, DataFrame] = {}
 
     def lines(self, *attributes: str) -> DataFrame:
-        product_columns = _attributes_of("product", attributes)
-        lines = paired_lines(self._feeds) if product_columns else paired_prices(self._feeds)
-        lines = self._clean(lines, self._described(order_headers(self._feeds), attributes))
-        return self._with_products(lines) if product_columns else lines
+        with_products = bool(_attributes_of("product", attributes))
+        lines = paired_lines(self._feeds) if with_products else paired_prices(self._feeds)
+        lines = self._sold(lines, attributes, hot_line_orders(self._feeds))
+        return self._described(self._with_products(lines) if with_products else lines, attributes)
 
     def orders(self, *attributes: str) -> DataFrame:
-        headers = self._without_unasked(order_headers(self._feeds), attributes)
-        lines = self._clean(paired_prices(self._feeds), headers)
-        return self._described(order_fact(lines, self._feeds, self.campaigns()), attributes)
+        # An order's lines all get the same headers, so they can go on as one.
+        lines = paired_prices(self._feeds).groupBy("order_id")
+        totals = self._sold(lines.agg(F.sum("line_amount").alias("line_amount")), attributes)
+        return self._described(order_fact(totals, self._feeds, self.campaigns()), attributes)
 
     def versions(self, member: str) -> DataFrame:
-        if member not in self._versions:
-            history = version_history(self._feeds.clean(VERSIONED_FEEDS[member]), f"{member}_id")
-            self._versions[member] = describe_users(history) if member == "user" else history
-        return self._versions[member]
+        history = member_history(self._feeds, member)
+        return describe_users(history) if member == "user" else history
 
     def campaigns(self) -> DataFrame:
         return campaign_dimension(self._feeds.clean("campaigns"))
 
-    def _clean(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
-        return attach_headers(lines, headers, self._feeds).where("NOT is_issue").drop("is_issue")
-
-    def _without_unasked(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        unasked = [m for m in ("merchant", "staff") if not _attributes_of(m, attributes)]
-        return rows.drop(*(f"{member}_id" for member in unasked))
+    def _sold(
+        self, lines: DataFrame, attributes: Sequence[str], hot: HotKeys = NO_HOT_KEYS
+    ) -> DataFrame:
+        """The lines that enter the line fact, as often as they do."""
+        lines = with_orders(lines.where("line_amount IS NOT NULL"), self._feeds, hot, "inner")
+        hot |= self._feeds.hot("orders")
+        if _attributes_of("merchant", attributes) or _attributes_of("staff", attributes):
+            lines = with_assignment(lines, self._feeds, hot)
+        return with_used_campaigns(lines, self._feeds, hot)
 
     def _described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        rows = self._without_unasked(rows, attributes)
         for member in VERSIONED_FEEDS:
             if names := _attributes_of(member, attributes):
                 history = self.versions(member)
                 columns = {name: _column(history, name) for name in names}
                 if member == "user":
                     # An unlisted user has a placeholder, and so keeps the id.
-                    rows = lookup_version(rows, history, "user_id", key_to_date(), columns)
+                    hot = self._feeds.hot("orders", "user_id")
+                    rows = lookup_version(rows, history, "user_id", key_to_date(), columns, hot)
                 else:
-                    rows = resolve_member(rows, history, member, columns)
+                    hot = self._feeds.hot("order_merchants", f"{member}_id")
+                    rows = resolve_member(rows, history, member, columns, hot)
         return rows
 
     def _with_products(self, lines: DataFrame) -> DataFrame:
-        products = self._feeds.clean("products")
-        resolved = resolve_product(
-            lines.withColumn("_sold_as", F.col("product_name")),
-            products,
-            ["product_name", "product_type"],
-            hot=[] if is_small(products) else self._feeds.hot("line_products", "product_id"),
+        listed = pick_preferred(
+            lines,
+            self._feeds.clean("products"),
+            key="product_id",
+            prefer="product_name",
+            newest="row_no",
+            columns={"listed_name": "product_name", "product_type": "product_type"},
+            hot=self._feeds.hot("line_products", "product_id"),
         )
-        placeholder = {
-            "product_name": F.coalesce("product_name", "_sold_as"),
+        or_placeholder = {
+            "product_name": F.coalesce("listed_name", "product_name"),
             "product_type": F.coalesce("product_type", F.lit(UNKNOWN)),
         }
-        return resolved.withColumns(placeholder).drop("_sold_as")
+        return listed.withColumns(or_placeholder).drop("listed_name")
 
 
 def _attributes_of(member: str, attributes: Sequence[str]) -> list[str]:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
 from starloom.concurrency import run_together
 from starloom.operators.matching import union_all
 from starloom.operators.quality import conform
+from starloom.operators.skew import hot_keys, salted_join
 from starloom.plans import dimensions, facts
-from starloom.plans.dimensions import VERSIONED_FEEDS
-from starloom.plans.lines import clean_line_source
-from starloom.plans.schemas import DIMENSIONS, FACTS
-from starloom.sources.files import output_folder
+from starloom.plans.dimensions import VERSIONED_FEEDS, member_history
+from starloom.plans.lines import clean_line_source, sold_lines
+from starloom.plans.schemas import DIMENSIONS, FACTS, key_column
+from starloom.sources.files import exists, output_folder
 from starloom.sources.tables import MONTH, Written, stage, write_by_month, write_table
 
 
@@ -28,21 +31,40 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.folder}/{table}"
 
+    def has(self, table: str) -> bool:
+        """Whether a table has been written."""
+        return exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         """A stored table; facts come with `month_key`, a filter on which skips whole folders."""
-        schema = DIMENSIONS.get(table) or f"{table}_key bigint, {FACTS[table]}, {MONTH} int"
+        schema = DIMENSIONS.get(table) or f"{key_column(table)} long, {FACTS[table]}, {MONTH} int"
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def check_references(self, fact: str) -> tuple[DataFrame, dict[str, Column]]:
+        """A fact's rows, and per key column the condition that its dimension lacks the key.
+
+        Date keys aren't checked: a mistyped year is loaded although the calendar lacks it.
+        """
+        rows = stored = self.read(fact)
+        is_dangling = {}
+        for table in DIMENSIONS:
+            key = key_column(table)
+            if table != "dim_date" and key in stored.columns:
+                keys = self.read(table).selectExpr(key, f"true AS in_{table}").distinct()
+                rows = salted_join(rows, keys, key, "left", hot_keys(stored, key))
+                is_dangling[key] = F.isnull(f"in_{table}")
+        return rows, is_dangling
+
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Replace a table's contents. Every fact row gets a unique key, which needs no shuffle."""
         if table in DIMENSIONS:
             return write_table(conform(rows, DIMENSIONS[table]), self.path(table))
-        return write_by_month(conform(rows, FACTS[table]), self.path(table), f"{table}_key")
+        return write_by_month(conform(rows, FACTS[table]), self.path(table), key_column(table))
 
     def replace_months(self, fact: str, rows: DataFrame) -> Written:
         """Replace the months that `rows` has, and leave the other months' files untouched."""
         declared = conform(rows, FACTS[fact])
-        return write_by_month(declared, self.path(fact), f"{fact}_key", keep_other_months=True)
+        return write_by_month(declared, self.path(fact), key_column(fact), keep_other_months=True)
 
     def append(self, dimension: str, members: DataFrame) -> None:
         """Add members to a dimension; the attributes that they lack are null."""
@@ -56,16 +78,16 @@ class Warehouse:
     def load_through(self, fact: str, feeds: CleanFeeds) -> DataFrame:
         """Load the dimensions, then the facts in order up to `fact`, and return its rows."""
 
-        def load_dimension(table: str) -> DataFrame | None:
-            source = stage(clean_line_source(feeds)) if table == "dim_product" else None
-            self.load(table, feeds, source)
+        def load_products() -> DataFrame:
+            source = stage(clean_line_source(feeds))
+            self.load("dim_product", feeds, source)
             return source
 
-        tables = sorted(DIMENSIONS, key=lambda table: table != "dim_product")
-        source = run_together(self.spark, load_dimension, tables)[0]
+        others = [partial(self.load, name, feeds) for name in DIMENSIONS if name != "dim_product"]
+        source, *_ = run_together(self.spark, [load_products, *others])
         for table in list(FACTS)[: list(FACTS).index(fact) + 1]:
             written = self.load(table, feeds, source)
-        return written.rows.drop(f"{fact}_key", MONTH)
+        return written.rows.drop(key_column(fact), MONTH)
 
     def build(self, table: str, feeds: CleanFeeds, source: DataFrame | None = None) -> DataFrame:
         """A table's rows, from the feeds and the stored tables that it depends on.
@@ -80,11 +102,11 @@ class Warehouse:
             case "dim_product":
                 return dimensions.product_dimension(feeds.clean("products"), source)
             case "dim_user":
-                return dimensions.user_dimension(feeds.clean("users"), feeds.clean("orders"))
-            case "dim_merchant":
-                return dimensions.versioned_dimension(feeds.clean("merchants"), "merchant")
-            case "dim_staff":
-                return dimensions.versioned_dimension(feeds.clean("staff"), "staff")
+                history = stage(member_history(feeds, "user"))
+                return dimensions.user_dimension(history, feeds.clean("orders"))
+            case "dim_merchant" | "dim_staff":
+                member = table.removeprefix("dim_")
+                return dimensions.versioned_dimension(member_history(feeds, member), member)
             case "fact_line_item":
                 members = {member: self.read(f"dim_{member}") for member in VERSIONED_FEEDS}
                 return facts.line_fact(source, members, self.read("dim_product"))
@@ -96,6 +118,11 @@ class Warehouse:
         raise ValueError(f"the warehouse has no table {table!r}")
 
 
+def build_dim_date(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the calendar from 1970 to 2030, which depends on no feed."""
+    return Warehouse(spark, output_dir).load("dim_date", RawFeeds(spark, input_dir)).rows
+
+
 def build_dim_campaign(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -108,7 +135,7 @@ def build_dim_product(
 ) -> DataFrame:
     """Store the listed products, with placeholders for those sold but never listed."""
     feeds = RawFeeds(spark, input_dir)
-    return Warehouse(spark, output_dir).load("dim_product", feeds, clean_line_source(feeds)).rows
+    return Warehouse(spark, output_dir).load("dim_product", feeds, sold_lines(feeds)).rows
 
 
 def build_dim_user(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from starloom.cleaning.feeds import RawFeeds
 from starloom.functions.dates import key_to_date, month_index, month_key
 from starloom.functions.money import TOTAL, net_total, total_if
 from starloom.operators.components import connected_components
-from starloom.operators.ordering import number_rows
+from starloom.operators.ordering import with_quantile_scores
 from starloom.operators.rollups import subtotals
 from starloom.operators.skew import salted_join
 from starloom.plans.dimensions import UNKNOWN
@@ -120,28 +120,8 @@ def user_rfm_scores(spark: SparkSession, folder: str, scoring_day: date = SCORIN
         "monetary_score": F.col("net_amount"),
     }
     buyers = checkpoint(buyer_measures(open_star(spark, folder), scoring_day))
-    return with_quantile_scores(buyers, {name: merit.cast(TOTAL) for name, merit in merits.items()})
-
-
-def with_quantile_scores(
-    rows: DataFrame, merits: dict[str, Column], levels: int = SCORE_LEVELS
-) -> DataFrame:
-    """Add a score per merit: 1, plus 1 for every full 1/`levels` of the rows that is strictly worse.
-
-    That many rows are worse exactly if the merit at that place in the sorted column is. One
-    distributed sort finds these few bounds, and scoring is then a comparison with constants.
-    """
-    row_count = rows.count()
-    places = [-(-step * row_count // levels) for step in range(1, levels)]
-    values = rows.select(F.posexplode(F.array(*merits.values())).alias("merit", "value"))
-    wanted = [merit * row_count + place for merit in range(len(merits)) for place in places]
-    found = number_rows(values, ["merit", "value"], "place").where(F.col("place").isin(wanted))
-    bounds = {row.place: row.value for row in found.collect()}
-    scores = {}
-    for index, (name, merit) in enumerate(merits.items()):
-        passed = [merit > F.lit(bounds.get(index * row_count + place)) for place in places]
-        scores[name] = sum((is_better.cast("int") for is_better in passed), F.lit(1))
-    return rows.withColumns(scores)
+    comparable = {score: merit.cast(TOTAL) for score, merit in merits.items()}
+    return with_quantile_scores(buyers, comparable, SCORE_LEVELS)
 
 
 def user_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:

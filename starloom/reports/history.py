@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import RawFeeds
 from starloom.operators.ordering import number_within
-from starloom.operators.versions import VERSION_ORDER, lookup_version, match_kind, version_history
-from starloom.plans.dimensions import UNKNOWN
+from starloom.operators.skew import NO_HOT_KEYS
+from starloom.operators.versions import VERSION_ORDER, lookup_version, match_kind
+from starloom.plans.dimensions import UNKNOWN, member_history
 from starloom.plans.lines import assigned_orders
 from starloom.reports.sales import REPORTING_END, REPORTING_START
 from starloom.sources.raw import FILE_ORDER
@@ -24,10 +25,11 @@ def merchant_version_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     details = {"merchant_row_no": "row_no", "merchant_name": "name", "merchant_state": "state"}
     found = lookup_version(
         assigned_orders(feeds),
-        version_history(feeds.clean("merchants"), "merchant_id"),
+        member_history(feeds, "merchant"),
         "merchant_id",
         F.col("transaction_date"),
         {**details, "version_from": "effective_from"},
+        feeds.hot("order_merchants", "merchant_id"),
     )
     return found.select(
         *FILE_ORDER,
@@ -47,15 +49,22 @@ def user_month_end_snapshots(
     Users aren't copied to every month. Their versions become stretches of months, equal stretches
     are counted together, and only those counts are spread over the months.
     """
+    label = F.coalesce("user_type", F.lit(UNKNOWN))
     monthly = (
         RawFeeds(spark, input_dir)
         .clean("users")
         .groupBy("user_id", F.trunc("creation_date", "month").alias("since"))
-        .agg(F.max_by(F.coalesce("user_type", F.lit(UNKNOWN)), F.struct(*VERSION_ORDER)).alias("label"))
+        .agg(F.max_by(label, F.struct(*VERSION_ORDER)).alias("label"))
     )
     # A user has at most one row per calendar month by now, so none is hot.
     stretches = number_within(
-        monthly, ["user_id"], ["since"], "place", previous=["label"], following=["since"], hot=[]
+        monthly,
+        ["user_id"],
+        ["since"],
+        "place",
+        previous=["label"],
+        following=["since"],
+        hot=NO_HOT_KEYS,
     )
     first_month, last_month = (F.lit(day.replace(day=1)) for day in (first, last))
     return (
@@ -83,12 +92,14 @@ def user_month_end_snapshots(
 
 def staff_change_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per attribute that a staff version changes, with the old value and the new."""
+    feeds = RawFeeds(spark, input_dir)
     versions = number_within(
-        RawFeeds(spark, input_dir).clean("staff"),
+        feeds.clean("staff"),
         ["staff_id"],
         VERSION_ORDER,
         "version_no",
         previous=TRACKED_STAFF_ATTRIBUTES,
+        hot=feeds.hot("staff", "staff_id"),
     )
     changes = [
         F.expr(f"struct('{name}' AS attribute_name, previous_{name} old_value, {name} new_value)")

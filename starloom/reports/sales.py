@@ -12,7 +12,7 @@ from starloom.functions.money import TOTAL, net_total, ratio, total
 from starloom.operators.matching import union_all
 from starloom.operators.rollups import subtotals
 from starloom.plans.dimensions import date_dimension
-from starloom.plans.facts import campaign_measures
+from starloom.plans.facts import campaign_totals
 from starloom.plans.star import open_star
 from starloom.sources.files import checkpoint, output_folder
 from starloom.sources.tables import MONTH, write_by_month
@@ -24,10 +24,17 @@ REPORTING_END = date(2023, 12, 31)
 _QUANTILE_ACCURACY = 1000
 
 
-def sales_star_extract(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def sales_star_extract(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every line with its members' attributes at the sale, one folder per month."""
     lines = open_star(spark, folder).lines(
-        "product_name", "product_type", "user_type", "user_state", "merchant_name", "staff_job_level"
+        "product_name",
+        "product_type",
+        "user_type",
+        "user_state",
+        "merchant_name",
+        "staff_job_level",
     )
     extract = _with_calendar(lines, "left").selectExpr(
         "order_id",
@@ -152,7 +159,7 @@ def top_products_by_type(spark: SparkSession, folder: str, places: int = 5) -> D
 def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Every campaign's reach, uptake, revenue and discount cost, unused campaigns included."""
     star = open_star(spark, folder)
-    measures = star.orders().groupBy("campaign_id").agg(*campaign_measures())
+    measures = campaign_totals(star.orders(), "campaign_id")
     amounts = ["gross_amount", "availed_amount", "discount_amount"]
     return star.campaigns().join(measures, "campaign_id", "left").selectExpr(
         "campaign_id",

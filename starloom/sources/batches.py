@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.matching import last_per_key
+from starloom.operators.skew import salted_join
 from starloom.sources.files import exists, list_names
 from starloom.sources.tables import Written, write_table
 
@@ -119,7 +120,7 @@ class UpsertTable:
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+            rows = salted_join(rows, matching.distinct(), matching.columns).select(rows.columns)
         if len(snapshot + later) > 1:
             rows = last_per_key(rows, self.key, [BATCH])
         return rows.where(f"NOT {_REMOVED}").drop(BATCH)

@@ -9,8 +9,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from starloom.sources.files import is_single_process, output_folder
+from starloom.sources.files import is_single_process, scratch_folder
+
+# The settings `url`, `user` and `password` under this prefix name the reporting database.
+SETTINGS_PREFIX = "spark.starloom.jdbc."
+
+# The length of text columns without a limit of their own; the most that Derby allows.
+_LONGEST_TEXT = 32672
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,7 @@ class Database:
         spark = rows.sparkSession
         load_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
         carried = [column for column in identity if column not in columns]
-        load_columns = {**columns, **dict.fromkeys(carried, "VARCHAR(4000)")}
+        load_columns = {**columns, **dict.fromkeys(carried, f"VARCHAR({_LONGEST_TEXT})")}
         loaded = rows.select(*columns, *(F.col(column).cast("string") for column in carried))
         names = _quoted(columns)
         with self._transaction(spark) as connection:
@@ -54,10 +61,11 @@ class Database:
             with self._transaction(spark) as connection:
                 _execute(connection, f"DROP TABLE {load_table}")
 
-    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """Read a table over several connections, dealing out the values of an integer column."""
+    def read(self, spark: SparkSession, table: str, split_by: Sequence[str]) -> DataFrame:
+        """Read a table over several connections, dealing rows out by a sum of integer columns."""
         parts = min(self.max_connections, spark.sparkContext.defaultParallelism)
-        slices = [f'ABS(MOD(COALESCE("{split_by}", 0), {parts})) = {i}' for i in range(parts)]
+        remainders = " + ".join(f'MOD(COALESCE("{column}", 0), {parts})' for column in split_by)
+        slices = [f"ABS(MOD({remainders}, {parts})) = {part}" for part in range(parts)]
         return spark.read.jdbc(self.url, table, predicates=slices, properties=dict(self.properties))
 
     @contextmanager
@@ -77,20 +85,40 @@ class Database:
             connection.close()
 
 
+def default_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name or, failing that, an embedded one."""
+    settings = {n: spark.conf.get(SETTINGS_PREFIX + n, None) for n in ("url", "user", "password")}
+    if url := settings.pop("url"):
+        return Database(url, {name: value for name, value in settings.items() if value})
+    return embedded_database(spark)
+
+
 def embedded_database(spark: SparkSession) -> Database:
     """A new Apache Derby database that runs inside this JVM; it opens no port.
 
     Executors in other processes can't reach it, so it serves local sessions only.
     """
     if not is_single_process(spark):
-        raise ValueError("pass a Database that the executors can reach")
-    folder = output_folder(spark).removeprefix("file:")
+        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that the executors can reach")
+    folder = scratch_folder(spark).removeprefix("file:")
     system = spark._jvm.java.lang.System
     # Otherwise Derby leaves a log file in the working directory.
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(f"jdbc:derby:{folder};create=true", max_connections=4)
 
 
+def sql_columns(columns: str, limits: Mapping[str, int] | None = None) -> dict[str, str]:
+    """The SQL type of each declared Spark column; `limits` gives lengths of text columns."""
+    return {
+        column.name: (
+            f"VARCHAR({(limits or {}).get(column.name, _LONGEST_TEXT)})"
+            if column.dataType == StringType()
+            else column.dataType.simpleString().upper()
+        )
+        for column in StructType.fromDDL(columns)
+    }
+
+
 def exceeds_varchar(limits: Mapping[str, int]) -> Column:
     """Whether any column is longer than its limit in UTF-16 units, the strictest way to count."""
     checks = [f"octet_length(encode({c}, 'UTF-16BE')) > {2 * limit}" for c, limit in limits.items()]

@@ -40,6 +40,15 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return f"{shared_folder(spark)}/starloom-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new place for intermediate data in the shared folder, removed when the application ends."""
+    folder = output_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/scratch"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -11,6 +11,7 @@ import csv
 import io
 import json
 import posixpath
+import re
 import sys
 import uuid
 from html.parser import HTMLParser
@@ -21,11 +22,15 @@ import pyarrow.fs
 import pyarrow.parquet
 from pyspark import cloudpickle
 
+from starloom.functions.text import WHITE_SPACE
+
 # These few functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TABLE_TYPE = "header array<string>, labels array<string>, rows array<array<string>>, error string"
 
+_WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
+
 
 class Table(NamedTuple):
     """A file's cells, or why it has none. Only JSON gives its rows `labels`."""
@@ -37,14 +42,21 @@ class Table(NamedTuple):
 
 
 def decode(file_format: str, content: bytes | None) -> Table:
-    """Decode an html, json, parquet or csv file. A broken one gives an `error`, never raises."""
+    """Decode an html, json, parquet, csv or text file. A broken one gives an `error`."""
+    of_text = {
+        "html": _decode_html,
+        "json": _decode_json,
+        "csv": _decode_csv,
+        "text": _decode_lines,
+    }
+    if file_format not in (*of_text, "parquet"):
+        return Table(error=f"{file_format} files aren't supported; deliver it as CSV or Parquet")
     if content is None:
         return Table(error="the file could not be fetched")
     try:
         if file_format == "parquet":
             return _decode_parquet(content)
-        decoder = {"html": _decode_html, "json": _decode_json, "csv": _decode_csv}[file_format]
-        return decoder(bytes(content).decode("utf-8"))
+        return of_text[file_format](bytes(content).decode("utf-8"))
     except Exception as fault:
         return Table(error=f"{type(fault).__name__}: {fault}"[:500])
 
@@ -123,10 +135,14 @@ def _decode_html(text: str) -> Table:
     parser.close()
     if parser.rows is None:
         raise ValueError("the page has no table")
-    rows = [[" ".join("".join(cell).split()) or None for cell in row] for row in parser.rows]
+    rows = [[_cell_text(pieces) for pieces in row] for row in parser.rows]
     return Table(header=rows[0] if rows else [], rows=rows[1:])
 
 
+def _cell_text(pieces: list[str]) -> str | None:
+    return _WHITE_SPACE_RUN.sub(" ", "".join(pieces)).strip(" ") or None
+
+
 def _decode_json(text: str) -> Table:
     # Numbers stay as they were written.
     document = json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject_constant)
@@ -160,6 +176,11 @@ def _decode_csv(text: str) -> Table:
     return Table(header=records[0] if records else [], rows=records[1:])
 
 
+def _decode_lines(text: str) -> Table:
+    lines = io.StringIO(text, newline=None)
+    return Table(header=["line_text"], rows=[[line.removesuffix("\n")] for line in lines])
+
+
 def _texts(values: list) -> list:
     return [None if value is None else _text(value) for value in values]
 

@@ -7,6 +7,7 @@ position as data: `source_file`, compared by code point, then `row_no`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom.sources.files import exists
 
@@ -38,11 +39,39 @@ RAW_SCHEMAS = {
     "landing_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
 }
 
+# The names, as patterns and without their ending, of the files that make up each raw table.
+FILE_NAMES = {
+    "raw_orders": "order_data_[^/]*",
+    "raw_line_products": "line_item_data_products[^/]*",
+    "raw_line_prices": "line_item_data_prices[^/]*",
+    "raw_order_merchants": "order_with_merchant_data[^/]*",
+    "raw_order_delays": "order_delays[^/]*",
+    "raw_order_campaigns": "transactional_campaign_data[^/]*",
+    "raw_campaign_lines": "campaign_data[^/]*",
+    "raw_products": "product_list[^/]*",
+    "raw_user_files": "user_data|user_job|user_credit_card",
+    "raw_merchants": "merchant_data[^/]*",
+    "raw_staff": "staff_data[^/]*",
+}
+
+# The columns whose name differs in the files' headers.
+HEADER_NAMES = {"estimated_arrival": "estimated arrival", "delay_in_days": "delay in days"}
+
 # A stream works off a backlog in batches of this much input, each committed on its own.
 BATCH_BYTES_SETTING = "spark.starloom.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
+def raw_columns(table: str) -> list[str]:
+    """The columns of a raw table."""
+    return StructType.fromDDL(RAW_SCHEMAS[table]).names
+
+
+def delivered_fields(table: str) -> list[str]:
+    """The columns of a raw table that are read from its files, as opposed to a row's position."""
+    return [column for column in raw_columns(table) if column not in FILE_ORDER]
+
+
 def raw_path(input_dir: str, table: str) -> str:
     """Where a raw table lies: one Parquet file, or a folder of them."""
     return f"{input_dir}/{table}.parquet"

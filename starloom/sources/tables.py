@@ -8,11 +8,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_to_month
-from starloom.sources.files import output_folder
+from starloom.sources.files import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,9 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy is columnar and has a known size, so its readers can prune
     columns and choose their joins.
     """
-    return write_table(rows, output_folder(rows.sparkSession)).rows
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_split(checked: DataFrame, path: str, file_format: str = "parquet") -> Written:

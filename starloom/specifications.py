@@ -41,8 +41,15 @@ def names() -> list[str]:
 
 def specification(name: str) -> str:
     """One self-contained DuckDB statement for the named result."""
-    parts = [f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in _with_inputs(name)]
-    return _expand("WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}")
+    if name not in _texts():
+        raise KeyError(f"there is no specification {name!r}")
+    return self_contained(f"SELECT * FROM {name}")
+
+
+def self_contained(query: str) -> str:
+    """A query that reads specifications, with their definitions put in front of it."""
+    parts = [f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in _inputs(query)]
+    return _expand("WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{query})")
 
 
 @cache
@@ -50,11 +57,10 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _with_inputs(name: str) -> list[str]:
-    """A specification and all that it reads, each after its own inputs."""
-    read = re.findall(r"\b(?:FROM|JOIN) (\w+)", _texts()[name])
-    inputs = [part for table in read if table in _texts() for part in _with_inputs(table)]
-    return list(dict.fromkeys([*inputs, name]))
+def _inputs(query: str) -> list[str]:
+    """The specifications that a query reads, directly or not, each after its own inputs."""
+    read = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", query) if name in _texts()]
+    return list(dict.fromkeys(part for name in read for part in (*_inputs(_texts()[name]), name)))
 
 
 def _expand(text: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.landing.convert import deliveries, write_csv_files
+from starloom.operators.skew import spread
 from starloom.sources.batches import AppendTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import stream_raw
@@ -21,7 +22,7 @@ def stream_landing_files(
     output_dir = output_folder(spark, output_dir)
     folder = f"{output_dir}/streams/landing_files"
     files = deliveries(stream_raw(spark, input_dir, "landing_files"))
-    outcomes = write_csv_files(files, output_dir)
+    outcomes = write_csv_files(spread(files, "file_path"), output_dir)
     conversions = AppendTable(spark, f"{folder}/log", outcomes.schema)
     run_batches(outcomes, folder, conversions.append)
     return conversions.read().drop("csv_path", "error")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS
 from starloom.cleaning.transactions import type_assignments
-from starloom.operators.quality import flag_issues
+from starloom.operators.quality import flag_issues, without_issues
 from starloom.operators.versions import history_changes
 from starloom.sources.batches import AppendTable, UpsertTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import FILE_ORDER, stream_raw
+from starloom.sources.tables import stage
 from starloom.streaming.runner import run_batches
 
 
@@ -28,7 +29,8 @@ def stream_latest_order_merchant(
         .agg(F.max(F.struct(*FILE_ORDER, *ids)).alias("last"), F.count("*").alias("rows_seen"))
         .select("order_id", "last.*", "rows_seen")
     )
-    updates = flag_issues(latest, ids).select("order_id", *FILE_ORDER, *ids, "is_issue", "rows_seen")
+    columns = ["order_id", *FILE_ORDER, *ids, "is_issue", "rows_seen"]
+    updates = flag_issues(latest, ids).select(columns)
     assignments = UpsertTable(spark, f"{folder}/assignments", updates.schema, key=["order_id"])
     run_batches(updates, folder, assignments.upsert)
     return assignments.read()
@@ -53,14 +55,11 @@ def stream_merchant_versions(
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            issues.append(batch.where("is_issue"), number)
-            new = batch.where("NOT is_issue").select("row_no", "merchant_id", "name", "creation_date")
-            stored = versions.read(before=number, matching=new.select("merchant_id").distinct())
-            versions.upsert(history_changes(stored, new, "merchant_id"), number)
-        finally:
-            batch.unpersist()
+        arrived = stage(batch)
+        issues.append(arrived.where("is_issue"), number)
+        new = without_issues(arrived).select("row_no", "merchant_id", "name", "creation_date")
+        stored = versions.read(before=number, matching=new.select("merchant_id"))
+        versions.upsert(history_changes(stored, new, "merchant_id"), number)
 
     run_batches(checked, folder, store)
     return versions.read().drop("creation_date")

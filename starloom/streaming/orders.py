@@ -7,13 +7,16 @@ stored table; run again on the same `output_dir`, it carries on where it stopped
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.concurrency import run_together
 from starloom.operators.matching import union_all
-from starloom.operators.versions import lookup_version, match_kind, version_history
+from starloom.operators.versions import HISTORY_COLUMNS, lookup_version, match_kind
+from starloom.plans.dimensions import member_history
 from starloom.sources.batches import AppendTable, UpsertTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import stream_raw
@@ -40,7 +43,7 @@ def stream_clean_orders(
         run_batches(streams[name], f"{folder}/{name}", table.append)
         return table
 
-    return run_together(spark, run, streams)[0].read()
+    return run_together(spark, [partial(run, name) for name in streams])[0].read()
 
 
 def stream_daily_orders(
@@ -92,10 +95,8 @@ def stream_orders_user_lookup(
     """Append each arriving clean order with the user version that was valid on its day."""
     folder = f"{output_folder(spark, output_dir)}/streams/orders_with_users"
     details = {"user_row_no": "row_no", "user_type": "user_type", "user_state": "state"}
-    users = RawFeeds(spark, input_dir).clean("users")
-    history = stage(
-        version_history(users.select("user_id", "creation_date", *details.values()), "user_id")
-    )
+    users = member_history(RawFeeds(spark, input_dir), "user")
+    history = stage(users.select("user_id", *HISTORY_COLUMNS, *details.values()))
     enriched = AppendTable(
         spark,
         f"{folder}/rows",

@@ -34,4 +34,5 @@ def track_groups(stream: DataFrame, key: Sequence[str], *totals: Column) -> Data
     row doesn't land on one task. A batch is known by its logged time, which a replay repeats.
     """
     is_new = F.expr("min(_batch_time) = max(_batch_time) AS is_new")
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*key).agg(is_new, *totals)
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*key).agg(is_new, *totals)
