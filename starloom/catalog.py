@@ -17,7 +17,7 @@ from starloom.landing import cells, convert, ingest
 from starloom.models import demand, product_types, recommendations, segments
 from starloom.models import orders as order_models
 from starloom.plans import drill, lines, orders, publish, refresh, staging, warehouse
-from starloom.reports import baskets, customers, dashboard, fulfilment, history, sales
+from starloom.reports import ad_hoc, baskets, customers, dashboard, fulfilment, history, sales
 from starloom.streaming import landing as landing_streams
 from starloom.streaming import lines as line_streams
 from starloom.streaming import merchants as merchant_streams
@@ -109,6 +109,7 @@ AREAS: dict[str, list[Job]] = {
         order_audits.late_order_rows,
     ],
     "Reports": [
+        ad_hoc.query_warehouse,
         dashboard.refresh_dashboard_measures,
         sales.sales_star_extract,
         sales.executive_monthly_kpis,

@@ -1,11 +1,14 @@
 """The cleaning jobs.
 
 Each job types one feed, writes its clean rows and its issue rows to separate folders under
-`<output_dir>/cleaned/<feed>`, logs both counts, and returns all rows with `is_issue`.
+`<output_dir>/cleaned/<feed>`, logs both counts and stores them beside the rows, and returns all
+rows with `is_issue`.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +19,14 @@ from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.concurrency import run_together
 from starloom.operators.matching import summarise_each
 from starloom.operators.quality import flag_issues
-from starloom.sources.files import output_folder
+from starloom.sources.files import create_text, output_folder
 from starloom.sources.raw import read_raw
 from starloom.sources.tables import Written, write_split
 
+log = logging.getLogger(__name__)
+
+COUNTS_FILE = "_counts.json"
+
 
 def cleaned_path(output_dir: str, name: str) -> str:
     """The folder with the clean rows and the issue rows of a feed."""
@@ -29,9 +36,14 @@ def cleaned_path(output_dir: str, name: str) -> str:
 def write_cleaned(
     checked: DataFrame, name: str, output_dir: str | None, file_format: str = "parquet"
 ) -> Written:
-    """Replace the clean rows and the issue rows stored under `name`."""
-    path = cleaned_path(output_folder(checked.sparkSession, output_dir), name)
-    return write_split(checked, path, file_format)
+    """Replace the clean rows and the issue rows stored under `name`, and report both counts."""
+    spark = checked.sparkSession
+    path = cleaned_path(output_folder(spark, output_dir), name)
+    written = write_split(checked, path, file_format)
+    counts = {"clean_rows": written.clean_count, "issue_rows": written.issue_count}
+    create_text(spark, f"{path}/{COUNTS_FILE}", json.dumps(counts))
+    log.info("%s: %d clean rows, %d issue rows", name, *counts.values())
+    return written
 
 
 def clean_feed(

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.files import checkpoint
+from starloom.operators.skew import hot_keys, salted_join
+from starloom.sources.tables import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,20 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     aggregated or joined, never gathered. Nodes without an edge to another node get no row.
     """
     merges = []
-    edges = checkpoint(_simplified(edges))
+    edges = stage(_simplified(edges))
     while not edges.isEmpty():
-        merge = checkpoint(_pick_targets(edges, seed=len(merges)))
-        merges.append(merge)
-        for end in ("a", "b"):
-            targets = merge.selectExpr(f"node AS {end}", f"component AS new_{end}")
-            edges = edges.join(targets, end)
-        edges = checkpoint(_simplified(edges.selectExpr("new_a AS a", "new_b AS b")))
+        merges.append(stage(_pick_targets(edges, seed=len(merges))))
+        edges = stage(_simplified(_contracted(edges, merges[-1])))
 
     # Later merges cover ever fewer nodes, so following them backwards keeps the joins small.
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").selectExpr(
+        components = salted_join(merge, later, "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return components
@@ -43,6 +40,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = edges
+    for end in ("a", "b"):
+        targets = merge.selectExpr(f"node AS {end}", f"component AS new_{end}")
+        moved = salted_join(moved, targets, end, "left", hot_keys(edges, end))
+    return moved.selectExpr("new_a AS a", "new_b AS b")
+
+
 def _pick_targets(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
     return (

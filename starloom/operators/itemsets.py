@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.matching import union_all
+from starloom.operators.skew import hot_keys, salted_join
 from starloom.sources.files import checkpoint
+from starloom.sources.tables import stage
 
 # A basket with more items than this is probed for candidate sets rather than expanded, if possible.
 LARGE_BASKET = 2000
@@ -32,7 +34,7 @@ def frequent_sets(
     `contents` has the columns `basket` and `item`; repeats don't matter. Returns the sorted `items`
     of each set with its `basket_count`, and the number of all baskets.
     """
-    contents = checkpoint(contents.select("basket", "item").distinct())
+    contents = stage(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").count()
     basket_total, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
     needed = max(min_baskets, math.ceil(basket_total * min_support))
@@ -43,11 +45,11 @@ def frequent_sets(
         by_size = sizes.where(f"count > {large_basket}").orderBy(F.desc("count"), "basket")
         probed = [row.basket for row in by_size.take(min(needed - 1, _MAX_PROBED_BASKETS))]
 
-    singles = checkpoint(_frequent_items(contents, needed, probed))
+    singles = stage(_frequent_items(contents, needed, probed))
     levels = [singles.selectExpr("array(item) AS items", "basket_count", "probed_in")]
+    expanded = contents.where(~F.col("basket").isin(probed))
     rests = (
-        contents.where(~F.col("basket").isin(probed))
-        .join(singles, "item", "left_semi")
+        salted_join(expanded, singles.select("item"), "item", hot_left=hot_keys(contents, "item"))
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS baskets")
@@ -56,7 +58,7 @@ def frequent_sets(
         rests = _extend_prefixes(rests, levels[-1] if size > 2 else None)
         if size < max_size:
             rests = checkpoint(rests)
-        levels.append(checkpoint(_count_next(rests, levels[-1], singles, needed, bool(probed))))
+        levels.append(stage(_count_next(rests, levels[-1], singles, needed, bool(probed))))
     return union_all(levels).drop("probed_in"), basket_total
 
 

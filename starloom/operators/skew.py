@@ -21,6 +21,10 @@ MAX_HOT_KEYS = 1000
 
 SALT = "_salt"
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 4096
+
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 
 
@@ -111,14 +115,13 @@ def salted_join(
         raise ValueError("a left join can spread its right side only on a single column")
     if hot_left is None:
         hot_left = hot_keys(left, key)
-    if fits_broadcast(right) or not (hot_left | hot_right):
+    if not hot_right and (fits_broadcast(right) or not hot_left):
         return left.join(right, on, how)
     only_right = HotKeys(lambda: set(hot_right.values) - {None, *hot_left.values})
-    joined = with_salt(left, key, dealt=hot_left, copied=only_right).join(
-        with_salt(right, key, dealt=only_right, copied=hot_left).withColumn("_met", F.lit(True)),
-        [*on, SALT],
-        how,
-    )
+    left = with_salt(left, key, dealt=hot_left, copied=only_right)
+    right = with_salt(right, key, dealt=only_right, copied=hot_left).withColumn("_met", F.lit(True))
+    # A broadcast would bring all the rows of a hot right key back together in one task.
+    joined = left.join(right.hint("merge") if only_right else right, [*on, SALT], how)
     # A copy that met no partner under its salt isn't unmatched: its partners drew other salts.
     return joined.where(F.col("_met") | ~only_right.include(key)).drop(SALT, "_met")
 
@@ -127,7 +130,7 @@ def with_salt(
     rows: DataFrame, key: str, dealt: HotKeys = NO_HOT_KEYS, copied: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Add `SALT`: one of many for the `dealt` keys, each of them for the `copied` keys, else 0."""
-    salts = _shuffle_partitions(rows)
+    salts = min(_SALTS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SALTS)
     # The partition separates identical rows; unlike a random salt, a retried task repeats it.
     own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     destinations = (

@@ -7,9 +7,9 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.cleaning.feeds import RawFeeds
 from starloom.plans.refresh import STAR_TABLES, Refresh, table_totals
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.files import output_folder
 from starloom.sources.tables import Written
 
 
@@ -33,14 +33,12 @@ def warehouse_resume_after_stop(spark: SparkSession, input_dir: str) -> DataFram
     The drill works in a new folder, never in a live warehouse. The second run knows only what the
     first one stored. The result has each table's rows and amount, and the run that completed it.
     """
-    folder = output_folder(spark)
-    first = Refresh(spark, input_dir, folder, convert=False)
-    first.warehouse = StoppingWarehouse(spark, folder)
+    stopping = StoppingWarehouse(spark)
     with suppress(RunStopped):
-        first.run()
+        Refresh(RawFeeds(spark, input_dir), stopping, convert=False).run()
 
-    second = Refresh(spark, input_dir, folder, convert=False)
-    records = second.run(resume=True)
-    tables = {table: second.warehouse.read(table) for table in STAR_TABLES}
-    runs = F.create_map(*(F.lit(x) for table in tables for x in (table, records[table].run)))
-    return table_totals(tables).withColumn("completed_in_run", runs[F.col("table_name")])
+    warehouse = Warehouse(spark, stopping.output_dir)
+    records = Refresh(RawFeeds(spark, input_dir), warehouse, convert=False).run(resume=True)
+    runs = [F.when(F.col("table_name") == table, records[table].run) for table in STAR_TABLES]
+    totals = table_totals({table: warehouse.read(table) for table in STAR_TABLES})
+    return totals.withColumn("completed_in_run", F.coalesce(*runs))

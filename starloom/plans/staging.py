@@ -13,7 +13,7 @@ from starloom.operators.matching import summarise_each
 from starloom.operators.quality import conform
 from starloom.plans.lines import clean_line_source
 from starloom.plans.schemas import STAGING_TABLES
-from starloom.sources.files import output_folder
+from starloom.sources.files import exists, output_folder
 from starloom.sources.tables import CURRENT_CONTENTS, Written, swap_table
 
 TABLE_OF_FEED = {table.feed: name for name, table in STAGING_TABLES.items()}
@@ -34,9 +34,12 @@ class Staging(CleanFeeds):
 
     def clean(self, feed: str) -> DataFrame:
         """A feed's staged rows."""
-        name = TABLE_OF_FEED[feed]
-        reader = self.spark.read.schema(STAGING_TABLES[name].columns)
-        return reader.parquet(f"{self.folder}/{name}/{CURRENT_CONTENTS}")
+        reader = self.spark.read.schema(STAGING_TABLES[TABLE_OF_FEED[feed]].columns)
+        return reader.parquet(self._contents(feed))
+
+    def has(self, feed: str) -> bool:
+        """Whether a feed has been staged."""
+        return exists(self.spark, self._contents(feed))
 
     def summary(self) -> DataFrame:
         """Each table's number of rows and of distinct ids, read back from storage."""
@@ -46,6 +49,9 @@ class Staging(CleanFeeds):
         }
         return summarise_each("table_name", ids, F.count_distinct("id").alias("distinct_ids"))
 
+    def _contents(self, feed: str) -> str:
+        return f"{self.folder}/{TABLE_OF_FEED[feed]}/{CURRENT_CONTENTS}"
+
 
 def load_staging_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None

@@ -25,11 +25,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
-        self.folder = f"{output_folder(spark, output_dir)}/warehouse"
+        self.output_dir = output_folder(spark, output_dir)
 
     def path(self, table: str) -> str:
         """The folder of a table."""
-        return f"{self.folder}/{table}"
+        return f"{self.output_dir}/warehouse/{table}"
 
     def has(self, table: str) -> bool:
         """Whether a table has been written."""

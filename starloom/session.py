@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh compiles more distinct stages than the default of 100, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, and a class loader per session compiles everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM's own lower-casing serves as well, and loading ICU's tables takes each JVM seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -133,5 +133,5 @@ def _written(
 ) -> Written:
     reader = rows.sparkSession.read.format(file_format).options(**_options(file_format))
     written = Written(reader.schema(rows.schema).load(path), **counts.get)
-    log.info("%s: %d clean rows, %d issue rows", path, written.clean_count, written.issue_count)
+    log.info("wrote %d rows to %s", written.row_count, path)
     return written

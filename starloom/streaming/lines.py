@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.cleaning.feeds import FEEDS
 from starloom.operators.matching import union_all
-from starloom.operators.skew import hot_keys
+from starloom.operators.skew import hot_keys, salted_join
 from starloom.plans.lines import count_products, pairing_summary
 from starloom.sources.batches import AppendTable, UpsertTable
 from starloom.sources.files import output_folder
@@ -42,11 +42,13 @@ def stream_pair_line_items(
     def store(batch: DataFrame, number: int) -> None:
         new = arrivals.append(batch, number).rows
         touched = new.select("order_id").distinct()
-        rows = new.unionByName(arrivals.read(before=number).join(touched, "order_id", "left_semi"))
+        hot = hot_keys(arrivals.read(before=number + 1), "order_id")
+        earlier = salted_join(arrivals.read(before=number), touched, "order_id", hot_left=hot)
+        rows = new.unionByName(earlier)
         summary = pairing_summary(
             rows.where("unit_price IS NOT NULL"),
             count_products(rows.where("unit_price IS NULL")),
-            hot=hot_keys(arrivals.read(before=number + 1), "order_id"),
+            hot,
         )
         changed = summary.selectExpr(
             "*", "paired_amount AS order_amount", "product_rows = price_rows AS is_balanced"

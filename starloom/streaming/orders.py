@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.concurrency import run_together
 from starloom.operators.matching import union_all
+from starloom.operators.skew import hot_keys, salted_join
 from starloom.operators.versions import HISTORY_COLUMNS, lookup_version, match_kind
 from starloom.plans.dimensions import member_history
 from starloom.sources.batches import AppendTable, UpsertTable
@@ -105,13 +106,19 @@ def stream_orders_user_lookup(
         user_state string""",
     )
 
-    def store(orders: DataFrame, number: int) -> None:
-        columns = {**details, "version_from": "effective_from"}
-        found = lookup_version(orders, history, "user_id", F.col("transaction_date"), columns)
+    def store(batch: DataFrame, number: int) -> None:
+        found = lookup_version(
+            _ORDERS.clean(batch),
+            history,
+            "user_id",
+            F.col("transaction_date"),
+            {**details, "version_from": "effective_from"},
+            hot_keys(batch, "user_id", prepare=_ORDERS.clean),
+        )
         kind = match_kind("transaction_date", "version_from", "late_member")
         enriched.append(found.withColumn("match_kind", kind), number)
 
-    run_batches(_ORDERS.clean(stream_raw(spark, input_dir, "raw_orders")), folder, store)
+    run_batches(stream_raw(spark, input_dir, "raw_orders"), folder, store)
     return enriched.read()
 
 
@@ -148,7 +155,8 @@ def _match_delays(with_orders: DataFrame, with_delays: DataFrame) -> DataFrame:
     """Pair the orders among some arrivals with the delay reports among others."""
     orders = with_orders.where("user_id IS NOT NULL").select(*_ORDERS.required)
     delays = with_delays.where("delay_in_days IS NOT NULL").select(*_DELAYS.required)
-    return orders.join(delays, "order_id").selectExpr(
+    pairs = salted_join(orders, delays, "order_id", hot_right=hot_keys(delays, "order_id"))
+    return pairs.selectExpr(
         "*",
         "bigint(estimated_arrival_days) + delay_in_days AS total_days",
         "delay_in_days > 0 AS is_delayed",
