@@ -39,22 +39,20 @@ class Database:
         """
         spark = rows.sparkSession
         load_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
-        carried = [column for column in identity if column not in columns]
-        load_columns = {**columns, **dict.fromkeys(carried, f"VARCHAR({_LONGEST_TEXT})")}
-        loaded = rows.select(*columns, *(F.col(column).cast("string") for column in carried))
-        names = _quoted(columns)
+        load_columns = {**dict.fromkeys(identity, f"VARCHAR({_LONGEST_TEXT})"), **columns}
         with self._transaction(spark) as connection:
             if not _has_table(connection, table):
                 _execute(connection, _create_table(table, columns))
             _execute(connection, _create_table(load_table, load_columns))
         try:
-            writer = loaded.write.options(numPartitions=self.max_connections, batchsize=10_000)
+            writer = _for_loading(rows, load_columns).write.option("batchsize", 10_000)
+            writer.option("numPartitions", self.max_connections)
             writer.jdbc(self.url, load_table, "append", dict(self.properties))
             with self._transaction(spark) as connection:
                 _execute(connection, f"DELETE FROM {table}")
                 _execute(
                     connection,
-                    f"""INSERT INTO {table} ({names}) SELECT {names}
+                    f"""INSERT INTO {table} ({_quoted(columns)}) SELECT {_as_loaded(columns)}
                         FROM (SELECT DISTINCT {_quoted(load_columns)} FROM {load_table}) AS once""",
                 )
         finally:
@@ -125,6 +123,24 @@ def exceeds_varchar(limits: Mapping[str, int]) -> Column:
     return F.expr(f"coalesce({' OR '.join(checks)}, false)")
 
 
+def _for_loading(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Send null text as empty text: Spark binds it as a CLOB, which Derby's VARCHAR refuses."""
+    return rows.selectExpr(
+        *(
+            f"coalesce(string({column}), '') AS {column}" if "CHAR" in sql_type else column
+            for column, sql_type in columns.items()
+        )
+    )
+
+
+def _as_loaded(columns: Mapping[str, str]) -> str:
+    """The select list that turns empty text, which no clean row has, back into null."""
+    return ", ".join(
+        f'CASE WHEN LENGTH("{c}") > 0 THEN "{c}" END' if "CHAR" in sql_type else f'"{c}"'
+        for c, sql_type in columns.items()
+    )
+
+
 def _quoted(columns: Mapping[str, str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
