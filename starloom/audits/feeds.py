@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.functions.text import trimmed_or_null
-from starloom.operators.matching import union_all, union_labelled
+from starloom.operators.matching import summarise_each, union_all, union_labelled
 from starloom.operators.quality import normalize_text
 from starloom.sources.raw import FILE_ORDER
 
@@ -19,9 +19,6 @@ KEY_COLUMNS = {
     "order_merchants": ["merchant_id", "staff_id"],
 }
 
-# The feeds whose cleaning drops rows; the others give one row per delivered row.
-_DEDUPLICATED_FEEDS = ["campaigns", "order_merchants"]
-
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A frequent-items sketch of this size miscounts by under 0.05% of all rows.
@@ -31,26 +28,24 @@ _TRACKED_KEYS = 10_000
 def feed_quality_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Account for every delivered row of each feed as clean, issue or dropped."""
     feeds = RawFeeds(spark, input_dir)
-    counts = []
-    for feed in FEEDS:
-        label = f"'{feed}' AS feed"
-        delivered = "0L" if feed in _DEDUPLICATED_FEEDS else "count(*)"
-        counts.append(
-            feeds.checked(feed).selectExpr(
-                label,
-                f"{delivered} AS input_rows",
-                "count(*) AS kept_rows",
-                "count_if(is_issue) AS issue_rows",
-            )
-        )
-        if feed in _DEDUPLICATED_FEEDS:
-            counts.append(feeds.raw(feed).selectExpr(label, "count(*) AS input_rows"))
-    return union_all(counts).groupBy("feed").agg(
-        F.expr("sum(input_rows) AS input_rows"),
-        F.expr("sum(kept_rows - issue_rows) AS clean_rows"),
-        F.expr("sum(issue_rows) AS issue_rows"),
-        F.expr("sum(input_rows) - sum(kept_rows) AS dropped_rows"),
-        F.expr("try_divide(sum(issue_rows), sum(input_rows)) AS issue_share"),
+    flags = {}
+    for feed, rules in FEEDS.items():
+        kept = feeds.checked(feed).select("is_issue")
+        if rules.deduplicated:
+            flags[feed] = union_all([kept, feeds.raw(feed).selectExpr("true AS is_input")])
+        else:
+            flags[feed] = kept.selectExpr("*", "true AS is_input")
+    counts = summarise_each(
+        "feed",
+        flags,
+        F.expr("count_if(is_input) AS input_rows"),
+        F.expr("count_if(NOT is_issue) AS clean_rows"),
+        F.expr("count_if(is_issue) AS issue_rows"),
+    )
+    return counts.drop("row_count").selectExpr(
+        "*",
+        "input_rows - clean_rows - issue_rows AS dropped_rows",
+        "try_divide(issue_rows, input_rows) AS issue_share",
     )
 
 

@@ -22,7 +22,7 @@ def order_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The orders whose repeated header, delay or campaign rows will inflate the facts, and by what.
 
     `line_copies` is how often each line enters the line fact, and `amount_factor` how often its
-    amount enters the order fact.
+    amount enters the order fact; a factor beyond 64 bits is null.
     """
     feeds = RawFeeds(spark, input_dir)
     rows = union_labelled(
@@ -34,13 +34,14 @@ def order_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         },
     )
     counts = [F.expr(f"count_if(feed = '{f}') AS {f}_rows") for f in ("order", "delay", "campaign")]
-    factor = "line_copies * order_rows * greatest(delay_rows, 1) * greatest(campaign_rows, 1)"
+    details = F.expr("greatest(delay_rows, 1) * greatest(campaign_rows, 1)")
+    factor = F.try_multiply(F.try_multiply("line_copies", "order_rows"), details)
     return (
         rows.groupBy("order_id")
         .agg(*counts, F.expr("count_if(availed = 1) AS availed_rows"))
         .withColumn("line_copies", F.expr("order_rows * greatest(availed_rows, 1)"))
-        .withColumn("amount_factor", F.expr(factor))
-        .where("amount_factor > 1")
+        .withColumn("amount_factor", factor)
+        .where("amount_factor > 1 OR amount_factor IS NULL")
     )
 
 

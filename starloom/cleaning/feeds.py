@@ -9,20 +9,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.cleaning import campaigns, members, transactions
-from starloom.operators.quality import clean_rows, flag_issues
+from starloom.operators.quality import clean_rows, flag_issues, without_issues
 from starloom.operators.skew import HotKeys, hot_keys
 from starloom.sources.raw import read_raw
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's rules. A row is an issue if a `required` column is null or a fault is true."""
+    """A feed's rules. A row is an issue if a `required` column is null or a fault is true.
+
+    An `optional` feed may be absent. A `deduplicated` one keeps only the last row of each id; the
+    others give one row per delivered row.
+    """
 
     raw_table: str
     typed: Callable[[DataFrame], DataFrame]
     required: Sequence[str]
     faults: Sequence[str] = ()
     optional: bool = False
+    deduplicated: bool = False
 
     def checked(self, raw: DataFrame) -> DataFrame:
         """All typed rows, with `is_issue`."""
@@ -30,6 +35,9 @@ class Feed:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The typed rows that are no issue."""
+        if self.deduplicated:
+            # A plain filter lets a join reuse the shuffle by id, which `clean_rows` would hide.
+            return without_issues(self.checked(raw))
         return clean_rows(self.typed(raw), self.required, self.faults)
 
 
@@ -75,11 +83,13 @@ FEEDS = {
         "raw_campaign_lines",
         campaigns.parse_campaigns,
         required=["campaign_id", "campaign_name"],
+        deduplicated=True,
     ),
     "order_merchants": Feed(
         "raw_order_merchants",
         transactions.latest_assignments,
         required=["order_id", "merchant_id", "staff_id"],
+        deduplicated=True,
     ),
     "merchants": Feed(
         "raw_merchants",

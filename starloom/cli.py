@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from starloom.catalog import AREAS, JOBS, Job, summary
 from starloom.session import build_session
-from starloom.sources.tables import write_table
 
 # How the text of an option becomes a value, by the annotation of its parameter.
 _PARSERS = {"str": str, "str | None": str, "int": int, "float": float, "date": date.fromisoformat}
@@ -40,7 +39,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job))
         _add_job_options(command, job)
-        command.add_argument("--result", help="store the result as Parquet here, replacing it")
+        command.add_argument("--result", help="a new folder to store the result in, as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument(
             "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
@@ -53,7 +52,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     result = job(spark, **{p.name: getattr(arguments, p.name) for p in _parameters(job)})
     if arguments.result:
-        write_table(result, arguments.result)
+        result.write.parquet(arguments.result)
     else:
         result.show(truncate=False)
 

@@ -74,11 +74,13 @@ def pad_id(text: Column | str, prefix: str, width: int = 5) -> Column:
 def _unless_missing(column: str, keep_padding: bool) -> Column:
     last_byte = f"substr(binary({column}), -1)"
     trimmed = f"btrim({column}, '{WHITE_SPACE}')"
+    tokens = ",".join(MISSING_TOKENS)
     # Most values start and end with visible ASCII, which is far cheaper to see than to trim.
+    # With IN instead of find_in_set, a wide table's generated code gets too long for the JIT.
     return F.expr(
         f"""CASE
             WHEN {column} > '!' AND {column} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'
-                AND {column} NOT IN {MISSING_TOKENS} THEN {column}
-            WHEN {trimmed} NOT IN {MISSING_TOKENS} THEN {column if keep_padding else trimmed}
+                AND find_in_set({column}, '{tokens}') = 0 THEN {column}
+            WHEN find_in_set({trimmed}, '{tokens}') = 0 THEN {column if keep_padding else trimmed}
         END"""
     )

@@ -25,6 +25,9 @@ SALT = "_salt"
 _SALTS_PER_PARTITION = 8
 _MAX_SALTS = 4096
 
+# Size estimates come from compressed files; rows in memory take about this many times as much.
+_COMPRESSION_RATIO = 8
+
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 
 
@@ -82,9 +85,9 @@ def hot_keys(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the rows, once unpacked, are within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    return _estimated_bytes(rows) * _COMPRESSION_RATIO <= threshold
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -115,7 +118,9 @@ def salted_join(
         raise ValueError("a left join can spread its right side only on a single column")
     if hot_left is None:
         hot_left = hot_keys(left, key)
-    if not hot_right and (fits_broadcast(right) or not hot_left):
+    if not hot_right and fits_broadcast(right):
+        return left.join(F.broadcast(right), on, how)
+    if not hot_right and not hot_left:
         return left.join(right, on, how)
     only_right = HotKeys(lambda: set(hot_right.values) - {None, *hot_left.values})
     left = with_salt(left, key, dealt=hot_left, copied=only_right)

@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index
 from starloom.operators.ordering import number_within
-from starloom.operators.skew import SALT, HotKeys, fits_broadcast, hot_keys, with_salt
+from starloom.operators.skew import (
+    NO_HOT_KEYS,
+    SALT,
+    HotKeys,
+    fits_broadcast,
+    hot_keys,
+    salted_join,
+    with_salt,
+)
+from starloom.sources.tables import stage
 
 VERSION_ORDER = ["creation_date", "row_no"]
 HISTORY_COLUMNS = ["version_no", "effective_from", "effective_to", "is_current"]
 
 # A member with more versions than a month has days is looked up month by month.
 _SHORT_HISTORY = 31
-# Bounds the broadcast list of such members. Those beyond it are looked up like all others.
-_MAX_LONG_HISTORIES = 100_000
 
 
 def version_history(versions: DataFrame, member: str, hot: HotKeys | None = None) -> DataFrame:
@@ -71,22 +78,26 @@ def lookup_version(
     one version per day of a month. If the history is too large to broadcast, the events of `hot`
     members, which are looked up unless given, are salted.
     """
+    if hot is None:
+        hot = hot_keys(events, member)
     intervals = _intervals(history, member, columns)
-    long_histories = F.broadcast(_long_histories(intervals))
+    if not (is_small := fits_broadcast(intervals)):
+        # Stored, they are computed only once, and their size is known rather than guessed.
+        intervals = stage(intervals)
+        is_small = fits_broadcast(intervals)
+    long_histories = _long_histories(intervals, member)
+    if not is_small:
+        long_histories = stage(long_histories)
+
     pieces = (
-        intervals.join(long_histories, F.expr("_member = _long_member"), "left")
+        salted_join(intervals, long_histories, member, "left", NO_HOT_KEYS)
         .withColumn("_piece", F.explode(F.sequence(_period("_from"), _period("_to"))))
-        .select("_member", "_piece", "_from", "_to", *columns)
-    )
-    dated = (
-        events.withColumn("_day", day)
-        .join(long_histories, F.expr(f"{member} = _long_member"), "left")
-        .withColumn("_period", _period("_day"))
+        .selectExpr(f"{member} AS _member", "_piece", "_from", "_to", *columns)
     )
+    dated = salted_join(events.withColumn("_day", day), long_histories, member, "left", hot)
+    dated = dated.withColumn("_period", _period("_day"))
     in_force = f"{member} = _member AND _period = _piece AND _day >= _from AND _day <= _to"
-    if hot is None:
-        hot = hot_keys(events, member)
-    if fits_broadcast(intervals):
+    if is_small:
         pieces = F.broadcast(pieces)
     elif hot:
         dated = with_salt(dated, member, dealt=hot)
@@ -109,7 +120,7 @@ def _intervals(history: DataFrame, member: str, columns: Mapping[str, str]) -> D
     return (
         history.where("version_no > 0")
         .selectExpr(
-            f"{member} AS _member",
+            member,
             "effective_from AS _start",
             "if(version_no = 1, DATE '0001-01-01', effective_from) AS _from",
             "coalesce(effective_to, DATE '9999-12-31') AS _to",
@@ -119,22 +130,17 @@ def _intervals(history: DataFrame, member: str, columns: Mapping[str, str]) -> D
     )
 
 
-def _long_histories(intervals: DataFrame) -> DataFrame:
-    """The members with many versions, and the months in which their first and last one start."""
-    return (
-        intervals.groupBy(F.col("_member").alias("_long_member"))
-        .agg(
-            F.count("*").alias("_versions"),
-            month_index(F.min("_start")).alias("_first_month"),
-            month_index(F.max("_start")).alias("_last_month"),
-        )
-        .where(f"_versions > {_SHORT_HISTORY}")
-        .orderBy(F.desc("_versions"), "_long_member")
-        .limit(_MAX_LONG_HISTORIES)
+def _long_histories(intervals: DataFrame, member: str) -> DataFrame:
+    """The members with many versions, and the days on which their first and last one start."""
+    histories = intervals.groupBy(member).agg(
+        F.expr("count(*) AS _versions"),
+        F.expr("min(_start) AS _first_start"),
+        F.expr("max(_start) AS _last_start"),
     )
+    return histories.where(f"_versions > {_SHORT_HISTORY}")
 
 
 def _period(day: str) -> Column:
     """The month of `day`, held within a long history's months; 0 for a short history."""
-    held = F.least(F.greatest(month_index(day), "_first_month"), "_last_month")
-    return F.when(F.isnull("_long_member"), 0).otherwise(held)
+    held = F.expr(f"if(_versions IS NULL, NULL, least(greatest({day}, _first_start), _last_start))")
+    return F.zeroifnull(month_index(held))

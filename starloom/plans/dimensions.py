@@ -17,7 +17,6 @@ from starloom.functions.dates import date_key
 from starloom.operators.matching import last_per_key, union_all
 from starloom.operators.ordering import number_rows, surrogate_keys
 from starloom.operators.versions import version_history
-from starloom.sources.files import checkpoint
 
 UNKNOWN = "UNKNOWN"
 NO_CAMPAIGN = "N/A"
@@ -77,7 +76,7 @@ def late_products(sold: DataFrame, listed: DataFrame) -> DataFrame:
 def product_dimension(products: DataFrame, sold: DataFrame) -> DataFrame:
     """Listed products, then placeholders; a larger key means a member that was added later."""
     listed = listed_products(products).withColumn("is_late", F.lit(False))
-    members = checkpoint(union_all([listed, late_products(sold, products)]))
+    members = union_all([listed, late_products(sold, products)])
     return number_rows(members, ["is_late", "row_no", "product_id", "product_name"], "product_key")
 
 

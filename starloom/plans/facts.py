@@ -80,9 +80,11 @@ def order_fact(lines: DataFrame, feeds: CleanFeeds, dim_campaign: DataFrame) ->
     amount = F.col("line_total")
     for feed in _ORDER_DETAILS:
         amount = F.try_multiply(amount, F.coalesce(f"{feed}_rows", F.lit(1)))
-    return _with_campaign(
-        orders.withColumn("order_amount", amount.try_cast(AMOUNT)), dim_campaign
-    ).drop("line_total", *(f"{feed}_rows" for feed in _ORDER_DETAILS))
+    orders = orders.withColumn("order_amount", amount.try_cast(AMOUNT))
+    orders = orders.drop("line_total", *(f"{feed}_rows" for feed in _ORDER_DETAILS))
+    # Most orders have no offer, so null is the hottest campaign id.
+    hot_campaigns = HotKeys(lambda: [None]) | feeds.hot("order_campaigns", "campaign_id")
+    return _with_campaign(orders, dim_campaign, hot_campaigns)
 
 
 def campaign_totals(orders: DataFrame, *group: str) -> DataFrame:
@@ -124,7 +126,7 @@ def _order_details(feeds: CleanFeeds) -> DataFrame:
     return details
 
 
-def _with_campaign(orders: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+def _with_campaign(orders: DataFrame, dim_campaign: DataFrame, hot: HotKeys) -> DataFrame:
     real = dim_campaign.select("campaign_id", "campaign_key", "discount_pct").where(
         "campaign_key > 0"
     )
@@ -135,7 +137,7 @@ def _with_campaign(orders: DataFrame, dim_campaign: DataFrame) -> DataFrame:
     member_id = f"""CASE WHEN campaign_id IS NULL THEN '{NO_CAMPAIGN}'
                          WHEN campaign_key IS NULL THEN '{UNKNOWN}' ELSE campaign_id END"""
     return (
-        orders.join(real, "campaign_id", "left")
+        salted_join(orders, real, "campaign_id", "left", hot)
         .withColumns(
             {
                 "campaign_key": F.expr("if(campaign_id IS NULL, -1, coalesce(campaign_key, 0))"),

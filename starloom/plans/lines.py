@@ -127,11 +127,9 @@ def sold_lines(feeds: CleanFeeds) -> DataFrame:
     return salted_join(lines, known, "order_id", hot_left=hot_line_orders(feeds))
 
 
-def write_line_source(feeds: CleanFeeds, output_dir: str) -> Written:
-    """Store the line source's clean and issue rows, and export the clean ones as CSV."""
-    written = write_cleaned(line_source(feeds), LINE_SOURCE, output_dir)
-    write_table(without_issues(written.rows), f"{output_dir}/exports/{LINE_SOURCE}", "csv")
-    return written
+def export_line_source(clean: DataFrame, output_dir: str) -> Written:
+    """Replace the CSV copy of the line source's clean rows."""
+    return write_table(clean, f"{output_dir}/exports/{LINE_SOURCE}", "csv")
 
 
 def lines_in_file_order(feeds: RawFeeds) -> DataFrame:
@@ -161,7 +159,10 @@ def build_line_item_source(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pair products with prices and attach each line's user, merchant, staff and campaign."""
-    return write_line_source(RawFeeds(spark, input_dir), output_folder(spark, output_dir)).rows
+    folder = output_folder(spark, output_dir)
+    rows = write_cleaned(line_source(RawFeeds(spark, input_dir)), LINE_SOURCE, folder).rows
+    export_line_source(without_issues(rows), folder)
+    return rows
 
 
 def pair_lines_in_file_order(spark: SparkSession, input_dir: str) -> DataFrame:

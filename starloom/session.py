@@ -21,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Delivered files grow many times over when they are decoded into cells.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A refresh compiles more distinct stages than the default of 100, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds code to its session, and a class loader per session compiles everything anew.

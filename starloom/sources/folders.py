@@ -15,7 +15,7 @@ from starloom.sources.files import qualified
 from starloom.sources.tables import CSV_OPTIONS, stage
 
 # CSV and Parquet files above this size are split over many tasks by Spark's own readers.
-LARGE_FILE_BYTES = 32 * 1024**2
+LARGE_FILE_BYTES = 8 * 1024**2
 
 
 def read_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:

@@ -88,8 +88,9 @@ def convert_to_csv(
 
 def _store(folder: str, relative_path: str, content: bytes) -> None:
     """Write a file under `folder` so that it appears whole, however often a task is retried."""
-    scheme, _, local_path = folder.partition(":")
-    file_system, root = pyarrow.fs.FileSystem.from_uri(local_path if scheme == "file" else folder)
+    # Arrow spells these two of Hadoop's schemes differently.
+    location = re.sub(r"\As3a:", "s3:", folder.removeprefix("file:"))
+    file_system, root = pyarrow.fs.FileSystem.from_uri(location)
     path = f"{root}/{relative_path}"
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(posixpath.dirname(path))

@@ -8,13 +8,16 @@ from starloom.sources.raw import RAW_SCHEMAS
 from tests.odd_rows import ODD_ROWS
 from tests.support import deliver, read_raw_table, sample_dir
 
+# No job here runs long enough to repay the optimising compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     # Each task gets two attempts, so that tests can make one fail.
