@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with about this many rows is split over several tasks.
+# A key with about this many rows is split over several tasks. Unless set, it is half of what a
+# shuffle partition gets on average, and no less than the minimum.
 HOT_ROWS_SETTING = "spark.starloom.hotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
+MIN_HOT_ROWS = 50_000
 
 # A table up to this size fits one task as a whole and isn't searched for hot keys.
 SMALL_BYTES_SETTING = "spark.starloom.smallTableBytes"
@@ -30,6 +31,8 @@ _COMPRESSION_RATIO = 8
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 class HotKeys:
     """The values of a key that hold too many rows for one task.
@@ -59,29 +62,15 @@ class HotKeys:
 
 
 NO_HOT_KEYS = HotKeys(list)
+NULL_KEY = HotKeys(lambda: [None])
 
 
-def hot_keys(
-    rows: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame] | None = None
-) -> HotKeys:
+def hot_keys(rows: DataFrame, key: str, prepare: _Step = lambda sample: sample) -> HotKeys:
     """The hot values of `key`, judged from a sample.
 
     `prepare` is applied to the sample before counting, which spares costly steps on the rest.
     """
-
-    def search() -> list:
-        settings = rows.sparkSession.conf
-        small_bytes = int(settings.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-        if _estimated_bytes(rows) <= small_bytes:
-            return []
-        hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        hits = min(hot_rows, _SAMPLED_ROWS_OF_A_HOT_KEY)
-        sample = rows.sample(hits / hot_rows, seed=0)
-        counts = (prepare(sample) if prepare else sample).groupBy(key).count()
-        hottest = counts.where(f"count >= {hits}").orderBy(F.desc("count"), key)
-        return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
-
-    return HotKeys(search)
+    return HotKeys(lambda: _search_sample(rows, key, prepare))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -146,6 +135,22 @@ def with_salt(
     return rows.withColumn(SALT, own_salt).withColumn(SALT, F.explode(destinations))
 
 
+def _search_sample(rows: DataFrame, key: str, prepare: _Step) -> list:
+    settings = rows.sparkSession.conf
+    if _estimated_bytes(rows) <= int(settings.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))):
+        return []
+    fixed_rows = settings.get(HOT_ROWS_SETTING, None)
+    hot_rows = int(fixed_rows or MIN_HOT_ROWS)
+    hits = min(hot_rows, _SAMPLED_ROWS_OF_A_HOT_KEY)
+    sample = prepare(rows.sample(hits / hot_rows, seed=0))
+    counts = sample.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
+    # The first row is the size of the whole sample.
+    top = counts.orderBy(F.desc("is_total"), F.desc("hits"), key).take(1 + MAX_HOT_KEYS)
+    if top and not fixed_rows:
+        hits = max(hits, top[0].hits / (2 * _shuffle_partitions(rows)))
+    return [row[key] for row in top[1:] if row.hits >= hits]
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

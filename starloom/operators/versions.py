@@ -11,6 +11,7 @@ from starloom.functions.dates import month_index
 from starloom.operators.ordering import number_within
 from starloom.operators.skew import (
     NO_HOT_KEYS,
+    NULL_KEY,
     SALT,
     HotKeys,
     fits_broadcast,
@@ -75,11 +76,10 @@ def lookup_version(
 
     Joining on the member alone would test each event against all its versions. Long histories
     are therefore cut into months and joined on member and month, so that an event meets at most
-    one version per day of a month. If the history is too large to broadcast, the events of `hot`
-    members, which are looked up unless given, are salted.
+    one version per day of a month. If the history is too large to broadcast, events without a
+    member and those of `hot` members, which are looked up unless given, are salted.
     """
-    if hot is None:
-        hot = hot_keys(events, member)
+    hot = NULL_KEY | (hot_keys(events, member) if hot is None else hot)
     intervals = _intervals(history, member, columns)
     if not (is_small := fits_broadcast(intervals)):
         # Stored, they are computed only once, and their size is known rather than guessed.
@@ -99,7 +99,7 @@ def lookup_version(
     in_force = f"{member} = _member AND _period = _piece AND _day >= _from AND _day <= _to"
     if is_small:
         pieces = F.broadcast(pieces)
-    elif hot:
+    else:
         dated = with_salt(dated, member, dealt=hot)
         pieces = with_salt(pieces, "_member", copied=hot).withColumnRenamed(SALT, "_piece_salt")
         in_force += f" AND {SALT} = _piece_salt"

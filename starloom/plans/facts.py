@@ -11,7 +11,7 @@ from starloom.cleaning.feeds import CleanFeeds
 from starloom.functions.dates import key_to_date
 from starloom.functions.money import AMOUNT, percent_of, total, total_if
 from starloom.operators.matching import pick_preferred
-from starloom.operators.skew import HotKeys, hot_keys, salted_join
+from starloom.operators.skew import NULL_KEY, HotKeys, hot_keys, salted_join
 from starloom.operators.versions import lookup_version
 from starloom.plans.dimensions import NO_CAMPAIGN, UNKNOWN, VERSIONED_FEEDS
 
@@ -83,7 +83,7 @@ def order_fact(lines: DataFrame, feeds: CleanFeeds, dim_campaign: DataFrame) ->
     orders = orders.withColumn("order_amount", amount.try_cast(AMOUNT))
     orders = orders.drop("line_total", *(f"{feed}_rows" for feed in _ORDER_DETAILS))
     # Most orders have no offer, so null is the hottest campaign id.
-    hot_campaigns = HotKeys(lambda: [None]) | feeds.hot("order_campaigns", "campaign_id")
+    hot_campaigns = NULL_KEY | feeds.hot("order_campaigns", "campaign_id")
     return _with_campaign(orders, dim_campaign, hot_campaigns)
 
 

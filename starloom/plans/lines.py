@@ -75,10 +75,9 @@ def pairing_summary(prices: DataFrame, product_counts: DataFrame, hot: HotKeys)
     return orders.withColumns({column: F.zeroifnull(column) for column in orders.columns[1:]})
 
 
-def with_orders(rows: DataFrame, feeds: CleanFeeds, hot: HotKeys, how: str = "left") -> DataFrame:
-    """Repeat rows for every clean row of their order, with its `user_id` and `date_key`."""
-    orders = feeds.clean("orders").selectExpr("order_id", "user_id", "date_key")
-    return salted_join(rows, orders, "order_id", how, hot, feeds.hot("orders"))
+def order_headers(feeds: CleanFeeds) -> DataFrame:
+    """What a clean order row gives to each of its lines: `user_id` and `date_key`."""
+    return feeds.clean("orders").selectExpr("order_id", "user_id", "date_key")
 
 
 def with_assignment(
@@ -108,9 +107,10 @@ def line_source(feeds: CleanFeeds) -> DataFrame:
     its merchant, staff and campaign, which helps to trace it. All joins are by order, so they
     reuse the shuffle that paired the lines.
     """
-    hot = hot_line_orders(feeds)
-    lines = with_orders(paired_lines(feeds), feeds, hot)
-    hot |= feeds.hot("orders")
+    hot_lines, hot_headers = hot_line_orders(feeds), feeds.hot("orders")
+    lines = paired_lines(feeds)
+    lines = salted_join(lines, order_headers(feeds), "order_id", "left", hot_lines, hot_headers)
+    hot = hot_lines | hot_headers
     lines = with_used_campaigns(with_assignment(lines, feeds, hot), feeds, hot)
     return flag_issues(lines.selectExpr(*LINE_SOURCE_COLUMNS), ["user_id", "line_amount"])
 

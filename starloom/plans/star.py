@@ -29,10 +29,10 @@ from starloom.plans.dimensions import (
 from starloom.plans.facts import order_fact, resolve_member
 from starloom.plans.lines import (
     hot_line_orders,
+    order_headers,
     paired_lines,
     paired_prices,
     with_assignment,
-    with_orders,
     with_used_campaigns,
 )
 from starloom.plans.warehouse import Warehouse
@@ -94,23 +94,26 @@ class StoredStar:
 class DerivedStar:
     """The same rows, without surrogate keys, computed from the feeds with nothing stored.
 
-    Only the feeds that the asked attributes depend on are read.
+    Only the feeds that the asked attributes depend on are read, and members are looked up once
+    per order rather than per line.
     """
 
     def __init__(self, feeds: CleanFeeds):
         self._feeds = feeds
 
     def lines(self, *attributes: str) -> DataFrame:
-        with_products = bool(_attributes_of("product", attributes))
-        lines = paired_lines(self._feeds) if with_products else paired_prices(self._feeds)
-        lines = self._sold(lines, attributes, hot_line_orders(self._feeds))
-        return self._described(self._with_products(lines) if with_products else lines, attributes)
+        headers = self._described(self._headers(attributes), attributes)
+        if not _attributes_of("product", attributes):
+            return self._sold(paired_prices(self._feeds), headers, self._feeds.hot("line_prices"))
+        lines = self._sold(paired_lines(self._feeds), headers, hot_line_orders(self._feeds))
+        return self._with_products(lines)
 
     def orders(self, *attributes: str) -> DataFrame:
         # An order's lines all get the same headers, so they can go on as one.
-        lines = paired_prices(self._feeds).groupBy("order_id")
-        totals = self._sold(lines.agg(F.sum("line_amount").alias("line_amount")), attributes)
-        return self._described(order_fact(totals, self._feeds, self.campaigns()), attributes)
+        by_order = paired_prices(self._feeds).groupBy("order_id")
+        totals = by_order.agg(F.sum("line_amount").alias("line_amount"))
+        lines = self._sold(totals, self._headers(attributes), NO_HOT_KEYS)
+        return self._described(order_fact(lines, self._feeds, self.campaigns()), attributes)
 
     def versions(self, member: str) -> DataFrame:
         history = member_history(self._feeds, member)
@@ -119,15 +122,17 @@ class DerivedStar:
     def campaigns(self) -> DataFrame:
         return campaign_dimension(self._feeds.clean("campaigns"))
 
-    def _sold(
-        self, lines: DataFrame, attributes: Sequence[str], hot: HotKeys = NO_HOT_KEYS
-    ) -> DataFrame:
-        """The lines that enter the line fact, as often as they do."""
-        lines = with_orders(lines.where("line_amount IS NOT NULL"), self._feeds, hot, "inner")
-        hot |= self._feeds.hot("orders")
+    def _headers(self, attributes: Sequence[str]) -> DataFrame:
+        """One row for every time that an order's lines enter the line fact."""
+        headers, hot = order_headers(self._feeds), self._feeds.hot("orders")
         if _attributes_of("merchant", attributes) or _attributes_of("staff", attributes):
-            lines = with_assignment(lines, self._feeds, hot)
-        return with_used_campaigns(lines, self._feeds, hot)
+            headers = with_assignment(headers, self._feeds, hot)
+        return with_used_campaigns(headers, self._feeds, hot)
+
+    def _sold(self, lines: DataFrame, headers: DataFrame, hot_lines: HotKeys) -> DataFrame:
+        valued = lines.where("line_amount IS NOT NULL")
+        hot_headers = self._feeds.hot("orders") | self._feeds.hot("order_campaigns")
+        return salted_join(valued, headers, "order_id", "inner", hot_lines, hot_headers)
 
     def _described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         for member in VERSIONED_FEEDS:

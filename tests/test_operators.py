@@ -130,6 +130,11 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     assert largest_task_share(numbered) < 1 / 6
 
 
+def test_a_key_that_is_small_beside_a_partition_is_not_hot(spark):
+    rows = spark.range(8_000_000).selectExpr("if(id % 80 = 0, 0, id) AS key")
+    assert not skew.hot_keys(rows, "key")
+
+
 def test_each_day_finds_the_last_version_created_by_then(any_spark):
     generator, start = random.Random(4), datetime(2021, 1, 1)
     created = [
