@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.landing.cells import has_ending, per_file
@@ -10,7 +10,7 @@ from starloom.operators.skew import spread
 from starloom.sources import formats
 from starloom.sources.batches import AppendTable
 from starloom.sources.files import output_folder, qualified
-from starloom.sources.folders import read_folder
+from starloom.sources.folders import DeliveryFolder
 from starloom.sources.raw import read_raw
 from starloom.sources.tables import Written
 
@@ -19,14 +19,16 @@ _OUTCOME = """file_path string, modified_at timestamp_ntz, csv_path string, stat
     data_rows bigint, error string"""
 
 
+def csv_path() -> Column:
+    """The path that `file_path` has once it is converted."""
+    return F.regexp_replace("file_path", r"\.[^.]*\z", ".csv")
+
+
 def deliveries(files: DataFrame, endings: tuple[str, ...] = SOURCE_FORMATS) -> DataFrame:
     """The files in the given formats, with their `file_format` and the `csv_path` they map to."""
-    return files.where(has_ending(*endings)).withColumns(
-        {
-            "file_format": F.lower(F.substring_index("file_path", ".", -1)),
-            "csv_path": F.regexp_replace("file_path", r"\.[^.]*\z", ".csv"),
-        }
-    )
+    ending = F.lower(F.substring_index("file_path", ".", -1))
+    wanted = files.where(has_ending(*endings))
+    return wanted.withColumns({"file_format": ending, "csv_path": csv_path()})
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -89,6 +91,6 @@ def convert_landing_files(
 def convert_department_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Like `convert_landing_files`, for the files in a folder tree."""
-    files = read_folder(spark, input_dir)
+    """Convert the HTML, JSON and Parquet files in a folder tree to CSV, skipping what is done."""
+    files = DeliveryFolder(spark, input_dir).files()
     return convert_deliveries(files, output_folder(spark, output_dir)).rows.drop("modified_at")

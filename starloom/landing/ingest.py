@@ -5,20 +5,26 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS
 from starloom.cleaning.jobs import write_cleaned
 from starloom.concurrency import run_together
 from starloom.landing.cells import decode_files, fields_by_header, is_named, records_of
-from starloom.landing.convert import SOURCE_FORMATS, csv_files, deliveries, mark_up_to_date
-from starloom.operators.matching import summarise_each, union_all
+from starloom.landing.convert import (
+    SOURCE_FORMATS,
+    csv_files,
+    csv_path,
+    deliveries,
+    mark_up_to_date,
+)
+from starloom.operators.matching import summarise_each
 from starloom.operators.ordering import number_rows
 from starloom.operators.quality import conform
 from starloom.operators.skew import salted_join
 from starloom.sources.files import output_folder
-from starloom.sources.folders import LARGE_FILE_BYTES, read_large_files, read_small_files
+from starloom.sources.folders import LARGE_FILE_BYTES, DeliveryFolder
 from starloom.sources.raw import (
     FILE_NAMES,
     RAW_SCHEMAS,
@@ -34,6 +40,9 @@ log = logging.getLogger(__name__)
 # Deliveries in these formats are reported as unreadable rather than passed over in silence.
 UNSUPPORTED_FORMATS = ("xlsx", "pickle")
 
+# The campaign file is CSV in name only; its cleaner parses the lines.
+_TEXT_TABLE = "raw_campaign_lines"
+
 # Where several files make one table without `source_file`, each gets this many row numbers.
 _ROW_NUMBERS_PER_FILE = 1 << 36
 
@@ -45,16 +54,15 @@ def import_department_files(
     large_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Turn a folder tree of department files into the raw tables that all other jobs read."""
-    files = read_small_files(spark, input_dir, large_bytes)
-    return _import_files(files, output_folder(spark, output_dir), input_dir)
+    folder = DeliveryFolder(spark, input_dir)
+    return _import_files(folder.small_files(large_bytes), output_folder(spark, output_dir), folder)
 
 
 def import_landing_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the deliveries in the table of landing files into raw tables, and count their rows."""
-    files = read_raw(spark, input_dir, "landing_files")
-    return _import_files(files, output_folder(spark, output_dir), input_dir)
+    return _import_files(_landing_files(spark, input_dir), output_folder(spark, output_dir))
 
 
 def ingest_mixed_format_orders(
@@ -62,8 +70,7 @@ def ingest_mixed_format_orders(
 ) -> DataFrame:
     """Clean the order deliveries of all four formats as one feed."""
     folder = output_folder(spark, output_dir)
-    files = read_raw(spark, input_dir, "landing_files")
-    tables = current_tables(files, FILE_NAMES["raw_orders"], folder)
+    tables = current_tables(_landing_files(spark, input_dir), FILE_NAMES["raw_orders"], folder)
     raw = fields_by_header(records_of(tables, "csv_path"), delivered_fields("raw_orders"))
     orders = FEEDS["orders"].checked(raw.drop("row_no", "is_malformed")).drop("date_key")
     return write_cleaned(orders, "delivered_orders", folder).rows
@@ -73,7 +80,7 @@ def current_tables(files: DataFrame, names: str, output_dir: str) -> DataFrame:
     """Decode the files whose name matches the pattern `names`, and keep one per `csv_path`.
 
     A readable source that is newer than the CSV of the same name replaces it. Files that can't
-    be read are listed in `broken_files` and left out.
+    be read are listed in `broken_files` and left out. A file that `is_large` stays undecoded.
     """
     candidates = deliveries(files, ("csv", *SOURCE_FORMATS, *UNSUPPORTED_FORMATS)).where(
         is_named("csv_path", names) & F.expr("file_format != 'csv' OR file_path = csv_path")
@@ -81,19 +88,21 @@ def current_tables(files: DataFrame, names: str, output_dir: str) -> DataFrame:
     wanted = mark_up_to_date(candidates, csv_files(files)).where(
         "file_format = 'csv' OR NOT is_up_to_date"
     )
-    # The campaign file is CSV in name only; its cleaner parses the lines.
-    is_text = is_named("file_path", FILE_NAMES["raw_campaign_lines"])
-    decoded = decode_files(wanted, F.when(is_text, "text").otherwise(F.col("file_format")), True)
-    if "is_large" in files.columns:
-        decoded = decoded.withColumn("error", F.expr("if(is_large, NULL, error)"))
-    tables = stage(decoded)
+    is_text = is_named("file_path", FILE_NAMES[_TEXT_TABLE])
+    read_as = F.when(is_text, "text").otherwise(F.col("file_format"))
+    decoded = decode_files(wanted, read_as, as_csv=True)
+    tables = stage(decoded.withColumn("error", F.expr("if(is_large, NULL, error)")))
     _report_broken(tables, output_dir)
-    chosen = (
-        tables.where("error IS NULL")
-        .groupBy("csv_path")
-        .agg(F.expr("max_by(file_path, struct(file_format != 'csv', file_path)) AS file_path"))
-    )
-    return tables.join(chosen.select("file_path"), "file_path", "left_semi")
+
+    readable = tables.where("error IS NULL")
+    precedence = Window.partitionBy("csv_path").orderBy(F.expr("file_format != 'csv'"), "file_path")
+    successors = readable.select("file_path", F.lead("file_path").over(precedence).alias("next"))
+    # Few files are replaced, so once that is known the decoded tables needn't be shuffled.
+    return readable.join(stage(successors.dropna()), "file_path", "left_anti")
+
+
+def _landing_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_raw(spark, input_dir, "landing_files").withColumn("is_large", F.lit(False))
 
 
 def _report_broken(tables: DataFrame, output_dir: str) -> None:
@@ -103,30 +112,27 @@ def _report_broken(tables: DataFrame, output_dir: str) -> None:
         log.warning("%d files could not be read; they are listed in %s", broken.row_count, path)
 
 
-def _import_files(files: DataFrame, output_dir: str, input_dir: str) -> DataFrame:
-    """Replace each raw table for which there are records, and count the rows of all of them."""
-    spark = files.sparkSession
-    tables = current_tables(files, "|".join(FILE_NAMES.values()), output_dir)
-    records = records_of(tables, "file_path")
-    if "is_large" in tables.columns:
-        # Spark's file source keeps such a list of its files anyway.
-        large = tables.where("is_large").select("file_path").collect()
-        if paths := [row.file_path for row in large]:
-            records = union_all([records, read_large_files(spark, input_dir, paths)])
+def _import_files(
+    files: DataFrame, output_dir: str, large_files: DeliveryFolder | None = None
+) -> DataFrame:
+    """Replace each raw table for which there are readable files, and count the rows imported."""
     table_of_file = [F.when(is_named("csv_path", names), t) for t, names in FILE_NAMES.items()]
-    records = deliveries(records, ("csv", *SOURCE_FORMATS)).withColumn(
-        "raw_table", F.coalesce(*table_of_file)
-    )
-    records = stage(records.select("raw_table", "csv_path", "row_no", "header", "record"))
-    delivered = sorted(row.raw_table for row in records.select("raw_table").distinct().collect())
+    tables = current_tables(files, "|".join(FILE_NAMES.values()), output_dir)
+    tables = tables.withColumn("raw_table", F.coalesce(*table_of_file))
 
-    def write(table: str) -> tuple[str, DataFrame]:
-        rows = _raw_rows(records.where(F.col("raw_table") == table), table)
+    def write(table: str, large_paths: list[str]) -> tuple[str, DataFrame]:
+        records = records_of(tables.where(F.col("raw_table") == table), "file_path")
+        if large_paths:
+            records = records.unionByName(large_files.records(large_paths, table == _TEXT_TABLE))
+        rows = _raw_rows(records.withColumn("csv_path", csv_path()), table)
         return table, write_table(rows, raw_path(output_dir, table)).rows.select()
 
-    written = dict.fromkeys(FILE_NAMES, records.select().limit(0))
-    written.update(run_together(spark, [partial(write, table) for table in delivered]))
-    return summarise_each("table_name", written)
+    large_paths = F.collect_list(F.when(F.col("is_large"), F.col("file_path")))
+    delivered = tables.groupBy("raw_table").agg(large_paths).collect()
+    steps = [partial(write, table, paths) for table, paths in delivered]
+    imported = dict.fromkeys(FILE_NAMES, files.select().limit(0))
+    imported.update(run_together(files.sparkSession, steps))
+    return summarise_each("table_name", imported)
 
 
 def _raw_rows(records: DataFrame, table: str) -> DataFrame:

@@ -30,6 +30,7 @@ _MAX_SALTS = 4096
 _COMPRESSION_RATIO = 8
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 20
+_PORTION_BYTES = 8 * 1024**2
 
 _Step = Callable[[DataFrame], DataFrame]
 
@@ -80,8 +81,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows over all shuffle partitions, for a step that is costly even on small input."""
-    return rows.repartition(_shuffle_partitions(rows), key)
+    """Deal rows out in small portions over all cores, for a step that is costly per byte."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    portions = min(_estimated_bytes(rows) // _PORTION_BYTES, _shuffle_partitions(rows))
+    return rows.repartition(max(cores, portions), key)
 
 
 def salted_join(

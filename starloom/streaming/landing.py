@@ -21,8 +21,15 @@ def stream_landing_files(
     """
     output_dir = output_folder(spark, output_dir)
     folder = f"{output_dir}/streams/landing_files"
-    files = deliveries(stream_raw(spark, input_dir, "landing_files"))
-    outcomes = write_csv_files(spread(files, "file_path"), output_dir)
-    conversions = AppendTable(spark, f"{folder}/log", outcomes.schema)
-    run_batches(outcomes, folder, conversions.append)
+    conversions = AppendTable(
+        spark,
+        f"{folder}/log",
+        """file_path string, modified_at timestamp_ntz, file_format string, csv_path string,
+        status string, data_rows bigint, error string""",
+    )
+
+    def store(files: DataFrame, number: int) -> None:
+        conversions.append(write_csv_files(spread(files, "file_path"), output_dir), number)
+
+    run_batches(deliveries(stream_raw(spark, input_dir, "landing_files")), folder, store)
     return conversions.read().drop("csv_path", "error")

@@ -187,28 +187,36 @@ def test_feeds_survive_a_round_trip_through_department_files(spark, tmp_path):
     prices = read_raw_table(sample_dir("sf0.001"), "raw_line_prices").select(columns).to_pylist()
     # HTML can't hold padding.
     prices = [[" ".join((cell or "").split()) or None for cell in row.values()] for row in prices]
-    parts = {"csv": prices[:900], "parquet": prices[900:], "html": prices[:90], "json": prices[:9]}
+    parts = {
+        "0.csv": prices[:900],
+        "1.csv": [*prices[:300], ['a "b"\nc', "1,5", None]],
+        "2.parquet": prices[900:],
+        "3.html": prices[:90],
+        "4.json": prices[:9],
+    }
     contents = {
-        f"Operations [a+b]/line_item_data_prices{number}.{ending}": ENCODERS[ending](columns, rows)
-        for number, (ending, rows) in enumerate(parts.items())
+        f"Sales [a+b]/line_item_data_prices{name}": ENCODERS[name.split(".")[1]](columns, rows)
+        for name, rows in parts.items()
     }
-    contents["Operations [a+b]/line_item_data_prices0.csv"] += b"a record,too short\r\n"
+    contents["Sales [a+b]/line_item_data_prices0.csv"] += b"a record,too short\r\n"
+    campaign_lines = ["\tcampaign_id", *(f'{number}\tC1\t"a, ""b' for number in range(999))]
     contents |= {
-        "Marketing/campaign_data.csv": b'\tcampaign_id\r\n0\tC1\t"a, ""b\r\n',
+        "Marketing/campaign_data.csv": "\r\n".join(campaign_lines).encode(),
+        "Marketing/campaign_data_2.csv": b'a small, "file\r\n',
         "Customers/user_data.json": as_json(["user_id"], [["U1"], ["U2"]]),
         "Customers/user_job.csv": as_csv(["", "job_title"], [["0", "Cook"], ["1", "Pilot"]]),
     }
     write_files(tmp_path / "in", contents)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8000")
-    import_department_files(session, str(tmp_path / "in"), tmp_path / "raw", large_bytes=4000)
+    import_department_files(session, tmp_path / "in", tmp_path / "raw", large_bytes=4000)
 
     imported = read_raw(spark, tmp_path / "raw", "raw_line_prices").orderBy("source_file", "row_no")
-    parts["csv"] = [*parts["csv"], [None] * 3]
+    parts["0.csv"] = [*parts["0.csv"], [None] * 3]
     expected = [(row_no, *row) for rows in parts.values() for row_no, row in enumerate(rows)]
     assert [tuple(row)[1:] for row in imported.collect()] == expected
-    lines = read_raw_table(tmp_path / "raw", "raw_campaign_lines")
-    assert_rows(lines, [(0, "\tcampaign_id"), (1, '0\tC1\t"a, ""b')])
+    lines = read_raw_table(tmp_path / "raw", "raw_campaign_lines").sort_by("row_no")
+    assert lines["line_text"].to_pylist() == [*campaign_lines, 'a small, "file']
     users = read_raw(spark, tmp_path / "raw", "raw_user_files").where("row_no = 1")
     expected = [("user_data.csv", "U2", None), ("user_job.csv", None, "Pilot")]
     assert_rows(users.select("source_file", "user_id", "job_title"), expected)
