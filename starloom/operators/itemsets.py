@@ -18,7 +18,7 @@ from starloom.sources.files import checkpoint
 from starloom.sources.tables import stage
 
 # A basket with more items than this is probed for candidate sets rather than expanded, if possible.
-LARGE_BASKET = 2000
+LARGE_BASKET = 500
 _MAX_PROBED_BASKETS = 62
 
 

@@ -130,12 +130,11 @@ def with_salt(
     salts = min(_SALTS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SALTS)
     # The partition separates identical rows; unlike a random salt, a retried task repeats it.
     own_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    destinations = (
-        F.when(dealt.include(key), F.array(SALT))
-        .when(copied.include(key), F.sequence(F.lit(0), F.lit(salts - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return rows.withColumn(SALT, own_salt).withColumn(SALT, F.explode(destinations))
+    rows = rows.withColumn(SALT, F.when(dealt.include(key), own_salt).otherwise(0))
+    if copied:
+        all_salts = F.when(copied.include(key), F.sequence(F.lit(0), F.lit(salts - 1)))
+        rows = rows.withColumn(SALT, F.explode(all_salts.otherwise(F.array(SALT))))
+    return rows
 
 
 def _search_sample(rows: DataFrame, key: str, prepare: _Step) -> list:

@@ -38,16 +38,25 @@ class Journal:
         texts = {name: read_text(self._spark, f"{self._folder}/{name}") for name in names}
         return {n.removesuffix(".json"): StageRecord(**json.loads(t)) for n, t in texts.items()}
 
-    def start_run(self) -> int:
+    def require_input(self, input_dir: str) -> None:
+        """Refuse to carry on a refresh that began on another input folder."""
+        for run in self._numbers(self._folder, "run-"):
+            if (earlier := read_text(self._spark, self._run_file(run))) != input_dir:
+                raise ValueError(f"the refresh to resume read {earlier}, not {input_dir}")
+
+    def start_run(self, input_dir: str) -> int:
         """Record that another run of this refresh begins, and return its number."""
         run = max(self._numbers(self._folder, "run-"), default=0) + 1
-        create_text(self._spark, f"{self._folder}/run-{run:06d}", "")
+        create_text(self._spark, self._run_file(run), input_dir)
         return run
 
     def record(self, stage: str, record: StageRecord) -> None:
         """Record a finished stage."""
         create_text(self._spark, f"{self._folder}/{stage}.json", json.dumps(asdict(record)))
 
+    def _run_file(self, run: int) -> str:
+        return f"{self._folder}/run-{run:06d}"
+
     def _numbers(self, folder: str, prefix: str) -> list[int]:
         names = list_names(self._spark, folder)
         return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]

@@ -48,7 +48,9 @@ def deliver(folder: str | Path, table: str, rows: pa.Table | Iterable = ()) -> N
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     rows = rows if isinstance(rows, pa.Table) else raw_table(table, rows)
-    pq.write_table(rows, files / f"part-{len(list(files.iterdir()))}.parquet")
+    # Under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(rows, files / ".draft")
+    (files / ".draft").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:

@@ -1,6 +1,8 @@
 """Streams end with the same tables however their rows arrive and wherever they are stopped."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from starloom.catalog import JOBS
 from starloom.landing.convert import convert_landing_files
 from starloom.sources.batches import AppendTable
 from starloom.sources.raw import BATCH_BYTES_SETTING, stream_raw
-from starloom.streaming.runner import run_batches
+from starloom.streaming.runner import INTERVAL_SETTING, run_batches
 from tests.support import assert_rows, deliver, files_below, read_raw_table, run_ahead, specified
 
 INPUTS = {
@@ -83,3 +85,19 @@ def test_a_backlog_resumes_at_the_batch_that_failed(spark, tmp_path):
     assert table.batches() == [0, 1]
     run_batches(stream, str(tmp_path), table.append)
     assert_rows(table.read(), [(f"o-{number}", "1") for number in range(3)])
+
+
+def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
+    deliver(tmp_path, "raw_order_delays", [("first", "1")])
+    session = spark.newSession()
+    session.conf.set(INTERVAL_SETTING, "200 milliseconds")
+    stream, seen = stream_raw(session, str(tmp_path), "raw_order_delays"), Queue()
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(run_batches, stream, str(tmp_path), lambda rows, _: seen.put(rows.first()))
+        try:
+            assert seen.get(timeout=120).order_id == "first"
+            deliver(tmp_path, "raw_order_delays", [("second", "1")])
+            assert seen.get(timeout=120).order_id == "second"
+        finally:
+            for query in session.streams.active:
+                query.stop()

@@ -95,6 +95,11 @@ def test_resuming_a_finished_refresh_changes_nothing(spark, feeds_dir, own_wareh
     assert files_below(own_warehouse.output_dir) == before
 
 
+def test_a_refresh_is_not_resumed_on_other_input(spark, own_warehouse, tmp_path):
+    with pytest.raises(ValueError, match="the refresh to resume read"):
+        Refresh(RawFeeds(spark, tmp_path), own_warehouse).run(resume=True)
+
+
 def test_a_second_refresh_replaces_the_first(spark, feeds_dir, refresh, own_warehouse):
     users = own_warehouse.read("dim_user").toArrow()
     assert_rows(warehouse_full_refresh(spark, feeds_dir, own_warehouse.output_dir), refresh[1])
@@ -112,10 +117,10 @@ def test_no_stage_starts_after_one_that_it_needs_has_failed(spark, tmp_path):
 
 def test_a_new_refresh_trusts_no_earlier_record(spark, tmp_path):
     first = Journal(spark, str(tmp_path), resume=False)
-    first.record("dim_date", StageRecord(first.start_run(), 5, 0))
+    first.record("dim_date", StageRecord(first.start_run("input"), 5, 0))
     assert Journal(spark, str(tmp_path)).finished() == {"dim_date": StageRecord(1, 5, 0)}
-    assert Journal(spark, str(tmp_path)).start_run() == 2
-    assert Journal(spark, str(tmp_path), resume=False).start_run() == 1
+    assert Journal(spark, str(tmp_path)).start_run("input") == 2
+    assert Journal(spark, str(tmp_path), resume=False).start_run("input") == 1
     assert Journal(spark, str(tmp_path)).finished() == {}
 
 
