@@ -20,6 +20,7 @@ from starloom.plans.schemas import (
     key_column,
 )
 from starloom.plans.warehouse import Warehouse
+from starloom.sources.files import scratch_folder
 
 
 def staging_constraint_check(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def star_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, folder)
     if not warehouse.has("fact_line_item"):
-        warehouse = Warehouse(spark)
+        warehouse = Warehouse(spark, scratch_folder(spark))
         warehouse.load_through("fact_orders", RawFeeds(spark, folder))
     checks = [
         _of_table(table, unique_violations(warehouse.read(table), key))

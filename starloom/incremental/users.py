@@ -22,6 +22,7 @@ _COLUMNS = DIMENSIONS["dim_user"] + ", creation_date timestamp_ntz"
 class UserDimension:
     """A user dimension under an output folder that grows load by load.
 
+    It lies beside the warehouse's own `dim_user`, which a refresh rebuilds, and has its own keys.
     A version is known by its `row_no`, so later deliveries must continue the numbering.
     """
 
@@ -82,7 +83,7 @@ class UserDimension:
 def merge_user_versions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a delivery of users and orders into the stored dimension, and show what it changed."""
+    """Merge a delivery of users and orders into `merged_dim_user`, and show what it changed."""
     feeds = RawFeeds(spark, input_dir)
     dimension = UserDimension(spark, output_folder(spark, output_dir))
     load = dimension.merge(stage(feeds.clean("users")), feeds.clean("orders"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import RawFeeds
 from starloom.operators.matching import union_labelled
+from starloom.operators.skew import salted_join
 from starloom.plans.dimensions import late_products, listed_products
-from starloom.sources.files import checkpoint
+from starloom.sources.tables import stage
 
 _PRODUCT = ["product_id", "product_name"]
 
@@ -19,7 +20,7 @@ HELD_OUT = "row_no % 5 = 0"
 def impute_product_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict a type for products that were sold but never listed, and for held-out listed ones."""
     feeds = RawFeeds(spark, input_dir)
-    listed = checkpoint(listed_products(feeds.clean("products")))
+    listed = stage(listed_products(feeds.clean("products")))
     targets = union_labelled(
         "product_role",
         {
@@ -46,8 +47,7 @@ def predict_types(training: DataFrame, targets: DataFrame) -> DataFrame:
     by_frequency = training.groupBy("product_type").count().orderBy(F.desc("count"), "product_type")
     commonest = by_frequency.select("product_type").limit(1).scalar()
     return (
-        _words(targets)
-        .join(checkpoint(votes), "word", "left")
+        salted_join(_words(targets), stage(votes), "word", "left")
         .groupBy(*targets.columns, "product_type")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(*targets.columns)

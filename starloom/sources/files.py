@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
@@ -41,14 +46,28 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new place for intermediate data in the shared folder, removed when the application ends."""
+    """A new place for intermediate data in the shared folder.
+
+    It is removed at the end of the enclosing `scratch_scope` or, without one, of the application.
+    """
     folder = output_folder(spark)
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return f"{folder}/scratch"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this thread has made since entering."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

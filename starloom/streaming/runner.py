@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.sources.files import scratch_scope
+
 # With this setting, such as "1 minute", a stream keeps running and looks for new files that often.
 INTERVAL_SETTING = "spark.starloom.streamInterval"
 
@@ -17,13 +19,18 @@ def run_batches(stream: DataFrame, folder: str, store: Callable[[DataFrame, int]
     Spark logs each batch's files before running it and repeats an unfinished batch under the same
     number. `store` writes under that number, so a stop at any point neither loses nor doubles rows.
     """
+
+    def store_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(batch, number)
+
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(store)
+        .foreachBatch(store_and_tidy)
         .start()
     )
     try:

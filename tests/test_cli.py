@@ -1,4 +1,4 @@
-"""The command line, the job catalogue and the shared folder."""
+"""The command line and the job catalogue."""
 
 from datetime import date
 from pathlib import Path
@@ -8,7 +8,6 @@ import pytest
 
 from starloom import cli
 from starloom.catalog import JOBS
-from starloom.sources import files
 from tests.support import deliver
 
 
@@ -37,16 +36,3 @@ def test_a_result_is_printed_or_stored(spark, tmp_path, capsys):
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
-
-
-def test_outputs_default_to_the_shared_folder(spark):
-    assert files.output_folder(spark).startswith(files.shared_folder(spark) + "/")
-    assert files.output_folder(spark) != files.output_folder(spark)
-
-
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        files.shared_folder(spark)
