@@ -31,6 +31,14 @@ def line_value() -> Column:
     return F.expr("unit_price * quantity")
 
 
+def repeated(amount: str, *counts: str) -> Column:
+    """An amount times counts of repeats, where a null count means once; null if it overflows."""
+    product = F.col(amount)
+    for count in counts:
+        product = F.try_multiply(product, F.coalesce(count, F.lit(1)))
+    return product
+
+
 def percent_of(amount: str, percent: str) -> Column:
     """A percentage of an amount, rounded to cents with halves away from zero."""
     return F.round(F.col(amount) * F.col(percent) * F.lit(Decimal("0.01")), 2)

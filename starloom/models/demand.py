@@ -39,12 +39,18 @@ def daily_demand(feeds: CleanFeeds) -> DataFrame:
         last_per_key(products, ["product_id"], ["row_no"]),
         "product_id",
         hot_left=feeds.hot("line_products", "product_id"),
-    ).select("order_id", "product_type")
-    orders = feeds.clean("orders").selectExpr("order_id", "transaction_date AS day")
-    dated = salted_join(
-        lines, orders, "order_id", "inner", feeds.hot("line_products"), feeds.hot("orders")
     )
-    return dated.groupBy("product_type", "day").agg(F.count_distinct("order_id").alias("orders"))
+    # However many rows an order has, its sets are bounded by the types and by the calendar.
+    types = lines.groupBy("order_id").agg(F.collect_set("product_type").alias("types"))
+    headers = feeds.clean("orders")
+    days = headers.groupBy("order_id").agg(F.collect_set("transaction_date").alias("days"))
+    return (
+        types.join(days, "order_id")
+        .withColumn("product_type", F.explode("types"))
+        .withColumn("day", F.explode("days"))
+        .groupBy("product_type", "day")
+        .agg(F.count("*").alias("orders"))
+    )
 
 
 def forecast(demand: DataFrame, history_start: date, first: date, last: date) -> DataFrame:

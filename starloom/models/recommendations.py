@@ -36,13 +36,12 @@ def recommend_products(
     """For everyone who bought before the cut-off day, the best products they haven't bought."""
     feeds = RawFeeds(spark, input_dir)
     orders = feeds.clean("orders").where(F.col("transaction_date") < cutoff)
-    bought = salted_join(
-        feeds.clean("line_products").select("order_id", "product_id"),
-        orders.select("order_id", "user_id"),
-        "order_id",
-        hot_left=feeds.hot("line_products"),
-        hot_right=feeds.hot("orders"),
-    )
+    buyers = orders.select("order_id", "user_id").distinct()
+    lines = feeds.clean("line_products").select("order_id", "product_id")
+    if hot_lines := feeds.hot("line_products"):
+        # A hot order's repeated lines would otherwise be multiplied by all its buyers.
+        lines = lines.distinct()
+    bought = salted_join(lines, buyers, "order_id", "inner", hot_lines, feeds.hot("orders"))
     return recommend(stage(bought.select("user_id", "product_id").distinct()), places)
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds
 from starloom.functions.dates import key_to_date
-from starloom.functions.money import AMOUNT, percent_of, total, total_if
+from starloom.functions.money import AMOUNT, percent_of, repeated, total, total_if
 from starloom.operators.matching import pick_preferred
 from starloom.operators.skew import NULL_KEY, HotKeys, hot_keys, salted_join
 from starloom.operators.versions import lookup_version
@@ -68,6 +68,15 @@ def line_fact(
     )
 
 
+def count_repeats(feeds: CleanFeeds, feed: str, columns: Sequence[str]) -> DataFrame:
+    """Each order's distinct values of some columns of a feed, with their count as `<feed>_rows`."""
+    rows = feeds.clean(feed).selectExpr("order_id", *columns)
+    if not feeds.hot(feed):
+        # Nearly every row is a group of its own, so one shuffle serves grouping and joining.
+        rows = rows.repartition("order_id")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{feed}_rows"))
+
+
 def order_fact(lines: DataFrame, feeds: CleanFeeds, dim_campaign: DataFrame) -> DataFrame:
     """Roll lines up per order and attach arrival estimate, delay, campaign and discount.
 
@@ -77,11 +86,9 @@ def order_fact(lines: DataFrame, feeds: CleanFeeds, dim_campaign: DataFrame) ->
     grain = [column for column in ORDER_GRAIN if column in lines.columns]
     totals = lines.groupBy(*grain).agg(F.sum("line_amount").alias("line_total"))
     orders = salted_join(totals, _order_details(feeds), "order_id", "left", feeds.hot("orders"))
-    amount = F.col("line_total")
-    for feed in _ORDER_DETAILS:
-        amount = F.try_multiply(amount, F.coalesce(f"{feed}_rows", F.lit(1)))
-    orders = orders.withColumn("order_amount", amount.try_cast(AMOUNT))
-    orders = orders.drop("line_total", *(f"{feed}_rows" for feed in _ORDER_DETAILS))
+    repeats = [f"{feed}_rows" for feed in _ORDER_DETAILS]
+    amount = repeated("line_total", *repeats).try_cast(AMOUNT)
+    orders = orders.withColumn("order_amount", amount).drop("line_total", *repeats)
     # Most orders have no offer, so null is the hottest campaign id.
     hot_campaigns = NULL_KEY | feeds.hot("order_campaigns", "campaign_id")
     return _with_campaign(orders, dim_campaign, hot_campaigns)
@@ -115,14 +122,9 @@ def campaign_fact(orders: DataFrame) -> DataFrame:
 
 def _order_details(feeds: CleanFeeds) -> DataFrame:
     """Each known order's combinations of details, with how often each feed has its part."""
-    details = None
-    for feed, columns in _ORDER_DETAILS.items():
-        rows = feeds.clean(feed).selectExpr("order_id", *columns)
-        if not feeds.hot(feed):
-            # Nearly every row is a group of its own, so one shuffle serves grouping and joining.
-            rows = rows.repartition("order_id")
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{feed}_rows"))
-        details = counted if details is None else details.join(counted, "order_id", "left")
+    details, *others = (count_repeats(feeds, *part) for part in _ORDER_DETAILS.items())
+    for more in others:
+        details = details.join(more, "order_id", "left")
     return details
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
 from starloom.functions.dates import key_to_date
+from starloom.functions.money import repeated
 from starloom.operators.matching import pick_preferred
 from starloom.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, salted_join
 from starloom.operators.versions import lookup_version
@@ -26,7 +27,7 @@ from starloom.plans.dimensions import (
     describe_users,
     member_history,
 )
-from starloom.plans.facts import order_fact, resolve_member
+from starloom.plans.facts import count_repeats, order_fact, resolve_member
 from starloom.plans.lines import (
     hot_line_orders,
     order_headers,
@@ -102,18 +103,23 @@ class DerivedStar:
         self._feeds = feeds
 
     def lines(self, *attributes: str) -> DataFrame:
-        headers = self._described(self._headers(attributes), attributes)
-        if not _attributes_of("product", attributes):
-            return self._sold(paired_prices(self._feeds), headers, self._feeds.hot("line_prices"))
-        lines = self._sold(paired_lines(self._feeds), headers, hot_line_orders(self._feeds))
-        return self._with_products(lines)
+        feeds, hot_orders = self._feeds, self._feeds.hot("orders")
+        headers = self._assigned(order_headers(feeds), attributes, hot_orders)
+        headers = self._described(with_used_campaigns(headers, feeds, hot_orders), attributes)
+        with_products = bool(_attributes_of("product", attributes))
+        lines = paired_lines(feeds) if with_products else paired_prices(feeds)
+        sold = salted_join(
+            lines.where("line_amount IS NOT NULL"),
+            headers,
+            "order_id",
+            hot_left=hot_line_orders(feeds) if with_products else feeds.hot("line_prices"),
+            hot_right=hot_orders | feeds.hot("order_campaigns"),
+        )
+        return self._with_products(sold) if with_products else sold
 
     def orders(self, *attributes: str) -> DataFrame:
-        # An order's lines all get the same headers, so they can go on as one.
-        by_order = paired_prices(self._feeds).groupBy("order_id")
-        totals = by_order.agg(F.sum("line_amount").alias("line_amount"))
-        lines = self._sold(totals, self._headers(attributes), NO_HOT_KEYS)
-        return self._described(order_fact(lines, self._feeds, self.campaigns()), attributes)
+        fact = order_fact(self._line_totals(attributes), self._feeds, self.campaigns())
+        return self._described(fact, attributes)
 
     def versions(self, member: str) -> DataFrame:
         history = member_history(self._feeds, member)
@@ -122,17 +128,29 @@ class DerivedStar:
     def campaigns(self) -> DataFrame:
         return campaign_dimension(self._feeds.clean("campaigns"))
 
-    def _headers(self, attributes: Sequence[str]) -> DataFrame:
-        """One row for every time that an order's lines enter the line fact."""
-        headers, hot = order_headers(self._feeds), self._feeds.hot("orders")
+    def _line_totals(self, attributes: Sequence[str]) -> DataFrame:
+        """The line fact's sum per order, user and day, with repeats counted rather than joined."""
+        feeds = self._feeds
+        used = feeds.clean("order_campaigns").where("availed = 1").groupBy("order_id")
+        totals = (
+            paired_prices(feeds)
+            .groupBy("order_id")
+            .agg(F.sum("line_amount").alias("once"))
+            .where("once IS NOT NULL")
+            .join(used.agg(F.count("*").alias("used_offers")), "order_id", "left")
+        )
+        return salted_join(
+            self._assigned(totals, attributes, NO_HOT_KEYS),
+            count_repeats(feeds, "orders", ["user_id", "date_key"]),
+            "order_id",
+            hot_left=NO_HOT_KEYS,
+            hot_right=feeds.hot("orders"),
+        ).withColumn("line_amount", repeated("once", "orders_rows", "used_offers"))
+
+    def _assigned(self, orders: DataFrame, attributes: Sequence[str], hot: HotKeys) -> DataFrame:
         if _attributes_of("merchant", attributes) or _attributes_of("staff", attributes):
-            headers = with_assignment(headers, self._feeds, hot)
-        return with_used_campaigns(headers, self._feeds, hot)
-
-    def _sold(self, lines: DataFrame, headers: DataFrame, hot_lines: HotKeys) -> DataFrame:
-        valued = lines.where("line_amount IS NOT NULL")
-        hot_headers = self._feeds.hot("orders") | self._feeds.hot("order_campaigns")
-        return salted_join(valued, headers, "order_id", "inner", hot_lines, hot_headers)
+            return with_assignment(orders, self._feeds, hot)
+        return orders
 
     def _described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         for member in VERSIONED_FEEDS:

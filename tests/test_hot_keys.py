@@ -1,9 +1,15 @@
 """The plans for huge, skewed tables give the same rows as the ordinary ones."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from starloom.catalog import JOBS
-from tests.support import assert_rows, run_ahead, specified
+from starloom.cleaning.feeds import RawFeeds
+from starloom.models.demand import daily_demand
+from starloom.plans.star import open_star
+from tests.support import assert_rows, deliver, run_ahead, specified
 
 SPECIFICATIONS = {
     "load_fact_orders": "order_facts",
@@ -31,3 +37,20 @@ def results(request, spark_at_scale, feeds_dir):
 @pytest.mark.parametrize("job", SPECIFICATIONS)
 def test_salting_and_splitting_change_no_row(job, results, feeds_dir):
     assert_rows(results[job].result(), specified(feeds_dir, SPECIFICATIONS[job]))
+
+
+def test_copies_of_one_order_in_every_feed_are_counted_not_joined(spark, tmp_path):
+    copies, day = range(200), "2022-03-01"
+    deliver(tmp_path, "raw_orders", [("f", n, "o", "U", "1day", day) for n in copies])
+    deliver(tmp_path, "raw_line_products", [("f", n, "o", "P", "Pin") for n in copies])
+    deliver(tmp_path, "raw_line_prices", [("f", n, "o", "0.01", "1") for n in copies])
+    deliver(tmp_path, "raw_order_delays", [("o", "2") for _ in copies])
+    deliver(tmp_path, "raw_order_campaigns", [(day, "C", "o", "1day", "1") for _ in copies])
+    deliver(tmp_path, "raw_products", [(0, "P", "Pin", "tools", "0.01")])
+    deliver(tmp_path, "raw_campaign_lines")
+    # Headers and offers each multiply in both facts, and delays in the order fact.
+    factor = len(copies) ** 5
+    amounts = open_star(spark, tmp_path).orders().select("order_amount")
+    assert_rows(amounts, [(Decimal("0.01") * len(copies) * factor,)])
+    assert JOBS["order_fanout_audit"](spark, tmp_path).first().amount_factor == factor
+    assert_rows(daily_demand(RawFeeds(spark, tmp_path)), [("tools", date(2022, 3, 1), 1)])
