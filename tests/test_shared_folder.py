@@ -1,11 +1,22 @@
 """Where intermediate data goes, and when it is removed."""
 
+import tempfile
+
 import pytest
 
 from starloom.sources import files
 from starloom.sources.tables import stage
 
 
+@pytest.fixture
+def unconfigured(spark, monkeypatch):
+    """The session, as if it had no shared folder."""
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    return spark
+
+
 def test_the_folder_in_the_settings_is_used(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -14,12 +25,15 @@ def test_the_folder_in_the_settings_is_used(spark, tmp_path):
     assert files.output_folder(session) != files.output_folder(session)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+def test_a_local_session_falls_back_on_a_temporary_folder(unconfigured, monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert files.shared_folder(unconfigured).startswith(f"{tmp_path}/")
+
+
+def test_a_cluster_must_name_its_shared_folder(unconfigured, monkeypatch):
+    monkeypatch.setattr(unconfigured.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match=files.CHECKPOINT_SETTING):
-        files.shared_folder(spark)
+        files.shared_folder(unconfigured)
 
 
 def test_a_scope_removes_only_the_scratch_made_within_it(spark):
