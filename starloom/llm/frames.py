@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,5 +78,20 @@ def bounded_parts(rows: DataFrame, size: Column, limit: int) -> list[DataFrame]:
         part_count = math.ceil(part_count * heaviest / limit)
 
 
+def constant(value, data_type: str) -> Column:
+    """A large nested literal, which the optimiser parses once, instead of a node per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, however often a loop in the body reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def ascii_lower(text: Column) -> Column:
+    """A text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _aside(place: int) -> str:
     return f"_given_{place}"

@@ -2,13 +2,55 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import decontaminate
-from starloom.llm.inputs import read_table
+from starloom.llm.frames import constant
+from starloom.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
+from starloom.llm.licenses import scan_licenses
+from starloom.llm.line_templates import drop_recurring_lines
+from starloom.llm.near_duplicates import find_near_duplicates
+from starloom.llm.pieces import encode_pieces
+from starloom.llm.pseudonyms import pseudonymise
 from starloom.llm.quality import judge_quality, measure_texts
 from starloom.llm.repeats import remove_repeats
+from starloom.llm.token_files import write_token_files
+from starloom.llm.url_filter import ALLOW, BLOCK, filter_urls, suspect_hosts
+
+log = logging.getLogger(__name__)
+
+KEY_VARIABLE = "STARLOOM_PSEUDONYM_KEY"
+TRIAL_KEY = "a public key for trial runs"
+
+END_OF_DOCUMENT = 2
+
+URL_RULES = (
+    {"verdict": BLOCK, "host": "net", "path": "/"},
+    {"verdict": ALLOW, "host": "example.net", "path": "/en/"},
+    {"verdict": BLOCK, "host": "example.com", "path": "/de/"},
+    {"verdict": ALLOW, "host": "org", "path": "/fr/"},
+)
+
+
+def template_free_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs, and which lines these were."""
+    cleaned = drop_recurring_lines(_texts(spark, input_dir))
+    return cleaned.withColumn("n_dropped", F.size("dropped_lines").cast("long"))
+
+
+def pseudonymised_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document with its personal data replaced, under the key in STARLOOM_PSEUDONYM_KEY.
+
+    Without that variable a public key is used, which serves only to try the job out.
+    """
+    if not (key := os.environ.get(KEY_VARIABLE)):
+        log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_VARIABLE)
+    replaced = pseudonymise(_texts(spark, input_dir), key or TRIAL_KEY)
+    return replaced.withColumn("n_pseudonyms", F.size("pseudonyms").cast("long"))
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,6 +71,57 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that the group keeps."""
+    return find_near_duplicates(_texts(spark, input_dir)).drop("text")
+
+
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Allow or block each page by the standing rules, and else by the words in its host name."""
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url")
+    listed = constant(URL_RULES, "array<struct<verdict: string, host: string, path: string>>")
+    rules = spark.range(1).select(F.inline(listed))
+    return filter_urls(pages, rules, suspect_hosts(pages)).drop("url")
+
+
+def license_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licences that each document mentions, and where the three best-known names stand."""
+    return scan_licenses(_texts(spark, input_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("base_detections").cast("long").alias("n_base"),
+        F.array_min("base_detections.start").alias("first_word"),
+        F.array_max("base_detections.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base_detections.label")), ",").alias(
+            "base_labels"
+        ),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def piece_encodings(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's four best sequences of piece ids, and whether the best decodes to it."""
+    encoded = encode_pieces(_texts(spark, input_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encoded.drop("text").withColumn("n_pieces", F.size("ids").cast("long"))
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Store all documents as token ids, then read each back by its key and take its checksum."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    texts = _texts(spark, input_dir)
+    files = write_token_files(texts, tokenizer, END_OF_DOCUMENT, output_dir, splits_at_blanks=True)
+    stored = files.fetch(files.keys(spark), packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document stand in benchmark items, and whether that taints it."""
     checked = decontaminate(_texts(spark, input_dir), read_table(spark, input_dir, "benchmark"))

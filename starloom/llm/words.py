@@ -16,6 +16,9 @@ from starloom.llm.batches import binary_array, flat_bytes, offsets_of
 NON_SPACE = r"[^\x20\x09-\x0D]"
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
+# Each call of a cache reads all its words, so it should be given this much text at a time.
+CACHED_PORTION_BYTES = 2 << 20
+
 _CACHE_BYTES = 48 << 20
 
 
