@@ -16,7 +16,7 @@ from starloom.functions.dates import key_to_month, month_key, parse_date
 from starloom.functions.money import total
 from starloom.functions.text import trimmed_or_null
 from starloom.operators.ordering import surrogate_keys
-from starloom.operators.skew import fits_broadcast
+from starloom.operators.skew import fits_broadcast, hot_keys
 from starloom.plans.dimensions import late_products, late_users
 from starloom.plans.facts import campaign_fact, order_fact
 from starloom.plans.lines import clean_line_source
@@ -78,7 +78,7 @@ def reload_order_months(warehouse: Warehouse, feeds: RawFeeds, arrived: DataFram
     headers = feeds.clean("orders").join(arrived.select("order_id"), "order_id", "left_semi")
     months = _months(headers.select(key_to_month().alias(MONTH)))
     lines = warehouse.read("fact_line_item").where(F.col(MONTH).isin(months))
-    orders = order_fact(lines, feeds, warehouse.read("dim_campaign"))
+    orders = order_fact(lines, feeds, warehouse.read("dim_campaign"), hot_keys(lines, "order_id"))
     warehouse.replace_months("fact_orders", orders)
     if warehouse.has("fact_campaigns"):
         stored = warehouse.read("fact_orders").where(F.col(MONTH).isin(months))

@@ -17,8 +17,9 @@ MIN_HOT_ROWS = 50_000
 SMALL_BYTES_SETTING = "spark.starloom.smallTableBytes"
 DEFAULT_SMALL_BYTES = 2 * 1024**2
 
-# Any key beyond the hottest thousand holds under a thousandth of the rows and takes the usual path.
-MAX_HOT_KEYS = 1000
+# At most two keys per shuffle partition can each hold half of one, so that many are looked for, and
+# no fewer than this.
+_MIN_KEYS_SOUGHT = 1000
 
 SALT = "_salt"
 
@@ -146,8 +147,9 @@ def _search_sample(rows: DataFrame, key: str, prepare: _Step) -> list:
     hits = min(hot_rows, _SAMPLED_ROWS_OF_A_HOT_KEY)
     sample = prepare(rows.sample(hits / hot_rows, seed=0))
     counts = sample.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
+    sought = max(2 * _shuffle_partitions(rows), _MIN_KEYS_SOUGHT)
     # The first row is the size of the whole sample.
-    top = counts.orderBy(F.desc("is_total"), F.desc("hits"), key).take(1 + MAX_HOT_KEYS)
+    top = counts.orderBy(F.desc("is_total"), F.desc("hits"), key).take(1 + sought)
     if top and not fixed_rows:
         hits = max(hits, top[0].hits / (2 * _shuffle_partitions(rows)))
     return [row[key] for row in top[1:] if row.hits >= hits]

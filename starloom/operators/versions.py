@@ -80,22 +80,21 @@ def lookup_version(
     member and those of `hot` members, which are looked up unless given, are salted.
     """
     hot = NULL_KEY | (hot_keys(events, member) if hot is None else hot)
-    intervals = _intervals(history, member, columns)
-    if not (is_small := fits_broadcast(intervals)):
-        # Stored, they are computed only once, and their size is known rather than guessed.
-        intervals = stage(intervals)
-        is_small = fits_broadcast(intervals)
-    long_histories = _long_histories(intervals, member)
-    if not is_small:
-        long_histories = stage(long_histories)
-
-    pieces = (
-        salted_join(intervals, long_histories, member, "left", NO_HOT_KEYS)
-        .withColumn("_piece", F.explode(F.sequence(_period("_from"), _period("_to"))))
-        .selectExpr(f"{member} AS _member", "_piece", "_from", "_to", *columns)
-    )
-    dated = salted_join(events.withColumn("_day", day), long_histories, member, "left", hot)
-    dated = dated.withColumn("_period", _period("_day"))
+    # Stored, they are computed only once, and their size is known rather than guessed.
+    intervals = stage(_intervals(history, member, columns))
+    long_histories = stage(_long_histories(intervals, member))
+    dated = events.withColumn("_day", day)
+    if long_histories.isEmpty():
+        pieces = intervals.withColumn("_piece", F.lit(0))
+        dated = dated.withColumn("_period", F.lit(0))
+    else:
+        pieces = salted_join(intervals, long_histories, member, "left", NO_HOT_KEYS)
+        months = F.explode(F.sequence(_period("_from"), _period("_to")))
+        pieces = stage(pieces.select(*intervals.columns, months.alias("_piece")), plain=True)
+        dated = salted_join(dated, long_histories, member, "left", hot)
+        dated = dated.withColumn("_period", _period("_day"))
+    is_small = fits_broadcast(pieces)
+    pieces = pieces.withColumnRenamed(member, "_member")
     in_force = f"{member} = _member AND _period = _piece AND _day >= _from AND _day <= _to"
     if is_small:
         pieces = F.broadcast(pieces)

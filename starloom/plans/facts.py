@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from starloom.cleaning.feeds import CleanFeeds
 from starloom.functions.dates import key_to_date
 from starloom.functions.money import AMOUNT, percent_of, repeated, total, total_if
 from starloom.operators.matching import pick_preferred
-from starloom.operators.skew import NULL_KEY, HotKeys, hot_keys, salted_join
+from starloom.operators.skew import NO_HOT_KEYS, NULL_KEY, HotKeys, hot_keys, salted_join
 from starloom.operators.versions import lookup_version
 from starloom.plans.dimensions import NO_CAMPAIGN, UNKNOWN, VERSIONED_FEEDS
+from starloom.sources.tables import stage
 
 # What the lines of one row of the order fact have in common.
 ORDER_GRAIN = [
@@ -22,6 +25,9 @@ ORDER_GRAIN = [
     "date_key",
 ]
 
+# What decides a line's members; an order has one merchant and one staff member.
+_HEADER = ["order_id", "user_id", "date_key"]
+
 # What the order fact takes from each of the feeds that can have several rows per order.
 _ORDER_DETAILS = {
     "orders": ["estimated_arrival_days"],
@@ -50,22 +56,39 @@ def line_fact(
     """Give each stored row of the line source its dimension keys.
 
     `dimensions` holds the user, merchant and staff dimensions by member name. A line's product is
-    the one with its id and name, else the last that was added with its id.
+    the one with its id and name, else the last that was listed with its id.
+
+    Members are looked up once per order header and products once per id and name, so the lines
+    themselves take part in only two joins.
     """
-    lines = source
+    # Under one column, a header with very many lines is a hot key that has a single partner.
+    lines = source.withColumn("header", F.xxhash64(*_HEADER))
+    headers = stage(lines.select("header", *_HEADER, "merchant_id", "staff_id").distinct())
+    members = headers.withColumn("buyer_id", F.col("user_id"))
     for member, dimension in dimensions.items():
-        key, hot = f"{member}_key", hot_keys(source, f"{member}_id")
-        lines = resolve_member(lines, dimension, member, {key: key}, hot)
-        lines = lines.withColumn(key, F.zeroifnull(key))
-    return pick_preferred(
-        lines,
-        dim_product,
+        members = point_at(members, dimension, member, hot_keys(headers, f"{member}_id"))
+    sold = pick_preferred(
+        source.selectExpr("product_id", "product_name", "product_name AS sold_name").distinct(),
+        dim_product.withColumn("place", F.zeroifnull("row_no")),
         key="product_id",
         prefer="product_name",
-        newest="product_key",
+        newest="place",
         columns={"product_key": "product_key", "product_name": "product_name"},
-        hot=hot_keys(source, "product_id"),
+        hot=NO_HOT_KEYS,
+    )
+    lines = lines.drop("merchant_id", "staff_id").withColumnsRenamed(
+        {"user_id": "buyer_id", "product_name": "sold_name"}
     )
+    keyed = salted_join(lines, members, ["header", "order_id", "buyer_id", "date_key"])
+    return salted_join(
+        keyed, stage(sold), ["product_id", "sold_name"], hot_left=hot_keys(source, "product_id")
+    )
+
+
+def point_at(rows: DataFrame, dimension: DataFrame, member: str, hot: HotKeys) -> DataFrame:
+    """Like `resolve_member` in a stored dimension, adding the version's key; 0 if it is unknown."""
+    key = f"{member}_key"
+    return resolve_member(rows, dimension, member, {key: key}, hot).withColumn(key, F.zeroifnull(key))
 
 
 def count_repeats(feeds: CleanFeeds, feed: str, columns: Sequence[str]) -> DataFrame:
@@ -77,15 +100,32 @@ def count_repeats(feeds: CleanFeeds, feed: str, columns: Sequence[str]) -> DataF
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{feed}_rows"))
 
 
-def order_fact(lines: DataFrame, feeds: CleanFeeds, dim_campaign: DataFrame) -> DataFrame:
+def order_fact(
+    lines: DataFrame, feeds: CleanFeeds, dim_campaign: DataFrame, hot_lines: HotKeys
+) -> DataFrame:
     """Roll lines up per order and attach arrival estimate, delay, campaign and discount.
 
     The order-level feeds aren't unique by order, and every combination of their rows counts.
     Repeats are counted first and multiply the amount, so they never multiply rows in a join.
+
+    One shuffle by order serves the sums and all joins. Orders that are hot, in `hot_lines` or in
+    one of the feeds, are instead summed in two steps and joined with salts.
     """
     grain = [column for column in ORDER_GRAIN if column in lines.columns]
-    totals = lines.groupBy(*grain).agg(F.sum("line_amount").alias("line_total"))
-    orders = salted_join(totals, _order_details(feeds), "order_id", "left", feeds.hot("orders"))
+    details = {feed: count_repeats(feeds, feed, wanted) for feed, wanted in _ORDER_DETAILS.items()}
+    hot = reduce(or_, map(feeds.hot, details), hot_lines)
+    is_hot, line_total = hot.include("order_id"), F.sum("line_amount").alias("line_total")
+
+    orders = lines.where(~is_hot).repartition("order_id").groupBy(*grain).agg(line_total)
+    for rows in details.values():
+        orders = orders.join(rows.where(~is_hot), "order_id", "left")
+    if hot:
+        spread, crowded = lines.where(is_hot).groupBy(*grain).agg(line_total), feeds.hot("orders")
+        for feed, rows in details.items():
+            partners = rows.where(is_hot)
+            spread = salted_join(spread, partners, "order_id", "left", crowded, feeds.hot(feed))
+            crowded |= feeds.hot(feed)
+        orders = orders.unionByName(spread)
     repeats = [f"{feed}_rows" for feed in _ORDER_DETAILS]
     amount = repeated("line_total", *repeats).try_cast(AMOUNT)
     orders = orders.withColumn("order_amount", amount).drop("line_total", *repeats)
@@ -120,14 +160,6 @@ def campaign_fact(orders: DataFrame) -> DataFrame:
     return campaign_totals(offered, "campaign_key", "campaign_id", "date_key")
 
 
-def _order_details(feeds: CleanFeeds) -> DataFrame:
-    """Each known order's combinations of details, with how often each feed has its part."""
-    details, *others = (count_repeats(feeds, *part) for part in _ORDER_DETAILS.items())
-    for more in others:
-        details = details.join(more, "order_id", "left")
-    return details
-
-
 def _with_campaign(orders: DataFrame, dim_campaign: DataFrame, hot: HotKeys) -> DataFrame:
     real = dim_campaign.select("campaign_id", "campaign_key", "discount_pct").where(
         "campaign_key > 0"

@@ -118,7 +118,7 @@ class DerivedStar:
         return self._with_products(sold) if with_products else sold
 
     def orders(self, *attributes: str) -> DataFrame:
-        fact = order_fact(self._line_totals(attributes), self._feeds, self.campaigns())
+        fact = order_fact(self._line_totals(attributes), self._feeds, self.campaigns(), NO_HOT_KEYS)
         return self._described(fact, attributes)
 
     def versions(self, member: str) -> DataFrame:

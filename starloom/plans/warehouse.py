@@ -112,7 +112,8 @@ class Warehouse:
                 return facts.line_fact(source, members, self.read("dim_product"))
             case "fact_orders":
                 lines = self.read("fact_line_item")
-                return facts.order_fact(lines, feeds, self.read("dim_campaign"))
+                hot = hot_keys(lines, "order_id")
+                return facts.order_fact(lines, feeds, self.read("dim_campaign"), hot)
             case "fact_campaigns":
                 return facts.campaign_fact(self.read("fact_orders"))
         raise ValueError(f"the warehouse has no table {table!r}")

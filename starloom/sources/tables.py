@@ -52,14 +52,16 @@ def write_table(
     return _written(rows, path, counts, file_format)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, plain: bool = False) -> DataFrame:
     """Write a large intermediate result to the shared folder and read it back.
 
     Unlike a checkpoint, the copy is columnar and has a known size, so its readers can prune
-    columns and choose their joins.
+    columns and choose their joins. A `plain` copy doesn't compress repeated values, so that its
+    size tells how large the rows are even where they are mostly copies of each other.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    options = {"parquet.enable.dictionary": False, "compression": "none"} if plain else {}
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

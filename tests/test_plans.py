@@ -7,6 +7,7 @@ import pytest
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.operators.skew import fits_broadcast
 from starloom.plans.lines import line_source
+from starloom.plans.staging import Staging
 from starloom.plans.star import open_star
 from starloom.plans.warehouse import Warehouse
 
@@ -66,3 +67,22 @@ def test_a_month_of_a_fact_is_read_from_its_own_folder(spark, warehouse_dir, pla
     plan = plan_of(lines.where("month_key = 202203").select("line_amount"), "formatted")
     assert re.search(r"PartitionFilters: .*month_key#\d+ = 202203", plan)
     assert "ReadSchema: struct<line_amount:decimal(14,2)>" in plan
+
+
+def exchanges_carrying(column, plan):
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return sum(column in columns for columns in inputs)
+
+
+def test_the_line_fact_shuffles_its_lines_twice(without_broadcasts, warehouse_dir, plan_of):
+    staging = Staging(without_broadcasts, warehouse_dir)
+    warehouse = Warehouse(without_broadcasts, warehouse_dir)
+    lines = warehouse.build("fact_line_item", staging, staging.clean("line_source"))
+    assert exchanges_carrying("line_amount", plan_of(lines, "formatted")) == 2
+
+
+def test_the_order_fact_shuffles_each_input_once(without_broadcasts, warehouse_dir, plan_of):
+    staging = Staging(without_broadcasts, warehouse_dir)
+    plan = plan_of(Warehouse(without_broadcasts, warehouse_dir).build("fact_orders", staging))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
+    assert [key for key in keys if "order_id" in key] == ["order_id"] * 4
