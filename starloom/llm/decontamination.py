@@ -90,15 +90,18 @@ def _automata(items: DataFrame, window: int, shard_bytes: int) -> Iterator[bytes
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     distinct = items.select(item_id, utf8().alias("text")).distinct()
 
+    def compiled(shard: list[dict]) -> bytes:
+        words = find_words(pa.array([row["text"] for row in shard], pa.binary()), ALPHANUMERIC)
+        return cloudpickle.dumps(SuffixAutomaton([row["item_id"] for row in shard], words, window))
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = [row for batch in batches for row in batch.to_pylist()]
-        words = find_words(pa.array([row["text"] for row in shard], pa.binary()), ALPHANUMERIC)
-        automaton = SuffixAutomaton([row["item_id"] for row in shard], words, window)
-        yield pa.record_batch({"automaton": [cloudpickle.dumps(automaton)]})
+        yield pa.record_batch({"automaton": [compiled(shard)]})
 
     size = F.octet_length("item_id") + F.octet_length("text")
-    for shard in bounded_parts(distinct, size, shard_bytes):
-        yield bytes(shard.repartition(1).mapInArrow(build, "automaton binary").first()[0])
+    for part in bounded_parts(distinct, size, shard_bytes):
+        built = part.repartition(1).mapInArrow(build, "automaton binary").first()
+        yield bytes(built.automaton) if built else compiled([])
 
 
 def _scan_with(docs: DataFrame, automaton: bytes) -> Column:

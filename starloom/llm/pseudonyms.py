@@ -74,10 +74,11 @@ def _phone(cipher: Feistel, found: str) -> str | None:
         if number[0] == "0" or not 8 <= len(number) <= 15:
             return None
         choices = [digits] * (len(number) - 2)
-    elif number[:-10] in ([], ["1"]) and len(number) >= 10 and number[-10] >= "2":
-        # North American exchanges start with 2 to 9; one that doesn't stays recognisably wrong.
-        exchange = digits[2:] if number[-7] >= "2" else digits[:2]
-        choices = [digits[2:], digits, digits, exchange, *[digits] * 6]
+    elif number[:-10] in ([], ["1"]) and len(number) >= 10:
+        # North American area codes and exchanges start with 2 to 9. One that doesn't may be a slip
+        # in a real number, so it is replaced too, by another that doesn't.
+        area, exchange = (digits[2:] if number[at] >= "2" else digits[:2] for at in (-10, -7))
+        choices = [area, digits, digits, exchange, *[digits] * 6]
     else:
         return None
     country, national = number[: -len(choices)], number[-len(choices) :]
@@ -191,8 +192,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     - Card numbers and IBANs must pass their checksum, and so do their pseudonyms. The first digit
       of a card and the letters of an IBAN stay.
-    - Social security and phone numbers must be assignable. A phone keeps the start of its country
-      code, and is linked however it is punctuated.
+    - Social security numbers must be assignable, and phone numbers of a possible length. A phone
+      keeps the start of its country code, and is linked however it is punctuated.
     - IPv4 addresses keep the width of each number.
     - Dates must exist and lie in 1900 to 2099. A day is linked across notations, except for
       dd/mm/yyyy, whose pseudonyms keep a day beyond the 12th.

@@ -142,10 +142,11 @@ def write_token_files(
     shard_count = max(math.ceil(size / SHARD_INPUT_BYTES), spark.sparkContext.defaultParallelism)
     # The position lets many identical rows be written by several tasks.
     placed = texts.withColumn("position", F.monotonically_increasing_id())
-    ordered = placed.repartitionByRange(shard_count, *placed.columns).drop("position")
+    order = [F.asc_nulls_last("doc_id"), "text"]
+    ordered = placed.repartitionByRange(shard_count, *order, "position").drop("position")
     write = partial(_write_shard, folder, id_type, definition, end_id, splits_at_blanks)
     listing = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PLACE_TYPES)])
-    written = ordered.sortWithinPartitions(*texts.columns).mapInArrow(write, listing)
+    written = ordered.sortWithinPartitions(*order).mapInArrow(write, listing)
     written.write.parquet(f"{folder}/keys")
 
     places = spark.read.parquet(f"{folder}/keys")
