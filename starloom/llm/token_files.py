@@ -123,7 +123,7 @@ def write_token_files(
     """Encode every whole `text`, append `end_id`, and store the ids in ascending `doc_id` order.
 
     A null or empty text gives just `end_id`, and other columns are ignored. All rows are written:
-    null ids last, and equal ids in the order of their texts. The index finds the first row of a
+    null ids last, and equal ids by a hash of their texts. The index finds the first row of a
     repeated id and none with a null one. The folder must be new, and reachable for PyArrow.
 
     Set `splits_at_blanks` if the tokenizer never joins a word to what precedes its blank, as with
@@ -142,7 +142,7 @@ def write_token_files(
     shard_count = max(math.ceil(size / SHARD_INPUT_BYTES), spark.sparkContext.defaultParallelism)
     # The position lets many identical rows be written by several tasks.
     placed = texts.withColumn("position", F.monotonically_increasing_id())
-    order = [F.asc_nulls_last("doc_id"), "text"]
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = placed.repartitionByRange(shard_count, *order, "position").drop("position")
     write = partial(_write_shard, folder, id_type, definition, end_id, splits_at_blanks)
     listing = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PLACE_TYPES)])
