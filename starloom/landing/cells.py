@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,28 +27,51 @@ def is_named(path: str, names: str) -> Column:
     return F.col(path).rlike(rf"(\A|/)({names})\.csv\z")
 
 
-def per_file(function: Callable[..., tuple], result_type: str) -> Callable[..., Column]:
-    """An Arrow-batched UDF that calls `function` on each file and gives a struct of its results."""
-    arrow_type = to_arrow_type(StructType.fromDDL(result_type))
+def per_file(
+    files: DataFrame, function: Callable[[dict, BinaryIO | None], Iterable[tuple]], added: str
+) -> DataFrame:
+    """Replace `file_bytes` by the `added` columns, in one row for each result of `function`.
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        values = zip(*(column.to_pylist() for column in columns))
-        return pa.array([tuple(function(*arguments)) for arguments in values], arrow_type)
+    The function gets a file's row and the opened file. Its results leave in bounded batches.
+    """
+    kept = [field for field in files.schema if field.name != "file_bytes"]
+    schema = StructType([*kept, *StructType.fromDDL(added)])
+    names, row_type = [field.name for field in kept], to_arrow_type(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, load = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for result in function(row, formats.open_file(row["file_bytes"], row.get("location"))):
+                results.append((*map(row.get, names), *result))
+                load += 1 + sum(len(value) for value in result if isinstance(value, list))
+                if load >= formats.PIECE_ROWS:
+                    yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+                    results, load = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
-    return F.arrow_udf(apply, result_type)
+    return files.mapInArrow(apply, schema)
 
 
 def decode_files(files: DataFrame, file_format: Column, as_csv: bool = False) -> DataFrame:
-    """Replace `file_bytes` by each file's `header`, row `labels`, `rows` and `error`."""
-    decode = per_file(formats.decode_as_csv if as_csv else formats.decode, formats.TABLE_TYPE)
-    others = [column for column in files.columns if column != "file_bytes"]
-    return files.withColumn("table", decode(file_format, "file_bytes")).select(*others, "table.*")
+    """Replace each file by its pieces: `header`, row `labels`, `rows` and `error`.
+
+    `first_row` counts the rows before a piece. Where `files` has the columns `part` and `parts`, a
+    row stands for that part of its file only, and counting starts anew in each.
+    """
+
+    def pieces(row: dict, file: BinaryIO | None) -> Iterator[tuple]:
+        share = (row["part"], row["parts"]) if "part" in row else ()
+        for number, table in enumerate(formats.decode(row["read_as"], file, as_csv, *share)):
+            yield number * formats.PIECE_ROWS, *table
+
+    added = f"first_row bigint, {formats.TABLE_TYPE}"
+    return per_file(files.withColumn("read_as", file_format), pieces, added).drop("read_as")
 
 
-def records_of(tables: DataFrame, path: str) -> DataFrame:
+def records_of(pieces: DataFrame, path: str) -> DataFrame:
     """One row per `record` of decoded files, with its file, its `header` and its `row_no`."""
-    records = tables.where("size(header) > 0").select(path, "header", F.posexplode("rows"))
-    return records.selectExpr(path, "bigint(pos) AS row_no", "header", "col AS record")
+    records = pieces.where("size(header) > 0").select("*", F.posexplode("rows"))
+    return records.selectExpr(path, "first_row + pos AS row_no", "header", "col AS record")
 
 
 def fields_by_header(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -70,11 +94,11 @@ def html_first_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     pages = _landing_files(spark, input_dir, has_ending("html"))
     return (
         decode_files(pages, F.lit("html"))
-        .selectExpr("file_path", "header", "posexplode(rows) AS (row_index, cells)")
+        .selectExpr("file_path", "header", "first_row", "posexplode(rows) AS (place, cells)")
         .selectExpr("*", "posexplode(cells) AS (column_index, cell_value)")
         .selectExpr(
             "file_path",
-            "row_index",
+            "int(first_row + place) AS row_index",
             "column_index",
             "get(header, column_index) AS column_name",
             "cell_value",
@@ -99,7 +123,8 @@ def json_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 def scan_order_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """All delivered order CSV files as one feed, each record with its file and position."""
     files = _landing_files(spark, input_dir, is_named("file_path", FILE_NAMES["raw_orders"]))
-    tables = decode_files(files, F.lit("csv"))
+    # Its encoding is all that can break a CSV file.
+    tables = decode_files(files.where("is_valid_utf8(string(file_bytes))"), F.lit("csv"))
     return fields_by_header(records_of(tables, "file_path"), delivered_fields("raw_orders"))
 
 

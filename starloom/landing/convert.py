@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from typing import BinaryIO
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.landing.cells import has_ending, per_file
-from starloom.operators.skew import spread
+from starloom.operators.matching import union_all
+from starloom.operators.skew import fits_broadcast, spread
 from starloom.sources import formats
 from starloom.sources.batches import AppendTable
 from starloom.sources.files import output_folder, qualified
-from starloom.sources.folders import DeliveryFolder
+from starloom.sources.folders import delivered_files
 from starloom.sources.raw import read_raw
-from starloom.sources.tables import Written
+from starloom.sources.tables import Written, stage
 
 SOURCE_FORMATS = ("html", "json", "parquet")
 _OUTCOME = """file_path string, modified_at timestamp_ntz, csv_path string, status string,
@@ -38,11 +41,28 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 
 def mark_up_to_date(sources: DataFrame, existing: DataFrame) -> DataFrame:
-    """Add `is_up_to_date`: `existing` lists the source's CSV as at least as new as the source."""
+    """List the sources with `is_up_to_date`: `existing` has their CSV at least as new as they are.
+
+    Only paths and times are read, and the list is stored.
+    """
     newest = existing.groupBy("csv_path").agg(F.max("modified_at").alias("csv_modified_at"))
     is_up_to_date = F.expr("coalesce(csv_modified_at >= modified_at, false)")
-    joined = spread(sources, "csv_path").join(newest, "csv_path", "left")
-    return joined.withColumn("is_up_to_date", is_up_to_date).drop("csv_modified_at")
+    listed = sources.select("file_path", "modified_at", "csv_path").join(newest, "csv_path", "left")
+    return stage(listed.withColumn("is_up_to_date", is_up_to_date))
+
+
+def without_up_to_date(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """The files that still need work. The bytes of the others are dropped at the scan.
+
+    That takes a list small enough to broadcast, of either kind. Failing that, only the files
+    older than all that need work are dropped at once, and the rest by a join.
+    """
+    done = stage(listed.where("is_up_to_date").select("file_path"))
+    if fits_broadcast(done):
+        return files.join(F.broadcast(done), "file_path", "anti")
+    due = stage(files.select("file_path", "modified_at").join(done, "file_path", "anti"))
+    recent = files.where(F.col("modified_at") >= due.agg(F.min("modified_at")).scalar())
+    return recent.join(F.broadcast(due) if fits_broadcast(due) else due, "file_path", "semi")
 
 
 def write_csv_files(sources: DataFrame, output_dir: str) -> DataFrame:
@@ -50,14 +70,13 @@ def write_csv_files(sources: DataFrame, output_dir: str) -> DataFrame:
 
     The files are written when the result is computed, by the tasks, to `converted/<csv_path>`.
     """
-    convert = per_file(formats.convert_to_csv, "data_rows bigint, error string")
-    folder = F.lit(qualified(sources.sparkSession, f"{output_dir}/converted"))
-    outcome = convert.asNondeterministic()("file_format", "file_bytes", folder, "csv_path")
-    return sources.withColumn("outcome", outcome).selectExpr(
-        *(column for column in sources.columns if column != "file_bytes"),
-        "if(outcome.error IS NULL, 'converted', 'failed') AS status",
-        "outcome.*",
-    )
+    folder = qualified(sources.sparkSession, f"{output_dir}/converted")
+
+    def convert(row: dict, file: BinaryIO | None) -> list[tuple]:
+        return [formats.convert_to_csv(row["file_format"], file, folder, row["csv_path"])]
+
+    outcomes = per_file(spread(sources, "file_path"), convert, "data_rows bigint, error string")
+    return outcomes.withColumn("status", F.expr("if(error IS NULL, 'converted', 'failed')"))
 
 
 def convert_deliveries(files: DataFrame, output_dir: str) -> Written:
@@ -68,14 +87,10 @@ def convert_deliveries(files: DataFrame, output_dir: str) -> Written:
     """
     conversions = AppendTable(files.sparkSession, f"{output_dir}/conversion_log", _OUTCOME)
     earlier = conversions.read().where("status = 'converted'").select("csv_path", "modified_at")
-    sources = mark_up_to_date(deliveries(files), csv_files(files).unionByName(earlier))
-    to_convert = sources.withColumn("file_bytes", F.expr("if(is_up_to_date, NULL, file_bytes)"))
-    outcomes = write_csv_files(to_convert, output_dir).withColumns(
-        {
-            "status": F.expr("if(is_up_to_date, 'skipped', status)"),
-            "error": F.expr("if(is_up_to_date, NULL, error)"),
-        }
-    )
+    sources = deliveries(files)
+    listed = mark_up_to_date(sources, csv_files(files).unionByName(earlier))
+    skipped = listed.where("is_up_to_date").withColumn("status", F.lit("skipped"))
+    outcomes = union_all([write_csv_files(without_up_to_date(sources, listed), output_dir), skipped])
     failed = F.expr("status = 'failed'")
     return conversions.append(outcomes, conversions.next_batch(), is_issue=failed)
 
@@ -92,5 +107,5 @@ def convert_department_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Convert the HTML, JSON and Parquet files in a folder tree to CSV, skipping what is done."""
-    files = DeliveryFolder(spark, input_dir).files()
+    files = delivered_files(spark, input_dir)
     return convert_deliveries(files, output_folder(spark, output_dir)).rows.drop("modified_at")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS
@@ -15,16 +15,17 @@ from starloom.landing.cells import decode_files, fields_by_header, is_named, rec
 from starloom.landing.convert import (
     SOURCE_FORMATS,
     csv_files,
-    csv_path,
     deliveries,
     mark_up_to_date,
+    without_up_to_date,
 )
 from starloom.operators.matching import summarise_each
 from starloom.operators.ordering import number_rows
 from starloom.operators.quality import conform
-from starloom.operators.skew import salted_join
+from starloom.operators.skew import salted_join, spread
 from starloom.sources.files import output_folder
-from starloom.sources.folders import LARGE_FILE_BYTES, DeliveryFolder
+from starloom.sources.folders import LARGE_FILE_BYTES, delivered_files
+from starloom.sources.formats import CUT_RECORD, DIVISIBLE_FORMATS
 from starloom.sources.raw import (
     FILE_NAMES,
     RAW_SCHEMAS,
@@ -33,7 +34,7 @@ from starloom.sources.raw import (
     raw_path,
     read_raw,
 )
-from starloom.sources.tables import stage, write_table
+from starloom.sources.tables import Written, stage, write_table
 
 log = logging.getLogger(__name__)
 
@@ -54,101 +55,136 @@ def import_department_files(
     large_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Turn a folder tree of department files into the raw tables that all other jobs read."""
-    folder = DeliveryFolder(spark, input_dir)
-    return _import_files(folder.small_files(large_bytes), output_folder(spark, output_dir), folder)
+    files = delivered_files(spark, input_dir, large_bytes)
+    return _row_counts(files, import_files(files, output_folder(spark, output_dir)))
 
 
 def import_landing_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the deliveries in the table of landing files into raw tables, and count their rows."""
-    return _import_files(_landing_files(spark, input_dir), output_folder(spark, output_dir))
+    files = read_raw(spark, input_dir, "landing_files")
+    return _row_counts(files, import_files(files, output_folder(spark, output_dir)))
 
 
 def ingest_mixed_format_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the order deliveries of all four formats as one feed."""
-    folder = output_folder(spark, output_dir)
-    tables = current_tables(_landing_files(spark, input_dir), FILE_NAMES["raw_orders"], folder)
+    folder, files = output_folder(spark, output_dir), read_raw(spark, input_dir, "landing_files")
+    tables = current_tables(files, FILE_NAMES["raw_orders"], folder)
     raw = fields_by_header(records_of(tables, "csv_path"), delivered_fields("raw_orders"))
     orders = FEEDS["orders"].checked(raw.drop("row_no", "is_malformed")).drop("date_key")
     return write_cleaned(orders, "delivered_orders", folder).rows
 
 
+def import_files(files: DataFrame, output_dir: str, require_all: bool = False) -> dict[str, Written]:
+    """Replace each raw table for which there are readable files, and return what was written.
+
+    With `require_all`, a table without any file is an error, and one with only broken files is empty.
+    """
+    table_of_file = F.coalesce(*(F.when(is_named("csv_path", n), t) for t, n in FILE_NAMES.items()))
+    names = "|".join(FILE_NAMES.values())
+
+    def tables_among(listed: DataFrame) -> set[str]:
+        return {row[0] for row in listed.select(table_of_file).distinct().collect()}
+
+    if require_all and (absent := FILE_NAMES.keys() - tables_among(_candidates(files, names))):
+        raise FileNotFoundError(f"no file was delivered for {', '.join(sorted(absent))}")
+    pieces = current_tables(files, names, output_dir)
+
+    def write(table: str) -> tuple[str, Written]:
+        rows = _raw_rows(records_of(pieces.where(table_of_file == table), "csv_path"), table)
+        return table, write_table(rows, raw_path(output_dir, table))
+
+    due = FILE_NAMES if require_all else tables_among(pieces)
+    return dict(run_together(files.sparkSession, [partial(write, table) for table in due]))
+
+
 def current_tables(files: DataFrame, names: str, output_dir: str) -> DataFrame:
-    """Decode the files whose name matches the pattern `names`, and keep one per `csv_path`.
+    """The decoded pieces of the files whose name matches the pattern `names`, one per `csv_path`.
 
     A readable source that is newer than the CSV of the same name replaces it. Files that can't
-    be read are listed in `broken_files` and left out. A file that `is_large` stays undecoded.
+    be read to their end are listed in `broken_files` and left out whole.
     """
-    candidates = deliveries(files, ("csv", *SOURCE_FORMATS, *UNSUPPORTED_FORMATS)).where(
-        is_named("csv_path", names) & F.expr("file_format != 'csv' OR file_path = csv_path")
+    candidates = _candidates(files, names)
+    listed = mark_up_to_date(candidates.where("file_format != 'csv'"), csv_files(files))
+    pieces = _decode_in_parts(without_up_to_date(candidates, listed))
+
+    parts = pieces.groupBy("csv_path", "file_path", "file_format", "part").agg(
+        F.sum(F.size("rows")).alias("row_count"), F.min("error").alias("error")
     )
-    wanted = mark_up_to_date(candidates, csv_files(files)).where(
-        "file_format = 'csv' OR NOT is_up_to_date"
+    in_file = Window.partitionBy("csv_path", "file_path")
+    parts = parts.withColumns(
+        {
+            "rows_before": F.sum("row_count").over(in_file.orderBy("part")) - F.col("row_count"),
+            "error": F.min_by("error", F.when(F.isnotnull("error"), F.col("part"))).over(in_file),
+        }
     )
+    parts = stage(parts)
+    _report_broken(parts.where("part = 0 AND error IS NOT NULL"), output_dir)
+
+    precedence = F.struct(F.expr("file_format != 'csv'"), "file_path")
+    winner = F.max_by("file_path", precedence).over(Window.partitionBy("csv_path"))
+    current = parts.where("error IS NULL").withColumn("winner", winner).where("file_path = winner")
+    current = stage(current.select("file_path", "part", "rows_before"))
+    numbered = pieces.join(current, ["file_path", "part"])
+    return numbered.withColumn("first_row", F.col("first_row") + F.col("rows_before"))
+
+
+def _candidates(files: DataFrame, names: str) -> DataFrame:
+    return deliveries(files, ("csv", *SOURCE_FORMATS, *UNSUPPORTED_FORMATS)).where(
+        is_named("csv_path", names) & F.expr("file_format != 'csv' OR file_path = csv_path")
+    )
+
+
+def _decode_in_parts(files: DataFrame) -> DataFrame:
+    """Decode the `parts` of large files side by side.
+
+    A CSV part starts at a line. That is the start of a record unless the part before it ends
+    inside quotes, and a file in which that happens is decoded again in one part.
+    """
     is_text = is_named("file_path", FILE_NAMES[_TEXT_TABLE])
     read_as = F.when(is_text, "text").otherwise(F.col("file_format"))
-    decoded = decode_files(wanted, read_as, as_csv=True)
-    tables = stage(decoded.withColumn("error", F.expr("if(is_large, NULL, error)")))
-    _report_broken(tables, output_dir)
 
-    readable = tables.where("error IS NULL")
-    precedence = Window.partitionBy("csv_path").orderBy(F.expr("file_format != 'csv'"), "file_path")
-    successors = readable.select("file_path", F.lead("file_path").over(precedence).alias("next"))
-    # Few files are replaced, so once that is known the decoded tables needn't be shuffled.
-    return readable.join(stage(successors.dropna()), "file_path", "left_anti")
+    def decoded(some: DataFrame, parts: Column) -> DataFrame:
+        shares = some.withColumn("parts", F.coalesce(parts, F.lit(1)).cast("int"))
+        shares = shares.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        return stage(decode_files(spread(shares, "file_path", "part"), read_as, as_csv=True))
 
+    if "parts" not in files.columns:
+        return decoded(files, F.lit(1))
+    pieces = decoded(files, F.when(read_as.isin(*DIVISIBLE_FORMATS), F.col("parts")))
+    cut = stage(pieces.where(F.col("error") == CUT_RECORD).select("file_path"))
+    if cut.isEmpty():
+        return pieces
+    again = decoded(files.where("parts > 1").join(cut, "file_path", "semi"), F.lit(1))
+    return pieces.join(cut, "file_path", "anti").unionByName(again)
 
-def _landing_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_raw(spark, input_dir, "landing_files").withColumn("is_large", F.lit(False))
 
-
-def _report_broken(tables: DataFrame, output_dir: str) -> None:
+def _report_broken(broken: DataFrame, output_dir: str) -> None:
     path = f"{output_dir}/broken_files"
-    broken = write_table(tables.where("error IS NOT NULL").select("file_path", "error"), path)
-    if broken.row_count:
-        log.warning("%d files could not be read; they are listed in %s", broken.row_count, path)
+    if count := write_table(broken.select("file_path", "error"), path).row_count:
+        log.warning("%d files could not be read; they are listed in %s", count, path)
 
 
-def _import_files(
-    files: DataFrame, output_dir: str, large_files: DeliveryFolder | None = None
-) -> DataFrame:
-    """Replace each raw table for which there are readable files, and count the rows imported."""
-    table_of_file = [F.when(is_named("csv_path", names), t) for t, names in FILE_NAMES.items()]
-    tables = current_tables(files, "|".join(FILE_NAMES.values()), output_dir)
-    tables = tables.withColumn("raw_table", F.coalesce(*table_of_file))
-
-    def write(table: str, large_paths: list[str]) -> tuple[str, DataFrame]:
-        records = records_of(tables.where(F.col("raw_table") == table), "file_path")
-        if large_paths:
-            records = records.unionByName(large_files.records(large_paths, table == _TEXT_TABLE))
-        rows = _raw_rows(records.withColumn("csv_path", csv_path()), table)
-        return table, write_table(rows, raw_path(output_dir, table)).rows.select()
-
-    large_paths = F.collect_list(F.when(F.col("is_large"), F.col("file_path")))
-    delivered = tables.groupBy("raw_table").agg(large_paths).collect()
-    steps = [partial(write, table, paths) for table, paths in delivered]
-    imported = dict.fromkeys(FILE_NAMES, files.select().limit(0))
-    imported.update(run_together(files.sparkSession, steps))
-    return summarise_each("table_name", imported)
+def _row_counts(files: DataFrame, imported: dict[str, Written]) -> DataFrame:
+    tables = dict.fromkeys(FILE_NAMES, files.select().limit(0))
+    return summarise_each("table_name", tables | {t: w.rows.select() for t, w in imported.items()})
 
 
 def _raw_rows(records: DataFrame, table: str) -> DataFrame:
-    """A raw table's rows. Files are in the order of their names, then of their folders."""
-    name = F.substring_index("csv_path", "/", -1)
-    folder = F.regexp_extract("csv_path", "(?s)(.*)/", 1)
-    file_order = F.when(folder == "", name).otherwise(F.concat(name, F.lit(" in "), folder))
-    rows = fields_by_header(records, delivered_fields(table))
-    columns = raw_columns(table)
+    """A raw table's rows. Files are in the order of their whole paths."""
+    rows, columns = fields_by_header(records, delivered_fields(table)), raw_columns(table)
     if table == "raw_user_files":
         # The three customer files of a folder must keep equal numbers for equal positions.
-        rows = _renumbered(rows.withColumns({"source_file": name, "part": folder}))
+        main_file = F.regexp_replace("csv_path", r"[^/]+\z", "user_data.csv")
+        name = F.substring_index("csv_path", "/", -1)
+        rows = _renumbered(rows.withColumns({"source_file": name, "part": main_file}))
     elif "source_file" in columns:
-        rows = rows.withColumn("source_file", file_order)
+        rows = rows.withColumn("source_file", F.col("csv_path"))
     elif "row_no" in columns:
-        rows = _renumbered(rows.withColumn("part", file_order))
+        rows = _renumbered(rows.withColumn("part", F.col("csv_path")))
     return conform(rows, RAW_SCHEMAS[table])
 
 

@@ -81,11 +81,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) * _COMPRESSION_RATIO <= threshold
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out in small portions over all cores, for a step that is costly per byte."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     portions = min(_estimated_bytes(rows) // _PORTION_BYTES, _shuffle_partitions(rows))
-    return rows.repartition(max(cores, portions), key)
+    return rows.repartition(max(cores, portions), *key)
 
 
 def salted_join(

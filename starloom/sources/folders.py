@@ -1,129 +1,39 @@
-"""Folders of delivered files, and files that are too large to decode in one task.
-
-Lists of large files are collected here, as Spark's file source keeps such a list anyway.
-"""
+"""Folder trees that departments drop files in."""
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_together
 from starloom.operators.matching import union_all
 from starloom.sources.files import qualified
-from starloom.sources.tables import CSV_OPTIONS, stage
-
-# CSV and Parquet files above this size are left to Spark's own readers.
-LARGE_FILE_BYTES = 8 * 1024**2
-
-_MALFORMED = "_corrupt_record"
-
-
-class DeliveryFolder:
-    """A folder tree that departments drop files in. A `file_path` is relative to it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = qualified(spark, str(path)).rstrip("/").replace(":///", ":/")
-
-    def files(self, names: str = "*") -> DataFrame:
-        """The files that match a glob: `file_path`, `modified_at`, `length` and `file_bytes`."""
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-        return reader.load(self._locations([""]), "binaryFile").select(
-            self._relative(F.col("path")),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "length",
-            F.col("content").alias("file_bytes"),
-        )
-
-    def small_files(self, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-        """Like `files`, but a CSV or Parquet file that `is_large` is listed without its bytes."""
-        files = self.files()
-        is_oversize = F.col("length") > large_bytes
-        ending = F.lower(F.substring_index("file_path", ".", -1))
-        # Only a filter on the length, or a glob, keeps the file source from loading a file.
-        documents = self.files("*.{[hH][tT][mM][lL],[jJ][sS][oO][nN]}").where(is_oversize)
-        unloaded = files.where(is_oversize & ~ending.isin("html", "json")).drop("file_bytes")
-        listed = union_all([files.where(~is_oversize), documents, unloaded])
-        return listed.withColumn("is_large", is_oversize & ending.isin("csv", "parquet"))
-
-    def records(self, paths: Sequence[str], as_text: bool = False) -> DataFrame:
-        """The rows of CSV and Parquet files: `file_path`, `row_no` from 0, `header` and `record`.
 
-        Files with the same columns share a scan. A CSV record of the wrong length is left empty.
-        With `as_text`, every line is a record with the one field `line_text`.
-        """
-        if as_text:
-            lines = self.spark.read.schema("line_text string").text(self._locations(paths))
-            scans = [self._as_records(lines)]
-        else:
-            scans = self._scan_csv([path for path in paths if path.endswith(".csv")])
-            scans += self._scan_parquet([path for path in paths if not path.endswith(".csv")])
-        return _with_row_numbers(stage(union_all(scans)))
-
-    def _scan_csv(self, paths: Sequence[str]) -> list[DataFrame]:
-        """A file is split over tasks unless it has a quoted line break, which a split could cut."""
-        if not paths:
-            return []
-        lines = self.spark.read.text(self._locations(paths)).select(*self._position(), "value")
-        files = lines.groupBy("file_path").agg(
-            F.expr("min_by(value, struct(block, id)) FILTER (WHERE value != '') AS header"),
-            F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("has_line_breaks"),
-        )
-        layouts = files.groupBy("header", "has_line_breaks").agg(F.collect_list("file_path"))
-        scans = []
-        for _, has_line_breaks, alike in layouts.collect():
-            reader, locations = self.spark.read.options(**CSV_OPTIONS), self._locations(alike)
-            schema = reader.csv(locations[0], multiLine=False).schema.add(_MALFORMED, "string")
-            scans.append(self._as_records(reader.csv(locations, schema, multiLine=has_line_breaks)))
-        return scans
-
-    def _scan_parquet(self, paths: Sequence[str]) -> list[DataFrame]:
-        locations = self._locations(paths)
-        files = run_together(self.spark, [partial(self.spark.read.parquet, at) for at in locations])
-        alike = defaultdict(list)
-        for location, file in zip(locations, files):
-            alike[file.schema.json()].append(location)
-        return [self._as_records(self.spark.read.parquet(*group)) for group in alike.values()]
-
-    def _as_records(self, scan: DataFrame) -> DataFrame:
-        header = [name for name in scan.columns if name != _MALFORMED]
-        record = F.array(*(F.col(f"`{name.replace('`', '``')}`").cast("string") for name in header))
-        if _MALFORMED in scan.columns:
-            record = F.when(F.isnull(_MALFORMED), record).otherwise(F.array())
-        return scan.select(*self._position(), F.lit(header).alias("header"), record.alias("record"))
-
-    def _position(self) -> list[Column]:
-        """A scanned row's file, the `block` of it that was read, and an `id` that rises in it."""
-        # The file source reports a path as an escaped URL, in which a plus sign stands for itself.
-        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return [
-            self._relative(location),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
+# A larger file isn't loaded into a row. Tasks read it from storage, about this much of it each.
+LARGE_FILE_BYTES = 32 * 1024**2
+
+
+def delivered_files(
+    spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Every file below a folder, with its relative `file_path` and its `modified_at`.
+
+    A file comes with its `file_bytes` or, if it is large, with its `location` and a number of
+    `parts` to read it in. That decides only how the bytes reach the decoder, not what they mean.
+    """
+    root = qualified(spark, str(folder)).rstrip("/").replace(":///", ":/")
+    no_glob = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+    files = spark.read.load(f"{no_glob}/", "binaryFile", recursiveFileLookup=True)
+    location = F.replace("path", F.lit(":///"), F.lit(":/"))
+    listing = [
+        F.substr(location, F.lit(len(root) + 2)).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    ]
+    is_large, parts = F.col("length") > large_bytes, F.ceil(F.col("length") / large_bytes)
+    return union_all(
+        [
+            files.where(~is_large).select(*listing, F.col("content").alias("file_bytes")),
+            files.where(is_large).select(*listing, location.alias("location"), parts.alias("parts")),
         ]
-
-    def _relative(self, location: Column) -> Column:
-        absolute = F.replace(location, F.lit(":///"), F.lit(":/"))
-        return F.substr(absolute, F.lit(len(self.root) + 2)).alias("file_path")
-
-    def _locations(self, paths: Sequence[str]) -> list[str]:
-        """Absolute locations, escaped so that Spark doesn't take them for globs."""
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.root}/{path}") for path in paths]
-
-
-def _with_row_numbers(records: DataFrame) -> DataFrame:
-    """Number each file's stored records without a sort: a block starts where the last ends."""
-    blocks = records.groupBy("file_path", "block").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("records")
-    )
-    ends = F.sum("records").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.withColumn("shift", ends - F.col("records") - F.col("first_id"))
-    return records.join(stage(shifts), ["file_path", "block"]).selectExpr(
-        "file_path", "id + shift AS row_no", "header", "record"
     )

@@ -1,23 +1,25 @@
-"""Decode one delivered file into a table of text cells, or convert it to CSV.
+"""Decode a delivered file into pieces of a table of text cells, or convert it to CSV.
 
 Spark's own readers take a folder of like files and one schema. A landing folder holds files that
-each have their own format, columns and faults, so each is decoded here, inside a task. Everything
-that spans cells or files is left to Spark.
+each have their own format, columns and faults, so each is decoded here, inside a task, by the same
+rules whatever its size. Everything that spans pieces or files is left to Spark.
 """
 
 from __future__ import annotations
 
 import csv
+import errno
 import io
 import json
 import posixpath
 import re
 import sys
 import uuid
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import islice
+from typing import BinaryIO, NamedTuple
 
-import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
 from pyspark import cloudpickle
@@ -29,74 +31,130 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TABLE_TYPE = "header array<string>, labels array<string>, rows array<array<string>>, error string"
 
+# Several tasks can share a file in these formats, each decoding one part.
+DIVISIBLE_FORMATS = ("csv", "text", "parquet")
+
+# The error of a part that ends inside quotes; such a file has to be decoded in one part.
+CUT_RECORD = "EOFError: a quoted line break crosses the end of the part"
+
+PIECE_ROWS = 10_000
+
 _WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
 
+# A carriage return that ends no line is hidden from the CSV parser as a code that UTF-8 can't hold.
+_LONE_RETURN, _HIDDEN_RETURN = re.compile(r"\r(?!\n)"), "\udc0d"
+
+# What a file system says when it works, but can't have a file at one particular path.
+_PATH_FAULTS = (errno.ENAMETOOLONG, errno.EEXIST, errno.ENOTDIR, errno.EISDIR, errno.ENOTEMPTY)
+
 
 class Table(NamedTuple):
-    """A file's cells, or why it has none. Only JSON gives its rows `labels`."""
+    """Consecutive rows of a file, or why the file can't be read. Only JSON gives them `labels`."""
 
     header: list | None = None
     labels: list | None = None
-    rows: list | None = None
+    rows: Iterable | None = None
     error: str | None = None
 
 
-def decode(file_format: str, content: bytes | None) -> Table:
-    """Decode an html, json, parquet, csv or text file. A broken one gives an `error`."""
-    of_text = {
-        "html": _decode_html,
-        "json": _decode_json,
-        "csv": _decode_csv,
-        "text": _decode_lines,
+class StorageError(Exception):
+    """A fault of the storage rather than of a file. It fails the task, which is then retried."""
+
+
+def open_file(content: bytes | None, location: str | None = None) -> BinaryIO | None:
+    """A file by its bytes or else by its location; None if it has neither."""
+    if content is not None:
+        return io.BytesIO(content)
+    return location and io.BufferedReader(_StoredFile(location), 1 << 20)
+
+
+def decode(
+    file_format: str, file: BinaryIO | None, as_csv: bool = False, part: int = 0, parts: int = 1
+) -> Iterator[Table]:
+    """One or more pieces of an html, json, parquet, csv or text file, or of a part of one.
+
+    In a broken file the last piece is an `error`, which voids those before it. With `as_csv`, a
+    page reads as it does once converted: its short rows are filled up with nulls.
+    """
+    readers = {
+        "html": lambda: _decode_html(file.read().decode(), as_csv),
+        "json": lambda: _decode_json(file.read().decode()),
+        "parquet": lambda: _decode_parquet(file, part, parts),
+        "csv": lambda: _decode_csv(file, part, parts),
+        "text": lambda: _decode_lines(file, part, parts),
     }
-    if file_format not in (*of_text, "parquet"):
-        return Table(error=f"{file_format} files aren't supported; deliver it as CSV or Parquet")
-    if content is None:
-        return Table(error="the file could not be fetched")
     try:
-        if file_format == "parquet":
-            return _decode_parquet(content)
-        return of_text[file_format](bytes(content).decode("utf-8"))
+        if file_format not in readers:
+            raise ValueError(f"{file_format} files aren't supported; deliver it as CSV or Parquet")
+        if file is None:
+            raise ValueError("the file could not be fetched")
+        header, labels, rows, _ = readers[file_format]()
+        labels, rows = iter(labels or []), iter(rows)
+        while len(piece := list(islice(rows, PIECE_ROWS))) == PIECE_ROWS:
+            yield Table(header, list(islice(labels, PIECE_ROWS)), piece)
+        yield Table(header, list(labels), piece)
+    except (StorageError, MemoryError):
+        raise
     except Exception as fault:
-        return Table(error=f"{type(fault).__name__}: {fault}"[:500])
-
-
-def decode_as_csv(file_format: str, content: bytes | None) -> Table:
-    """Like `decode`, but as the file reads once converted: short rows are filled up with nulls."""
-    table = decode(file_format, content)
-    if table.error or file_format == "csv":
-        return table
-    width = max(map(len, [table.header, *table.rows]))
-    header, *rows = (row + [None] * (width - len(row)) for row in [table.header, *table.rows])
-    return Table(header=header, rows=rows)
+        yield Table(error=f"{type(fault).__name__}: {fault}")
 
 
 def convert_to_csv(
-    file_format: str, content: bytes | None, folder: str, csv_path: str
+    file_format: str, file: BinaryIO | None, folder: str, csv_path: str
 ) -> tuple[int | None, str | None]:
-    """Store a file as CSV under `folder`; return its number of data rows, or why it has none."""
-    if ".." in csv_path.split("/"):
-        return None, "the path leads out of the output folder"
-    table = decode_as_csv(file_format, content)
-    if table.error:
-        return None, table.error
-    text = io.StringIO()
-    csv.writer(text).writerows([table.header, *table.rows])
-    _store(folder, csv_path, text.getvalue().encode())
-    return len(table.rows), None
-
-
-def _store(folder: str, relative_path: str, content: bytes) -> None:
-    """Write a file under `folder` so that it appears whole, however often a task is retried."""
+    """Store a file as CSV under `folder`; return its number of data rows, or why it has none.
+
+    The CSV is renamed into place once it is whole, however often a task is retried.
+    """
+    if ".." in csv_path.split("/") or "\0" in csv_path:
+        return None, "the path names no file in the output folder"
+    file_system, root = _locate(folder)
+    path, draft, row_count = f"{root}/{csv_path}", f"{root}/.{uuid.uuid4().hex}.draft", 0
+    file_system.create_dir(root)
+    with io.TextIOWrapper(file_system.open_output_stream(draft), "utf-8", newline="") as text:
+        for number, (header, _, rows, error) in enumerate(decode(file_format, file, as_csv=True)):
+            if not error:
+                csv.writer(text).writerows(rows if number else [header, *rows])
+                row_count += len(rows)
+    try:
+        if not error:
+            file_system.create_dir(posixpath.dirname(path))
+            file_system.move(draft, path)
+            return row_count, None
+    except OSError as fault:
+        if fault.errno not in _PATH_FAULTS:
+            raise
+        error = f"{type(fault).__name__}: {fault}"
+    file_system.delete_file(draft)
+    return None, error
+
+
+def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     # Arrow spells these two of Hadoop's schemes differently.
-    location = re.sub(r"\As3a:", "s3:", folder.removeprefix("file:"))
-    file_system, root = pyarrow.fs.FileSystem.from_uri(location)
-    path = f"{root}/{relative_path}"
-    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
-    file_system.create_dir(posixpath.dirname(path))
-    with file_system.open_output_stream(draft) as stream:
-        stream.write(content)
-    file_system.move(draft, path)
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location.removeprefix("file:")))
+
+
+class _StoredFile(io.RawIOBase):
+    """Reads a stored file, and keeps the storage's faults apart from those of a decoder."""
+
+    def __init__(self, location: str):
+        file_system, path = _locate(location)
+        self._file = file_system.open_input_file(path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as fault:
+            raise StorageError(str(fault)) from fault
 
 
 class _FirstTable(HTMLParser):
@@ -130,13 +188,16 @@ class _FirstTable(HTMLParser):
             self._cell.append(data)
 
 
-def _decode_html(text: str) -> Table:
+def _decode_html(text: str, fill_up: bool) -> Table:
     parser = _FirstTable()
     parser.feed(text)
     parser.close()
     if parser.rows is None:
         raise ValueError("the page has no table")
     rows = [[_cell_text(pieces) for pieces in row] for row in parser.rows]
+    if fill_up:
+        width = max(map(len, rows), default=0)
+        rows = [row + [None] * (width - len(row)) for row in rows]
     return Table(header=rows[0] if rows else [], rows=rows[1:])
 
 
@@ -164,22 +225,55 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def _decode_parquet(content: bytes) -> Table:
-    table = pyarrow.parquet.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    columns = [_texts(column.to_pylist()) for column in table.columns]
-    return Table(header=table.column_names, rows=[list(row) for row in zip(*columns)])
+def _decode_parquet(file: BinaryIO, part: int, parts: int) -> Table:
+    parquet = pyarrow.parquet.ParquetFile(file)
+    groups = range(*(parquet.num_row_groups * bound // parts for bound in (part, part + 1)))
+    batches = parquet.iter_batches(PIECE_ROWS, list(groups), use_threads=False)
+    columns = ([_texts(column.to_pylist()) for column in batch.columns] for batch in batches)
+    return Table(parquet.schema_arrow.names, rows=(row for each in columns for row in zip(*each)))
+
+
+def _decode_csv(file: BinaryIO, part: int, parts: int) -> Table:
+    header = next(_records(_lines(file, 0, 1), is_last_part=True), [])
+    return Table(header, rows=_records(_lines(file, part, parts), is_last_part=part == parts - 1))
+
+
+def _records(lines: Iterator[str], is_last_part: bool) -> Iterator[list[str]]:
+    is_open = has_hidden = False
+
+    def prepared() -> Iterator[str]:
+        nonlocal is_open, has_hidden
+        for line in lines:
+            line, hidden = _LONE_RETURN.subn(_HIDDEN_RETURN, line)
+            is_open, has_hidden = True, has_hidden or hidden
+            yield line
+        if is_open and not is_last_part:
+            raise EOFError(CUT_RECORD.removeprefix("EOFError: "))
+
+    csv.field_size_limit(2**31 - 1)
+    for record in csv.reader(prepared()):
+        if has_hidden:
+            record = [field.replace(_HIDDEN_RETURN, "\r") for field in record]
+        is_open = has_hidden = False
+        if record:
+            yield record
 
 
-def _decode_csv(text: str) -> Table:
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
-    records = [record for record in csv.reader(lines) if record]
-    return Table(header=records[0] if records else [], rows=records[1:])
+def _decode_lines(file: BinaryIO, part: int, parts: int) -> Table:
+    lines = (re.sub(r"\r?\n", "", line) for line in _lines(file, part, parts))
+    return Table(["line_text"], rows=([line] for line in lines))
 
 
-def _decode_lines(text: str) -> Table:
-    lines = io.StringIO(text, newline=None)
-    return Table(header=["line_text"], rows=[[line.removesuffix("\n")] for line in lines])
+def _lines(file: BinaryIO, part: int, parts: int) -> Iterator[str]:
+    """The unread lines that start in one of `parts` equal shares of the file's bytes."""
+    position, size = file.tell(), file.seek(0, io.SEEK_END)
+    start, end = (size * bound // parts for bound in (part, part + 1))
+    if start > position:
+        position = file.seek(start - 1) + len(file.readline())
+    file.seek(position)
+    while position < end and (line := file.readline()):
+        yield line.decode("utf-8" if position else "utf-8-sig")
+        position += len(line)
 
 
 def _texts(values: list) -> list:

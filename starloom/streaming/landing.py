@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.landing.convert import deliveries, write_csv_files
-from starloom.operators.skew import spread
 from starloom.sources.batches import AppendTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import stream_raw
@@ -29,7 +28,7 @@ def stream_landing_files(
     )
 
     def store(files: DataFrame, number: int) -> None:
-        conversions.append(write_csv_files(spread(files, "file_path"), output_dir), number)
+        conversions.append(write_csv_files(files, output_dir), number)
 
     run_batches(deliveries(stream_raw(spark, input_dir, "landing_files")), folder, store)
     return conversions.read().drop("csv_path", "error")
