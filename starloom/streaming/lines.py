@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.cleaning.feeds import FEEDS
+from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.operators.matching import union_all
-from starloom.operators.skew import hot_keys, salted_join
-from starloom.plans.lines import count_products, pairing_summary
-from starloom.sources.batches import AppendTable, UpsertTable
+from starloom.operators.skew import HotKeys
+from starloom.plans.lines import count_products, hot_line_orders, pairing_summary
+from starloom.sources.batches import UpsertTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import stream_raw
-from starloom.streaming.runner import run_batches
+from starloom.streaming.history import run_with_history
 
 
 def stream_pair_line_items(
@@ -19,9 +19,8 @@ def stream_pair_line_items(
 ) -> DataFrame:
     """Keep each order's row counts and the value of its paired lines current.
 
-    A late row can change which prices are paired, so all rows are kept. They lie in a table
-    rather than in per-order state, which one huge order would outgrow. A batch recomputes only the
-    orders that it has rows for.
+    A late row can change which prices are paired, so all rows are kept, as state keyed by order.
+    A batch recomputes only the orders that it has rows for.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/paired_orders"
     products, prices = (
@@ -30,7 +29,6 @@ def stream_pair_line_items(
     )
     # Of a product row only its order matters; it is the row without a price.
     stream = union_all([prices, products.select("order_id")])
-    arrivals = AppendTable(spark, f"{folder}/arrivals", stream.schema)
     totals = UpsertTable(
         spark,
         f"{folder}/orders",
@@ -39,12 +37,7 @@ def stream_pair_line_items(
         key=["order_id"],
     )
 
-    def store(batch: DataFrame, number: int) -> None:
-        new = arrivals.append(batch, number).rows
-        touched = new.select("order_id").distinct()
-        hot = hot_keys(arrivals.read(before=number + 1), "order_id")
-        earlier = salted_join(arrivals.read(before=number), touched, "order_id", hot_left=hot)
-        rows = new.unionByName(earlier)
+    def store(rows: DataFrame, hot: HotKeys, number: int) -> None:
         summary = pairing_summary(
             rows.where("unit_price IS NOT NULL"),
             count_products(rows.where("unit_price IS NULL")),
@@ -55,5 +48,5 @@ def stream_pair_line_items(
         )
         totals.upsert(changed, number)
 
-    run_batches(stream, folder, store)
+    run_with_history(stream, "order_id", folder, hot_line_orders(RawFeeds(spark, input_dir)), store)
     return totals.read()

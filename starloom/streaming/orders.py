@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.concurrency import run_together
 from starloom.operators.matching import union_all
-from starloom.operators.skew import hot_keys, salted_join
+from starloom.operators.skew import HotKeys, hot_keys, salted_join
 from starloom.operators.versions import HISTORY_COLUMNS, lookup_version, match_kind
 from starloom.plans.dimensions import member_history
 from starloom.sources.batches import AppendTable, UpsertTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import stream_raw
 from starloom.sources.tables import stage
+from starloom.streaming.history import run_with_history
 from starloom.streaming.runner import run_batches, track_groups
 
 _ORDERS, _DELAYS = FEEDS["orders"], FEEDS["order_delays"]
@@ -127,8 +128,7 @@ def stream_orders_with_delays(
 ) -> DataFrame:
     """Append every pair of an order and a delay report as soon as the later of the two arrives.
 
-    A partner can come at any time, so both sides must be kept for good. They are kept as Parquet
-    rather than in a state store: that is compact, and a hot order can be split when joining.
+    A partner can come at any time, so both sides are kept for good, as state keyed by order.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/orders_with_delays"
     stream = union_all(
@@ -137,17 +137,17 @@ def stream_orders_with_delays(
             _DELAYS.clean(stream_raw(spark, input_dir, "raw_order_delays")),
         ]
     )
-    arrivals = AppendTable(spark, f"{folder}/arrivals", stream.schema)
     matches = AppendTable(
         spark, f"{folder}/rows", f"{stream.schema.toDDL()}, total_days bigint, is_delayed boolean"
     )
 
-    def store(batch: DataFrame, number: int) -> None:
-        new, earlier = arrivals.append(batch, number).rows, arrivals.read(before=number)
-        pairs = [_match_delays(new, earlier.unionByName(new)), _match_delays(earlier, new)]
-        matches.append(union_all(pairs), number)
+    def store(rows: DataFrame, _hot: HotKeys, number: int) -> None:
+        new, earlier = rows.where("is_new"), rows.where("NOT is_new")
+        matches.append(union_all([_match_delays(new, rows), _match_delays(earlier, new)]), number)
 
-    run_batches(stream, folder, store)
+    backlog = RawFeeds(spark, input_dir)
+    hot = backlog.hot("orders") | backlog.hot("order_delays")
+    run_with_history(stream, "order_id", folder, hot, store)
     return matches.read()
 
 

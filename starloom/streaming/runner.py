@@ -13,7 +13,9 @@ from starloom.sources.files import scratch_scope
 INTERVAL_SETTING = "spark.starloom.streamInterval"
 
 
-def run_batches(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> None:
+def run_batches(
+    stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], mode: str = "update"
+) -> None:
     """Process what has arrived since the last run into `folder`, then return.
 
     Spark logs each batch's files before running it and repeats an unfinished batch under the same
@@ -27,7 +29,7 @@ def run_batches(stream: DataFrame, folder: str, store: Callable[[DataFrame, int]
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(store_and_tidy)

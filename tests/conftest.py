@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     # Each task gets two attempts, so that tests can make one fail.

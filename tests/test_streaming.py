@@ -1,6 +1,8 @@
 """Streams end with the same tables however their rows arrive and wherever they are stopped."""
 
 import random
+import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from queue import Queue
 
@@ -9,10 +11,20 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.catalog import JOBS
 from starloom.landing.convert import convert_landing_files
+from starloom.operators.skew import HotKeys
 from starloom.sources.batches import AppendTable
 from starloom.sources.raw import BATCH_BYTES_SETTING, stream_raw
+from starloom.streaming.history import run_with_history
 from starloom.streaming.runner import INTERVAL_SETTING, run_batches
-from tests.support import assert_rows, deliver, files_below, read_raw_table, run_ahead, specified
+from tests.support import (
+    assert_rows,
+    bag,
+    deliver,
+    files_below,
+    read_raw_table,
+    run_ahead,
+    specified,
+)
 
 INPUTS = {
     "stream_clean_orders": ["raw_orders"],
@@ -67,6 +79,21 @@ def test_landed_files_are_converted_as_in_a_batch(spark, feeds_dir, tmp_path):
     assert streamed and streamed == batched
 
 
+def test_a_batch_gets_the_history_of_its_own_keys_only(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for number in range(10):
+        deliver(tmp_path, "raw_order_delays", [(f"o-{number}", "1"), (f"o-{number + 1}", "2")])
+        time.sleep(0.02)  # Files arrive in the order of their modification times.
+    seen, stream = [], stream_raw(session, str(tmp_path), "raw_order_delays")
+    salted = HotKeys(lambda: ["o-3"])
+    run_with_history(stream, "order_id", str(tmp_path), salted, lambda rows, *_: seen.append(bag(rows)))
+    assert len(seen) == 10
+    for n, rows in enumerate(seen[1:], 1):
+        assert rows == Counter([(f"o-{n}", "2", False), (f"o-{n}", "1", True), (f"o-{n + 1}", "2", True)])
+
+
 def test_a_backlog_resumes_at_the_batch_that_failed(spark, tmp_path):
     for number in range(3):
         deliver(tmp_path, "raw_order_delays", [(f"o-{number}", "1")])
