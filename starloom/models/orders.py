@@ -1,7 +1,8 @@
 """What can be foreseen when an order is placed: a delay, and the use of an offer.
 
 Both models learn from the orders before a cut-off day and predict the later ones, whose actual
-outcome is returned beside the prediction so that it can be evaluated.
+outcome is returned beside the prediction so that it can be evaluated. Days and discounts enter by
+their logarithm, so that a mistyped huge one doesn't dominate a linear model.
 """
 
 from __future__ import annotations
@@ -19,10 +20,6 @@ from starloom.plans.dimensions import member_history
 
 CUTOFF_DAY = date(2023, 7, 1)
 
-# Larger values are typing errors, which would otherwise dominate a linear model.
-_MAX_ESTIMATE_DAYS = 30
-_MAX_DISCOUNT_PCT = 100
-
 
 def predict_order_delay(
     spark: SparkSession, input_dir: str, cutoff: date = CUTOFF_DAY
@@ -31,7 +28,7 @@ def predict_order_delay(
     feeds = RawFeeds(spark, input_dir)
     orders = feeds.clean("orders").groupBy("order_id").agg(
         F.min("transaction_date").alias("order_date"),
-        F.least(F.min("estimated_arrival_days"), F.lit(_MAX_ESTIMATE_DAYS)).alias("estimate"),
+        F.log1p(F.min("estimated_arrival_days")).alias("estimate"),
     )
     outcomes = (
         feeds.clean("order_delays")
@@ -63,7 +60,7 @@ def predict_campaign_uptake(
     offers = offers.groupBy("order_id", "campaign_id").agg(
         F.min("transaction_date").alias("offer_date"),
         F.expr("bool_or(availed = 1) AS was_availed"),
-        F.least(F.min("discount_pct"), F.lit(_MAX_DISCOUNT_PCT)).alias("discount"),
+        F.log1p(F.min("discount_pct")).alias("discount"),
     )
     buyers = feeds.clean("orders").groupBy("order_id").agg(F.min("user_id").alias("user_id"))
     examples = lookup_version(

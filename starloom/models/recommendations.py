@@ -8,6 +8,7 @@ product against every other, its cost grows linearly with them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -21,11 +22,13 @@ from starloom.operators.skew import hot_keys, salted_join
 from starloom.sources.tables import stage
 
 TASTES = 16
-_REFINEMENTS = 2
+# Fitting ends once a step raises the mean log-likelihood of a purchase by less than this.
+_TOLERANCE = 0.02
 # Each taste is pulled towards overall popularity as if by this many more purchases.
 _PRIOR_PURCHASES = 200
-# A buyer counts as at most this many purchases, so that no reseller defines a taste.
-_MAX_INFLUENCE = 30
+# Beyond about this many purchases a buyer's weight grows only like their logarithm, so that no
+# reseller defines a taste.
+_INFLUENCE_SCALE = 30
 # Purchases aren't independent; discounting their evidence keeps memberships from freezing early.
 _EVIDENCE_WEIGHT = 0.7
 
@@ -57,11 +60,13 @@ def recommend(purchases: DataFrame, places: int, tastes: int = TASTES) -> DataFr
     rankings = number_within(
         scores.withColumn("rarity", -F.col("score")), ["taste"], ["rarity", "product_id"], "rank"
     )
+    # Nearly everyone needs the top of one of a few rankings, so these slots are hot keys.
+    slot = F.expr(f"rank * {tastes} + taste")
     ranks = F.expr(f"explode(sequence(1L, purchases + {places}))")
+    wanted = stage(model.likeliest_tastes(products)).withColumn("rank", ranks)
+    ranked = stage(rankings.select(slot.alias("slot"), "product_id", "score"))
     return (
-        model.likeliest_tastes(products)
-        .withColumn("rank", ranks)
-        .join(rankings, ["taste", "rank"])
+        salted_join(wanted.withColumn("slot", slot), ranked, "slot")
         .join(purchases, ["user_id", "product_id"], "left_anti")
         .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("rank")))
         .where(f"place <= {places}")
@@ -80,12 +85,16 @@ class _TasteModel:
 
     def fit(self) -> DataFrame:
         """Each product's probability under each taste."""
-        products = self._product_chances(self._seeded_users())
-        for _ in range(_REFINEMENTS):
+        products, fit = self._product_chances(self._seeded_users()), -math.inf
+        weights = {t: F.expr(f"exp({_EVIDENCE_WEIGHT} * ({t} - best))") for t in self._tastes}
+        likelihood = f"best + ln({' + '.join(self._tastes)}) / {_EVIDENCE_WEIGHT}"
+        while True:
             evidence = self._evidence(products).withColumn("best", F.array_max(self.all_tastes))
-            weights = {t: F.expr(f"exp({_EVIDENCE_WEIGHT} * ({t} - best))") for t in self._tastes}
-            products = self._product_chances(evidence.withColumns(weights))
-        return products
+            users = stage(evidence.withColumns(weights))
+            previous, fit = fit, users.selectExpr(f"avg(({likelihood}) / purchases)").first()[0]
+            if fit is None or fit - previous < _TOLERANCE:
+                return products
+            products = self._product_chances(users)
 
     def likeliest_tastes(self, products: DataFrame) -> DataFrame:
         """Each user's number of `purchases`, and the `taste` that explains them best."""
@@ -108,7 +117,7 @@ class _TasteModel:
 
     def _product_chances(self, users: DataFrame) -> DataFrame:
         """Deal every purchase out to the tastes in proportion to its user's weights."""
-        influence = f"least(1D, {_MAX_INFLUENCE} / purchases)"
+        influence = f"log1p(purchases / {_INFLUENCE_SCALE}) * {_INFLUENCE_SCALE} / purchases"
         users = users.selectExpr(
             "*", f"{influence} AS influence", f"{influence} / ({' + '.join(self._tastes)}) AS unit"
         )

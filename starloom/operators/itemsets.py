@@ -2,24 +2,27 @@
 
 Each frequent set keeps only the rests of the baskets that contain it, as in Pei et al.,
 "PrefixSpan" (2001). The larger sets are counted from those rests, so combinations that start with
-an infrequent set are never formed.
+an infrequent set are never formed. Items travel as integers, and every task adds up its own
+combinations before they are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.matching import union_all
+from starloom.operators.ordering import number_rows
 from starloom.operators.skew import hot_keys, salted_join
-from starloom.sources.files import checkpoint
 from starloom.sources.tables import stage
 
-# A basket with more items than this is probed for candidate sets rather than expanded, if possible.
+# A basket with more items than this is never gathered in a row, but cut into blocks of this size.
 LARGE_BASKET = 500
-_MAX_PROBED_BASKETS = 62
+
+# As many of the very largest as one integer has bits for are only probed for the others' sets.
+_PROBED_BASKETS = 62
 
 
 def frequent_sets(
@@ -34,86 +37,139 @@ def frequent_sets(
     `contents` has the columns `basket` and `item`; repeats don't matter. Returns the sorted `items`
     of each set with its `basket_count`, and the number of all baskets.
     """
-    contents = stage(contents.select("basket", "item").distinct())
+    contents = stage(contents.selectExpr("basket", "item AS name").distinct())
     sizes = contents.groupBy("basket").count()
-    basket_total, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+    basket_total = sizes.count()
     needed = max(min_baskets, math.ceil(basket_total * min_support))
-
-    # Any frequent set also lies in an ordinary basket if fewer than `needed` are held back.
-    probed = []
-    if largest > large_basket:
-        by_size = sizes.where(f"count > {large_basket}").orderBy(F.desc("count"), "basket")
-        probed = [row.basket for row in by_size.take(min(needed - 1, _MAX_PROBED_BASKETS))]
-
-    singles = stage(_frequent_items(contents, needed, probed))
+    large = stage(sizes.where(f"count > {large_basket}"))
+
+    # Any frequent set also lies in another basket if fewer than `needed` are held back.
+    by_size = large.orderBy(F.desc("count"), "basket")
+    probed = [row.basket for row in by_size.take(min(needed - 1, _PROBED_BASKETS))]
+    singles = stage(number_rows(_frequent_items(contents, needed, probed), ["name"], "item"))
+    codes = singles.select("name", "item")
+    coded = salted_join(contents, codes, "name").select("basket", "item")
+    blocked = large.selectExpr("basket", f"int(ceil(count / {large_basket})) AS blocks")
+    coded = salted_join(coded, blocked, "basket", "left", hot_keys(contents, "basket"))
+
+    sources = [_WholeBaskets(coded.where("blocks IS NULL"))]
+    if large.count() > len(probed):
+        is_split = F.isnotnull("blocks") & ~F.col("basket").isin(probed)
+        sources.append(_SplitBaskets(stage(coded.where(is_split))))
     levels = [singles.selectExpr("array(item) AS items", "basket_count", "probed_in")]
-    expanded = contents.where(~F.col("basket").isin(probed))
-    rests = (
-        salted_join(expanded, singles.select("item"), "item", hot_left=hot_keys(contents, "item"))
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS baskets")
-    )
     for size in range(2, max_size + 1):
-        rests = _extend_prefixes(rests, levels[-1] if size > 2 else None)
-        if size < max_size:
-            rests = checkpoint(rests)
-        levels.append(stage(_count_next(rests, levels[-1], singles, needed, bool(probed))))
-    return union_all(levels).drop("probed_in"), basket_total
+        if size > 2:
+            for source in sources:
+                source.advance(levels[-1])
+        found = union_all(source.extensions() for source in sources)
+        levels.append(stage(_count_next(found, levels[-1], singles, needed, bool(probed))))
+    return stage(_named(union_all(levels), codes)), basket_total
 
 
-def _frequent_items(contents: DataFrame, needed: int, probed: list) -> DataFrame:
-    """The frequent items, with one bit in `probed_in` for each probed basket that has them."""
-    bit = F.lit(0).cast("long")
-    for position, basket in enumerate(probed):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
-    counts = contents.groupBy("item").agg(
-        F.count("*").alias("basket_count"), F.bit_or(bit).alias("probed_in")
-    )
-    return counts.where(f"basket_count >= {needed}")
+class _WholeBaskets:
+    """Each frequent `prefix` with the `rest` of the ordinary baskets that hold it."""
 
+    def __init__(self, contents: DataFrame):
+        baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        roots = stage(baskets.selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS baskets"))
+        self._rests = self._extended(roots)
 
-def _extend_prefixes(rests: DataFrame, frequent: DataFrame | None) -> DataFrame:
-    """Move each possible next item from the rests into the prefixes, and merge equal rests.
+    def extensions(self) -> DataFrame:
+        """Every `item` that follows a `prefix`, in so many `baskets`."""
+        return self._rests.select("prefix", "baskets", F.explode("rest").alias("item"))
 
-    Merging counts copies of a basket once and deals the rests of a large basket over many tasks.
-    """
-    if frequent is not None:
+    def advance(self, frequent: DataFrame) -> None:
+        """Make the `frequent` extensions the new prefixes, and merge equal rests."""
         followers = frequent.groupBy(F.expr("slice(items, 1, size(items) - 1) AS prefix")).agg(
             F.collect_list(F.element_at("items", -1)).alias("followers")
         )
-        rests = rests.join(followers, "prefix").withColumn(
-            "rest", F.array_intersect("rest", "followers")
+        rests = (
+            _join_on_prefix(self._rests, stage(followers))
+            .groupBy("prefix", F.array_intersect("rest", "followers").alias("rest"))
+            .agg(F.sum("baskets").alias("baskets"))
         )
-    return (
-        rests.selectExpr("prefix", "rest", "baskets", "posexplode(rest) AS (place, item)")
-        .where("place + 1 < size(rest)")
-        .groupBy(
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.expr("slice(rest, place + 2, size(rest)) AS rest"),
+        self._rests = self._extended(stage(rests.where("size(rest) > 1")))
+
+    @staticmethod
+    def _extended(rests: DataFrame) -> DataFrame:
+        return (
+            rests.selectExpr("*", "posexplode(rest) AS (place, item)")
+            .where("place + 1 < size(rest)")
+            .select(_longer_prefix(), F.expr("slice(rest, place + 2, size(rest)) AS rest"), "baskets")
+        )
+
+
+class _SplitBaskets:
+    """The same for large baskets, whose prefixes meet each block of items in a task of its own."""
+
+    def __init__(self, contents: DataFrame):
+        block = F.pmod(F.hash("item"), F.col("blocks")).alias("block")
+        self._blocks = contents.groupBy("basket", block).agg(F.collect_list("item").alias("rest"))
+        self._prefixes = contents.selectExpr("basket", "blocks", "array(item) AS prefix")
+
+    def extensions(self) -> DataFrame:
+        visits = self._prefixes.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        # The rows grow only after this shuffle, so its small partitions are not to be merged.
+        partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        later = "explode(filter(rest, item -> item > element_at(prefix, -1))) AS item"
+        return (
+            visits.repartition(partitions, "basket", "block")
+            .join(self._blocks.hint("merge"), ["basket", "block"])
+            .selectExpr("basket", "blocks", "prefix", "1L AS baskets", later)
         )
-        .agg(F.sum("baskets").alias("baskets"))
+
+    def advance(self, frequent: DataFrame) -> None:
+        longer = self.extensions().select("basket", "blocks", _longer_prefix())
+        self._prefixes = stage(_join_on_prefix(longer, frequent.selectExpr("items AS prefix")))
+
+
+def _frequent_items(contents: DataFrame, needed: int, probed: list) -> DataFrame:
+    """The frequent items, with one bit in `probed_in` for each probed basket that has them."""
+    bit = F.lit(0).cast("long")
+    for position, basket in enumerate(probed):
+        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
+    counts = contents.groupBy("name").agg(
+        F.count("*").alias("basket_count"), F.bit_or(bit).alias("probed_in")
     )
+    return counts.where(f"basket_count >= {needed}")
 
 
 def _count_next(
-    rests: DataFrame, prefixes: DataFrame, singles: DataFrame, needed: int, has_probed: bool
+    extensions: DataFrame, prefixes: DataFrame, singles: DataFrame, needed: int, has_probed: bool
 ) -> DataFrame:
     """The frequent sets that have one item more than the prefixes."""
-    counts = (
-        rests.select("prefix", "baskets", F.explode("rest").alias("item"))
-        .groupBy("prefix", "item")
-        .agg(F.sum("baskets").alias("basket_count"), F.lit(0).cast("long").alias("probed_in"))
+    counts = extensions.groupBy("prefix", "item").agg(
+        F.sum("baskets").alias("basket_count"), F.lit(0).cast("long").alias("probed_in")
     )
     if has_probed:
+        counts = stage(counts)
         of_prefixes = prefixes.selectExpr("items AS prefix", "probed_in AS with_prefix")
-        counts = (
-            counts.join(of_prefixes, "prefix")
-            .join(singles.selectExpr("item", "probed_in AS with_item"), "item")
-            .withColumn("probed_in", F.expr("with_prefix & with_item"))
-        )
+        of_items = singles.selectExpr("item", "probed_in AS with_item")
+        counts = salted_join(
+            _join_on_prefix(counts, of_prefixes), of_items, "item", hot_left=hot_keys(counts, "item")
+        ).withColumn("probed_in", F.expr("with_prefix & with_item"))
     return counts.selectExpr(
         "array_append(prefix, item) AS items",
         "basket_count + bit_count(probed_in) AS basket_count",
         "probed_in",
     ).where(f"basket_count >= {needed}")
+
+
+def _named(sets: DataFrame, codes: DataFrame) -> DataFrame:
+    members = sets.select("items", "basket_count", F.explode("items").alias("item"))
+    return (
+        salted_join(members, codes, "item")
+        .groupBy("items", "basket_count")
+        .agg(F.sort_array(F.collect_list("name")).alias("names"))
+        .selectExpr("names AS items", "basket_count")
+    )
+
+
+def _join_on_prefix(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """A salted join; hot keys must be plain values, so the prefix is led by its hash."""
+    left, right = (side.withColumn("lead", F.xxhash64("prefix")) for side in (rows, details))
+    return salted_join(left, right, ["lead", "prefix"]).drop("lead")
+
+
+def _longer_prefix() -> Column:
+    return F.array_append("prefix", F.col("item")).alias("prefix")

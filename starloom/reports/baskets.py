@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.cleaning.feeds import RawFeeds
 from starloom.operators.itemsets import frequent_sets
+from starloom.operators.skew import hot_keys, salted_join
 
 MIN_BASKETS = 3
 MIN_SUPPORT = Fraction(1, 1000)
@@ -17,14 +18,15 @@ MAX_BUNDLE_SIZE = 4
 def product_pair_affinity(spark: SparkSession, input_dir: str) -> DataFrame:
     """The product pairs that share a few baskets, and how much more often than chance they do."""
     sets, baskets = frequent_sets(_basket_contents(spark, input_dir), 2, MIN_BASKETS)
-    pairs = sets.where("size(items) = 2").selectExpr(
+    pairs = bare = sets.where("size(items) = 2").selectExpr(
         "get(items, 0) AS product_a", "get(items, 1) AS product_b", "basket_count AS pair_baskets"
     )
     for side in ("a", "b"):
         singles = sets.where("size(items) = 1").selectExpr(
             f"get(items, 0) AS product_{side}", f"basket_count AS {side}_baskets"
         )
-        pairs = pairs.join(singles, f"product_{side}")
+        hot = hot_keys(bare, f"product_{side}")
+        pairs = salted_join(pairs, singles, f"product_{side}", hot_left=hot)
     return pairs.selectExpr(
         "product_a",
         "product_b",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import net_total, ratio, total
+from starloom.functions.money import TOTAL, ratio
+from starloom.operators.rollups import subtotals
 from starloom.plans.dimensions import UNKNOWN
 from starloom.plans.star import open_star
 from starloom.sources.files import output_folder
@@ -29,26 +30,39 @@ def refresh_dashboard_measures(
 ) -> DataFrame:
     """Store orders, revenue, offer use and delays for every `slice` of every tab's breakdowns.
 
-    The order fact is read once. The slices of each breakdown add up to the same revenue.
+    The order fact is read once and reduced to one row per order before it is spread over the
+    breakdowns. The slices of each breakdown add up to the same revenue.
     """
-    slices = [
-        F.expr(f"struct('{tab}' tab, '{name}' breakdown, nvl(string({value}), '{UNKNOWN}') slice)")
-        for tab, breakdowns in TABS.items()
-        for name, value in breakdowns.items()
-    ]
-    measures = (
-        open_star(spark, folder)
-        .orders("merchant_state", "staff_job_level", "user_type", "user_state")
-        .select("*", F.inline(F.array(*slices)))
-        .groupBy("tab", "breakdown", "slice")
-        .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            total("order_amount").alias("gross_amount"),
-            total("discount_amount").alias("discount_amount"),
-            net_total().alias("net_amount"),
-            F.expr("avg(int(availed_flag = 1)) AS availed_share"),
-            F.expr("avg(int(delay_in_days > 0)) AS delayed_share"),
+    breakdowns = [(tab, *breakdown) for tab, shown in TABS.items() for breakdown in shown.items()]
+    cell = F.array(*(F.expr(f"nvl(string({value}), '{UNKNOWN}')") for _, _, value in breakdowns))
+
+    def slices_of(values: Column) -> Column:
+        fields = (
+            {"tab": F.lit(tab), "breakdown": F.lit(name), "slice": values[place]}
+            for place, (tab, name, _) in enumerate(breakdowns)
         )
-        .withColumn("mean_order_value", ratio("net_amount", "order_count"))
+        return F.array(*(F.struct(*(v.alias(k) for k, v in each.items())) for each in fields))
+
+    tallies = {
+        "fact_rows": F.lit(1),
+        "availed_rows": F.expr("int(availed_flag = 1)"),
+        "reported_rows": F.expr("int(delay_in_days IS NOT NULL)"),
+        "delayed_rows": F.expr("int(delay_in_days > 0)"),
+    }
+    attributes = ("merchant_state", "staff_job_level", "user_type", "user_state")
+    orders = open_star(spark, folder).orders(*attributes).withColumns(tallies)
+    sums = ["order_amount", "discount_amount", *tallies]
+    gross, discount = (F.zeroifnull(amount).cast(TOTAL) for amount in sums[:2])
+    measures = subtotals(orders, cell, slices_of, {"order_count": "order_id"}, sums).select(
+        "tab",
+        "breakdown",
+        "slice",
+        "order_count",
+        gross.alias("gross_amount"),
+        discount.alias("discount_amount"),
+        (gross - discount).cast(TOTAL).alias("net_amount"),
+        ratio("availed_rows", "fact_rows").alias("availed_share"),
+        ratio("delayed_rows", "reported_rows").alias("delayed_share"),
+        ratio(gross - discount, "order_count").alias("mean_order_value"),
     )
     return write_table(measures, f"{output_folder(spark, output_dir)}/exports/dashboard").rows

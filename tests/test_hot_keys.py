@@ -25,6 +25,9 @@ SPECIFICATIONS = {
     "staff_change_log": "staff_change_log",
     "version_history_audit": "version_history_audit",
     "stream_orders_with_delays": "stream_orders_with_delays",
+    "stream_pair_line_items": "stream_pair_line_items",
+    "product_pair_affinity": "product_pair_affinity",
+    "frequent_product_sets": "frequent_product_sets",
     "stream_orders_user_lookup": "stream_orders_user_lookup",
 }
 

@@ -165,6 +165,7 @@ def test_frequent_sets_count_large_baskets_in_full(spark, large_basket):
     generator = random.Random(5)
     baskets = [generator.choices(range(14), k=generator.randint(1, 6)) for _ in range(60)]
     baskets += [list(range(size)) for size in (10, 12, 16, 20)]
+    baskets += [generator.sample(range(30), 9) for _ in range(70)]
     contents = [(number, item) for number, items in enumerate(baskets) for item in items]
     rows = spark.createDataFrame(contents, "basket int, item int")
     sets, basket_total = frequent_sets(rows, 4, min_baskets=4, large_basket=large_basket)
