@@ -19,16 +19,23 @@ from starloom.plans.schemas import (
     UNIQUE_KEYS,
     key_column,
 )
-from starloom.plans.warehouse import Warehouse
-from starloom.sources.files import scratch_folder
+from starloom.plans.staging import Staging
+from starloom.plans.warehouse import check_references, stored_or_loaded
 
 
-def staging_constraint_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the rows bound for staging that break each length limit and uniqueness rule."""
-    feeds = RawFeeds(spark, input_dir)
+def staging_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the staged rows that break each length limit and uniqueness rule.
+
+    `folder` holds stored staging tables, or raw feeds whose clean rows are checked before loading.
+    """
+    staging, feeds = Staging(spark, folder), RawFeeds(spark, folder)
+    is_stored = any(staging.has(table.feed) for table in STAGING_TABLES.values())
     checks = []
     for name, table in STAGING_TABLES.items():
-        rows = feeds.clean(table.feed) if table.feed in FEEDS else clean_line_source(feeds)
+        if is_stored:
+            rows = staging.clean(table.feed)
+        else:
+            rows = feeds.clean(table.feed) if table.feed in FEEDS else clean_line_source(feeds)
         if limits := LENGTH_LIMITS.get(name):
             too_long = {(c, "length"): F.length(c) > limit for c, limit in limits.items()}
             checks.append(_of_table(name, count_violations(rows, too_long)))
@@ -42,10 +49,7 @@ def star_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
 
     `folder` holds a stored warehouse, or raw feeds from which one is loaded on trial.
     """
-    warehouse = Warehouse(spark, folder)
-    if not warehouse.has("fact_line_item"):
-        warehouse = Warehouse(spark, scratch_folder(spark))
-        warehouse.load_through("fact_orders", RawFeeds(spark, folder))
+    warehouse = stored_or_loaded(spark, folder)
     checks = [
         _of_table(table, unique_violations(warehouse.read(table), key))
         for table in DIMENSIONS
@@ -53,7 +57,7 @@ def star_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     ]
     in_calendar = F.expr(f"date_key BETWEEN {CALENDAR_START:%Y%m%d} AND {CALENDAR_END:%Y%m%d}")
     for fact, amount in SALES_FACTS.items():
-        rows, is_dangling = warehouse.check_references(fact)
+        rows, is_dangling = check_references(warehouse.star(), fact)
         broken = {(key, "reference"): condition for key, condition in is_dangling.items()}
         broken |= {("date_key", "reference"): ~in_calendar, (amount, "not_null"): F.isnull(amount)}
         checks.append(_of_table(fact, count_violations(rows, broken)))

@@ -13,10 +13,11 @@ from starloom.audits import members as member_audits
 from starloom.audits import orders as order_audits
 from starloom.cleaning import jobs as cleaning
 from starloom.incremental import line_fact, merchants, users
+from starloom.incremental import refresh as incremental_refresh
 from starloom.landing import cells, convert, ingest
 from starloom.models import demand, product_types, recommendations, segments
 from starloom.models import orders as order_models
-from starloom.plans import drill, lines, orders, publish, refresh, staging, warehouse
+from starloom.plans import departments, drill, lines, orders, publish, refresh, staging, warehouse
 from starloom.reports import ad_hoc, baskets, customers, dashboard, fulfilment, history, sales
 from starloom.streaming import landing as landing_streams
 from starloom.streaming import lines as line_streams
@@ -53,6 +54,7 @@ AREAS: dict[str, list[Job]] = {
         cleaning.export_cleaned_csv,
     ],
     "Warehouse": [
+        departments.warehouse_from_department_files,
         refresh.warehouse_full_refresh,
         drill.warehouse_resume_after_stop,
         lines.build_line_item_source,
@@ -73,6 +75,7 @@ AREAS: dict[str, list[Job]] = {
         publish.publish_warehouse_to_database,
     ],
     "Incremental loads": [
+        incremental_refresh.refresh_incrementally,
         users.merge_user_versions,
         merchants.upsert_order_merchants,
         merchants.find_orders_to_rekey,

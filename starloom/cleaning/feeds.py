@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,15 +19,13 @@ from starloom.sources.raw import read_raw
 class Feed:
     """A feed's rules. A row is an issue if a `required` column is null or a fault is true.
 
-    An `optional` feed may be absent. A `deduplicated` one keeps only the last row of each id; the
-    others give one row per delivered row.
+    A `deduplicated` feed keeps only the last row of each id; the others keep every delivered row.
     """
 
     raw_table: str
     typed: Callable[[DataFrame], DataFrame]
     required: Sequence[str]
     faults: Sequence[str] = ()
-    optional: bool = False
     deduplicated: bool = False
 
     def checked(self, raw: DataFrame) -> DataFrame:
@@ -77,7 +76,6 @@ FEEDS = {
         "raw_order_campaigns",
         campaigns.type_order_campaigns,
         required=["order_id", "transaction_date", "availed"],
-        optional=True,
     ),
     "campaigns": Feed(
         "raw_campaign_lines",
@@ -140,10 +138,15 @@ class RawFeeds(CleanFeeds):
     def raw(self, feed: str) -> DataFrame:
         """A feed as delivered."""
         if feed not in self._raw:
-            rules = FEEDS[feed]
-            self._raw[feed] = read_raw(self.spark, self.input_dir, rules.raw_table, rules.optional)
+            self._raw[feed] = read_raw(self.spark, self.input_dir, FEEDS[feed].raw_table)
         return self._raw[feed]
 
+    def empty_if_absent(self, *feeds: str) -> RawFeeds:
+        """The same feeds, of which the named ones are empty rather than an error if absent."""
+        read = partial(read_raw, self.spark, self.input_dir, optional=True)
+        lenient = {feed: read(FEEDS[feed].raw_table) for feed in feeds}
+        return RawFeeds(self.spark, self.input_dir, {**lenient, **self._raw})
+
     def replace(self, feed: str, raw: DataFrame) -> RawFeeds:
         """The same feeds, one of them with other raw rows."""
         return RawFeeds(self.spark, self.input_dir, {**self._raw, feed: raw})

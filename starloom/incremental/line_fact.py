@@ -1,7 +1,4 @@
-"""Bring the stored facts up to date after new and late order files, month by month.
-
-The lists of months that are collected here are bounded by the calendar.
-"""
+"""Bring the stored facts up to date after new and late order files, month by month."""
 
 from __future__ import annotations
 
@@ -15,10 +12,10 @@ from starloom.concurrency import run_together
 from starloom.functions.dates import key_to_month, month_key, parse_date
 from starloom.functions.money import total
 from starloom.functions.text import trimmed_or_null
+from starloom.incremental.orders import months_of, roll_up_again
 from starloom.operators.ordering import surrogate_keys
-from starloom.operators.skew import fits_broadcast, hot_keys
+from starloom.operators.skew import fits_broadcast
 from starloom.plans.dimensions import late_products, late_users
-from starloom.plans.facts import campaign_fact, order_fact
 from starloom.plans.lines import clean_line_source
 from starloom.plans.schemas import key_column
 from starloom.plans.warehouse import Warehouse
@@ -39,8 +36,8 @@ def reload_fact_months(
     before = checkpoint(_month_summary(warehouse))
     arrived = feeds.where("orders", F.col("source_file") >= first_new_file).clean("orders")
     reload_line_months(warehouse, feeds, arrived)
-    if warehouse.has("fact_orders"):
-        reload_order_months(warehouse, feeds, arrived)
+    roll_up_again(warehouse, feeds, stage(arrived.select("order_id").distinct()))
+    warehouse.commit()
     earlier = before.selectExpr(MONTH, "rows AS rows_before", "a_file AS file_before")
     compared = _month_summary(warehouse).join(earlier, MONTH, "left")
     return compared.selectExpr(
@@ -58,35 +55,16 @@ def reload_line_months(warehouse: Warehouse, feeds: RawFeeds, arrived: DataFrame
     `feeds` holds everything delivered so far, `arrived` included. A month is rebuilt from all its
     orders and replaced only if it has grown, so a replay writes nothing.
     """
-    months = _months(arrived.select(key_to_month().alias(MONTH)))
+    months = months_of(arrived.select(key_to_month().alias(MONTH)))
     affected = _feeds_of_months(feeds, months)
     source = stage(clean_line_source(affected))
     _add_placeholders(warehouse, affected.clean("orders"), source)
 
     stored = warehouse.read("fact_line_item").where(F.col(MONTH).isin(months))
     rebuilt_counts = source.groupBy(key_to_month().alias(MONTH)).count()
-    if changed := _months(rebuilt_counts.subtract(stored.groupBy(MONTH).count())):
-        lines = source.where(key_to_month().isin(changed))
-        warehouse.replace_months("fact_line_item", warehouse.build("fact_line_item", feeds, lines))
-
-
-def reload_order_months(warehouse: Warehouse, feeds: RawFeeds, arrived: DataFrame) -> None:
-    """Roll up again every month in which an order of the arrived rows has a header.
-
-    A repeated header changes its order's rows in all these months, not only in its own.
-    """
-    headers = feeds.clean("orders").join(arrived.select("order_id"), "order_id", "left_semi")
-    months = _months(headers.select(key_to_month().alias(MONTH)))
-    lines = warehouse.read("fact_line_item").where(F.col(MONTH).isin(months))
-    orders = order_fact(lines, feeds, warehouse.read("dim_campaign"), hot_keys(lines, "order_id"))
-    warehouse.replace_months("fact_orders", orders)
-    if warehouse.has("fact_campaigns"):
-        stored = warehouse.read("fact_orders").where(F.col(MONTH).isin(months))
-        warehouse.replace_months("fact_campaigns", campaign_fact(stored))
-
-
-def _months(rows: DataFrame) -> list[int]:
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+    if changed := months_of(rebuilt_counts.subtract(stored.groupBy(MONTH).count())):
+        lines = warehouse.build("fact_line_item", feeds, source.where(key_to_month().isin(changed)))
+        warehouse.replace_months("fact_line_item", lines, changed)
 
 
 def _feeds_of_months(feeds: RawFeeds, months: list[int]) -> RawFeeds:
@@ -119,8 +97,7 @@ def _extend(warehouse: Warehouse, table: str, members: DataFrame) -> None:
     """Add members to a dimension under keys above all that it has."""
     members = checkpoint(members)
     if not members.isEmpty():
-        key = key_column(table)
-        taken = warehouse.read(table).agg(F.max(key)).first()[0] or 0
+        key, taken = key_column(table), warehouse.largest_key(table)
         warehouse.append(table, surrogate_keys(members, members.columns, key, above=taken))
 
 

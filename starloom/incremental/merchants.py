@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
 from starloom.cleaning.transactions import type_assignments
-from starloom.operators.matching import last_per_key, union_all
+from starloom.operators.matching import last_per_key
 from starloom.operators.ordering import number_rows, number_within
 from starloom.operators.skew import HotKeys, hot_keys, salted_join
 from starloom.operators.versions import lookup_version, match_kind
 from starloom.plans.dimensions import member_history
 from starloom.plans.lines import assigned_orders
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.batches import UpsertTable
+from starloom.sources.batches import AppendTable, UpsertTable
 from starloom.sources.files import output_folder
 from starloom.sources.raw import FILE_ORDER, read_raw
+from starloom.sources.tables import stage
 
 _COLUMNS = """order_id string, merchant_id string, staff_id string, first_file string,
     last_file string, revisions bigint"""
+_DELIVERY = "order_id string, merchant_id string, staff_id string, source_file string"
 
 
 class AssignmentTable:
@@ -27,28 +29,21 @@ class AssignmentTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpsertTable(spark, path, _COLUMNS, key=["order_id"])
+        self._deliveries = AppendTable(spark, f"{path}/deliveries", _DELIVERY)
 
     def apply(self, raw: DataFrame) -> None:
-        """Apply whole assignment files; loads must come in the order of the files' names.
+        """Apply whole assignment files, in whatever order they come.
 
-        A file that an order's row already reflects is ignored, so a replay changes nothing.
+        An order that a new file names is folded again from all its deliveries, so a late file takes
+        its place among the earlier ones. A file is applied once, so a replay changes nothing.
         """
-        delivered = _deliveries(raw).selectExpr(
-            "order_id",
-            "merchant_id",
-            "staff_id",
-            "source_file AS first_file",
-            "source_file AS last_file",
-            "0L AS revisions",
-            "true AS is_new",
-        )
-        stored = self.table.read(matching=type_assignments(raw).select("order_id"))
-        applied = stored.selectExpr("order_id", "last_file AS applied_file")
-        hot = hot_keys(raw, "order_id", prepare=_deliveries)
-        new = salted_join(delivered, applied, "order_id", "left", hot).where(
-            "applied_file IS NULL OR last_file > applied_file"
-        )
-        self.table.upsert(_fold(union_all([stored, new]), hot), self.table.next_batch())
+        load = self.table.next_batch()
+        earlier = self._deliveries.read(before=load)
+        unseen = raw.join(stage(earlier.select("source_file").distinct()), "source_file", "anti")
+        new = self._deliveries.append(_deliveries(unseen), load).rows
+        hot = hot_keys(earlier.unionByName(new), "order_id")
+        known = salted_join(earlier, new.select("order_id").distinct(), "order_id", hot_left=hot)
+        self.table.upsert(_fold(known.unionByName(new), hot), load)
 
     def complete(self) -> DataFrame:
         """The orders whose last delivery names both a merchant and a staff member."""
@@ -62,19 +57,17 @@ def _deliveries(raw: DataFrame) -> DataFrame:
 
 
 def _fold(deliveries: DataFrame, hot: HotKeys) -> DataFrame:
-    """Fold each order's stored row and new deliveries into one row; untouched orders drop out."""
+    """Fold each order's deliveries into one row."""
     ids = deliveries.withColumn("ids", F.struct("merchant_id", "staff_id"))
     return (
-        number_within(ids, ["order_id"], ["last_file"], "place", previous=["ids"], hot=hot)
+        number_within(ids, ["order_id"], ["source_file"], "place", previous=["ids"], hot=hot)
         .groupBy("order_id")
         .agg(
-            F.expr("max_by(ids, last_file) AS ids"),
-            F.expr("min(first_file) AS first_file"),
-            F.expr("max(last_file) AS last_file"),
-            F.expr("sum(revisions) + count_if(place > 1 AND ids != previous_ids) AS revisions"),
-            F.expr("bool_or(is_new) AS is_changed"),
+            F.expr("max_by(ids, source_file) AS ids"),
+            F.expr("min(source_file) AS first_file"),
+            F.expr("max(source_file) AS last_file"),
+            F.expr("count_if(place > 1 AND ids != previous_ids) AS revisions"),
         )
-        .where("is_changed")
         .select("*", "ids.*")
     )
 

@@ -1,4 +1,4 @@
-"""Merge arriving user versions into a stored dimension, keeping the keys that facts point at."""
+"""Merge a delivery of users into the star, without waiting for the other feeds."""
 
 from __future__ import annotations
 
@@ -6,85 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import RawFeeds
-from starloom.operators.matching import union_all
-from starloom.operators.ordering import surrogate_keys
-from starloom.operators.versions import HISTORY_COLUMNS, history_changes
-from starloom.plans.dimensions import describe_users, late_users, unknown_member
-from starloom.plans.schemas import DIMENSIONS
-from starloom.sources.batches import UpsertTable
-from starloom.sources.files import checkpoint, output_folder
+from starloom.functions.dates import key_to_date
+from starloom.incremental.members import merge_versions
+from starloom.incremental.orders import revise_orders
+from starloom.operators.skew import hot_keys, salted_join
+from starloom.plans.facts import point_at
+from starloom.plans.schemas import SALES_FACTS
+from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import stage
 
-# The instant of creation orders versions of one day, so a merge needs it stored.
-_COLUMNS = DIMENSIONS["dim_user"] + ", creation_date timestamp_ntz"
 
+def merge_user_versions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge a delivery of users and orders into the star's `dim_user`, and show what it changed."""
+    feeds = RawFeeds(spark, input_dir)
+    return merge_users(Warehouse(spark, output_dir), feeds.clean("users"), feeds.clean("orders"))
 
-class UserDimension:
-    """A user dimension under an output folder that grows load by load.
-
-    It lies beside the warehouse's own `dim_user`, which a refresh rebuilds, and has its own keys.
-    A version is known by its `row_no`, so later deliveries must continue the numbering.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = UpsertTable(spark, f"{output_dir}/merged_dim_user", _COLUMNS, ["user_key"])
-
-    def merge(self, users: DataFrame, orders: DataFrame | None = None) -> int:
-        """Merge in clean user versions, new or back-dated, and return the number of this load.
 
-        Only the histories of the arriving users are recomputed, and only changed rows are
-        written, so known versions change nothing. Unlisted users of clean `orders` get a
-        placeholder, which is removed once a real version is there.
-        """
-        load = self.table.next_batch()
-        stored = self.table.read(matching=users.select("user_id"))
-        real = stored.where("member_kind = 'real'")
-        delivered = [c for c in real.columns if c not in ("user_key", *HISTORY_COLUMNS)]
-        changes = [history_changes(real, describe_users(users).select(delivered), "user_id")]
-        if orders is not None:
-            listed = union_all([self.table.ever_written().where("user_key > 0"), users])
-            changes.append(late_users(orders, listed))
-        if load == 0:
-            changes.append(unknown_member(users.sparkSession, "user"))
-        keyed = self._with_keys(checkpoint(union_all(changes)))
-        self.table.upsert(keyed, load, removed=stored.where("member_kind = 'late'"))
-        return load
+def merge_users(
+    warehouse: Warehouse, users: DataFrame, orders: DataFrame | None = None
+) -> DataFrame:
+    """Merge clean user versions, and commit them with the stored sales that now point at them.
 
-    def changes_since(self, load: int) -> DataFrame:
-        """Every row's interval and key, and what the loads from `load` on did to it."""
-        identity = F.struct("user_id", "member_kind", "row_no").alias("identity")
-        before = self.table.read(before=load).select(
-            identity, F.expr("user_key AS previous_key"), F.expr("effective_to AS previous_to")
-        )
-        compared = self.table.read().select("*", identity).join(before, "identity", "left")
-        return compared.selectExpr(
-            "user_id",
-            "version_no",
-            "member_kind",
-            "row_no",
-            "effective_from",
-            "effective_to",
-            "is_current",
-            """CASE WHEN previous_key IS NULL THEN 'inserted'
-                    WHEN effective_to <=> previous_to THEN 'kept'
-                    ELSE 'updated' END AS merge_action""",
-            "user_key",
-            "previous_key",
-        )
+    Later deliveries must continue the numbering of `row_no`. Returns every row of the dimension
+    with its interval and key, and whether it was 'inserted', 'updated' or 'kept'.
+    """
+    before = warehouse.read("dim_user", or_empty=True)
+    changed = merge_versions(warehouse, "user", users, orders)
+    for fact in filter(warehouse.has, SALES_FACTS):
+        _point_anew(warehouse, fact, changed)
+    warehouse.commit()
 
-    def _with_keys(self, changes: DataFrame) -> DataFrame:
-        # Keys of removed placeholders aren't given out again: older facts may still hold them.
-        taken = self.table.ever_written().agg(F.max("user_key")).first()[0] or 0
-        new = changes.where("user_key IS NULL").drop("user_key")
-        keyed = surrogate_keys(new, ["user_id", "version_no"], "user_key", above=taken)
-        return changes.where("user_key IS NOT NULL").unionByName(keyed)
+    identity = F.struct("user_id", "member_kind", "row_no").alias("identity")
+    earlier = before.select(
+        identity, F.expr("user_key AS previous_key"), F.expr("effective_to AS previous_to")
+    )
+    compared = warehouse.read("dim_user").select("*", identity).join(earlier, "identity", "left")
+    return compared.selectExpr(
+        "user_id",
+        "version_no",
+        "member_kind",
+        "row_no",
+        "effective_from",
+        "effective_to",
+        "is_current",
+        """CASE WHEN previous_key IS NULL THEN 'inserted'
+                WHEN effective_to <=> previous_to THEN 'kept'
+                ELSE 'updated' END AS merge_action""",
+        "user_key",
+        "previous_key",
+    )
 
 
-def merge_user_versions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge a delivery of users and orders into `merged_dim_user`, and show what it changed."""
-    feeds = RawFeeds(spark, input_dir)
-    dimension = UserDimension(spark, output_folder(spark, output_dir))
-    load = dimension.merge(stage(feeds.clean("users")), feeds.clean("orders"))
-    return dimension.changes_since(load)
+def _point_anew(warehouse: Warehouse, fact: str, changed: DataFrame) -> None:
+    stored = warehouse.read(fact)
+    hot = hot_keys(stored, "user_id")
+    of_changed = salted_join(stored, changed, "user_id", hot_left=hot)
+    affected = of_changed.where(key_to_date() >= F.col("changed_from"))
+    orders = stage(affected.select("order_id").distinct())
+    rows = salted_join(stored, orders, "order_id").drop("user_key", "user_version")
+    revise_orders(warehouse, fact, orders, point_at(rows, warehouse.read("dim_user"), "user", hot))

@@ -1,44 +1,92 @@
-"""A recovery drill, which shows on real data that a stopped refresh can be resumed."""
+"""Recovery drills, which show on real data what a refresh that dies in a write leaves behind.
+
+A drill works in a new folder, never in a live warehouse, and each of its runs knows only what the
+runs before it stored there.
+"""
 
 from __future__ import annotations
 
-from contextlib import suppress
+import logging
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import RawFeeds
-from starloom.plans.refresh import STAR_TABLES, Refresh, table_totals
+from starloom.operators.matching import union_all
+from starloom.plans.refresh import Refresh, star_totals, table_totals
+from starloom.plans.schemas import STAR_TABLES
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.tables import Written
+from starloom.sources.files import output_folder
+from starloom.sources.tables import Written, stage
+
+log = logging.getLogger(__name__)
+
+_FAULT = "a fault planted by the drill"
 
 
 class RunStopped(Exception):
-    """Ends the first run of the drill."""
+    """Ends a run of a drill."""
+
 
+class FailingWarehouse(Warehouse):
+    """Lets the tasks that write one table die after their first row, with their files open."""
 
-class StoppingWarehouse(Warehouse):
-    """Gets part of the line fact onto storage and then stops, as a killed run would."""
+    def __init__(self, spark: SparkSession, output_dir: str, failing_table: str):
+        super().__init__(spark, output_dir)
+        self._failing_table = failing_table
 
-    def replace(self, table: str, rows: DataFrame) -> Written:
-        if table != "fact_line_item":
-            return super().replace(table, rows)
-        super().replace(table, rows.where("line_number = 0"))
+    def write(self, table: str, rows: DataFrame, path: str) -> Written:
+        if table != self._failing_table:
+            return super().write(table, rows, path)
+        first_id = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        is_alive = F.isnull(F.assert_true(F.monotonically_increasing_id() == first_id, _FAULT))
+        try:
+            super().write(table, rows.where(is_alive), path)
+        except SparkRuntimeException as fault:
+            if _FAULT not in str(fault):
+                raise
         raise RunStopped(f"stopped while writing {table}")
 
 
 def warehouse_resume_after_stop(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stop a refresh while it writes the line fact, resume it, and report which run did what.
 
-    The drill works in a new folder, never in a live warehouse. The second run knows only what the
-    first one stored. The result has each table's rows and amount, and the run that completed it.
+    The result has each table's rows and amount, and the run that completed it.
     """
-    stopping = StoppingWarehouse(spark)
-    with suppress(RunStopped):
-        Refresh(RawFeeds(spark, input_dir), stopping, convert=False).run()
-
-    warehouse = Warehouse(spark, stopping.output_dir)
+    folder = output_folder(spark)
+    _run_until_failure(RawFeeds(spark, input_dir), folder, "fact_line_item", resume=False)
+    warehouse = Warehouse(spark, folder)
     records = Refresh(RawFeeds(spark, input_dir), warehouse, convert=False).run(resume=True)
     runs = [F.when(F.col("table_name") == table, records[table].run) for table in STAR_TABLES]
-    totals = table_totals({table: warehouse.read(table) for table in STAR_TABLES})
-    return totals.withColumn("completed_in_run", F.coalesce(*runs))
+    return table_totals(warehouse.star()).withColumn("completed_in_run", F.coalesce(*runs))
+
+
+def survive_failed_loads(earlier: RawFeeds, later: RawFeeds) -> DataFrame:
+    """Show what readers get after each of four runs, of which the middle two fail.
+
+    Run 1 loads the `earlier` feeds. The refresh from the `later` ones dies while writing the users,
+    is resumed and dies while writing the order fact, and is resumed again to its end.
+    """
+    spark, folder, readings = earlier.spark, output_folder(earlier.spark), []
+
+    def read_back() -> None:
+        totals = star_totals(Warehouse(spark, folder).star())
+        readings.append(stage(totals.select(F.lit(len(readings) + 1).alias("after_run"), "*")))
+
+    Refresh(earlier, Warehouse(spark, folder), convert=False).run()
+    read_back()
+    _run_until_failure(later, folder, "dim_user", resume=False)
+    read_back()
+    _run_until_failure(later, folder, "fact_orders", resume=True)
+    read_back()
+    Refresh(later, Warehouse(spark, folder), convert=False).run(resume=True)
+    read_back()
+    return union_all(readings)
+
+
+def _run_until_failure(feeds: RawFeeds, folder: str, table: str, resume: bool) -> None:
+    try:
+        Refresh(feeds, FailingWarehouse(feeds.spark, folder, table), convert=False).run(resume)
+    except RunStopped as failure:
+        log.warning("the refresh of %s failed: %s", folder, failure)

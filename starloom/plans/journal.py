@@ -30,7 +30,12 @@ class Journal:
         self._spark = spark
         refreshes = self._numbers(f"{output_dir}/journal", "refresh-")
         number = max(refreshes, default=0) + (0 if resume and refreshes else 1)
-        self._folder = f"{output_dir}/journal/refresh-{number:06d}"
+        self._name = f"refresh-{number:06d}"
+        self._folder = f"{output_dir}/journal/{self._name}"
+
+    def load_name(self, run: int) -> str:
+        """The name under which a run of this refresh writes dimensions and facts."""
+        return f"{self._name}-run-{run}"
 
     def finished(self) -> dict[str, StageRecord]:
         """The finished stages by name."""

@@ -158,9 +158,13 @@ def lines_in_file_order(feeds: RawFeeds) -> DataFrame:
 def build_line_item_source(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pair products with prices and attach each line's user, merchant, staff and campaign."""
+    """Pair products with prices and attach each line's user, merchant, staff and campaign.
+
+    This job alone takes an absent campaign feed for an empty one.
+    """
     folder = output_folder(spark, output_dir)
-    rows = write_cleaned(line_source(RawFeeds(spark, input_dir)), LINE_SOURCE, folder).rows
+    feeds = RawFeeds(spark, input_dir).empty_if_absent("order_campaigns")
+    rows = write_cleaned(line_source(feeds), LINE_SOURCE, folder).rows
     export_line_source(without_issues(rows), folder)
     return rows
 

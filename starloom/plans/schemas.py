@@ -111,7 +111,8 @@ UNIQUE_KEYS = {
     "order_with_merchant_clean": ["order_id"],
 }
 
-_VALIDITY = "effective_from date, effective_to date, is_current boolean"
+# The instant of creation orders the versions of one day, which a later merge needs to know.
+_VALIDITY = "effective_from date, effective_to date, is_current boolean, creation_date timestamp_ntz"
 _CONTACT = "street string, state string, city string, country string, contact_number string"
 _MEMBERS = """user_key bigint, user_id string, user_version int,
     merchant_key bigint, merchant_id string, merchant_version int,
@@ -159,9 +160,18 @@ FACTS = {
         availed_amount decimal(38,2), discount_amount decimal(38,2)""",
 }
 
+# The tables that each fact is built from and points at.
+FACT_INPUTS = {
+    "fact_line_item": ["dim_date", "dim_merchant", "dim_product", "dim_staff", "dim_user"],
+    "fact_orders": ["fact_line_item", "dim_campaign"],
+    "fact_campaigns": ["fact_orders"],
+}
+
 # The facts that every refresh loads, each with its amount column.
 SALES_FACTS = {"fact_line_item": "line_amount", "fact_orders": "order_amount"}
 
+STAR_TABLES = [*DIMENSIONS, *SALES_FACTS]
+
 
 def key_column(table: str) -> str:
     """The column with a dimension's or a stored fact's unique key."""

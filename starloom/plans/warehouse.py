@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,79 +18,115 @@ from starloom.operators.skew import hot_keys, salted_join
 from starloom.plans import dimensions, facts
 from starloom.plans.dimensions import VERSIONED_FEEDS, member_history
 from starloom.plans.lines import clean_line_source, sold_lines
-from starloom.plans.schemas import DIMENSIONS, FACTS, key_column
-from starloom.sources.files import exists, output_folder
-from starloom.sources.tables import MONTH, Written, stage, write_by_month, write_table
+from starloom.plans.schemas import DIMENSIONS, FACT_INPUTS, FACTS, STAR_TABLES, key_column
+from starloom.sources.files import create_text, list_names, output_folder, read_text, scratch_folder
+from starloom.sources.tables import MONTH, Written, by_month, stage, write_months, write_table
 
 
 class Warehouse:
-    """The dimensions and facts under an output folder. Facts have one folder per month."""
+    """The dimensions and facts under an output folder, as of the last commit before opening it.
+
+    Nothing is overwritten: each write goes to a new folder `<table>/load=<name>`, in which a fact
+    has one folder per month. A commit is a small file that lists the folders of all tables. Until
+    then only this object sees its writes, so readers never meet a partly loaded star.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.output_dir = output_folder(spark, output_dir)
+        commits = [name for name in list_names(spark, self.path("commits")) if name[0].isdigit()]
+        self._commit_number = int(commits[-1].removesuffix(".json")) if commits else 0
+        self._committed = json.loads(read_text(spark, self._commit_file())) if commits else {}
+        self._folders: dict[str, list[str]] = dict(self._committed)
 
     def path(self, table: str) -> str:
-        """The folder of a table."""
+        """The folder that holds all loads of a table."""
         return f"{self.output_dir}/warehouse/{table}"
 
     def has(self, table: str) -> bool:
-        """Whether a table has been written."""
-        return exists(self.spark, self.path(table))
+        """Whether a table has been loaded."""
+        return table in self._folders
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that hold a table's rows; all others under its path are no longer read."""
+        return [f"{self.path(table)}/{folder}" for folder in self._folders.get(table, [])]
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, or_empty: bool = False) -> DataFrame:
         """A stored table; facts come with `month_key`, a filter on which skips whole folders."""
+        if not (or_empty or self.has(table)):
+            raise FileNotFoundError(f"{self.output_dir} has no completely loaded {table}")
         schema = DIMENSIONS.get(table) or f"{key_column(table)} long, {FACTS[table]}, {MONTH} int"
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def check_references(self, fact: str) -> tuple[DataFrame, dict[str, Column]]:
-        """A fact's rows, and per key column the condition that its dimension lacks the key.
-
-        Date keys aren't checked: a mistyped year is loaded although the calendar lacks it.
-        """
-        rows = stored = self.read(fact)
-        is_dangling = {}
-        for table in DIMENSIONS:
-            key = key_column(table)
-            if table != "dim_date" and key in stored.columns:
-                keys = self.read(table).selectExpr(key, f"true AS in_{table}").distinct()
-                rows = salted_join(rows, keys, key, "left", hot_keys(stored, key))
-                is_dangling[key] = F.isnull(f"in_{table}")
-        return rows, is_dangling
-
-    def replace(self, table: str, rows: DataFrame) -> Written:
+        if not self.folders(table):
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(f"{schema}, load string").option("basePath", self.path(table))
+        return reader.parquet(*self.folders(table)).drop("load")
+
+    def commit(self) -> None:
+        """Show all writes to later readers at once. This fails if another writer came between."""
+        if self._folders != self._committed:
+            if Warehouse(self.spark, self.output_dir)._commit_number != self._commit_number:
+                raise FileExistsError(f"{self.output_dir} has changed since this load began")
+            self._commit_number += 1
+            create_text(self.spark, self._commit_file(), json.dumps(self._folders))
+            self._committed = dict(self._folders)
+
+    def largest_key(self, table: str) -> int:
+        """The largest key of a table, or 0."""
+        return self.read(table, or_empty=True).agg(F.max(key_column(table))).first()[0] or 0
+
+    def star(self) -> dict[str, DataFrame]:
+        """The six dimensions, the line fact and the order fact."""
+        return {table: self.read(table) for table in STAR_TABLES}
+
+    def replace(self, table: str, rows: DataFrame, load: str | None = None) -> Written:
         """Replace a table's contents. Every fact row gets a unique key, which needs no shuffle."""
         if table in DIMENSIONS:
-            return write_table(conform(rows, DIMENSIONS[table]), self.path(table))
-        return write_by_month(conform(rows, FACTS[table]), self.path(table), key_column(table))
-
-    def replace_months(self, fact: str, rows: DataFrame) -> Written:
-        """Replace the months that `rows` has, and leave the other months' files untouched."""
-        declared = conform(rows, FACTS[fact])
-        return write_by_month(declared, self.path(fact), key_column(fact), keep_other_months=True)
+            declared = conform(rows, DIMENSIONS[table])
+        else:
+            declared = by_month(conform(rows, FACTS[table]), key_column(table))
+        return self._add_load(table, declared, kept=[], load=load)
+
+    def replace_months(self, fact: str, rows: DataFrame, months: Collection[int]) -> None:
+        """Let `rows` be all that the given months hold; those that come with a key keep it."""
+        key, endings = key_column(fact), tuple(f"/{MONTH}={month}" for month in months)
+        keyed = conform(union_all([self.read(fact).limit(0), rows]), f"{key} long, {FACTS[fact]}")
+        kept = [folder for folder in self._folders[fact] if not folder.endswith(endings)]
+        self._add_load(fact, by_month(keyed, key, above=self.largest_key(fact)), kept)
 
     def append(self, dimension: str, members: DataFrame) -> None:
         """Add members to a dimension; the attributes that they lack are null."""
         complete = union_all([self.read(dimension).limit(0), members])
-        conform(complete, DIMENSIONS[dimension]).write.parquet(self.path(dimension), mode="append")
+        self._add_load(dimension, conform(complete, DIMENSIONS[dimension]), self._folders[dimension])
 
-    def load(self, table: str, feeds: CleanFeeds, source: DataFrame | None = None) -> Written:
-        """Build a table and store it."""
-        return self.replace(table, self.build(table, feeds, source))
+    def adopt(self, table: str, load: str) -> None:
+        """Take as a table's contents a load that an earlier run finished but didn't commit."""
+        self._folders[table] = self._folders_of(table, load)
 
-    def load_through(self, fact: str, feeds: CleanFeeds) -> DataFrame:
-        """Load the dimensions, then the facts in order up to `fact`, and return its rows."""
+    def load_through(self, table: str, feeds: CleanFeeds) -> DataFrame:
+        """Load and commit a table with all that it is built from, and return its rows.
 
-        def load_products() -> DataFrame:
-            source = stage(clean_line_source(feeds))
-            self.load("dim_product", feeds, source)
+        A rebuilt dimension has new keys, so stored facts that depend on it are loaded again too.
+        """
+        needed = _with_inputs(table)
+        for fact in filter(self.has, FACTS):
+            if needed & _with_inputs(fact):
+                needed |= _with_inputs(fact)
+
+        def load(name: str, source: DataFrame | None = None) -> DataFrame | None:
+            if name == "dim_product":
+                has_lines = "fact_line_item" in needed
+                source = stage(clean_line_source(feeds)) if has_lines else sold_lines(feeds)
+            self.replace(name, self.build(name, feeds, source))
             return source
 
-        others = [partial(self.load, name, feeds) for name in DIMENSIONS if name != "dim_product"]
-        source, *_ = run_together(self.spark, [load_products, *others])
-        for table in list(FACTS)[: list(FACTS).index(fact) + 1]:
-            written = self.load(table, feeds, source)
-        return written.rows.drop(key_column(fact), MONTH)
+        due = [name for name in DIMENSIONS if name in needed]
+        sources = dict(zip(due, run_together(self.spark, [partial(load, name) for name in due])))
+        for fact in FACTS:
+            if fact in needed:
+                load(fact, sources["dim_product"])
+        self.commit()
+        bookkeeping = [key_column(table), MONTH] if table in FACTS else ["creation_date"]
+        return self.read(table).drop(*bookkeeping)
 
     def build(self, table: str, feeds: CleanFeeds, source: DataFrame | None = None) -> DataFrame:
         """A table's rows, from the feeds and the stored tables that it depends on.
@@ -118,44 +157,105 @@ class Warehouse:
                 return facts.campaign_fact(self.read("fact_orders"))
         raise ValueError(f"the warehouse has no table {table!r}")
 
+    def write(self, table: str, rows: DataFrame, path: str) -> Written:
+        """Put a table's finished rows onto storage."""
+        return write_table(rows, path) if table in DIMENSIONS else write_months(rows, path)
+
+    def _add_load(
+        self, table: str, rows: DataFrame, kept: list[str], load: str | None = None
+    ) -> Written:
+        load = load or uuid.uuid4().hex
+        written = self.write(table, rows, f"{self.path(table)}/load={load}")
+        self._folders[table] = [*kept, *self._folders_of(table, load)]
+        return written
+
+    def _folders_of(self, table: str, load: str) -> list[str]:
+        if table in DIMENSIONS:
+            return [f"load={load}"]
+        names = list_names(self.spark, f"{self.path(table)}/load={load}")
+        return [f"load={load}/{name}" for name in names if name.startswith(f"{MONTH}=")]
+
+    def _commit_file(self) -> str:
+        return f"{self.path('commits')}/{self._commit_number:09d}.json"
+
+
+def stored_or_loaded(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse stored in `folder` or, failing that, one loaded for now from its raw feeds."""
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.has("fact_line_item"):
+        warehouse = Warehouse(spark, scratch_folder(spark))
+        warehouse.load_through("fact_orders", RawFeeds(spark, folder))
+    return warehouse
+
+
+def check_references(
+    tables: Mapping[str, DataFrame], fact: str
+) -> tuple[DataFrame, dict[str, Column]]:
+    """A fact's rows, and per key column the condition that its dimension lacks the key.
+
+    Date keys aren't checked: a mistyped year is loaded although the calendar lacks it.
+    """
+    rows, is_dangling = tables[fact], {}
+    for table in DIMENSIONS:
+        key = key_column(table)
+        if table != "dim_date" and key in tables[fact].columns:
+            keys = tables[table].selectExpr(key, f"true AS in_{table}").distinct()
+            rows = salted_join(rows, keys, key, "left", hot_keys(tables[fact], key))
+            is_dangling[key] = F.isnull(f"in_{table}")
+    return rows, is_dangling
+
+
+def orders_by_member(warehouse: Warehouse) -> DataFrame:
+    """The stored order fact with each key replaced by the id and version that it points at."""
+    orders = stored = warehouse.read("fact_orders")
+    for member in (*VERSIONED_FEEDS, "campaign"):
+        key, names = f"{member}_key", [f"{member}_id", f"{member}_version"]
+        members = warehouse.read(f"dim_{member}").withColumnRenamed("version_no", names[1])
+        members = members.select(key, *(name for name in names if name in members.columns))
+        orders = salted_join(orders.drop(*names), members, key, "left", hot_keys(stored, key))
+    return orders.select(*(c for c in stored.columns if c == "date_key" or not c.endswith("_key")))
+
+
+def _with_inputs(table: str) -> set[str]:
+    return {table}.union(*map(_with_inputs, FACT_INPUTS.get(table, [])))
+
 
 def build_dim_date(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the calendar from 1970 to 2030, which depends on no feed."""
-    return Warehouse(spark, output_dir).load("dim_date", RawFeeds(spark, input_dir)).rows
+    return Warehouse(spark, output_dir).load_through("dim_date", RawFeeds(spark, input_dir))
 
 
 def build_dim_campaign(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the campaigns, with reserved members for unknown campaigns and for none."""
-    return Warehouse(spark, output_dir).load("dim_campaign", RawFeeds(spark, input_dir)).rows
+    return Warehouse(spark, output_dir).load_through("dim_campaign", RawFeeds(spark, input_dir))
 
 
 def build_dim_product(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the listed products, with placeholders for those sold but never listed."""
-    feeds = RawFeeds(spark, input_dir)
-    return Warehouse(spark, output_dir).load("dim_product", feeds, sold_lines(feeds)).rows
+    return Warehouse(spark, output_dir).load_through("dim_product", RawFeeds(spark, input_dir))
 
 
 def build_dim_user(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all user versions, with placeholders for users known only from orders."""
-    return Warehouse(spark, output_dir).load("dim_user", RawFeeds(spark, input_dir)).rows
+    return Warehouse(spark, output_dir).load_through("dim_user", RawFeeds(spark, input_dir))
 
 
 def build_dim_merchant(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all merchant versions with the days on which each was valid."""
-    return Warehouse(spark, output_dir).load("dim_merchant", RawFeeds(spark, input_dir)).rows
+    return Warehouse(spark, output_dir).load_through("dim_merchant", RawFeeds(spark, input_dir))
 
 
 def build_dim_staff(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all staff versions with the days on which each was valid."""
-    return Warehouse(spark, output_dir).load("dim_staff", RawFeeds(spark, input_dir)).rows
+    return Warehouse(spark, output_dir).load_through("dim_staff", RawFeeds(spark, input_dir))
 
 
 def load_fact_line_item(

@@ -15,7 +15,7 @@ from starloom.plans.dimensions import date_dimension
 from starloom.plans.facts import campaign_totals
 from starloom.plans.star import open_star
 from starloom.sources.files import checkpoint, output_folder
-from starloom.sources.tables import MONTH, write_by_month
+from starloom.sources.tables import MONTH, by_month, write_months
 
 REPORTING_START = date(2021, 1, 1)
 REPORTING_END = date(2023, 12, 31)
@@ -53,7 +53,7 @@ def sales_star_extract(
         "line_amount",
     )
     path = f"{output_folder(spark, output_dir)}/exports/sales"
-    return write_by_month(extract, path).rows.drop(MONTH)
+    return write_months(by_month(extract), path).rows.drop(MONTH)
 
 
 def executive_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +16,19 @@ from starloom.sources.files import is_single_process, scratch_folder
 # The settings `url`, `user` and `password` under this prefix name the reporting database.
 SETTINGS_PREFIX = "spark.starloom.jdbc."
 
-# The length of text columns without a limit of their own; the most that Derby allows.
-_LONGEST_TEXT = 32672
+# Stands for the database's own type for text of any length.
+ANY_TEXT = "TEXT"
+
+
+@dataclass(frozen=True)
+class TableLoad:
+    """New `rows` for a table with the given SQL column types; `identity` tells rows apart."""
+
+    table: str
+    columns: Mapping[str, str]
+    rows: DataFrame
+    identity: Sequence[str]
+    primary_key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -28,36 +39,26 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 16
 
-    def replace(
-        self, table: str, columns: Mapping[str, str], rows: DataFrame, identity: Sequence[str]
-    ) -> None:
-        """Create `table` with the given SQL column types if it is absent, and replace its rows.
+    def replace(self, *loads: TableLoad) -> None:
+        """Create the tables that are absent, and replace the rows of all of them at once.
 
-        Executors fill a load table in parallel, and one transaction then moves its rows into
-        place, so a failure leaves the old contents. A task that is retried after committing
-        inserts its rows twice; `identity`, the columns that tell rows apart, removes the copies.
+        Executors fill load tables in parallel, and one transaction then moves their rows into
+        place, so a failure leaves all old contents. A task that is retried after committing inserts
+        its rows twice, so only the first row sent with each identity is taken.
         """
-        spark = rows.sparkSession
-        load_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
-        load_columns = {**dict.fromkeys(identity, f"VARCHAR({_LONGEST_TEXT})"), **columns}
-        with self._transaction(spark) as connection:
-            if not _has_table(connection, table):
-                _execute(connection, _create_table(table, columns))
-            _execute(connection, _create_table(load_table, load_columns))
-        try:
-            writer = _for_loading(rows, load_columns).write.option("batchsize", 10_000)
-            writer.option("numPartitions", self.max_connections)
-            writer.jdbc(self.url, load_table, "append", dict(self.properties))
-            with self._transaction(spark) as connection:
-                _execute(connection, f"DELETE FROM {table}")
-                _execute(
-                    connection,
-                    f"""INSERT INTO {table} ({_quoted(columns)}) SELECT {_as_loaded(columns)}
-                        FROM (SELECT DISTINCT {_quoted(load_columns)} FROM {load_table}) AS once""",
-                )
-        finally:
-            with self._transaction(spark) as connection:
-                _execute(connection, f"DROP TABLE {load_table}")
+        spark = loads[0].rows.sparkSession
+        with ExitStack() as drops:
+            statements = []
+            for load in loads:
+                filled, columns = self._fill_load_table(load, drops), self._typed(load)
+                statements += [
+                    f"DELETE FROM {load.table}",
+                    f"""INSERT INTO {load.table} ({_quoted(columns)})
+                        SELECT {_as_loaded(columns)} FROM {filled} own WHERE NOT EXISTS (
+                            SELECT 1 FROM {filled} twin WHERE twin."row_identity" = own."row_identity"
+                            AND twin."sent_at" < own."sent_at")""",
+                ]
+            self._run(spark, *statements)
 
     def read(self, spark: SparkSession, table: str, split_by: Sequence[str]) -> DataFrame:
         """Read a table over several connections, dealing rows out by a sum of integer columns."""
@@ -66,6 +67,37 @@ class Database:
         slices = [f"ABS(MOD({remainders}, {parts})) = {part}" for part in range(parts)]
         return spark.read.jdbc(self.url, table, predicates=slices, properties=dict(self.properties))
 
+    def _fill_load_table(self, load: TableLoad, drops: ExitStack) -> str:
+        spark, columns = load.rows.sparkSession, self._typed(load)
+        name = f"{load.table}_load_{uuid.uuid4().hex[:12]}"
+        load_columns = {**columns, "row_identity": "CHAR(32)", "sent_at": "BIGINT"}
+        with self._transaction(spark) as connection:
+            if not _has_table(connection, load.table):
+                _execute(connection, _create_table(load.table, columns, load.primary_key))
+            _execute(connection, _create_table(name, load_columns))
+        drops.callback(self._run, spark, f"DROP TABLE {name}")
+        marks = {
+            "row_identity": F.md5(F.to_json(F.struct(*load.identity))),
+            "sent_at": F.expr("bigint(java_method('java.lang.System', 'nanoTime'))"),
+        }
+        writer = _for_loading(load.rows.withColumns(marks), load_columns).write
+        writer.options(batchsize=10_000, numPartitions=self.max_connections)
+        writer.jdbc(self.url, name, "append", dict(self.properties))
+        self._run(spark, f'CREATE INDEX {name}_copies ON {name} ("row_identity", "sent_at")')
+        return name
+
+    def _typed(self, load: TableLoad) -> dict[str, str]:
+        sql = load.rows.sparkSession._jvm.org.apache.spark.sql
+        dialect = sql.jdbc.JdbcDialects.get(self.url)
+        own_type = dialect.getJDBCType(sql.types.DataTypes.StringType)
+        text = own_type.get().databaseTypeDefinition() if own_type.isDefined() else ANY_TEXT
+        return {name: text if kind == ANY_TEXT else kind for name, kind in load.columns.items()}
+
+    def _run(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                _execute(connection, statement)
+
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:
         properties = spark._jvm.java.util.Properties()
@@ -106,15 +138,12 @@ def embedded_database(spark: SparkSession) -> Database:
 
 
 def sql_columns(columns: str, limits: Mapping[str, int] | None = None) -> dict[str, str]:
-    """The SQL type of each declared Spark column; `limits` gives lengths of text columns."""
-    return {
-        column.name: (
-            f"VARCHAR({(limits or {}).get(column.name, _LONGEST_TEXT)})"
-            if column.dataType == StringType()
-            else column.dataType.simpleString().upper()
-        )
+    """The SQL type of each declared Spark column. Text has any length unless `limits` gives one."""
+    types = {
+        column.name: ANY_TEXT if column.dataType == StringType() else column.dataType.simpleString()
         for column in StructType.fromDDL(columns)
     }
+    return types | {name: f"VARCHAR({limit})" for name, limit in (limits or {}).items()}
 
 
 def exceeds_varchar(limits: Mapping[str, int]) -> Column:
@@ -145,9 +174,11 @@ def _quoted(columns: Mapping[str, str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 
 
-def _create_table(table: str, columns: Mapping[str, str]) -> str:
-    definitions = ", ".join(f'"{column}" {sql_type}' for column, sql_type in columns.items())
-    return f"CREATE TABLE {table} ({definitions})"
+def _create_table(table: str, columns: Mapping[str, str], primary_key: str | None = None) -> str:
+    definitions = [f'"{column}" {sql_type}' for column, sql_type in columns.items()]
+    if primary_key:
+        definitions.append(f'PRIMARY KEY ("{primary_key}")')
+    return f"CREATE TABLE {table} ({', '.join(definitions)})"
 
 
 def _has_table(connection, table: str) -> bool:

@@ -1,4 +1,4 @@
-"""Sinks for tables that are replaced as a whole or month by month.
+"""Sinks for tables that are replaced as a whole.
 
 Row counts are observed during the write, so reporting them costs no second pass.
 """
@@ -88,28 +88,25 @@ def swap_table(rows: DataFrame, path: str) -> Written:
     return _written(rows, contents, counts)
 
 
-def write_by_month(
-    rows: DataFrame, path: str, row_key: str | None = None, keep_other_months: bool = False
-) -> Written:
-    """Write one folder per month of `date_key`, replacing the table or only these months.
+def by_month(rows: DataFrame, row_key: str | None = None, above: int = 0) -> DataFrame:
+    """Arrange rows for `write_months`, by the month of their `date_key`.
 
     Rebalancing gives each month files of a sensible size, however small or large the month is.
-    `row_key` names a column to fill with keys that are unique in the whole table.
+    `row_key` names a column to fill with unique keys that are larger than `above`.
     """
     monthly = rows.withColumn(MONTH, key_to_month()).hint("rebalance", MONTH)
-    if row_key:
-        taken = _largest_key(rows, path, row_key) if keep_other_months else 0
-        # Keyed in the writing task itself, whose files are committed once or not at all.
-        monthly = monthly.withColumn(row_key, F.monotonically_increasing_id() + (taken + 1))
-    counted, counts = _counted(monthly)
-    writer = _writer(counted, partitions="dynamic" if keep_other_months else "static")
-    writer.partitionBy(MONTH).save(path)
-    return _written(counted, path, counts)
+    if not row_key:
+        return monthly
+    # Keyed in the writing task itself, whose files are committed once or not at all.
+    key = F.monotonically_increasing_id() + (above + 1)
+    return monthly.withColumn(row_key, F.coalesce(row_key, key) if row_key in rows.columns else key)
 
 
-def _largest_key(rows: DataFrame, path: str, row_key: str) -> int:
-    stored = rows.sparkSession.read.schema(f"{row_key} bigint").parquet(path)
-    return stored.agg(F.max(row_key)).first()[0] or 0
+def write_months(monthly: DataFrame, path: str) -> Written:
+    """Replace the table at `path` by one folder per month."""
+    counted, counts = _counted(monthly)
+    _writer(counted).partitionBy(MONTH).save(path)
+    return _written(counted, path, counts)
 
 
 def _counted(rows: DataFrame, is_issue: Column | None = None) -> tuple[DataFrame, Observation]:

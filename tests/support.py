@@ -27,7 +27,9 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of one scale, such as 'sf0.01'."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(folder) / scale)
 
 
 def raw_table(table: str, rows: Iterable[Mapping | Sequence] = ()) -> pa.Table:

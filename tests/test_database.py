@@ -7,8 +7,8 @@ from py4j.protocol import Py4JJavaError
 
 from starloom.plans.publish import publish_orders_to_database, publish_warehouse_to_database
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.database import default_database, embedded_database
-from tests.support import assert_rows, deliver
+from starloom.sources.database import TableLoad, default_database, embedded_database, sql_columns
+from tests.support import assert_rows, deliver, specified
 
 COLUMNS = {"number": "INT", "name": "VARCHAR(3)"}
 
@@ -31,25 +31,39 @@ def test_overlong_ids_are_set_aside_and_publishing_again_replaces(spark, databas
     assert_rows(set_aside.select("order_id", "user_id"), ids[3:])
 
 
-def test_a_failed_load_leaves_the_old_contents(spark, database):
-    database.replace("kept", COLUMNS, spark.sql("SELECT 1 number, 'old' name"), ["number"])
+def test_a_failed_load_leaves_the_old_contents_of_all_tables(spark, database):
+    def load(table, *rows):
+        frame = spark.createDataFrame(list(rows), "number int, name string")
+        return TableLoad(table, COLUMNS, frame, ["name"], primary_key="number")
+
+    database.replace(load("kept", (1, "old")), load("beside", (1, "old")))
     with pytest.raises(Py4JJavaError, match="truncation"):
-        database.replace("kept", COLUMNS, spark.sql("SELECT 2 number, 'long' name"), ["number"])
-    assert_rows(database.read(spark, "kept", ["number"]), [(1, "old")])
+        database.replace(load("kept", (2, "long")))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.replace(load("kept", (2, "new")), load("beside", (2, "a"), (2, "b")))
+    for table in ("kept", "beside"):
+        assert_rows(database.read(spark, table, ["number"]), [(1, "old")])
 
 
 def test_rows_that_a_retried_task_sends_twice_count_once(spark, database):
     rows = spark.sql("VALUES (-1, 'a', 1), (-1, 'a', 1), (-1, 'a', 2) AS t(number, name, position)")
-    database.replace("retried", COLUMNS, rows, identity=["position"])
+    database.replace(TableLoad("retried", COLUMNS, rows, identity=["position"]))
     assert_rows(database.read(spark, "retried", ["number"]), [(-1, "a")] * 2)
 
 
-def test_the_star_is_copied_to_the_database_in_the_settings(spark, database, refresh):
-    folder, summary = refresh
+def test_text_without_a_limit_arrives_unchanged(spark, database):
+    texts, schema = list(enumerate([None, "", " a ", "😀" * 40_000])), "number int, name string"
+    rows = spark.createDataFrame(texts, schema)
+    database.replace(TableLoad("texts", sql_columns(schema), rows, ["number"]))
+    assert_rows(database.read(spark, "texts", ["number"]), texts)
+
+
+def test_the_star_is_copied_to_the_database_in_the_settings(spark, database, refresh, feeds_dir):
+    folder, _ = refresh
     session = spark.newSession()
     session.conf.set("spark.starloom.jdbc.url", database.url)
     assert default_database(session).url == database.url
     counts = publish_warehouse_to_database(session, folder)
-    assert_rows(counts, summary.select(["table_name", "row_count"]))
+    assert_rows(counts, specified(feeds_dir, "publish_warehouse_to_database"))
     stored = Warehouse(spark, folder).read("fact_orders").toArrow()
     assert_rows(database.read(spark, "fact_orders", ["date_key"]), stored)

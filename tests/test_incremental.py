@@ -1,16 +1,34 @@
 """Incremental loads end where a full load would, keep their keys, and can be replayed."""
 
-from pathlib import Path
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from starloom.cleaning.feeds import RawFeeds
+from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.incremental.line_fact import reload_fact_months
-from starloom.incremental.merchants import find_orders_to_rekey, upsert_order_merchants
-from starloom.incremental.users import UserDimension, merge_user_versions
+from starloom.incremental.merchants import (
+    AssignmentTable,
+    find_orders_to_rekey,
+    upsert_order_merchants,
+)
+from starloom.incremental.refresh import refresh_incrementally
+from starloom.incremental.users import merge_user_versions
+from starloom.plans.schemas import key_column
 from starloom.plans.warehouse import Warehouse, build_dim_merchant
 from starloom.sources.batches import UpsertTable
-from tests.support import assert_rows, bag, deliver, files_below, specified
+from tests.support import assert_rows, bag, deliver, files_below, read_raw_table, specified
+
+SPECIFICATIONS = {
+    "dim_campaign": "campaign_members",
+    "dim_merchant": "merchant_members",
+    "dim_product": "product_members",
+    "dim_staff": "staff_members",
+    "dim_user": "user_members",
+    "fact_line_item": "line_facts",
+    "fact_orders": "order_facts",
+    "fact_campaigns": "campaign_facts",
+}
 
 
 def test_upserts_replace_remove_and_compact(spark, tmp_path):
@@ -30,23 +48,84 @@ def test_upserts_replace_remove_and_compact(spark, tmp_path):
     assert_rows(table.read(), [("a", None), ("c", 1)])
 
 
-def test_merged_versions_keep_keys_and_replace_placeholders(spark, feeds_dir, tmp_path):
-    feeds, dimension = RawFeeds(spark, feeds_dir), UserDimension(spark, str(tmp_path))
-    dimension.merge(feeds.clean("users").where("year(creation_date) = 2021"), feeds.clean("orders"))
-    first = dimension.table.read().toArrow()
-
-    merged = merge_user_versions(spark, feeds_dir, tmp_path).collect()
-    stored = dimension.table.read().toArrow()
-    assert_rows(stored, specified(feeds_dir, "user_members"))
-    assert bag(stored, "member_kind")["late",] < bag(first, "member_kind")["late",]
+@pytest.fixture(scope="module")
+def earlier_star(spark, feeds_dir, tmp_path_factory):
+    """A folder with a `star` loaded from most rows of every feed, and the others as `arrived`."""
+    folder = tmp_path_factory.mktemp("incremental")
+    for feed in FEEDS.values():
+        rows = read_raw_table(feeds_dir, feed.raw_table).to_pylist()
+        is_late = [row.get("row_no", place) % 9 == 4 for place, row in enumerate(rows)]
+        for name, wanted in [("earlier", False), ("arrived", True)]:
+            part = [row for row, late in zip(rows, is_late) if late == wanted]
+            deliver(folder / name, feed.raw_table, part)
+    earlier = RawFeeds(spark, folder / "earlier")
+    Warehouse(spark, folder / "star").load_through("fact_campaigns", earlier)
+    return folder
+
+
+def stored_tables(spark, folder):
+    warehouse = Warehouse(spark, folder)
+    return {table: warehouse.read(table).toArrow() for table in SPECIFICATIONS}
+
+
+def assert_facts_point_at_their_members(tables):
+    for member in ("user", "merchant", "staff"):
+        key, member_id = f"{member}_key", f"{member}_id"
+        members = set(bag(tables[f"dim_{member}"], key, member_id, "version_no"))
+        for fact in ("fact_line_item", "fact_orders"):
+            assert set(bag(tables[fact], key, member_id, f"{member}_version")) <= members
+
+
+def test_merged_versions_keep_keys_and_replace_placeholders(spark, feeds_dir, earlier_star):
+    folder = shutil.copytree(earlier_star / "star", earlier_star / "merged")
+    first = stored_tables(spark, folder)["dim_user"]
+
+    merged = merge_user_versions(spark, feeds_dir, folder).collect()
+    tables = stored_tables(spark, folder)
+    assert_rows(tables["dim_user"], specified(feeds_dir, "user_members"))
+    assert_facts_point_at_their_members(tables)
+    placeholders = set(bag(first, "user_id", "member_kind"))
+    assert placeholders - set(bag(tables["dim_user"], "user_id", "member_kind"))
     assert {row.merge_action for row in merged} == {"inserted", "updated", "kept"}
     first_keys = set(first["user_key"].to_pylist())
     for row in merged:
         assert row.previous_key == (row.user_key if row.user_key in first_keys else None)
 
-    replayed = merge_user_versions(spark, feeds_dir, tmp_path)
-    assert set(bag(replayed, "merge_action")) == {("kept",)}
-    assert_rows(dimension.table.read(), stored)
+    files = files_below(folder)
+    assert set(bag(merge_user_versions(spark, feeds_dir, folder), "merge_action")) == {("kept",)}
+    assert files_below(folder) == files
+
+
+def test_an_incremental_refresh_ends_where_a_full_one_would(spark, feeds_dir, earlier_star):
+    folder = shutil.copytree(earlier_star / "star", earlier_star / "refreshed")
+    before = stored_tables(spark, folder)
+    refresh_incrementally(spark, feeds_dir, folder, earlier_star / "arrived")
+    after = stored_tables(spark, folder)
+    for table, specification in SPECIFICATIONS.items():
+        assert_rows(after[table], specified(feeds_dir, specification))
+        assert len(bag(after[table], key_column(table))) == after[table].num_rows
+    assert_facts_point_at_their_members(after)
+    for table, identity in [("dim_user", "row_no"), ("dim_product", "product_name")]:
+        key, member_id = after[table].column_names[:2]
+        old, new = ({r[1:]: r[0] for r in bag(t[table], key, member_id, identity)} for t in (before, after))
+        assert all(new[member] == old[member] for member in old.keys() & new.keys())
+    for fact in ("fact_line_item", "fact_orders"):
+        old, new = (bag(tables[fact], *after[fact].column_names[1:]) for tables in (before, after))
+        changed = {row[0] for row in (old - new) + (new - old)}
+        untouched = {row for row in bag(before[fact]) if row[1] not in changed}
+        assert untouched and untouched <= set(bag(after[fact]))
+
+    files = files_below(folder)
+    refresh_incrementally(spark, feeds_dir, folder, earlier_star / "arrived")
+    assert files_below(folder) == files
+
+
+def test_a_late_assignment_file_takes_its_place_by_name(spark, tmp_path):
+    assignments = AssignmentTable(spark, str(tmp_path / "table"))
+    for file, merchant in [("b", "M2"), ("c", "M2"), ("a", "M1"), ("a", "M1")]:
+        deliver(tmp_path / file, "raw_order_merchants", [(file, 0, "o", merchant, "S")])
+        assignments.apply(RawFeeds(spark, tmp_path / file).raw("order_merchants"))
+    assert_rows(assignments.complete(), [("o", "M2", "S", "a", "c", 1)])
 
 
 def test_assignments_ignore_how_files_are_grouped_and_replays(spark, feeds_dir, tmp_path):
@@ -75,28 +154,24 @@ def test_a_reload_rewrites_only_the_months_that_gain_lines(spark, feeds_dir, tmp
     earlier = RawFeeds(spark, feeds_dir).where("orders", F.col("source_file") < first_new_file)
     warehouse = Warehouse(spark, tmp_path)
     warehouse.load_through("fact_campaigns", earlier)
-    line_fact = Path(warehouse.path("fact_line_item"))
-    files_before = set(files_below(line_fact).items())
+    folders_before = set(warehouse.folders("fact_line_item"))
+    files_before = files_below(tmp_path).items()
     users_before = set(bag(warehouse.read("dim_user")))
 
     months = reload_fact_months(spark, feeds_dir, tmp_path, first_new_file).collect()
+    warehouse = Warehouse(spark, tmp_path)
+    new_folders = set(warehouse.folders("fact_line_item")) - folders_before
     assert {month.was_rewritten for month in months} == {True, False}
     for month in months:
-        files = set(files_below(line_fact / f"month_key={month.month_key}").items())
-        has_grown = month.rows_after > month.rows_before
-        assert month.was_rewritten == has_grown == (not files <= files_before)
+        is_new = any(folder.endswith(f"month_key={month.month_key}") for folder in new_folders)
+        assert month.was_rewritten == (month.rows_after > month.rows_before) == is_new
+    assert files_before <= files_below(tmp_path).items()
     assert users_before < set(bag(warehouse.read("dim_user")))
-    for table, specification in [
-        ("dim_user", "user_members"),
-        ("dim_product", "product_members"),
-        ("fact_line_item", "line_facts"),
-        ("fact_orders", "order_facts"),
-        ("fact_campaigns", "campaign_facts"),
-    ]:
+    for table, specification in SPECIFICATIONS.items():
         stored = warehouse.read(table).toArrow()
         assert_rows(stored, specified(feeds_dir, specification))
         assert len(bag(stored, stored.column_names[0])) == stored.num_rows
 
-    files_after = files_below(line_fact), files_below(warehouse.path("dim_user"))
+    files_after = files_below(tmp_path)
     reload_fact_months(spark, feeds_dir, tmp_path, first_new_file)
-    assert (files_below(line_fact), files_below(warehouse.path("dim_user"))) == files_after
+    assert files_below(tmp_path) == files_after

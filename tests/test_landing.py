@@ -5,19 +5,32 @@ import html
 import io
 import json
 import os
+import re
 from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from starloom.landing.cells import html_first_table_cells, json_table_cells, scan_order_csv_files
-from starloom.landing.convert import convert_department_files, convert_landing_files
+from starloom.landing.convert import (
+    convert_department_files,
+    convert_landing_files,
+    csv_files,
+    deliveries,
+    mark_up_to_date,
+    without_up_to_date,
+)
 from starloom.landing.ingest import (
     import_department_files,
     import_landing_files,
     ingest_mixed_format_orders,
 )
+from starloom.plans.departments import warehouse_from_department_files
+from starloom.sources.formats import PIECE_ROWS
 from starloom.sources.raw import read_raw
+from starloom.streaming.landing import stream_landing_files
 from tests.support import assert_rows, bag, deliver, files_below, read_raw_table, sample_dir
 
 OLD, NEW = datetime(2023, 1, 1), datetime(2023, 1, 2)
@@ -90,7 +103,7 @@ def test_json_cells_keep_numbers_as_written(spark, tmp_path):
 
 
 def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
-    content = b',user_id,order_id\r\n0, u ,"a,""b""\nc"\r\n\r\n1,short\r\n2,,o\r\n'
+    content = b',user_id,order_id\r\n0, u ,"a,""b""\nc"\r\n\r\n1,short\r\n2,,o\r\n3,u\r1,p'
     ignored = ["x/order_data_1.CSV", "order_data_x/1.csv", "my_order_data_1.csv"]
     files = [(path, OLD, content) for path in ["x/order_data_1.csv", *ignored]]
     deliver(tmp_path, "landing_files", [*files, ("order_data_2.csv", OLD, content + b"\xff")])
@@ -98,6 +111,7 @@ def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
         (0, 'a,"b"\nc', " u ", None, None, False),
         (1, None, None, None, None, True),
         (2, "o", None, None, None, False),
+        (3, "p", "u\r1", None, None, False),
     ]
     assert_rows(scan_order_csv_files(spark, tmp_path), [(files[0][0], *row) for row in expected])
 
@@ -130,6 +144,27 @@ def test_conversion_skips_up_to_date_files_and_survives_broken_ones(spark, tmp_p
     assert (converted / "a/b/new.csv").read_bytes() == order_file("x.csv", "1")[2]
 
 
+@pytest.mark.parametrize("convert", [convert_landing_files, stream_landing_files])
+def test_a_path_that_cannot_be_written_fails_alone(convert, spark, tmp_path):
+    paths = ["good.html", "n" * 300 + ".html", "x.html", "x.csv/y.html"]
+    deliver(tmp_path, "landing_files", [order_file(path, "1") for path in paths])
+    status = dict(convert(spark, str(tmp_path), tmp_path / "out")["file_path", "status"].collect())
+    assert [status[path] for path in paths[:2]] == ["converted", "failed"]
+    assert sorted(status[path] for path in paths[2:]) == ["converted", "failed"]
+    assert len(files_below(tmp_path / "out/converted")) == 2
+
+
+def test_up_to_date_files_are_dropped_before_their_bytes_are_shuffled(any_spark, tmp_path, capsys):
+    names = [("old.json", OLD), ("old.csv", OLD), ("new.json", NEW)]
+    deliver(tmp_path, "landing_files", [order_file(path, "1", time) for path, time in names])
+    files = read_raw(any_spark, tmp_path, "landing_files")
+    due = without_up_to_date(deliveries(files), mark_up_to_date(deliveries(files), csv_files(files)))
+    assert_rows(due.select("file_path"), [("new.json",)])
+    due.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan or re.search(r"modified_at#\d+ >= Subquery", plan)
+
+
 def test_a_later_conversion_rewrites_only_files_that_changed(spark, tmp_path):
     landing, converted = tmp_path / "Sales Department", tmp_path / "out/converted"
     write_files(landing, {name: as_json(["a"], [["1"]]) for name in ("x/1.json", "2.json")})
@@ -220,3 +255,75 @@ def test_feeds_survive_a_round_trip_through_department_files(spark, tmp_path):
     users = read_raw(spark, tmp_path / "raw", "raw_user_files").where("row_no = 1")
     expected = [("user_data.csv", "U2", None), ("user_job.csv", None, "Pilot")]
     assert_rows(users.select("source_file", "user_id", "job_title"), expected)
+
+
+def test_the_size_of_a_file_changes_nothing_about_its_import(spark, tmp_path):
+    rows = [[f"o{number}", "é\ru", "3days", "2022-03-01"] for number in range(PIECE_ROWS + 7)]
+    typed = io.BytesIO()
+    columns = [[1e21, 0.1] * 9, [b"\xff", None] * 9, [[1], []] * 9, [OLD, NEW] * 9]
+    pq.write_table(pa.table(columns, names=HEADER), typed, row_group_size=4)
+    contents = {
+        "order_data_long.csv": b"\xef\xbb\xbf\n" + as_csv(HEADER, rows),
+        "order_data_quoted.csv": as_csv(HEADER, [["a\nb,c\n" * 99, "u", "1", "x"]] * 9),
+        "order_data_typed.parquet": typed.getvalue(),
+        "order_data_page.html": as_html(HEADER, rows[:99]),
+        "order_data_invalid.csv": as_csv(HEADER, rows) + b"o\xff2,u,1,x\n",
+        "order_data_cut.parquet": as_parquet(HEADER, rows[:999])[:-9],
+    }
+    write_files(tmp_path / "in", contents)
+    results = []
+    for large_bytes in (1000, 10**9):
+        raw = tmp_path / f"raw-{large_bytes}"
+        import_department_files(spark, tmp_path / "in", raw, large_bytes)
+        broken = bag(pq.read_table(raw / "broken_files"))
+        results.append((bag(read_raw_table(raw, "raw_orders")), broken))
+    assert results[0] == results[1]
+    assert sorted(path for path, _ in broken) == ["order_data_cut.parquet", "order_data_invalid.csv"]
+    assert len(results[0][0]) == len(rows) + 9 + 18 + 99
+    assert ("order_data_long.csv", len(rows) - 1, *rows[-1]) in results[0][0]
+
+
+def test_department_files_become_facts_in_one_run(spark, tmp_path):
+    day, since = "2022-03-01", "2020-01-01"
+    tables = {
+        "ops/order_data_1.html": (HEADER, [["a", "U1", "3days", day], ["b", "U9", "5 days", day]]),
+        "ops/line_item_data_products1.parquet": (
+            ["order_id", "product_id", "product_name"],
+            [["a", "P2", "Saw"], ["a", "P1", "Pin"], ["b", "P1", "Pin"]],
+        ),
+        "ops/line_item_data_prices1.csv": (
+            ["order_id", "price", "quantity"],
+            [["a", "1.50", "4pcs"], ["a", "20.00", "2px"], ["b", "1.25", "1"], ["b", "9", "1"]],
+        ),
+        "ops/order_delays.json": (["order_id", "delay in days"], [["b", "2"]]),
+        "ent/order_with_merchant_data1.csv": (
+            ["order_id", "merchant_id", "staff_id"],
+            [["a", "M1", "STAFF00001"]],
+        ),
+        "ent/merchant_data.html": (["merchant_id", "name", "creation_date"], [["M1", "Mart", since]]),
+        "ent/staff_data.json": (
+            ["staff_id", "name", "job_level", "creation_date"],
+            [["STAFF1", "Sam", "entry", since]],
+        ),
+        "mkt/transactional_campaign_data.csv": (
+            ["transaction_date", "campaign_id", "order_id", "availed"],
+            [[day, "C1", "a", "1"]],
+        ),
+        "biz/product_list.csv": (
+            ["product_id", "product_name", "product_type", "price"],
+            [["P1", "Pin", "tools", "1.50"]],
+        ),
+        "crm/user_data.json": (["user_id", "name", "creation_date"], [["U1", "Uli", since]]),
+    }
+    contents = {path: ENCODERS[path.split(".")[1]](*table) for path, table in tables.items()}
+    write_files(tmp_path / "in", contents)
+    with pytest.raises(FileNotFoundError, match="raw_campaign_lines"):
+        warehouse_from_department_files(spark, tmp_path / "in", tmp_path / "out")
+
+    campaigns = b"\tid\tname\tdescription\tdiscount\n0\tC1\tSpring\tSale\t10%\n"
+    write_files(tmp_path / "in", {"mkt/campaign_data.csv": campaigns, "ops/order_data_2.json": b"[{"})
+    orders = warehouse_from_department_files(spark, tmp_path / "in", tmp_path / "out")
+    first = ("a", "U1", 1, "M1", 1, "STAFF00001", 1, 20220301, Decimal("46.00"), 3, None)
+    second = ("b", "U9", 1, "UNKNOWN", 0, "UNKNOWN", 0, 20220301, Decimal("1.25"), 5, 2)
+    assert_rows(orders, [(*first, "C1", 1, 10, Decimal("4.60")), (*second, "N/A", 0, None, 0)])
+    assert_rows(pq.read_table(tmp_path / "out/raw/broken_files").select([0]), [("ops/order_data_2.json",)])

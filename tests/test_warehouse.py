@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from starloom.catalog import JOBS
 from starloom.cleaning.feeds import FEEDS, RawFeeds
+from starloom.plans.drill import FailingWarehouse, RunStopped
 from starloom.plans.journal import Journal, StageRecord
 from starloom.plans.refresh import Refresh, warehouse_full_refresh
 from starloom.plans.staging import Staging
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.ad_hoc import query_warehouse
-from starloom.sources.tables import write_by_month
+from starloom.sources.tables import by_month, write_months
 from tests.support import assert_rows, bag, deliver, files_below, run_ahead, specified
 
 STAR_REPORTS = [
@@ -83,12 +84,60 @@ def test_broken_constraints_are_counted(spark, own_warehouse):
     lost = own_warehouse.read("fact_orders").where("staff_key = 0").count()
     kept = staff.where("staff_key > 0")
     own_warehouse.replace("dim_staff", kept.union(kept.limit(1)))
+    own_warehouse.commit()
     checks = JOBS["star_constraint_check"](spark, own_warehouse.output_dir).collect()
     violations = {(row.table_name, row.column_name): row.violations for row in checks}
     assert violations["fact_orders", "staff_key"] == lost > 0
     assert violations["dim_staff", "staff_key"] == 1
 
 
+def test_stored_staging_tables_are_checked(spark, own_warehouse):
+    def violations():
+        checks = JOBS["staging_constraint_check"](spark, own_warehouse.output_dir)
+        return checks.where("table_name = 'order_with_merchant_clean'").first().violations
+
+    assert violations() == 0
+    twice = spark.sql("VALUES ('o', 'M', 'S'), ('o', 'N', 'S') t(order_id, merchant_id, staff_id)")
+    Staging(spark, own_warehouse.output_dir).load("order_merchants", twice)
+    assert violations() == 1
+
+
+@pytest.mark.parametrize("table", ["dim_staff", "fact_orders"])
+def test_a_write_that_dies_midway_leaves_the_old_table(spark, own_warehouse, table):
+    before = own_warehouse.read(table).toArrow()
+    failing = FailingWarehouse(spark, own_warehouse.output_dir, table)
+    with pytest.raises(RunStopped):
+        failing.replace(table, own_warehouse.read(table), "dying")
+    unfinished = Path(failing.path(table), "load=dying")
+    assert unfinished.exists() and not (unfinished / "_SUCCESS").exists()
+    assert_rows(Warehouse(spark, own_warehouse.output_dir).read(table), before)
+
+
+def test_readers_see_nothing_of_a_load_before_its_commit(spark, own_warehouse, tmp_path):
+    fresh, rival = (Warehouse(spark, tmp_path / "fresh") for _ in range(2))
+    fresh.replace("fact_line_item", own_warehouse.read("fact_line_item"))
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        JOBS["revenue_calendar_rollup"](spark, fresh.output_dir)
+    fresh.commit()
+    assert Warehouse(spark, fresh.output_dir).has("fact_line_item")
+    rival.replace("dim_staff", own_warehouse.read("dim_staff"))
+    with pytest.raises(FileExistsError, match="has changed"):
+        rival.commit()
+
+
+def test_jobs_need_only_their_own_feeds_and_miss_those(spark, feeds_dir, tmp_path):
+    def feeds_without(name, *tables):
+        ignored = shutil.ignore_patterns(*(f"{table}.parquet" for table in tables))
+        return shutil.copytree(feeds_dir, tmp_path / name, ignore=ignored)
+
+    for_lines = feeds_without("lines", "raw_campaign_lines", "raw_order_delays", "landing_files")
+    assert_rows(JOBS["load_fact_line_item"](spark, for_lines), specified(feeds_dir, "line_facts"))
+    no_offers = feeds_without("offers", "raw_order_campaigns")
+    assert set(bag(JOBS["build_line_item_source"](spark, no_offers), "campaign_id")) == {(None,)}
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        JOBS["clean_order_campaigns"](spark, no_offers)
+
+
 def test_resuming_a_finished_refresh_changes_nothing(spark, feeds_dir, own_warehouse):
     before = files_below(own_warehouse.output_dir)
     Refresh(RawFeeds(spark, feeds_dir), own_warehouse).run(resume=True)
@@ -111,7 +160,7 @@ def test_no_stage_starts_after_one_that_it_needs_has_failed(spark, tmp_path):
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         warehouse_full_refresh(spark, tmp_path, tmp_path / "out")
     finished = Journal(spark, str(tmp_path / "out")).finished()
-    assert set(finished) == {"convert", "clean_orders", "clean_order_campaigns"}
+    assert set(finished) == {"convert", "clean_orders"}
     assert not (tmp_path / "out/staging").exists()
 
 
@@ -144,7 +193,8 @@ def test_a_retried_task_doubles_neither_rows_nor_counts_nor_keys(spark, tmp_path
             raise OSError("a fault made up for the test")
 
     rows = spark.range(0, 300, 1, 3).selectExpr("id", "int(20220101 + id % 3 * 100) AS date_key")
-    written = write_by_month(rows.mapInArrow(fail_once, rows.schema), str(tmp_path / "t"), "key")
+    monthly = by_month(rows.mapInArrow(fail_once, rows.schema), "key")
+    written = write_months(monthly, str(tmp_path / "t"))
     stored = written.rows.toArrow()
     assert written.row_count == stored.num_rows == len(bag(stored, "key")) == 300
 
