@@ -5,21 +5,21 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from starloom.catalog import AREAS, JOBS, Job, summary
+from starloom.catalog import AREAS, Job, summary
 from starloom.session import build_session
 
 # How the text of an option becomes a value, by the annotation of its parameter.
 _PARSERS = {"str": str, "str | None": str, "int": int, "float": float, "date": date.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, areas: Mapping[str, list[Job]] = AREAS) -> None:
     """Run the job that the arguments name in a session of its own."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, areas)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
@@ -27,17 +27,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(
+    argv: Sequence[str] | None = None, areas: Mapping[str, list[Job]] = AREAS
+) -> argparse.Namespace:
     """Read a command line; a wrong one ends the program with a usage message."""
     parser = argparse.ArgumentParser(
         prog="starloom",
-        description="Build, check and query a retail star-schema warehouse.",
-        epilog=_job_listing(),
+        description="Run a Spark job on the tables of a folder.",
+        epilog=_job_listing(areas),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job))
+    for job in (job for jobs in areas.values() for job in jobs):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job))
+        command.set_defaults(function=job)
         _add_job_options(command, job)
         command.add_argument("--result", help="a new folder to store the result in, as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -49,7 +52,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job, and store its result or print the first rows."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     result = job(spark, **{p.name: getattr(arguments, p.name) for p in _parameters(job)})
     if arguments.result:
         result.write.parquet(arguments.result)
@@ -78,8 +81,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=parse, default=option.default, help=note)
 
 
-def _job_listing() -> str:
+def _job_listing(areas: Mapping[str, list[Job]]) -> str:
     return "\n\n".join(
         "\n".join([f"{area}:", *(f"  {job.__name__:34}{summary(job)}" for job in jobs)])
-        for area, jobs in AREAS.items()
+        for area, jobs in areas.items()
     )

@@ -66,7 +66,8 @@ def apply_deliveries(warehouse: Warehouse, feeds: CleanFeeds, arrived: RawFeeds)
     revise_orders(warehouse, "fact_line_item", orders, lines)
     roll_up_again(warehouse, feeds, orders)
     warehouse.commit()
-    return salted_join(orders_by_member(warehouse), amounts, "order_id", "left", feeds.hot("orders"))
+    revised = orders_by_member(warehouse)
+    return salted_join(revised, amounts, "order_id", "left", feeds.hot("orders"))
 
 
 def _merge_history(

@@ -90,7 +90,8 @@ def convert_deliveries(files: DataFrame, output_dir: str) -> Written:
     sources = deliveries(files)
     listed = mark_up_to_date(sources, csv_files(files).unionByName(earlier))
     skipped = listed.where("is_up_to_date").withColumn("status", F.lit("skipped"))
-    outcomes = union_all([write_csv_files(without_up_to_date(sources, listed), output_dir), skipped])
+    due = without_up_to_date(sources, listed)
+    outcomes = union_all([write_csv_files(due, output_dir), skipped])
     failed = F.expr("status = 'failed'")
     return conversions.append(outcomes, conversions.next_batch(), is_issue=failed)
 

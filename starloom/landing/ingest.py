@@ -78,10 +78,12 @@ def ingest_mixed_format_orders(
     return write_cleaned(orders, "delivered_orders", folder).rows
 
 
-def import_files(files: DataFrame, output_dir: str, require_all: bool = False) -> dict[str, Written]:
+def import_files(
+    files: DataFrame, output_dir: str, require_all: bool = False
+) -> dict[str, Written]:
     """Replace each raw table for which there are readable files, and return what was written.
 
-    With `require_all`, a table without any file is an error, and one with only broken files is empty.
+    With `require_all`, a table without any file is an error; one with only broken files is empty.
     """
     table_of_file = F.coalesce(*(F.when(is_named("csv_path", n), t) for t, n in FILE_NAMES.items()))
     names = "|".join(FILE_NAMES.values())

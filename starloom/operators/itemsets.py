@@ -92,10 +92,11 @@ class _WholeBaskets:
 
     @staticmethod
     def _extended(rests: DataFrame) -> DataFrame:
+        behind = F.expr("slice(rest, place + 2, size(rest)) AS rest")
         return (
             rests.selectExpr("*", "posexplode(rest) AS (place, item)")
             .where("place + 1 < size(rest)")
-            .select(_longer_prefix(), F.expr("slice(rest, place + 2, size(rest)) AS rest"), "baskets")
+            .select(_longer_prefix(), behind, "baskets")
         )
 
 
@@ -145,9 +146,9 @@ def _count_next(
         counts = stage(counts)
         of_prefixes = prefixes.selectExpr("items AS prefix", "probed_in AS with_prefix")
         of_items = singles.selectExpr("item", "probed_in AS with_item")
-        counts = salted_join(
-            _join_on_prefix(counts, of_prefixes), of_items, "item", hot_left=hot_keys(counts, "item")
-        ).withColumn("probed_in", F.expr("with_prefix & with_item"))
+        with_prefix = _join_on_prefix(counts, of_prefixes)
+        with_both = salted_join(with_prefix, of_items, "item", hot_left=hot_keys(counts, "item"))
+        counts = with_both.withColumn("probed_in", F.expr("with_prefix & with_item"))
     return counts.selectExpr(
         "array_append(prefix, item) AS items",
         "basket_count + bit_count(probed_in) AS basket_count",

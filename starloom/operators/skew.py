@@ -75,16 +75,16 @@ def hot_keys(rows: DataFrame, key: str, prepare: _Step = lambda sample: sample)
     return HotKeys(lambda: _search_sample(rows, key, prepare))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, once unpacked, are within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, more_bytes: int = 0) -> bool:
+    """Whether the rows, unpacked and with `more_bytes`, are within Spark's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) * _COMPRESSION_RATIO <= threshold
+    return estimated_bytes(rows) * _COMPRESSION_RATIO + more_bytes <= threshold
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out in small portions over all cores, for a step that is costly per byte."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    portions = min(_estimated_bytes(rows) // _PORTION_BYTES, _shuffle_partitions(rows))
+    portions = min(estimated_bytes(rows) // _PORTION_BYTES, _shuffle_partitions(rows))
     return rows.repartition(max(cores, portions), *key)
 
 
@@ -140,7 +140,7 @@ def with_salt(
 
 def _search_sample(rows: DataFrame, key: str, prepare: _Step) -> list:
     settings = rows.sparkSession.conf
-    if _estimated_bytes(rows) <= int(settings.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))):
+    if estimated_bytes(rows) <= int(settings.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))):
         return []
     fixed_rows = settings.get(HOT_ROWS_SETTING, None)
     hot_rows = int(fixed_rows or MIN_HOT_ROWS)
@@ -159,6 +159,6 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which it takes from the sizes of the files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

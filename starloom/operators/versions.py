@@ -80,20 +80,23 @@ def lookup_version(
     member and those of `hot` members, which are looked up unless given, are salted.
     """
     hot = NULL_KEY | (hot_keys(events, member) if hot is None else hot)
-    # Stored, they are computed only once, and their size is known rather than guessed.
-    intervals = stage(_intervals(history, member, columns))
-    long_histories = stage(_long_histories(intervals, member))
-    dated = events.withColumn("_day", day)
-    if long_histories.isEmpty():
-        pieces = intervals.withColumn("_piece", F.lit(0))
-        dated = dated.withColumn("_period", F.lit(0))
-    else:
+    intervals = _intervals(history, member, columns)
+    if not fits_broadcast(intervals):
+        # Stored, they are computed only once, and their size is known rather than guessed.
+        intervals = stage(intervals)
+    long_histories = _long_histories(intervals, member)
+    copied_bytes = long_histories.agg(F.zeroifnull(F.sum("_copied_bytes"))).first()[0]
+    is_small = fits_broadcast(intervals, copied_bytes)
+
+    pieces = intervals.withColumn("_piece", F.lit(0))
+    dated = events.withColumns({"_day": day, "_period": F.lit(0)})
+    if copied_bytes:
+        long_histories = long_histories if is_small else stage(long_histories)
+        months = F.explode(F.sequence(_period("_from"), _period("_to"))).alias("_piece")
         pieces = salted_join(intervals, long_histories, member, "left", NO_HOT_KEYS)
-        months = F.explode(F.sequence(_period("_from"), _period("_to")))
-        pieces = stage(pieces.select(*intervals.columns, months.alias("_piece")), plain=True)
+        pieces = pieces.select(*intervals.columns, months)
         dated = salted_join(dated, long_histories, member, "left", hot)
         dated = dated.withColumn("_period", _period("_day"))
-    is_small = fits_broadcast(pieces)
     pieces = pieces.withColumnRenamed(member, "_member")
     in_force = f"{member} = _member AND _period = _piece AND _day >= _from AND _day <= _to"
     if is_small:
@@ -130,11 +133,17 @@ def _intervals(history: DataFrame, member: str, columns: Mapping[str, str]) -> D
 
 
 def _long_histories(intervals: DataFrame, member: str) -> DataFrame:
-    """The members with many versions, and the days on which their first and last one start."""
+    """The members with many versions, and the days on which their first and last one start.
+
+    Every month between those days adds a copy of some version, which `_copied_bytes` bounds.
+    """
+    months = month_index(F.max("_start")) - month_index(F.min("_start")) + 1
+    widest = F.max(F.octet_length(F.to_json(F.struct(*intervals.columns)))).cast("long")
     histories = intervals.groupBy(member).agg(
         F.expr("count(*) AS _versions"),
         F.expr("min(_start) AS _first_start"),
         F.expr("max(_start) AS _last_start"),
+        (months * widest).alias("_copied_bytes"),
     )
     return histories.where(f"_versions > {_SHORT_HISTORY}")
 

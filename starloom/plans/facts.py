@@ -88,7 +88,8 @@ def line_fact(
 def point_at(rows: DataFrame, dimension: DataFrame, member: str, hot: HotKeys) -> DataFrame:
     """Like `resolve_member` in a stored dimension, adding the version's key; 0 if it is unknown."""
     key = f"{member}_key"
-    return resolve_member(rows, dimension, member, {key: key}, hot).withColumn(key, F.zeroifnull(key))
+    resolved = resolve_member(rows, dimension, member, {key: key}, hot)
+    return resolved.withColumn(key, F.zeroifnull(key))
 
 
 def count_repeats(feeds: CleanFeeds, feed: str, columns: Sequence[str]) -> DataFrame:

@@ -112,7 +112,8 @@ UNIQUE_KEYS = {
 }
 
 # The instant of creation orders the versions of one day, which a later merge needs to know.
-_VALIDITY = "effective_from date, effective_to date, is_current boolean, creation_date timestamp_ntz"
+_VALIDITY = """effective_from date, effective_to date, is_current boolean,
+    creation_date timestamp_ntz"""
 _CONTACT = "street string, state string, city string, country string, contact_number string"
 _MEMBERS = """user_key bigint, user_id string, user_version int,
     merchant_key bigint, merchant_id string, merchant_version int,

@@ -56,7 +56,7 @@ class Star(Protocol):
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:
-    """The last complete star stored in `folder` or, failing that, the one its raw feeds would give."""
+    """The last complete star in `folder` or, failing that, the one its raw feeds would give."""
     warehouse = Warehouse(spark, folder)
     if warehouse.has("fact_line_item"):
         return StoredStar(warehouse)

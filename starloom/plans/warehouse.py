@@ -58,8 +58,8 @@ class Warehouse:
         schema = DIMENSIONS.get(table) or f"{key_column(table)} long, {FACTS[table]}, {MONTH} int"
         if not self.folders(table):
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(f"{schema}, load string").option("basePath", self.path(table))
-        return reader.parquet(*self.folders(table)).drop("load")
+        reader = self.spark.read.schema(f"{schema}, load string")
+        return reader.load(self.folders(table), "parquet", basePath=self.path(table)).drop("load")
 
     def commit(self) -> None:
         """Show all writes to later readers at once. This fails if another writer came between."""
@@ -96,7 +96,8 @@ class Warehouse:
     def append(self, dimension: str, members: DataFrame) -> None:
         """Add members to a dimension; the attributes that they lack are null."""
         complete = union_all([self.read(dimension).limit(0), members])
-        self._add_load(dimension, conform(complete, DIMENSIONS[dimension]), self._folders[dimension])
+        declared = conform(complete, DIMENSIONS[dimension])
+        self._add_load(dimension, declared, kept=self._folders[dimension])
 
     def adopt(self, table: str, load: str) -> None:
         """Take as a table's contents a load that an earlier run finished but didn't commit."""

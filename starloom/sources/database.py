@@ -55,8 +55,8 @@ class Database:
                     f"DELETE FROM {load.table}",
                     f"""INSERT INTO {load.table} ({_quoted(columns)})
                         SELECT {_as_loaded(columns)} FROM {filled} own WHERE NOT EXISTS (
-                            SELECT 1 FROM {filled} twin WHERE twin."row_identity" = own."row_identity"
-                            AND twin."sent_at" < own."sent_at")""",
+                            SELECT 1 FROM {filled} twin WHERE twin."sent_at" < own."sent_at"
+                            AND twin."row_identity" = own."row_identity")""",
                 ]
             self._run(spark, *statements)
 

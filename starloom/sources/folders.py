@@ -31,9 +31,6 @@ def delivered_files(
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     ]
     is_large, parts = F.col("length") > large_bytes, F.ceil(F.col("length") / large_bytes)
-    return union_all(
-        [
-            files.where(~is_large).select(*listing, F.col("content").alias("file_bytes")),
-            files.where(is_large).select(*listing, location.alias("location"), parts.alias("parts")),
-        ]
-    )
+    small = files.where(~is_large).select(*listing, F.col("content").alias("file_bytes"))
+    large = files.where(is_large).select(*listing, location.alias("location"), parts.alias("parts"))
+    return union_all([small, large])

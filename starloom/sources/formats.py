@@ -108,7 +108,7 @@ def convert_to_csv(
     """
     if ".." in csv_path.split("/") or "\0" in csv_path:
         return None, "the path names no file in the output folder"
-    file_system, root = _locate(folder)
+    file_system, root = locate(folder)
     path, draft, row_count = f"{root}/{csv_path}", f"{root}/.{uuid.uuid4().hex}.draft", 0
     file_system.create_dir(root)
     with io.TextIOWrapper(file_system.open_output_stream(draft), "utf-8", newline="") as text:
@@ -129,7 +129,8 @@ def convert_to_csv(
     return None, error
 
 
-def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system through which a task reaches a location of Spark's, and the path in it."""
     # Arrow spells these two of Hadoop's schemes differently.
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location.removeprefix("file:")))
 
@@ -138,7 +139,7 @@ class _StoredFile(io.RawIOBase):
     """Reads a stored file, and keeps the storage's faults apart from those of a decoder."""
 
     def __init__(self, location: str):
-        file_system, path = _locate(location)
+        file_system, path = locate(location)
         self._file = file_system.open_input_file(path)
 
     def readable(self) -> bool:

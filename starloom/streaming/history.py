@@ -31,7 +31,7 @@ def run_with_history(
     join without a watermark. The other side has one request per key and batch.
 
     The rows of hot keys are dealt over salts, and their requests go to every salt. These are the
-    keys of `backlog_hot` at the first start, and from each restart on those that batches have found.
+    keys of `backlog_hot` at the first start, and after a restart also those that batches found.
     """
     known = _KnownHotKeys(stream, f"{folder}/hot_keys", backlog_hot)
     is_hot, now = HotKeys(lambda: known.values).include(key), F.current_timestamp()
@@ -45,9 +45,10 @@ def run_with_history(
     keys = stream.select(key).mapInArrow(distinct_keys, f"{key} string")
     salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
     requests = keys.withColumn("asked", now).dropDuplicates().withColumn("salt", F.explode(salts))
-    answers = rows.join(requests, [key, "salt"]).select(
-        *stream.columns, (F.col("arrived") == now).alias("is_new"), (F.col("asked") == now).alias("due")
-    )
+    # A stored request also meets later rows. These answers are dropped only in the batch, because
+    # a filter in the stream would be pushed below the join, where every request is still new.
+    marks = {"is_new": F.col("arrived") == now, "due": F.col("asked") == now}
+    answers = rows.join(requests, [key, "salt"]).withColumns(marks).select(*stream.columns, *marks)
 
     def store_history(batch: DataFrame, number: int) -> None:
         history = stage(batch.where("due").drop("due"))

@@ -106,8 +106,8 @@ def test_an_incremental_refresh_ends_where_a_full_one_would(spark, feeds_dir, ea
         assert len(bag(after[table], key_column(table))) == after[table].num_rows
     assert_facts_point_at_their_members(after)
     for table, identity in [("dim_user", "row_no"), ("dim_product", "product_name")]:
-        key, member_id = after[table].column_names[:2]
-        old, new = ({r[1:]: r[0] for r in bag(t[table], key, member_id, identity)} for t in (before, after))
+        columns = [*after[table].column_names[:2], identity]
+        old, new = ({row[1:]: row[0] for row in bag(t[table], *columns)} for t in (before, after))
         assert all(new[member] == old[member] for member in old.keys() & new.keys())
     for fact in ("fact_line_item", "fact_orders"):
         old, new = (bag(tables[fact], *after[fact].column_names[1:]) for tables in (before, after))

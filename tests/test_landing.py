@@ -158,7 +158,8 @@ def test_up_to_date_files_are_dropped_before_their_bytes_are_shuffled(any_spark,
     names = [("old.json", OLD), ("old.csv", OLD), ("new.json", NEW)]
     deliver(tmp_path, "landing_files", [order_file(path, "1", time) for path, time in names])
     files = read_raw(any_spark, tmp_path, "landing_files")
-    due = without_up_to_date(deliveries(files), mark_up_to_date(deliveries(files), csv_files(files)))
+    sources = deliveries(files)
+    due = without_up_to_date(sources, mark_up_to_date(sources, csv_files(files)))
     assert_rows(due.select("file_path"), [("new.json",)])
     due.explain()
     plan = capsys.readouterr().out
@@ -278,7 +279,7 @@ def test_the_size_of_a_file_changes_nothing_about_its_import(spark, tmp_path):
         broken = bag(pq.read_table(raw / "broken_files"))
         results.append((bag(read_raw_table(raw, "raw_orders")), broken))
     assert results[0] == results[1]
-    assert sorted(path for path, _ in broken) == ["order_data_cut.parquet", "order_data_invalid.csv"]
+    assert {path for path, _ in broken} == {"order_data_cut.parquet", "order_data_invalid.csv"}
     assert len(results[0][0]) == len(rows) + 9 + 18 + 99
     assert ("order_data_long.csv", len(rows) - 1, *rows[-1]) in results[0][0]
 
@@ -300,7 +301,10 @@ def test_department_files_become_facts_in_one_run(spark, tmp_path):
             ["order_id", "merchant_id", "staff_id"],
             [["a", "M1", "STAFF00001"]],
         ),
-        "ent/merchant_data.html": (["merchant_id", "name", "creation_date"], [["M1", "Mart", since]]),
+        "ent/merchant_data.html": (
+            ["merchant_id", "name", "creation_date"],
+            [["M1", "Mart", since]],
+        ),
         "ent/staff_data.json": (
             ["staff_id", "name", "job_level", "creation_date"],
             [["STAFF1", "Sam", "entry", since]],
@@ -321,9 +325,10 @@ def test_department_files_become_facts_in_one_run(spark, tmp_path):
         warehouse_from_department_files(spark, tmp_path / "in", tmp_path / "out")
 
     campaigns = b"\tid\tname\tdescription\tdiscount\n0\tC1\tSpring\tSale\t10%\n"
-    write_files(tmp_path / "in", {"mkt/campaign_data.csv": campaigns, "ops/order_data_2.json": b"[{"})
+    cut_off = "ops/order_data_2.json"
+    write_files(tmp_path / "in", {"mkt/campaign_data.csv": campaigns, cut_off: b"[{"})
     orders = warehouse_from_department_files(spark, tmp_path / "in", tmp_path / "out")
     first = ("a", "U1", 1, "M1", 1, "STAFF00001", 1, 20220301, Decimal("46.00"), 3, None)
     second = ("b", "U9", 1, "UNKNOWN", 0, "UNKNOWN", 0, 20220301, Decimal("1.25"), 5, 2)
     assert_rows(orders, [(*first, "C1", 1, 10, Decimal("4.60")), (*second, "N/A", 0, None, 0)])
-    assert_rows(pq.read_table(tmp_path / "out/raw/broken_files").select([0]), [("ops/order_data_2.json",)])
+    assert_rows(pq.read_table(tmp_path / "out/raw/broken_files").select([0]), [(cut_off,)])

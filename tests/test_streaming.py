@@ -87,11 +87,12 @@ def test_a_batch_gets_the_history_of_its_own_keys_only(spark, tmp_path):
         deliver(tmp_path, "raw_order_delays", [(f"o-{number}", "1"), (f"o-{number + 1}", "2")])
         time.sleep(0.02)  # Files arrive in the order of their modification times.
     seen, stream = [], stream_raw(session, str(tmp_path), "raw_order_delays")
-    salted = HotKeys(lambda: ["o-3"])
-    run_with_history(stream, "order_id", str(tmp_path), salted, lambda rows, *_: seen.append(bag(rows)))
+    hot = HotKeys(lambda: ["o-3"])
+    run_with_history(stream, "order_id", tmp_path, hot, lambda rows, *_: seen.append(bag(rows)))
     assert len(seen) == 10
-    for n, rows in enumerate(seen[1:], 1):
-        assert rows == Counter([(f"o-{n}", "2", False), (f"o-{n}", "1", True), (f"o-{n + 1}", "2", True)])
+    for number, rows in enumerate(seen[1:], 1):
+        known, fresh = f"o-{number}", f"o-{number + 1}"
+        assert rows == Counter([(known, "2", False), (known, "1", True), (fresh, "2", True)])
 
 
 def test_a_backlog_resumes_at_the_batch_that_failed(spark, tmp_path):
