@@ -63,6 +63,14 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that it is never broadcast.
+
+    A trial on a small corpus then has the plan, and the cost per byte, of a run on a large one.
+    """
+    return rows.hint("merge")
+
+
 def bounded_parts(rows: DataFrame, size: Column, limit: int) -> list[DataFrame]:
     """Deal distinct rows into one or more parts, each checked to be small enough to broadcast.
 

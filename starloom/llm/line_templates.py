@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import ranges, run_starts, whole_groups
-from starloom.llm.frames import keyed, let, restore, settle
+from starloom.llm.frames import growing, keyed, let, restore, settle
 from starloom.operators.skew import HotKeys, hot_keys, salted_join
 
 VARIABLE = "<*>"
@@ -62,7 +62,7 @@ def drop_recurring_lines(
     if keep_first:
         lines = lines.where("key != first_key")
     numbers = F.sort_array(F.collect_list("line_no")).alias("dropped")
-    rows = rows.join(settle(lines.groupBy("key").agg(numbers)), "key", "left")
+    rows = rows.join(growing(settle(lines.groupBy("key").agg(numbers))), "key", "left")
 
     is_changed = F.isnotnull("dropped")
     rows = rows.withColumn("lines", F.when(is_changed, F.split("text", "\n")))
@@ -144,7 +144,7 @@ def _forms_of_busy_leaves(rows: DataFrame, lines: DataFrame, tree: TemplateTree)
     busy = settle(leaves.where(F.col("leaf_lines") >= tree.min_documents))
     wanted = F.collect_list(F.struct(*_FORM, "leaf_bytes", "place.line_no")).alias("wanted")
     requests = salted_join(forms, busy, "leaf").groupBy(F.col("place.key").alias("key")).agg(wanted)
-    texts = rows.select("key", "text").join(requests, "key")
+    texts = rows.select("key", "text").join(growing(requests), "key")
 
     def fetched(all_lines: Column) -> Column:
         return F.transform("wanted", lambda form: form.withField("line", all_lines[form.line_no]))
