@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from starloom.llm.batches import flat_bytes, run_starts
+from starloom.llm.batches import flat_bytes
 
 _BLANK_MARK = "▁"
 _UNKNOWN_SPELLING = " ⁇ "
@@ -53,10 +53,15 @@ class Vocabulary:
                 self.is_character[piece_id] = len(piece) == 1
         self.spellings = pa.array(spellings, pa.binary())
         self.byte_ids = np.array([byte_ids[byte] for byte in sorted(byte_ids)], np.int32)
-        self.splits_at_blanks = not any(b" " in piece.lstrip(b" ") for piece in pieces)
         lowest = self.scores[list(pieces.values())].min()
         self.scores[[self.unknown_id, *self.byte_ids]] = lowest - _UNKNOWN_PENALTY
 
+        # The pairs of bytes that can stand within a piece or a character; all paths part the rest.
+        self.may_join = np.zeros((256, 256), bool)
+        self.may_join[:, 0x80:0xC0] = True
+        for pair in {pair for piece in pieces for pair in itertools.pairwise(piece)}:
+            self.may_join[pair] = True
+
         # A node of the trie is numbered by the place of its branch, and the root is -1.
         prefixes = sorted({piece[:size] for piece in pieces for size in range(1, len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate([b"", *prefixes], -1)}
@@ -136,30 +141,44 @@ class Lattice:
         np.minimum.at(detours, self._ends[is_detour], self._losses[is_detour])
         return ids, self._forward[self._lasts], np.minimum.reduceat(detours, self._firsts)
 
-    def searcher(self) -> Callable[[int], Iterator[tuple[float, list[tuple[int, int]]]]]:
-        """A function that lists a text's paths, best first: their loss, and each start and id.
+    def searcher(self) -> Callable[[range], Iterator[tuple[float, list[list[int]]]]]:
+        """A function that lists the paths through a chain of texts, best first.
 
-        A* extends paths from the end backwards. The forward score is exactly the best that the rest
-        can add, so a partial path's priority is the loss it will end with, and no step is wasted.
+        A path comes as its loss against the best, and its ids in each text. A* extends paths from
+        the end backwards. The forward score is exactly the best that the rest can add, so a partial
+        path's priority is the loss it will end with, and no step is wasted.
         """
         by_end = self._ends.argsort(kind="stable")
-        incoming = self._ends[by_end].searchsorted(np.arange(len(self._forward) + 1)).data
-        starts, ids, losses = (each[by_end].data for each in (self._starts, self._ids, self._losses))
+        incoming = memoryview(self._ends[by_end].searchsorted(np.arange(len(self._forward) + 1)))
+        columns = self._starts, self._ids, self._losses
+        starts, ids, losses = (memoryview(column[by_end]) for column in columns)
+        depths = memoryview(self._depths)
 
-        def search(text: int) -> Iterator[tuple[float, list[tuple[int, int]]]]:
-            first, arrivals = int(self._firsts[text]), itertools.count()
+        def search(chain: range) -> Iterator[tuple[float, list[list[int]]]]:
             # Among equal losses the path nearest to its goal goes first, so ties don't fan out.
-            queue = [(0.0, int(self._lasts[text]), 0, None)]
+            queue = [(0.0, int(self._lasts[last]), 0, None) for last in chain[-1:]]
+            arrivals = itertools.count()
             while queue:
                 loss, node, _, tail = heapq.heappop(queue)
-                for edge in range(incoming[node], incoming[node + 1]):
-                    longer = (loss + losses[edge], starts[edge], next(arrivals), (edge, tail))
-                    heapq.heappush(queue, longer)
-                if node == first:
-                    path = []
-                    while tail:
-                        edge, tail = tail
-                        path.append((starts[edge] - first, ids[edge]))
-                    yield loss, path
+                if depths[node]:
+                    for edge in range(incoming[node], incoming[node + 1]):
+                        priority = loss + losses[edge], starts[edge], next(arrivals)
+                        heapq.heappush(queue, (*priority, (ids[edge], tail)))
+                elif node > self._firsts[chain.start]:
+                    heapq.heappush(queue, (loss, node - 1, next(arrivals), (None, tail)))
+                else:
+                    yield loss, _unlinked(tail)
 
         return search
+
+
+def _unlinked(tail: tuple | None) -> list[list[int]]:
+    """The ids of a linked list, in which None parts one text from the next."""
+    path = [[]]
+    while tail:
+        piece_id, tail = tail
+        if piece_id is None:
+            path.append([])
+        else:
+            path[-1].append(piece_id)
+    return path

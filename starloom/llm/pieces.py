@@ -1,13 +1,13 @@
 """Encode texts as their n best sequences of SentencePiece ids, and decode ids back to text.
 
-No piece reaches across the start of a word, so a text's lattice is a chain of word lattices, and a
-task scores each distinct word once. A text's n best paths can leave its best one only in the n - 1
-words whose runner-up is closest. A* therefore searches the chain of just these, with exact results.
+A text falls into words at the places that no piece reaches across, such as before a blank. Its
+lattice is then a chain of word lattices, and a task scores each distinct word once. The n best
+paths can leave the best one only in the n - 1 words whose runner-up is closest. A* therefore
+searches the chain of just these, with exact results.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -106,23 +106,18 @@ def _encode(vocabulary: Vocabulary, cache: WordCache, n_best: int, texts: pa.Arr
         first + np.sort(leads[first:end].argsort(kind="stable")[: n_best - 1])
         for first, end in spans
     ]
-    data, word_bounds = flat_bytes(words.take(np.concatenate(contested)))
     chain_offsets = offsets_of([len(chain) for chain in contested])
-    search = Lattice(vocabulary, binary_array(data, word_bounds[chain_offsets])).searcher()
+    search = Lattice(vocabulary, words.take(np.concatenate(contested))).searcher()
     id_offsets, all_ids = word_ids.offsets.to_numpy(), word_ids.values.to_numpy()
 
     def other_paths(text: int, best_score: float) -> Iterator[tuple[float, list]]:
-        bounds = word_bounds[chain_offsets[text] : chain_offsets[text + 1] + 1]
-        bounds, origin = (bounds[1:] - bounds[0]).tolist(), int(id_offsets[first_words[text]])
+        origin = int(id_offsets[first_words[text]])
         places = [id_offsets[word : word + 2].tolist() for word in contested[text]]
         best = [all_ids[start:end].tolist() for start, end in places]
-        for loss, path in search(text):
-            by_word = [[] for _ in places]
-            for position, piece_id in path:
-                by_word[bisect_right(bounds, position)].append(piece_id)
+        for loss, path in search(range(chain_offsets[text], chain_offsets[text + 1])):
             edits = [
                 (start - origin, end - origin, new)
-                for (start, end), old, new in zip(places, best, by_word)
+                for (start, end), old, new in zip(places, best, path)
                 if new != old
             ]
             if edits:
@@ -140,15 +135,14 @@ def _encode(vocabulary: Vocabulary, cache: WordCache, n_best: int, texts: pa.Arr
 
 
 def _split(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words with the blanks before them, and the number of each text's first word."""
+    """The words of all texts, and the number of each text's first word."""
     data, bounds = flat_bytes(texts)
     if vocabulary.adds_blank:
         is_filled = np.diff(bounds) > 0
         data = np.insert(data, bounds[:-1][is_filled], ord(" "))
         bounds = bounds + offsets_of(is_filled)
     is_cut = np.zeros(len(data) + 1, bool)
-    if vocabulary.splits_at_blanks:
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+    is_cut[1:-1] = ~vocabulary.may_join[data[:-1], data[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), cuts.searchsorted(bounds)

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "One",
     "  two  Blanks\tand\r\nbreaks \n\n",
     "İstanbul \N{KELVIN SIGN} ß É é\u0301 \u00a0 a\u00a0  b \u2003x ▁ 語 😀 \x00 \x1f \x85 x",
-    "it's <s> <|endoftext|> a_b [c] <0>",
+    "it's <s> <|endoftext|> a_b [c] <0> end.'s a,.b c.\u0301",
 ]
 
 
@@ -49,5 +49,6 @@ def made_up_words(count: int, seed) -> list[str]:
 def prose(count: int, seed) -> str:
     """A made-up sentence that passes for good text."""
     words = made_up_words(count, seed)
-    words[2::4] = random.Random(seed).choices("the of and to in is that".split(), k=len(words[2::4]))
+    stop_words = "the of and to in is that".split()
+    words[2::4] = random.Random(seed).choices(stop_words, k=len(words[2::4]))
     return " ".join(words).capitalize() + "."

@@ -52,13 +52,25 @@ def test_the_n_best_paths_are_distinct_ordered_and_spell_the_text(spark, model,
         for score, ids in zip(found, row["paths"]):
             assert score == sum(byte_score if model.is_byte(i) else model.get_score(i) for i in ids)
     paths = encoded.select("doc_id", F.explode("paths").alias("ids"))
-    assert all(r["text"] == (TEXTS[r["doc_id"]] or "") for r in in_order(decode_pieces(paths, model_file)))
+    for row in in_order(decode_pieces(paths, model_file)):
+        assert row["text"] == (TEXTS[row["doc_id"]] or "")
+
+
+def test_sentencepiece_finds_the_same_paths_when_told_that_the_model_is_a_unigram(spark, model):
+    # Appended fields override earlier ones; these bytes set the trainer's model type to unigram.
+    unigram = SentencePieceProcessor(model_proto=model.serialized_model_proto() + b"\x12\2\x18\1")
+    texts = ["the interesting part", "another sentence about lattices", "warehouse"]
+    encoded = encode_pieces(corpus(spark, texts), tokenizer_file(PIECE_MODEL), n_best=3)
+    others = F.transform("alternatives", lambda other: alternative_ids(F.col("ids"), other))
+    for row in in_order(encoded.withColumn("others", others)):
+        assert [row["ids"], *row["others"]] == unigram.nbest_encode_as_ids(row["text"], 3)
 
 
 def test_odd_ids_decode_to_a_defined_text(spark, model):
     word, half_a_character = model.encode("word"), model.piece_to_id("<0xC3>")
     lists = [None, [], [model.bos_id(), *word, model.eos_id()], [*word, None, -1, 10**6]]
-    rows = spark.createDataFrame(enumerate([*lists, [half_a_character]]), "doc_id int, ids array<int>")
+    lists.append([half_a_character])
+    rows = spark.createDataFrame(enumerate(lists), "doc_id int, ids array<int>")
     decoded = in_order(decode_pieces(rows, tokenizer_file(PIECE_MODEL)))
     assert [row["text"] for row in decoded] == [None, "", "word", "word" + " ⁇ " * 3, "\ufffd"]
 
