@@ -23,7 +23,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Runs(NamedTuple):
-    """The windows from `start` up to `end` of a `text` share an anchor, found at `places` places."""
+    """The windows from `start` up to `end` of a `text` share an anchor, at so many `places`."""
 
     text: np.ndarray
     start: np.ndarray

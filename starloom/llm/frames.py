@@ -39,7 +39,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     """The documents, set aside, with a `key` that is unique and rises with `doc_id`.
 
     Distinct integer ids are their own keys. Otherwise the rows are numbered: null ids come last,
-    and rows that share an id are ordered by text, so a repeated row is a later copy of itself.
+    and rows that share an id are ordered by a hash, so a repeated row is a later copy of itself.
     """
     rows = set_aside(docs, "doc_id", "text")
     if isinstance(rows.schema["doc_id"].dataType, IntegralType):
@@ -48,7 +48,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     # The position lets many identical rows be sorted by several tasks.
     placed = rows.withColumn("position", F.monotonically_increasing_id())
     content = F.xxhash64(F.struct(*rows.columns).cast("string"))
-    order = [F.asc_nulls_last("doc_id"), "text", content, "position"]
+    order = [F.asc_nulls_last("doc_id"), content, "position"]
     return number_rows(placed, order, "key").drop("position")
 
 

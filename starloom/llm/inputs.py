@@ -7,15 +7,28 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.skew import estimated_bytes, spread
+
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_SMALL_TABLE_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """A table such as `documents`, `pages` or `benchmark`, stored as `<table>.parquet`."""
     return spark.read.parquet(f"{str(input_dir).rstrip('/')}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The table `documents`. If it is a few small files, its rows are dealt over all cores."""
+    docs = read_table(spark, input_dir, "documents")
+    is_small = estimated_bytes(docs) <= _SMALL_TABLE_BYTES
+    if is_small and len(docs.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return spread(docs, "doc_id")
+    return docs
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A file in `tokenizer_dir`, or else in the folder that the variable TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")

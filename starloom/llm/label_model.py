@@ -21,7 +21,7 @@ MAX_RULES = 12
 # Each estimate starts out as if it had been seen on this many rows, which steadies small corpora.
 _ASSUMED_ACCURACY = 0.8
 _ASSUMED_ROWS = 10
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-6
 
 _Patterns = Mapping[tuple[int, ...], int]
 
@@ -35,19 +35,21 @@ class LabelModel:
     accuracy_on_bad: tuple[float, ...]
 
     def evidence(self) -> list[dict[int, float]]:
-        """Per rule, what each vote adds to the log-odds; nothing if it does worse than chance."""
-        weights = []
-        for on_good, on_bad in zip(self.accuracy_on_good, self.accuracy_on_bad):
-            in_favour = max(math.log(on_good / (1 - on_bad)), 0.0)
-            against = min(math.log((1 - on_good) / on_bad), 0.0)
-            weights.append({GOOD: in_favour, ABSTAIN: 0.0, BAD: against})
-        return weights
+        """Per rule, what each of its votes adds to the log-odds that a row is good."""
+        return [
+            {GOOD: math.log(good / (1 - bad)), ABSTAIN: 0.0, BAD: math.log((1 - good) / bad)}
+            for good, bad in zip(self.accuracy_on_good, self.accuracy_on_bad)
+        ]
 
     def probability(self, votes: Column) -> Column:
-        """The posterior probability that a row with this array of votes is good."""
+        """The posterior probability that a row with this array of votes is good.
+
+        A rule that does worse than chance is ignored rather than taken to mean the opposite.
+        """
         log_odds = F.lit(_logit(self.good_share))
         for rule, weight in enumerate(self.evidence()):
-            log_odds += F.lit([weight[BAD], weight[ABSTAIN], weight[GOOD]])[votes[rule] - BAD]
+            by_vote = F.lit([min(weight[BAD], 0.0), 0.0, max(weight[GOOD], 0.0)])
+            log_odds += by_vote[votes[rule] - BAD]
         return 1 / (1 + F.exp(-log_odds))
 
 

@@ -107,7 +107,7 @@ unlicense unlicense unlicense org
 _WORDINGS = """
 agpl-3.0 affero gnu affero general public {license} {fsf} 3
 agpl-3.0 remotely users interacting with it remotely through a computer network
-apache-2.0 contributor licensed to the apache software foundation (asf )?under one or more contributor
+apache-2.0 apache licensed to the apache software foundation (asf )?under one or more contributor
 apache-2.0 reproduction terms and conditions for use reproduction and distribution
 artistic-1.0 artistic maintains some semblance of artistic control
 beerware beer you can buy me a beer in return

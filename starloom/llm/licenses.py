@@ -46,7 +46,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     text = ascii_lower(F.coalesce("text", F.lit("")))
     is_suspect = F.size("keywords") > 0
     numbered = F.transform("words", lambda word, i: F.concat(word, F.lit("<"), i + 1, F.lit(">")))
-    gated = F.filter(constant(rules, _RULES), lambda rule: F.array_contains("keywords", rule.keyword))
+    all_rules = constant(rules, _RULES)
+    gated = F.filter(all_rules, lambda rule: F.array_contains("keywords", rule.keyword))
     steps = {
         "words": F.regexp_extract_all(text, F.lit(f"{ALPHANUMERIC}+"), 0),
         "keywords": F.array_intersect("words", keywords),
@@ -109,8 +110,8 @@ def _without(sorted_matches: Column, suppresses: Callable[[Column, Column], Colu
 
     def survivors(matches: Column, longest: Column) -> Column:
         def stands(own: Column) -> Column:
-            first, last = _count_before(matches, own.start - longest), _count_before(matches, own.end)
-            nearby = F.sequence(first, last - 1)
+            first = _count_before(matches, own.start - longest)
+            nearby = F.sequence(first, _count_before(matches, own.end) - 1)
             return ~F.exists(nearby, lambda place: suppresses(matches[place], own))
 
         return F.filter(matches, stands)

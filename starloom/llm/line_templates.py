@@ -1,9 +1,9 @@
 """Drop the lines whose template recurs across documents, such as "Posted by <*> on <*>".
 
 Lines descend a tree of fixed depth, as in He et al., "Drain" (2017): first by their number of
-tokens, then by their leading tokens. Within a leaf, a token is a variable field if few of the leaf's
-distinct lines have it at that place. Counting, unlike merging lines as they arrive, doesn't depend
-on their order, and lets a leaf of any size be spread over tasks with the same result.
+tokens, then by their leading tokens. Within a leaf, a token is a variable field if few of the
+leaf's distinct lines have it at that place. Counting, unlike merging lines as they arrive, doesn't
+depend on their order, and lets a leaf of any size be spread over tasks with the same result.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ VARIABLE = "<*>"
 
 LEAF_BYTES = 4 << 20
 
-_FORM = ["leaf", "form"]
+_FORM = ["form", "leaf"]
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def drop_recurring_lines(
     rows = keyed(docs)
     parsed = _parse(rows, tree)
     recurring = salted_join(parsed.templates.drop("template"), parsed.recurring, "template_id")
-    lines = salted_join(parsed.lines, recurring, _FORM, hot_left=parsed.hot_leaves)
+    lines = salted_join(parsed.lines, recurring, _FORM, hot_left=parsed.hot_forms)
     if keep_first:
         lines = lines.where("key != first_key")
     numbers = F.sort_array(F.collect_list("line_no")).alias("dropped")
@@ -85,28 +85,28 @@ class _Parsed:
     """Where each form of line stands, the template of each form, and the templates that recur."""
 
     lines: DataFrame
-    hot_leaves: HotKeys
+    hot_forms: HotKeys
     templates: DataFrame
     recurring: DataFrame
 
 
 def _parse(rows: DataFrame, tree: TemplateTree) -> _Parsed:
     lines = settle(_lines(rows, tree))
-    hot_leaves = hot_keys(lines, "leaf")
+    hot_forms = hot_keys(lines, "form")
     forms = settle(_forms_of_busy_leaves(rows, lines, tree))
     is_small = F.col("leaf_bytes") <= tree.leaf_bytes
     counted = _supports_in_tasks(forms.where(is_small), tree)
     if not forms.where(~is_small).isEmpty():
         counted = counted.unionByName(_supports_by_aggregation(forms.where(~is_small)))
     templates = settle(_generalised(counted, tree))
-    uses = salted_join(lines, templates.drop("template"), _FORM, hot_left=hot_leaves)
+    uses = salted_join(lines, templates.drop("template"), _FORM, hot_left=hot_forms)
     counts = uses.groupBy("template_id").agg(
         F.count_distinct("key").alias("n_documents"),
         F.count("*").alias("n_lines"),
         F.min("key").alias("first_key"),
     )
     recurring = settle(counts.where(F.col("n_documents") >= tree.min_documents))
-    return _Parsed(lines, hot_leaves, templates, recurring)
+    return _Parsed(lines, hot_forms, templates, recurring)
 
 
 def _lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -169,7 +169,7 @@ def _supports_in_tasks(forms: DataFrame, tree: TemplateTree) -> DataFrame:
             yield from leaves.append_column("supports", supports).to_batches()
 
     by_leaf = forms.select(*_FORM, "line").repartition("leaf").sortWithinPartitions("leaf")
-    return by_leaf.mapInArrow(count, "leaf long, form long, line string, supports array<long>")
+    return by_leaf.mapInArrow(count, "form long, leaf long, line string, supports array<long>")
 
 
 def _supports_by_aggregation(forms: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ class MinHash:
         )
 
     def survivors(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which of the `others` may still reach the threshold after all batches, likeliest first."""
+        """Which `others` may still reach the threshold after all batches, likeliest first."""
         alive, matches, start = np.arange(len(others)), np.zeros(len(others), int), 0
         for end, needed in self.min_matches.items():
             if not len(alive):

@@ -101,8 +101,9 @@ def _date(cipher: Feistel, found: str) -> str | None:
         order = ("year", "month", "day") if len(parts[0]) == 4 else ("day", "month", "year")
     given = dict(zip(order, parts))
     named = [number for number, name in enumerate(_MONTHS, 1) if name.startswith(given["month"])]
+    month = named[0] if named else int(given["month"])
     try:
-        day = date(int(given["year"]), named[0] if named else int(given["month"]), int(given["day"]))
+        day = date(int(given["year"]), month, int(given["day"]))
     except ValueError:
         return None
     if day.toordinal() not in _DAYS:

@@ -58,7 +58,7 @@ class Rule(NamedTuple):
 
 # The limits for bad votes follow Rae et al., "Scaling language models" (2021), where it has them.
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", "BETWEEN 4 AND 8", "NOT BETWEEN 3 AND 10"),
+    Rule("word_size", "try_divide(word_chars, n_words)", "BETWEEN 4 AND 8", "NOT BETWEEN 3 AND 10"),
     Rule("symbols", "try_divide(n_symbols, n_words)", "<= 0.02", "> 0.1"),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", "<= 0.1", "> 0.3"),
     Rule("repetition", "try_divide(n_repeat_words, n_words)", "<= 0.2", "> 0.4"),
@@ -153,8 +153,8 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
             filter(hashed, (own, i) -> shiftright(own ^ get(hashed, i - 1), 32) = 0
                 OR shiftright(own ^ get(hashed, i + 1), 32) = 0),
             own -> int(own & 4294967295))""",
-        "spelt": """sort_array(transform(suspects,
-            i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS run, i AS start)))""",
+        "spelt": """sort_array(transform(suspects, i -> struct(
+            concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS run, i AS start)))""",
         "repeats": """sort_array(filter(spelt,
             (own, i) -> own.run IN (get(spelt, i - 1).run, get(spelt, i + 1).run)).start)""",
         "repeat_words": """aggregate(

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import decontaminate
 from starloom.llm.frames import constant
-from starloom.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
+from starloom.llm.inputs import (
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    read_documents,
+    read_table,
+    tokenizer_file,
+)
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.line_templates import drop_recurring_lines
 from starloom.llm.near_duplicates import find_near_duplicates
@@ -137,4 +143,4 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, input_dir).select("doc_id", "text")

@@ -38,7 +38,11 @@ from starloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 # Sorting takes about 60 bytes of memory for each byte, and a shard can reach twice this size.
 SHARD_BYTES = 3 << 19
 
+# The sizes of anchors as shares of a window, in the order in which they are tried.
+_ANCHORS = (1 / 3, 2 / 3, 5 / 6, 1)
+
 _SEGMENT_WINDOWS = 256
+_SEGMENTS_AT_ONCE = 1 << 14
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -56,12 +60,12 @@ def remove_repeats(
     - `removed_spans`: the maximal removed runs, as byte offsets from 0, end excluded.
     - `kept_bytes`: what remains. In the new `text`, a character that was cut apart reads U+FFFD.
 
-    A null text stays null and has no bytes. Null ids come last and equal ids are ordered by text,
+    A null text stays null and has no bytes. Null ids come last and equal ids in a fixed order,
     so of repeated rows one keeps its text. Texts of any length are treated whole.
     """
     if min_bytes < MIN_ANCHOR_BYTES:
         raise ValueError(f"repeats must be at least {MIN_ANCHOR_BYTES} bytes long")
-    anchor_sizes = sorted({max(min_bytes * sixths // 6, MIN_ANCHOR_BYTES) for sixths in (2, 4, 5, 6)})
+    anchor_sizes = sorted({max(int(min_bytes * share), MIN_ANCHOR_BYTES) for share in _ANCHORS})
     rows = keyed(docs)
     texts = rows.select("key", utf8().alias("bytes"))
     lone = settle(_edges(_lone_runs(texts, min_bytes, anchor_sizes[0])))
@@ -144,15 +148,19 @@ def _distinct_segments(passages: DataFrame, window: int, anchor_bytes: int) -> D
             first = runs.start[run] + _SEGMENT_WINDOWS * ranges(np.zeros_like(counts), counts)
             sizes = np.minimum(runs.end[run] - first, _SEGMENT_WINDOWS) + window - 1
             stretch = runs.text[run]
-            content = data[ranges(bounds[stretch] + first, sizes)]
-            yield pa.record_batch(
-                {
-                    "anchor": runs.anchor[run],
-                    "bytes": binary_array(content, offsets_of(sizes)),
-                    "key": part["key"].take(rows[stretch]),
-                    "origin": (part["origin"].to_numpy()[rows] + starts)[stretch] + first,
-                }
-            )
+            keys, places = part["key"].take(rows[stretch]), bounds[stretch] + first
+            origins = (part["origin"].to_numpy()[rows] + starts)[stretch] + first
+            for done in range(0, len(run), _SEGMENTS_AT_ONCE):
+                some = slice(done, done + _SEGMENTS_AT_ONCE)
+                content = data[ranges(places[some], sizes[some])]
+                yield pa.record_batch(
+                    {
+                        "anchor": runs.anchor[run[some]],
+                        "bytes": binary_array(content, offsets_of(sizes[some])),
+                        "key": keys[some],
+                        "origin": origins[some],
+                    }
+                )
 
     all_fresh = F.array(F.lit(0), F.octet_length("bytes") - window + 1).cast("array<long>")
     return (

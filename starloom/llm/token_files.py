@@ -23,11 +23,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +45,7 @@ from starloom.llm.frames import restore, set_aside
 from starloom.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from starloom.llm.words import CACHED_PORTION_BYTES, WordCache, join_lists
 from starloom.sources.files import create_text, list_names, output_folder, qualified, read_text
+from starloom.sources.formats import locate
 
 SHARD_INPUT_BYTES = 256 << 20
 PART_KEYS = 1 << 16
@@ -177,8 +176,8 @@ def _write_shard(
                 lengths = encoded.value_lengths().to_numpy().astype(np.int64)
                 ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
                 file.write(ids.astype(id_type).tobytes())
-                offsets = written + offsets_of(lengths + 1)[:-1]
-                columns = [batch["doc_id"][part], np.full_like(lengths, shard), offsets, lengths + 1]
+                shards, offsets = np.full_like(lengths, shard), written + offsets_of(lengths + 1)
+                columns = [batch["doc_id"][part], shards, offsets[:-1], lengths + 1]
                 yield pa.record_batch(columns, ["doc_id", *_PLACE])
                 written += len(ids)
 
@@ -286,14 +285,14 @@ def _read(file: pa.NativeFile, item_type, first: int, count: int, skipped: int =
 
 
 def _open(folder: str, kind: str, number: int) -> pa.NativeFile:
-    file_system, root = FileSystem.from_uri(quote(folder, safe="/:@"))
+    file_system, root = locate(folder)
     return file_system.open_input_file(f"{root}/{kind}/{number:06}.bin")
 
 
 @contextmanager
 def _create(folder: str, kind: str, number: int) -> Iterator[pa.NativeFile]:
     """Write under a name of this attempt's own and then rename, so a task may be run again."""
-    file_system, root = FileSystem.from_uri(quote(folder, safe="/:@"))
+    file_system, root = locate(folder)
     file_system.create_dir(f"{root}/{kind}")
     draft = f"{root}/{kind}/.{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft) as file:

@@ -31,7 +31,7 @@ class Words(NamedTuple):
 
 
 def find_words(texts: pa.Array, letter: str) -> Words:
-    """The runs of `letter`, with A to Z in lower case, and the byte of its text that starts each."""
+    """The runs of `letter`, with A to Z in lower case, and where each starts in its text."""
     data, bounds = flat_bytes(texts)
     lowered = data.tobytes().lower()
     is_letter = re.compile(letter).match

@@ -1,8 +1,8 @@
 """Benchmark overlap against a search for every window."""
 
-import hashlib
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -36,7 +36,7 @@ def test_every_occurrence_is_found_with_one_automaton_or_several(spark, shard_by
     generator = random.Random(3)
 
     def jumble(most):
-        return " ".join(generator.choices(["a", "B,", "b", "c_", "é"], k=generator.randint(2, most)))
+        return " ".join(generator.choices("a B, b c_ é".split(), k=generator.randint(2, most)))
 
     items = [*ODD_TEXTS, "a a a a a a a a", *(jumble(9) for _ in range(18))]
     texts = [*ODD_TEXTS, "one ONE ones", *(jumble(40) for _ in range(150))]
@@ -69,7 +69,7 @@ def test_the_sample_overlaps_as_by_brute_force(spark):
     texts = sample_column("documents", scale="sf0.01")
     items = zip(*(sample_column("benchmark", c, "sf0.01") for c in ("item_id", "text")))
     expected = [
-        (len(words), len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bad)
+        (len(words), len(hit), len(found), sha256(",".join(found).encode()).hexdigest(), bad)
         for words, hit, found, bad in overlap(texts, items, 13)
     ]
     rows = in_order(benchmark_overlap(spark, sample_dir("sf0.01")))

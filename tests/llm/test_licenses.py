@@ -35,7 +35,8 @@ def test_notices_get_their_labels(spark):
 def test_containment_goes_before_priority(spark):
     patterns = {"inner": "b", "first": "c d", "outer": "a b c", "same": "a b c", "double": "x x"}
     signatures = [Signature(label, p.split()[0], p, 0.5) for label, p in patterns.items()]
-    rows = in_order(scan_licenses(corpus(spark, ["a b c", "a b c d", "b c d", "x x x"]), signatures))
+    docs = corpus(spark, ["a b c", "a b c d", "b c d", "x x x"])
+    rows = in_order(scan_licenses(docs, signatures))
     found = [[(match["label"], match["start"]) for match in row["detections"]] for row in rows]
     doubles = [("double", 0), ("double", 1)]
     assert found == [[("outer", 0)], [("first", 2)], [("inner", 0), ("first", 1)], doubles]

@@ -61,7 +61,8 @@ def test_values_change_within_their_format_and_can_be_revealed(spark):
 def test_equal_values_stay_linked_across_documents_and_notations(spark):
     notations = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %b %Y", "%Y-%m-%dT%H:%M"]
     dates = [datetime(2020, 2, 29).strftime(notation) for notation in notations]
-    texts = [row["text"] for row in replaced(spark, VALUES["card"][:2] + VALUES["phone"][:3] + dates)]
+    values = VALUES["card"][:2] + VALUES["phone"][:3] + dates
+    texts = [row["text"] for row in replaced(spark, values)]
     numbers = [re.sub(r"\D", "", text)[-10:] for text in texts[:5]]
     assert numbers[0] == numbers[1] and numbers[2] == numbers[3] == numbers[4]
     assert len(set(map(datetime.strptime, texts[5:], notations)) - {datetime(2020, 2, 29)}) == 1

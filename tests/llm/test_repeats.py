@@ -58,12 +58,13 @@ def test_equal_windows_share_their_anchor_across_blocks_and_texts():
 @pytest.mark.parametrize(("size", "shard_bytes"), [(100, 1 << 20), (24, 300)])
 def test_exactly_the_later_occurrences_are_removed(spark, size, shard_bytes):
     generator, passage = random.Random(size), prose(99, 1)
+    stock_phrase = passage[300 : 300 + size * 3 // 4]
     texts = [
         *ODD_TEXTS,
         passage,
         f"[{passage[:size - 1]}]",
         f"({passage[200 : 200 + size]})",
-        *(f"{prose(20, n)}{passage[300 : 300 + size * 3 // 4]}{prose(20, -n)}" for n in range(2, 30)),
+        *(f"{prose(20, n)}{stock_phrase}{prose(20, -n)}" for n in range(2, 30)),
         "split at the end of one text " + prose(99, 50)[: size // 2],
         prose(99, 50)[size // 2 : size] + " and the start of the next",
         prose(99, 50)[:size],

@@ -38,13 +38,13 @@ def test_a_full_cache_still_gives_every_word_its_own_result():
 
 
 @pytest.mark.parametrize(
-    ("name", "end_id", "id_type"), [(WORD_TOKENIZER, 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
+    "name, end_id, id_type", [(WORD_TOKENIZER, 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
 )
-def test_ids_come_back_by_key_and_lie_in_the_order_of_the_keys(spark, tmp_path, name, end_id, id_type):
+def test_ids_lie_in_key_order_and_come_back_by_key(spark, tmp_path, name, end_id, id_type):
     texts = [*ODD_TEXTS, *(prose(size, size) for size in range(1, 40))]
     expected, folder = encoded(texts, name, end_id), tmp_path / "token files"
-    docs = corpus(spark, texts)
-    write_token_files(docs, tokenizer_file(name), end_id, folder, splits_at_blanks=True, part_keys=9)
+    docs, tokenizer = corpus(spark, texts), tokenizer_file(name)
+    write_token_files(docs, tokenizer, end_id, folder, splits_at_blanks=True, part_keys=9)
     shards = [np.fromfile(path, id_type) for path in sorted(folder.glob("shards/*.bin"))]
     assert np.concatenate(shards).tolist() == sum(expected, [])
 
@@ -54,11 +54,11 @@ def test_ids_come_back_by_key_and_lie_in_the_order_of_the_keys(spark, tmp_path,
     rows = in_order(files.fetch(spark.range(len(texts) + 1).toDF("doc_id")))
     assert [row["ids"] for row in rows] == [*expected, None]
     with pytest.raises(FileExistsError):
-        write_token_files(docs, tokenizer_file(name), end_id, folder)
+        write_token_files(docs, tokenizer, end_id, folder)
 
 
 def test_repeated_and_null_ids_are_stored_and_the_first_is_found(spark):
-    docs = spark.createDataFrame([("k", "b"), (None, "c"), ("k", "a")], "doc_id string, text string")
+    docs = spark.createDataFrame([("k", "b"), (None, "c"), ("k", "a")], ["doc_id", "text"])
     files = write_token_files(docs, tokenizer_file(WORD_TOKENIZER), 2)
     first = files.get("k").tolist()
     assert sum(files.shard_sizes) == 6 and first in encoded(["a", "b"])

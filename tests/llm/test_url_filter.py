@@ -42,10 +42,11 @@ def test_the_longest_rule_wins_with_one_cascade_or_several(spark, cascade_entrie
         return ".".join(generator.choices(["a", "ba", "net", "org"], k=generator.randint(1, 3)))
 
     paths = ["", "/", "/en", "/en/", "/en/x", "/EN/", "/é/"]
-    rules = [(generator.choice(["allow", "block"]), host(), generator.choice(paths)) for _ in range(20)]
+    rules = [(verdict, host(), generator.choice(paths)) for verdict in ["allow", "block"] * 10]
     rules += [("allow", "tie.com", "/a"), ("block", "tie.com", "/a")]
     odd = [None, "", "a.net/en/", "://", "x://A.NET", "x://a.net?/en/", "x://a.net#/", "x://É.net/"]
-    odd += ["x://a.net:80/", "x://u@a.net/\n", "x?y://org/z://net/", "x://tie.com/a", "x://w.bad.com"]
+    odd += ["x://a.net:80/", "x://u@a.net/\n", "x?y://org/z://net/"]
+    odd += ["x://tie.com/a", "x://w.bad.com"]
     urls = [*odd, *(f"http://{host()}{generator.choice(paths)}?q=/" for _ in range(300))]
     ignored = [(None, "org", "/"), ("block", None, "/"), ("block", "", "")]
     listed = spark.createDataFrame(rules + ignored, "verdict string, host string, path string")
@@ -56,7 +57,8 @@ def test_the_longest_rule_wins_with_one_cascade_or_several(spark, cascade_entrie
 
 
 def test_only_whole_words_make_a_host_suspect(spark):
-    pages = corpus(spark, ["x://Best-Casino7.test/", "x://alphabet.test/casino", None]).toDF("id", "url")
+    urls = ["x://Best-Casino7.test/", "x://alphabet.test/casino", None]
+    pages = corpus(spark, urls).toDF("id", "url")
     assert_rows(suspect_hosts(pages), [("best-casino7.test",)])
 
 
@@ -66,6 +68,7 @@ def test_the_sample_is_judged_without_a_join_a_shuffle_or_python(spark, capsys):
     assert not re.search("Join|Exchange|Python|Arrow|from_json", capsys.readouterr().out)
     pages = spark.read.parquet(f"{sample_dir('sf0.01')}/pages.parquet")
     blocked = [row.host for row in suspect_hosts(pages).collect()]
-    rules, urls = [tuple(rule.values()) for rule in URL_RULES], sample_column("pages", "url", "sf0.01")
+    rules = [tuple(rule.values()) for rule in URL_RULES]
+    urls = sample_column("pages", "url", "sf0.01")
     for row, url in zip(in_order(verdicts, "page_id"), urls, strict=True):
         assert judged(url, rules, blocked).items() <= row.items()
