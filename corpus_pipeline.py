@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import decontaminate
 from starloom.llm.frames import restore, set_aside
-from starloom.llm.inputs import PIECE_MODEL, read_table, tokenizer_file
+from starloom.llm.inputs import PIECE_MODEL, read_documents, read_table, tokenizer_file
 from starloom.llm.line_templates import drop_recurring_lines
 from starloom.llm.near_duplicates import find_near_duplicates
 from starloom.llm.pieces import encode_pieces
@@ -64,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each stage's result is written to a folder of its name, which must not exist, and read back.
     """
     folder = output_folder(spark, output_dir)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
         with scratch_scope():
             apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
