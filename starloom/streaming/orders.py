@@ -7,20 +7,17 @@ stored table; run again on the same `output_dir`, it carries on where it stopped
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS, RawFeeds
-from starloom.concurrency import run_together
 from starloom.operators.matching import union_all
 from starloom.operators.skew import HotKeys, hot_keys, salted_join
 from starloom.operators.versions import HISTORY_COLUMNS, lookup_version, match_kind
 from starloom.plans.dimensions import member_history
 from starloom.sources.batches import AppendTable, UpsertTable
 from starloom.sources.files import output_folder
-from starloom.sources.raw import stream_raw
+from starloom.sources.raw import FILE_ORDER, stream_raw
 from starloom.sources.tables import stage
 from starloom.streaming.history import run_with_history
 from starloom.streaming.runner import run_batches, track_groups
@@ -33,19 +30,20 @@ def stream_clean_orders(
 ) -> DataFrame:
     """Append each distinct clean order once, however late a copy comes, and set issues aside."""
     folder = f"{output_folder(spark, output_dir)}/streams/clean_orders"
-    raw = stream_raw(spark, input_dir, "raw_orders")
-    sightings = track_groups(_ORDERS.clean(raw), [*_ORDERS.required, "date_key"])
-    streams = {
-        "clean": sightings.where("is_new").drop("is_new"),
-        "issues": _ORDERS.checked(raw).where("is_issue"),
-    }
+    checked = _ORDERS.checked(stream_raw(spark, input_dir, "raw_orders"))
+    distinct = checked.select(*_ORDERS.required, "date_key")
+    clean = AppendTable(spark, f"{folder}/clean", distinct.schema)
+    issues = AppendTable(spark, f"{folder}/issues", checked.schema)
+    # Copies of a clean order become equal, while an issue keeps its position and stays apart.
+    rows = checked.withColumns({c: F.when(F.col("is_issue"), F.col(c)) for c in FILE_ORDER})
 
-    def run(name: str) -> AppendTable:
-        table = AppendTable(spark, f"{folder}/{name}/rows", streams[name].schema)
-        run_batches(streams[name], f"{folder}/{name}", table.append)
-        return table
+    def store(batch: DataFrame, number: int) -> None:
+        new = stage(batch.where("is_new"))
+        clean.append(new.where("NOT is_issue"), number)
+        issues.append(new.where("is_issue"), number)
 
-    return run_together(spark, [partial(run, name) for name in streams])[0].read()
+    run_batches(track_groups(rows, rows.columns), folder, store)
+    return clean.read()
 
 
 def stream_daily_orders(

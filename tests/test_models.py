@@ -133,8 +133,8 @@ def test_fewer_points_than_segments_and_a_constant_measure(spark):
     assert segments[-5] == segments[0] != segments[90]
 
 
-def test_fewer_recommendations_only_if_fewer_products_remain(spark):
+def test_fewer_recommendations_only_if_fewer_products_remain(any_spark):
     purchases = [("all", "a"), ("all", "b"), ("all", "c"), ("one", "a")]
-    rows = spark.createDataFrame(purchases, "user_id string, product_id string")
+    rows = any_spark.createDataFrame(purchases, "user_id string, product_id string")
     recommended = recommend(rows, places=10, tastes=4).select("user_id", "product_id")
     assert_rows(recommended, [("one", "b"), ("one", "c")])
