@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_text, utf8, whole_groups
-from starloom.llm.frames import keyed, restore, settle
+from starloom.llm.frames import growing, keyed, restore, settle
 from starloom.llm.minhash import MinHash
 from starloom.operators.components import connected_components
-from starloom.operators.skew import hot_keys, salted_join
+from starloom.operators.skew import SALT, hot_keys, salted_join, with_salt
 
 BLOCK_SHINGLES = 1 << 19
 
@@ -64,7 +64,7 @@ def find_near_duplicates(
     originals = settle(originals.agg(F.min("key").alias("key"), *shared_fields))
 
     members = _circles(originals)
-    texts = rows.select("key", "text").join(members.select("key").distinct(), "key", "semi")
+    texts = rows.select("key", "text").join(growing(members.select("key").distinct()), "key", "semi")
     components = _Search(minhash, settle(texts), block_shingles).components(members)
 
     first_keys = (
@@ -88,7 +88,11 @@ def _circles(originals: DataFrame) -> DataFrame:
         F.min_by("key", rank).alias("leader"), F.count("*").alias("size")
     )
     leaders = settle(leaders.where("size > 1").drop("size"))
-    return settle(salted_join(entries, leaders, "bucket").drop("bucket").distinct())
+    hot = hot_keys(entries, "bucket")
+    led = with_salt(entries, "bucket", dealt=hot).join(
+        growing(with_salt(leaders, "bucket", copied=hot)), ["bucket", SALT]
+    )
+    return settle(led.select("key", "n_shingles", "leader").distinct())
 
 
 class _Search:
