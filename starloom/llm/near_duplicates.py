@@ -64,20 +64,19 @@ def find_near_duplicates(
     originals = settle(originals.agg(F.min("key").alias("key"), *shared_fields))
 
     members = _circles(originals)
-    texts = rows.select("key", "text").join(growing(members.select("key").distinct()), "key", "semi")
+    candidates = members.select("key").distinct()
+    texts = rows.select("key", "text").join(growing(candidates), "key", "semi")
     components = _Search(minhash, settle(texts), block_shingles).components(members)
 
-    first_keys = (
-        originals.join(components, "key", "left")
-        .select("digest", F.coalesce("component", "key").alias("first_key"))
-        .transform(settle)
-    )
+    first_key = F.coalesce("component", "key").alias("first_key")
+    first_keys = settle(originals.join(components, "key", "left").select("digest", first_key))
     ids = rows.selectExpr("key AS first_key", "doc_id AS first_id")
     firsts = salted_join(first_keys, ids, "first_key")
     groups = salted_join(sketches.drop("buckets"), firsts, "digest", "left")
     kept = F.coalesce("first_key", "key") == F.col("key")
     component_id = F.when(kept, F.col("doc_id")).otherwise(F.col("first_id"))
-    return restore(rows.join(groups, "key"), docs, "n_shingles", component_id=component_id, kept=kept)
+    grouped = rows.join(growing(groups), "key")
+    return restore(grouped, docs, "n_shingles", component_id=component_id, kept=kept)
 
 
 def _circles(originals: DataFrame) -> DataFrame:
@@ -175,7 +174,7 @@ class _Search:
 
 
 def _crossing_tiles(members: DataFrame) -> DataFrame:
-    """Put every outer block beside each other block; two blocks of the main component never meet."""
+    """Put every outer block beside each other block; two main blocks never meet."""
     is_main = F.col("component") == F.col("main")
     main_block = F.col("outer_blocks") + _block_among("main_blocks")
     block = F.when(is_main, main_block).otherwise(_block_among("outer_blocks"))
@@ -190,12 +189,12 @@ def _crossing_tiles(members: DataFrame) -> DataFrame:
 
 
 def _components(stars: DataFrame) -> DataFrame:
-    """Merge stars that overlap. In a star, every `key` points at the smallest, as its `component`."""
+    """Merge stars that overlap. In a star, every `key` has the smallest as its `component`."""
     parents = settle(stars.groupBy("key").agg(F.min("component").alias("node")))
     bridges = salted_join(stars, parents, "key").selectExpr("component AS a", "node AS b")
     merged = settle(connected_components(bridges))
     smallest = merged.groupBy("component").agg(F.min("node").alias("smallest"))
-    renamed = salted_join(merged, smallest, "component", hot_left=hot_keys(merged, "component"))
+    renamed = salted_join(merged, smallest, "component")
     named = salted_join(parents, renamed.select("node", "smallest"), "node", "left")
     return settle(named.select("key", F.coalesce("smallest", "node").alias("component")))
 
