@@ -57,8 +57,8 @@ def without_up_to_date(files: DataFrame, listed: DataFrame) -> DataFrame:
     That takes a list small enough to broadcast, of either kind. Failing that, only the files
     older than all that need work are dropped at once, and the rest by a join.
     """
-    done = stage(listed.where("is_up_to_date").select("file_path"))
-    if fits_broadcast(done):
+    done = listed.where("is_up_to_date").select("file_path")
+    if fits_broadcast(done) or fits_broadcast(done := stage(done)):
         return files.join(F.broadcast(done), "file_path", "anti")
     due = stage(files.select("file_path", "modified_at").join(done, "file_path", "anti"))
     recent = files.where(F.col("modified_at") >= due.agg(F.min("modified_at")).scalar())

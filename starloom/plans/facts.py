@@ -13,7 +13,14 @@ from starloom.cleaning.feeds import CleanFeeds
 from starloom.functions.dates import key_to_date
 from starloom.functions.money import AMOUNT, percent_of, repeated, total, total_if
 from starloom.operators.matching import pick_preferred
-from starloom.operators.skew import NO_HOT_KEYS, NULL_KEY, HotKeys, hot_keys, salted_join
+from starloom.operators.skew import (
+    NO_HOT_KEYS,
+    NULL_KEY,
+    HotKeys,
+    fits_broadcast,
+    hot_keys,
+    salted_join,
+)
 from starloom.operators.versions import lookup_version
 from starloom.plans.dimensions import NO_CAMPAIGN, UNKNOWN, VERSIONED_FEEDS
 from starloom.sources.tables import stage
@@ -58,31 +65,27 @@ def line_fact(
     `dimensions` holds the user, merchant and staff dimensions by member name. A line's product is
     the one with its id and name, else the last that was listed with its id.
 
-    Members are looked up once per order header and products once per id and name, so the lines
-    themselves take part in only two joins.
+    Dimensions that can be broadcast are applied to the lines where they lie. Otherwise members are
+    looked up once per order header and products once per id and name, so that the lines themselves
+    are shuffled twice at most.
     """
-    # Under one column, a header with very many lines is a hot key that has a single partner.
-    lines = source.withColumn("header", F.xxhash64(*_HEADER))
-    headers = stage(lines.select("header", *_HEADER, "merchant_id", "staff_id").distinct())
-    members = headers.withColumn("buyer_id", F.col("user_id"))
-    for member, dimension in dimensions.items():
-        members = point_at(members, dimension, member, hot_keys(headers, f"{member}_id"))
-    sold = pick_preferred(
-        source.selectExpr("product_id", "product_name", "product_name AS sold_name").distinct(),
-        dim_product.withColumn("place", F.zeroifnull("row_no")),
-        key="product_id",
-        prefer="product_name",
-        newest="place",
-        columns={"product_key": "product_key", "product_name": "product_name"},
-        hot=NO_HOT_KEYS,
-    )
-    lines = lines.drop("merchant_id", "staff_id").withColumnsRenamed(
-        {"user_id": "buyer_id", "product_name": "sold_name"}
-    )
-    keyed = salted_join(lines, members, ["header", "order_id", "buyer_id", "date_key"])
-    return salted_join(
-        keyed, stage(sold), ["product_id", "sold_name"], hot_left=hot_keys(source, "product_id")
-    )
+    if all(map(fits_broadcast, dimensions.values())):
+        lines = _with_members(source, dimensions)
+    else:
+        # Under one column, a header with very many lines is a hot key that has a single partner.
+        lines = source.withColumns({"header": F.xxhash64(*_HEADER), "buyer_id": F.col("user_id")})
+        on = ["header", "order_id", "buyer_id", "date_key"]
+        member_ids = [f"{member}_id" for member in dimensions]
+        headers = stage(lines.select(*on, *member_ids).distinct())
+        lines = salted_join(lines.drop(*member_ids), _with_members(headers, dimensions), on)
+
+    hot = hot_keys(source, "product_id")
+    if fits_broadcast(dim_product):
+        return _with_product(lines, dim_product, hot)
+    sold = source.selectExpr("product_id", "product_name", "product_name AS sold_name").distinct()
+    products = stage(_with_product(sold, dim_product, NO_HOT_KEYS))
+    lines = lines.withColumnRenamed("product_name", "sold_name")
+    return salted_join(lines, products, ["product_id", "sold_name"], hot_left=hot)
 
 
 def point_at(rows: DataFrame, dimension: DataFrame, member: str, hot: HotKeys) -> DataFrame:
@@ -161,6 +164,25 @@ def campaign_fact(orders: DataFrame) -> DataFrame:
     return campaign_totals(offered, "campaign_key", "campaign_id", "date_key")
 
 
+def _with_members(stored: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    rows = stored
+    for member, dimension in dimensions.items():
+        rows = point_at(rows, dimension, member, hot_keys(stored, f"{member}_id"))
+    return rows
+
+
+def _with_product(rows: DataFrame, dim_product: DataFrame, hot: HotKeys) -> DataFrame:
+    return pick_preferred(
+        rows,
+        dim_product.withColumn("place", F.zeroifnull("row_no")),
+        key="product_id",
+        prefer="product_name",
+        newest="place",
+        columns={"product_key": "product_key", "product_name": "product_name"},
+        hot=hot,
+    )
+
+
 def _with_campaign(orders: DataFrame, dim_campaign: DataFrame, hot: HotKeys) -> DataFrame:
     real = dim_campaign.select("campaign_id", "campaign_key", "discount_pct").where(
         "campaign_key > 0"
