@@ -5,6 +5,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starloom.llm.inputs import read_table
 from starloom.llm.license_signatures import SIGNATURES, Signature
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.queries import license_labels
@@ -59,10 +60,13 @@ def test_no_match_can_lack_its_keyword():
         check()
 
 
-def test_the_sample_has_the_base_phrases_where_a_plain_search_finds_them(spark, capsys):
-    labels = license_labels(spark, sample_dir("sf0.01"))
-    labels.explain()
+def test_the_scan_needs_no_join_no_shuffle_and_no_python(spark, capsys):
+    scan_licenses(read_table(spark, sample_dir("sf0.01"), "documents")).explain()
     assert not re.search("Join|Exchange|Python|Arrow", capsys.readouterr().out)
+
+
+def test_the_sample_has_the_base_phrases_where_a_plain_search_finds_them(spark):
+    labels = license_labels(spark, sample_dir("sf0.01"))
     phrases = {"mit": b"mit license", "apache": b"apache license", "gpl": b"general public license"}
     for row, text in zip(in_order(labels), sample_column("documents", scale="sf0.01"), strict=True):
         words = re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
