@@ -107,10 +107,6 @@ class UpsertTable:
         """
         return self._newest(before, before, matching).drop(_REMOVED)
 
-    def ever_written(self) -> DataFrame:
-        """Every row that any batch stored, replaced and removed ones included."""
-        return self._changes.read().drop(_REMOVED)
-
     def _newest(
         self, before: int | None, snapshot_before: int | None, matching: DataFrame | None = None
     ) -> DataFrame:

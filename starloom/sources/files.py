@@ -24,8 +24,8 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    A local session without that setting gets a temporary folder. A cluster must name one,
-    because a machine's own disk is lost with its executor.
+    A local session without that setting gets a temporary folder, which goes when the application
+    ends. A cluster must name one, because a machine's own disk is lost with its executor.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -33,6 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_process(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="starloom-")
+        file_system, location = _locate(spark, f"file://{folder}")
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
