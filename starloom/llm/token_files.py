@@ -150,9 +150,10 @@ def write_token_files(
 
     places = spark.read.parquet(f"{folder}/keys")
     shard_sizes = dict(places.groupBy("shard").sum("n_tokens").collect())
+    shards = range(max(shard_sizes, default=-1) + 1)
     manifest = {
         "id_type": id_type,
-        "shard_sizes": [shard_sizes.get(shard, 0) for shard in range(shard_count)],
+        "shard_sizes": [shard_sizes.get(shard, 0) for shard in shards],
         "part_sizes": _write_index(folder, places.where("doc_id IS NOT NULL"), part_keys),
     }
     create_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
