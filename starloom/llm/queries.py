@@ -123,7 +123,7 @@ def stored_token_ids(
     """Store all documents as token ids, then read each back by its key and take its checksum."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     texts = _texts(spark, input_dir)
-    files = write_token_files(texts, tokenizer, END_OF_DOCUMENT, output_dir, splits_at_blanks=True)
+    files = write_token_files(texts, tokenizer, END_OF_DOCUMENT, output_dir, by_word=True)
     stored = files.fetch(files.keys(spark), packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

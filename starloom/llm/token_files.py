@@ -116,7 +116,7 @@ def write_token_files(
     tokenizer_file: str | Path,
     end_id: int,
     output_dir: str | None = None,
-    splits_at_blanks: bool = False,
+    by_word: bool = False,
     part_keys: int = PART_KEYS,
 ) -> TokenFiles:
     """Encode every whole `text`, append `end_id`, and store the ids in ascending `doc_id` order.
@@ -125,8 +125,8 @@ def write_token_files(
     null ids last, and equal ids by a hash of their texts. The index finds the first row of a
     repeated id and none with a null one. The folder must be new, and reachable for PyArrow.
 
-    Set `splits_at_blanks` if the tokenizer never joins a word to what precedes its blank, as with
-    byte-level and word-end BPE. Each task then encodes a word only once.
+    Set `by_word` if the tokenizer never joins a word to what precedes its blank, nor to a comma or
+    full stop after it, as with byte-level and word-end BPE. A task then encodes each word once.
     """
     spark = docs.sparkSession
     folder = qualified(spark, output_folder(spark, output_dir))
@@ -143,7 +143,7 @@ def write_token_files(
     placed = texts.withColumn("position", F.monotonically_increasing_id())
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = placed.repartitionByRange(shard_count, *order, "position").drop("position")
-    write = partial(_write_shard, folder, id_type, definition, end_id, splits_at_blanks)
+    write = partial(_write_shard, folder, id_type, definition, end_id, by_word)
     listing = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PLACE_TYPES)])
     written = ordered.sortWithinPartitions(*order).mapInArrow(write, listing)
     written.write.parquet(f"{folder}/keys")
@@ -194,6 +194,8 @@ def _encode_by_word(cache: WordCache, texts: pa.Array) -> pa.ListArray:
     data, bounds = flat_bytes(texts)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) & (data[1:] > ord(" ")))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_stop = (data[1:] == ord(",")) | (data[1:] == ord("."))
+    is_cut[1:-1] = is_stop & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_cut[blanks[~np.isin(data[blanks + 1], _WIDE_SPACE_STARTS)]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return join_lists(cache(binary_array(data, cuts)), cuts.searchsorted(bounds))

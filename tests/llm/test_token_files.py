@@ -44,7 +44,7 @@ def test_ids_lie_in_key_order_and_come_back_by_key(spark, tmp_path, name, end_id
     texts = [*ODD_TEXTS, *(prose(size, size) for size in range(1, 40))]
     expected, folder = encoded(texts, name, end_id), tmp_path / "token files"
     docs, tokenizer = corpus(spark, texts), tokenizer_file(name)
-    write_token_files(docs, tokenizer, end_id, folder, splits_at_blanks=True, part_keys=9)
+    write_token_files(docs, tokenizer, end_id, folder, by_word=True, part_keys=9)
     shards = [np.fromfile(path, id_type) for path in sorted(folder.glob("shards/*.bin"))]
     assert np.concatenate(shards).tolist() == sum(expected, [])
 
