@@ -13,13 +13,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import per_text, utf8
+from starloom.llm.batches import Kernel, per_text, utf8
 from starloom.llm.frames import bounded_parts, restore, set_aside, settle
 from starloom.llm.suffix_automaton import SuffixAutomaton
 from starloom.llm.words import ALPHANUMERIC, Words, find_words
 
-# An automaton takes about 100 times the size of its items in a task's memory.
+# An automaton takes about 100 times the size of its items while it is built, and 10 times after.
 SHARD_BYTES = 2 << 20
+PASS_BYTES = 128 << 20
 
 _FINDINGS = """n_words long, n_hit long, longest_match long, item_ids array<string>,
     hit_spans array<struct<start: long, end: long>>, remainder binary"""
@@ -41,6 +42,7 @@ def decontaminate(
     window: int = 13,
     max_coverage: float = 0.05,
     shard_bytes: int = SHARD_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Cut from each `text` the passages that it shares with the `items` (`item_id`, `text`).
 
@@ -56,21 +58,21 @@ def decontaminate(
     A null or empty text has no words and stays as it is, and an item without words matches nothing.
     Rows are judged one by one, so null ids and repeated rows need no care.
 
-    The items are compiled into an automaton that is broadcast, and the documents stream past it
-    without a shuffle. Items beyond `shard_bytes` make further automata, each with its own pass.
+    Tasks compile the items into automata, one for each `shard_bytes` of them. These are broadcast,
+    and the documents stream past without a shuffle, once for each `pass_bytes` of automata.
     """
     rows = set_aside(docs, "doc_id", "text")
     identity = F.concat_ws(":", F.xxhash64("doc_id"), F.sha2(utf8(), 256))
     rows = rows.withColumn("identity", identity)
     scanned = None
-    for automaton in _automata(items, window, shard_bytes):
+    for automata in _passes(_automata(items, window, shard_bytes), pass_bytes):
         if scanned is None:
             known = rows.withColumn("earlier", F.lit(None).cast(f"struct<{_FINDINGS}>"))
         else:
             earlier = F.col("found").withField("remainder", F.lit(b"")).alias("earlier")
             hits = scanned.where("found.n_hit > 0").select("identity", earlier)
             known = rows.join(settle(hits.dropDuplicates(["identity"])), "identity", "left")
-        scanned = known.withColumn("found", _scan_with(docs, automaton))
+        scanned = known.withColumn("found", _scan_with(docs, automata))
 
     found = F.col("found")
     limit = Fraction(str(max_coverage))
@@ -85,28 +87,42 @@ def decontaminate(
     )
 
 
-def _automata(items: DataFrame, window: int, shard_bytes: int) -> Iterator[bytes]:
-    """One pickled automaton for each bounded shard of the items, each built by a task."""
+def _automata(items: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The pickled `automaton` of each bounded `shard` of the items, and its `size`."""
+
+    def build(shard: pa.Table) -> pa.Table:
+        words = find_words(shard["text"].combine_chunks(), ALPHANUMERIC)
+        built = cloudpickle.dumps(SuffixAutomaton(shard["item_id"].to_pylist(), words, window))
+        return pa.table({"shard": shard["shard"][:1], "size": [len(built)], "automaton": [built]})
+
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     distinct = items.select(item_id, utf8().alias("text")).distinct()
+    size = F.octet_length("item_id") + F.octet_length("text")
+    shard, shard_count = bounded_parts(distinct, size, shard_bytes)
+    shards = distinct.withColumn("shard", shard).repartition(shard_count, "shard").groupBy("shard")
+    return settle(shards.applyInArrow(build, "shard long, size long, automaton binary"))
 
-    def compiled(shard: list[dict]) -> bytes:
-        words = find_words(pa.array([row["text"] for row in shard], pa.binary()), ALPHANUMERIC)
-        return cloudpickle.dumps(SuffixAutomaton([row["item_id"] for row in shard], words, window))
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = [row for batch in batches for row in batch.to_pylist()]
-        yield pa.record_batch({"automaton": [compiled(shard)]})
+def _passes(automata: DataFrame, pass_bytes: int) -> Iterator[list[bytes]]:
+    """The automata in lots of at most `pass_bytes`, or of a single one; without any, one lot."""
+    lots, load = [[]], 0
+    for shard, size in sorted(automata.select("shard", "size").collect()):
+        if lots[-1] and load + size > pass_bytes:
+            lots.append([])
+            load = 0
+        lots[-1].append(shard)
+        load += size
+    for lot in lots:
+        yield [bytes(row.automaton) for row in automata.where(F.col("shard").isin(lot)).collect()]
 
-    size = F.octet_length("item_id") + F.octet_length("text")
-    for part in bounded_parts(distinct, size, shard_bytes):
-        built = part.repartition(1).mapInArrow(build, "automaton binary").first()
-        yield bytes(built.automaton) if built else compiled([])
 
+def _scan_with(docs: DataFrame, automata: list[bytes]) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(automata)
+
+    def start() -> Kernel:
+        return partial(_scan, [pickle.loads(automaton) for automaton in shared.value])
 
-def _scan_with(docs: DataFrame, automaton: bytes) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    return per_text(lambda: partial(_scan, pickle.loads(shared.value)), _FINDINGS, "earlier")
+    return per_text(start, _FINDINGS, "earlier")
 
 
 @dataclass
@@ -114,32 +130,34 @@ class _Hits:
     """What has been found in one text so far."""
 
     spans: list[tuple[int, int]] = field(default_factory=list)
-    windows: set[tuple[int, int]] = field(default_factory=set)
+    windows: set[tuple[SuffixAutomaton, int, int]] = field(default_factory=set)
     item_ids: set[str] = field(default_factory=set)
     longest: int = 0
 
 
-def _scan(automaton: SuffixAutomaton, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+def _scan(automata: list[SuffixAutomaton], texts: pa.Array, earlier: pa.Array) -> pa.Array:
     words = find_words(texts, ALPHANUMERIC)
-    offsets = words.offsets.tolist()
+    coded, offsets = words.values.dictionary_encode(), words.offsets.tolist()
     all_hits = [_Hits() for _ in range(len(texts))]
     for hits, found in zip(all_hits, earlier.to_pylist()):
         if found:
             hits.spans = [(span["start"], span["end"]) for span in found["hit_spans"]]
             hits.item_ids, hits.longest = set(found["item_ids"]), found["longest_match"]
-    for text, match in automaton.scan(words):
-        hits, end = all_hits[text], match.end - offsets[text]
-        hits.spans.append((end - match.length, end))
-        hits.windows.add((match.state, match.length))
-        hits.longest = max(hits.longest, match.matched)
+    for automaton in automata:
+        for text, match in automaton.scan(coded, words.offsets):
+            hits, end = all_hits[text], match.end - offsets[text]
+            hits.spans.append((end - match.length, end))
+            hits.windows.add((automaton, match.state, match.length))
+            hits.longest = max(hits.longest, match.matched)
 
     findings = []
     for text, hits in enumerate(all_hits):
         spans = _merged(hits.spans)
-        item_ids = hits.item_ids.union(*(automaton.items_with(*found) for found in hits.windows))
+        for automaton, state, length in hits.windows:
+            hits.item_ids.update(automaton.items_with(state, length))
         remainder = _without(texts[text].as_py(), words, offsets[text], spans) if spans else None
         n_words, n_hit = offsets[text + 1] - offsets[text], sum(end - start for start, end in spans)
-        findings.append((n_words, n_hit, hits.longest, sorted(item_ids), spans, remainder))
+        findings.append((n_words, n_hit, hits.longest, sorted(hits.item_ids), spans, remainder))
     return pa.array(findings, _ARROW_FINDINGS)
 
 

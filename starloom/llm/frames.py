@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +72,8 @@ def growing(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def bounded_parts(rows: DataFrame, size: Column, limit: int) -> list[DataFrame]:
-    """Deal distinct rows into one or more parts, each checked to be small enough to broadcast.
+def bounded_parts(rows: DataFrame, size: Column, limit: int) -> tuple[Column, int]:
+    """Deal distinct rows into parts of a checked size: the part of a row, and how many there are.
 
     The sizes of a part's rows, its largest row aside, add up to `limit` at most.
     """
@@ -82,7 +83,7 @@ def bounded_parts(rows: DataFrame, size: Column, limit: int) -> list[DataFrame]:
         loads = rows.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
         heaviest = loads.agg(F.max("load")).first()[0] or 0
         if heaviest <= limit:
-            return [rows.where(part == number) for number in range(part_count)]
+            return part, part_count
         part_count = math.ceil(part_count * heaviest / limit)
 
 

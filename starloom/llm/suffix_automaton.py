@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +16,9 @@ from starloom.llm.words import Words
 
 _ROOT = 0
 
+_BITS_PER_PAIR = 16
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Match(NamedTuple):
     """A window that ends just before word `end`, inside a match of `matched` words in all."""
@@ -27,68 +33,74 @@ class SuffixAutomaton:
     """Recognises every run of consecutive words of any item, in space linear in the items.
 
     A window is `window` consecutive words of an item, or the whole of a shorter item. A state
-    stands for runs that are suffixes of each other, so state and length identify a window.
+    stands for runs that are suffixes of each other, so state and length identify a window. Once
+    built, the states lie in flat arrays, which take about 60 bytes for each word of the items.
     """
 
     def __init__(self, item_ids: Sequence[str], words: Words, window: int):
         coded = words.values.dictionary_encode()
-        tokens = coded.indices.to_numpy().astype(np.int64)
+        tokens = coded.indices.to_numpy()
         items = [item.tolist() for item in np.split(tokens, words.offsets[1:-1])]
-        self._window = window
-        self._vocabulary = coded.dictionary
-        self._pairs = pa.array(np.unique(self._pair_codes(tokens)))
-        self._shortest = min([window, *(len(item) for item in items if item)])
-        self._moves: list[dict[int, int]] = [{}]
-        self._links, self._lengths = [-1], [0]
-        paths = [self._add(item) for item in items]
-
+        states = _States()
+        paths = [states.add(item) for item in items]
+        self._window, self._vocabulary, self._pairs = window, coded.dictionary, _Pairs(tokens)
+
+        # Per word, the shortest window that can end in it. The last entry is for unknown words.
+        self._shortest = np.array([window] * len(self._vocabulary) + [window + 1], np.int32)
+        for item in filter(None, items):
+            self._shortest[item[-1]] = min(self._shortest[item[-1]], len(item))
+
+        self._first_moves = array("i", accumulate(map(len, states.moves), initial=0))
+        self._move_tokens = array("i", (token for own in states.moves for token in sorted(own)))
+        self._targets = array("i", (own[token] for own in states.moves for token in sorted(own)))
+        self._links, self._lengths = array("i", states.links), array("i", states.lengths)
         short_ends = {path[-1] for path in paths if 0 < len(path) < window}
-        # Per state, the state of its last `window` words and of the longest short item it ends in.
-        self._window_states = [_ROOT] * len(self._lengths)
-        self._short_states = [_ROOT] * len(self._lengths)
-        for state in sorted(range(1, len(self._lengths)), key=self._lengths.__getitem__):
-            link = self._links[state]
-            if self._lengths[state] >= window:
-                self._window_states[state] = self._window_states[link] or state
-            self._short_states[state] = state if state in short_ends else self._short_states[link]
-
-        self._items: dict[tuple[int, int], list[str]] = {}
-        for item_id, path in zip(item_ids, paths):
-            windows = {(self._window_states[state], window) for state in path[window - 1 :]}
-            for found in windows or {(state, len(path)) for state in path[-1:]}:
-                self._items.setdefault(found, []).append(item_id)
+        self._window_states, self._short_states = states.suffixes(window, short_ends)
+
+        def windows_of(path: list[int]) -> set[int]:
+            full = {self._code(self._window_states[end], window) for end in path[window - 1 :]}
+            return full or {self._code(end, len(path)) for end in path[-1:]}
+
+        owned = sorted((code, item) for item, path in enumerate(paths) for code in windows_of(path))
+        self._windows = array("q", (code for code, _ in owned))
+        self._owners = array("i", (item for _, item in owned))
+        self._item_ids = list(item_ids)
 
     def items_with(self, state: int, length: int) -> list[str]:
         """The ids of the items that have the window of a match."""
-        return self._items[state, length]
+        code = self._code(state, length)
+        owners = self._owners[bisect_left(self._windows, code) : bisect_right(self._windows, code)]
+        return [self._item_ids[item] for item in owners]
 
-    def scan(self, words: Words) -> Iterator[tuple[int, Match]]:
+    def scan(self, words: pa.DictionaryArray, offsets: np.ndarray) -> Iterator[tuple[int, Match]]:
         """Every occurrence of a window, with the number of its text, in the order of their ends.
 
-        No match continues between two words that follow each other in no item. The texts are cut
-        there, and the stretches long enough for a window are streamed through the automaton.
+        Text i has the `words` from `offsets[i]` up to `offsets[i + 1]`. No match continues between
+        two words that follow each other in no item. The texts are cut there, and a stretch is
+        streamed through the automaton if it is long enough for a window that can end in it.
         """
-        tokens = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
-        known = pc.is_in(self._pair_codes(tokens.astype(np.int64)), self._pairs)
+        spellings = pc.index_in(words.dictionary, self._vocabulary).fill_null(-1).to_numpy()
+        tokens = spellings[words.indices.to_numpy()]
         continues = np.zeros(len(tokens) + 1, bool)
-        continues[1:-1] = known.to_numpy(zero_copy_only=False)
-        continues[words.offsets] = False
+        known = np.flatnonzero((tokens[:-1] >= 0) & (tokens[1:] >= 0))
+        continues[known + 1] = self._pairs.may_hold(tokens[known], tokens[known + 1])
+        continues[offsets] = False
         cuts = np.flatnonzero(~continues)
-        wanted = (np.diff(cuts) >= self._shortest) & (tokens[cuts[:-1]] >= 0)
+        wanted = np.diff(cuts) >= np.minimum.reduceat(self._shortest[tokens], cuts[:-1])
         starts, ends = cuts[:-1][wanted], cuts[1:][wanted]
-        texts = words.offsets.searchsorted(starts, "right") - 1
+        texts = offsets.searchsorted(starts, "right") - 1
         for text, start, end in zip(texts.tolist(), starts.tolist(), ends.tolist()):
             for match in self._stream(tokens[start:end].tolist(), start):
                 yield text, match
 
     def _stream(self, tokens: Sequence[int], start: int) -> Iterator[Match]:
-        moves, links, lengths = self._moves, self._links, self._lengths
+        links, lengths = self._links, self._lengths
         state, matched = _ROOT, 0
         for end, token in enumerate(tokens, start + 1):
-            while token not in moves[state]:
+            while (target := self._move(state, token)) is None:
                 state = links[state]
                 matched = lengths[state]
-            state, matched = moves[state][token], matched + 1
+            state, matched = target, matched + 1
             if matched >= self._window:
                 yield Match(end, self._window, matched, self._window_states[state])
             short = self._short_states[state]
@@ -97,39 +109,81 @@ class SuffixAutomaton:
                     yield Match(end, lengths[short], matched, short)
                 short = self._short_states[links[short]]
 
-    def _pair_codes(self, tokens: np.ndarray) -> np.ndarray:
-        return tokens[:-1] * (len(self._vocabulary) + 1) + tokens[1:]
+    def _move(self, state: int, token: int) -> int | None:
+        end = self._first_moves[state + 1]
+        place = bisect_left(self._move_tokens, token, self._first_moves[state], end)
+        return self._targets[place] if place < end and self._move_tokens[place] == token else None
+
+    def _code(self, state: int, length: int) -> int:
+        return state * (self._window + 1) + length
+
+
+class _Pairs:
+    """A bit for the hash of every two tokens in a row. A few other pairs pass as well."""
 
-    def _add(self, item: Sequence[int]) -> list[int]:
+    def __init__(self, tokens: np.ndarray):
+        self._width = (_BITS_PER_PAIR * max(len(tokens), 1)).bit_length()
+        is_set = np.zeros(1 << self._width, bool)
+        is_set[self._places(tokens[:-1], tokens[1:])] = True
+        self._bits = np.packbits(is_set, bitorder="little")
+
+    def may_hold(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """For each pair, false if it is certainly not among those of the tokens."""
+        places = self._places(firsts, seconds)
+        return (self._bits[places >> 3] >> (places & 7) & 1).astype(bool)
+
+    def _places(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        mixed = (firsts.astype(np.uint64) * _ODD + seconds.astype(np.uint64)) * _ODD
+        return (mixed >> np.uint64(64 - self._width)).astype(np.int64)
+
+
+class _States:
+    """The states while they grow: each has its moves, its suffix link and its longest run."""
+
+    def __init__(self):
+        self.moves: list[dict[int, int]] = [{}]
+        self.links, self.lengths = [-1], [0]
+
+    def add(self, item: Sequence[int]) -> list[int]:
         """Extend the automaton by an item, and return the state of each of its prefixes."""
         path, last = [], _ROOT
         for token in item:
-            if token in self._moves[last]:
+            if token in self.moves[last]:
                 last = self._successor(last, token)
             else:
-                state, last = last, self._new_state(self._lengths[last] + 1, _ROOT, {})
-                while state >= 0 and token not in self._moves[state]:
-                    self._moves[state][token] = last
-                    state = self._links[state]
+                state, last = last, self._new_state(self.lengths[last] + 1, _ROOT, {})
+                while state >= 0 and token not in self.moves[state]:
+                    self.moves[state][token] = last
+                    state = self.links[state]
                 if state >= 0:
-                    self._links[last] = self._successor(state, token)
+                    self.links[last] = self._successor(state, token)
             path.append(last)
         return path
 
+    def suffixes(self, window: int, short_ends: set[int]) -> tuple[array, array]:
+        """Per state, the state of its last `window` words and of the longest item it ends in."""
+        window_states, short_states = (array("i", [_ROOT]) * len(self.links) for _ in range(2))
+        for state in sorted(range(1, len(self.links)), key=self.lengths.__getitem__):
+            link = self.links[state]
+            if self.lengths[state] >= window:
+                window_states[state] = window_states[link] or state
+            short_states[state] = state if state in short_ends else short_states[link]
+        return window_states, short_states
+
     def _successor(self, state: int, token: int) -> int:
         """The state whose longest run is that of `state` and then `token`, split off if need be."""
-        target, length = self._moves[state][token], self._lengths[state] + 1
-        if self._lengths[target] == length:
+        target, length = self.moves[state][token], self.lengths[state] + 1
+        if self.lengths[target] == length:
             return target
-        clone = self._new_state(length, self._links[target], dict(self._moves[target]))
-        self._links[target] = clone
-        while state >= 0 and self._moves[state].get(token) == target:
-            self._moves[state][token] = clone
-            state = self._links[state]
+        clone = self._new_state(length, self.links[target], dict(self.moves[target]))
+        self.links[target] = clone
+        while state >= 0 and self.moves[state].get(token) == target:
+            self.moves[state][token] = clone
+            state = self.links[state]
         return clone
 
     def _new_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self._moves.append(moves)
-        self._links.append(link)
-        self._lengths.append(length)
-        return len(self._lengths) - 1
+        self.moves.append(moves)
+        self.links.append(link)
+        self.lengths.append(length)
+        return len(self.lengths) - 1

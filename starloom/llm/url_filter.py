@@ -54,7 +54,8 @@ def filter_urls(
     tidy = {"host": ascii_lower(F.col("host")), "path": F.coalesce("path", F.lit(""))}
     entries = stage(entries.withColumns(tidy).distinct())
 
-    first, *further = bounded_parts(entries, F.lit(1), cascade_entries)
+    cascade, cascade_count = bounded_parts(entries, F.lit(1), cascade_entries)
+    first, *further = (entries.where(cascade == number) for number in range(cascade_count))
     rows = rows.withColumn("best", _best_entry(rows, first))
     for part in further:
         rows = stage(rows)

@@ -1,13 +1,17 @@
 """Benchmark overlap against a search for every window."""
 
+import pickle
 import random
 import re
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from starloom.llm.decontamination import decontaminate
 from starloom.llm.queries import benchmark_overlap
+from starloom.llm.suffix_automaton import SuffixAutomaton
+from starloom.llm.words import ALPHANUMERIC, find_words
 from tests.llm.support import ODD_TEXTS, corpus, in_order, made_up_words, sample_column
 from tests.support import sample_dir
 
@@ -31,8 +35,12 @@ def overlap(texts, items, size):
         yield words, hit, found, bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("shard_bytes", [150, 1 << 20])
-def test_every_occurrence_is_found_with_one_automaton_or_several(spark, shard_bytes):
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"shard_bytes": 150}, {"shard_bytes": 150, "pass_bytes": 1}],
+    ids=["one automaton", "several in one pass", "several passes"],
+)
+def test_every_occurrence_is_found_with_one_automaton_or_several(spark, sizes):
     generator = random.Random(3)
 
     def jumble(most):
@@ -41,7 +49,7 @@ def test_every_occurrence_is_found_with_one_automaton_or_several(spark, shard_by
     items = [*ODD_TEXTS, "a a a a a a a a", *(jumble(9) for _ in range(18))]
     texts = [*ODD_TEXTS, "one ONE ones", *(jumble(40) for _ in range(150))]
     listed = corpus(spark, [*items, *items[-3:]], "item_id")
-    rows = in_order(decontaminate(corpus(spark, texts), listed, 5, shard_bytes=shard_bytes))
+    rows = in_order(decontaminate(corpus(spark, texts), listed, 5, **sizes))
     expected = overlap(texts, enumerate([*items, *items[-3:]]), 5)
     for row, (words, hit, found, is_contaminated) in zip(rows, expected, strict=True):
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (len(words), len(hit), found)
@@ -60,8 +68,20 @@ def test_the_limits_on_length_and_coverage_include_their_ties(spark):
     assert (rows[3]["text"], rows[3]["item_ids"]) == ("Before:  - after", [""])
 
 
-def test_without_items_nothing_is_hit(spark):
-    rows = in_order(decontaminate(corpus(spark, ODD_TEXTS), corpus(spark, [], "item_id")))
+def test_a_built_automaton_is_compact_and_finds_its_items():
+    items = [" ".join(made_up_words(50, seed)).encode() for seed in range(400)]
+    words = find_words(pa.array(items), ALPHANUMERIC)
+    stored = pickle.dumps(SuffixAutomaton(list(map(str, range(400))), words, 13))
+    assert len(stored) < 12 * sum(map(len, items))
+    automaton = pickle.loads(stored)
+    matches = list(automaton.scan(words.values.dictionary_encode(), words.offsets))
+    assert len(matches) == 400 * (50 - 12)
+    assert all(automaton.items_with(own.state, own.length) == [str(item)] for item, own in matches)
+
+
+@pytest.mark.parametrize("items", [[], [None, "", "?!"]])
+def test_without_items_or_their_words_nothing_is_hit(spark, items):
+    rows = in_order(decontaminate(corpus(spark, ODD_TEXTS), corpus(spark, items, "item_id")))
     assert [(row["text"], row["n_hit"]) for row in rows] == [(text, 0) for text in ODD_TEXTS]
 
 
