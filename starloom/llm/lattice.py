@@ -6,10 +6,11 @@ regularization" (2018).
 
 from __future__ import annotations
 
-import heapq
 import itertools
+from bisect import insort
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from sys import maxsize
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ _UNKNOWN_PENALTY = 10
 # The symbol after all byte values, which stands behind each text of a lattice.
 _END = 256
 
+# With fewer texts still going on than this, a plain loop is faster than a step on arrays.
+_MIN_TEXTS_PER_STEP = 16
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model as bytes, with their scores and a trie to find them."""
@@ -104,15 +108,10 @@ class Lattice:
         edges = zip(*vocabulary.occurrences(symbols))
         self._starts, self._ends, self._ids = map(np.concatenate, edges)
 
-        # Forward Viterbi, which advances by a byte in all texts at once.
         depths = np.arange(len(symbols)) - np.repeat(self._firsts, np.diff(bounds) + 1)
         self._depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
-        self._forward = np.where(depths == 0, 0.0, -np.inf)
-        scores, end_depths = vocabulary.scores.take(self._ids), self._depths.take(self._ends)
-        steps = np.cumsum(np.bincount(end_depths))
-        for step in np.split(end_depths.argsort(kind="stable"), steps[:-1]):
-            reached = self._forward.take(self._starts.take(step)) + scores.take(step)
-            np.maximum.at(self._forward, self._ends.take(step), reached)
+        scores = vocabulary.scores.take(self._ids)
+        self._forward = self._viterbi(scores)
 
         # What the best path to an edge's end loses by taking that edge.
         scores += self._forward.take(self._starts)
@@ -127,9 +126,14 @@ class Lattice:
         lossless = np.flatnonzero(self._losses == 0)
         best_edges[self._ends.take(lossless)] = lossless
         is_on_path, nodes = np.zeros(len(self._forward), bool), self._lasts
-        while len(nodes := nodes[self._depths[nodes] > 0]):
+        while len(nodes := nodes[self._depths[nodes] > 0]) >= _MIN_TEXTS_PER_STEP:
             is_on_path[nodes] = True
             nodes = self._starts[best_edges[nodes]]
+        depths, starts, edges = map(memoryview, (self._depths, self._starts, best_edges))
+        for node in nodes.tolist():
+            while depths[node]:
+                is_on_path[node] = True
+                node = starts[edges[node]]
         nodes = np.flatnonzero(is_on_path)
         offsets = np.append(nodes.searchsorted(self._firsts), len(nodes))
         ids = pa.ListArray.from_arrays(offsets, self._ids[best_edges[nodes]])
@@ -141,12 +145,13 @@ class Lattice:
         np.minimum.at(detours, self._ends[is_detour], self._losses[is_detour])
         return ids, self._forward[self._lasts], np.minimum.reduceat(detours, self._firsts)
 
-    def searcher(self) -> Callable[[range], Iterator[tuple[float, list[list[int]]]]]:
-        """A function that lists the paths through a chain of texts, best first.
+    def searcher(self) -> Callable[..., Iterator[tuple[float, list[list[int]]]]]:
+        """A function that lists the paths through a chain of texts, best first: all, or `count`.
 
         A path comes as its loss against the best, and its ids in each text. A* extends paths from
         the end backwards. The forward score is exactly the best that the rest can add, so a partial
-        path's priority is the loss it will end with, and no step is wasted.
+        path's priority is the loss it will end with. No step is wasted, and the queue needs only as
+        many partial paths as there are paths still to list.
         """
         by_end = self._ends.argsort(kind="stable")
         incoming = memoryview(self._ends[by_end].searchsorted(np.arange(len(self._forward) + 1)))
@@ -154,23 +159,44 @@ class Lattice:
         starts, ids, losses = (memoryview(column[by_end]) for column in columns)
         depths = memoryview(self._depths)
 
-        def search(chain: range) -> Iterator[tuple[float, list[list[int]]]]:
+        def search(chain: range, count: int = maxsize) -> Iterator[tuple[float, list[list[int]]]]:
             # Among equal losses the path nearest to its goal goes first, so ties don't fan out.
             queue = [(0.0, int(self._lasts[last]), 0, None) for last in chain[-1:]]
             arrivals = itertools.count()
             while queue:
-                loss, node, _, tail = heapq.heappop(queue)
+                loss, node, _, tail = queue.pop(0)
                 if depths[node]:
                     for edge in range(incoming[node], incoming[node + 1]):
                         priority = loss + losses[edge], starts[edge], next(arrivals)
-                        heapq.heappush(queue, (*priority, (ids[edge], tail)))
+                        insort(queue, (*priority, (ids[edge], tail)))
                 elif node > self._firsts[chain.start]:
-                    heapq.heappush(queue, (loss, node - 1, next(arrivals), (None, tail)))
+                    insort(queue, (loss, node - 1, next(arrivals), (None, tail)))
                 else:
                     yield loss, _unlinked(tail)
+                    count -= 1
+                del queue[count:]
 
         return search
 
+    def _viterbi(self, scores: np.ndarray) -> np.ndarray:
+        """The score of the best path to each node.
+
+        It advances by a byte in all texts at once, and takes the rest of the few longest by edge.
+        """
+        forward = np.where(self._depths == 0, 0.0, -np.inf)
+        end_depths = self._depths.take(self._ends)
+        order = end_depths.argsort(kind="stable")
+        common_depth = np.sort(self._lasts - self._firsts)[:-_MIN_TEXTS_PER_STEP].max(initial=0)
+        *steps, rest = np.split(order, np.cumsum(np.bincount(end_depths)[: common_depth + 1]))
+        for step in steps:
+            reached = forward.take(self._starts.take(step)) + scores.take(step)
+            np.maximum.at(forward, self._ends.take(step), reached)
+        best, starts, ends, gains = map(memoryview, (forward, self._starts, self._ends, scores))
+        for edge in memoryview(rest):
+            if (score := best[starts[edge]] + gains[edge]) > best[ends[edge]]:
+                best[ends[edge]] = score
+        return forward
+
 
 def _unlinked(tail: tuple | None) -> list[list[int]]:
     """The ids of a linked list, in which None parts one text from the next."""

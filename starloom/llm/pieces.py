@@ -114,7 +114,7 @@ def _encode(vocabulary: Vocabulary, cache: WordCache, n_best: int, texts: pa.Arr
         origin = int(id_offsets[first_words[text]])
         places = [id_offsets[word : word + 2].tolist() for word in contested[text]]
         best = [all_ids[start:end].tolist() for start, end in places]
-        for loss, path in search(range(chain_offsets[text], chain_offsets[text + 1])):
+        for loss, path in search(range(chain_offsets[text], chain_offsets[text + 1]), n_best):
             edits = [
                 (start - origin, end - origin, new)
                 for (start, end), old, new in zip(places, best, path)

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from starloom.llm.inputs import PIECE_MODEL, tokenizer_file
 from starloom.llm.pieces import alternative_ids, decode_pieces, encode_pieces
 from starloom.llm.queries import piece_encodings
-from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, sample_column
+from tests.llm.support import ODD_TEXTS, corpus, in_order, made_up_words, prose, sample_column
 from tests.support import sample_dir
 
 TEXTS = [*ODD_TEXTS, "7", "the the the the", "a" * 300, " " * 40, "𓀀\n", prose(300, 1)]
@@ -56,6 +56,14 @@ def test_the_n_best_paths_are_distinct_ordered_and_spell_the_text(spark, model,
         assert row["text"] == (TEXTS[row["doc_id"]] or "")
 
 
+def test_a_long_run_without_blanks_gets_its_n_best_paths(spark, scores):
+    texts = ["".join(made_up_words(5_000, 1)), f"{prose(200, 2)} {'in' * 5_000}"]
+    for row in in_order(encode_pieces(corpus(spark, texts), tokenizer_file(PIECE_MODEL))):
+        found = [row["score"], *(other["score"] for other in row["alternatives"])]
+        assert found == best_scores(row["text"], scores, min(scores.values()) - 10, 4)
+        assert row["round_trip"]
+
+
 def test_sentencepiece_finds_the_same_paths_when_told_that_the_model_is_a_unigram(spark, model):
     # Appended fields override earlier ones; these bytes set the trainer's model type to unigram.
     unigram = SentencePieceProcessor(model_proto=model.serialized_model_proto() + b"\x12\2\x18\1")
