@@ -46,11 +46,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     if isinstance(rows.schema["doc_id"].dataType, IntegralType):
         if rows.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
             return rows.withColumn("key", F.col("doc_id").cast("long"))
-    # The position lets many identical rows be sorted by several tasks.
-    placed = rows.withColumn("position", F.monotonically_increasing_id())
+    # The partition lets several tasks sort many identical rows, and a retried task repeats it.
+    placed = rows.withColumn("origin", F.spark_partition_id())
     content = F.xxhash64(F.struct(*rows.columns).cast("string"))
-    order = [F.asc_nulls_last("doc_id"), content, "position"]
-    return number_rows(placed, order, "key").drop("position")
+    order = [F.asc_nulls_last("doc_id"), content, "origin"]
+    return number_rows(placed, order, "key").drop("origin")
 
 
 def settle(rows: DataFrame) -> DataFrame:

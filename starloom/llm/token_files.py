@@ -139,10 +139,10 @@ def write_token_files(
     texts = set_aside(docs, "doc_id", "text").select("doc_id", utf8().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = max(math.ceil(size / SHARD_INPUT_BYTES), spark.sparkContext.defaultParallelism)
-    # The position lets many identical rows be written by several tasks.
-    placed = texts.withColumn("position", F.monotonically_increasing_id())
+    # The partition lets several tasks write many identical rows, and a retried task repeats it.
+    placed = texts.withColumn("origin", F.spark_partition_id())
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = placed.repartitionByRange(shard_count, *order, "position").drop("position")
+    ordered = placed.repartitionByRange(shard_count, *order, "origin").drop("origin")
     write = partial(_write_shard, folder, id_type, definition, end_id, by_word)
     listing = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PLACE_TYPES)])
     written = ordered.sortWithinPartitions(*order).mapInArrow(write, listing)
