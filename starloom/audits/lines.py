@@ -66,11 +66,11 @@ def catalog_price_variance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the totals of the line fact and the order fact, and the orders that differ."""
-    star = open_star(spark, folder)
+    lines, orders = open_star(spark, folder).facts()
     amounts = union_all(
         [
-            star.lines().select("order_id", "date_key", "line_amount"),
-            star.orders().select("order_id", "date_key", "order_amount"),
+            lines.select("order_id", "date_key", "line_amount"),
+            orders.select("order_id", "date_key", "order_amount"),
         ]
     )
     return (

@@ -8,7 +8,7 @@ the unknown member. `line_number` comes with the product.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,8 @@ from starloom.plans.lines import (
     with_used_campaigns,
 )
 from starloom.plans.warehouse import Warehouse
+from starloom.sources.raw import FILE_ORDER
+from starloom.sources.tables import stage
 
 
 class Star(Protocol):
@@ -48,6 +50,9 @@ class Star(Protocol):
     def orders(self, *attributes: str) -> DataFrame:
         """The rows of the order fact."""
 
+    def facts(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the line fact and of the order fact, with their common work done once."""
+
     def versions(self, member: str) -> DataFrame:
         """The delivered versions of all users, merchants or staff members."""
 
@@ -75,6 +80,9 @@ class StoredStar:
     def orders(self, *attributes: str) -> DataFrame:
         return self._described(self._warehouse.read("fact_orders"), attributes)
 
+    def facts(self) -> tuple[DataFrame, DataFrame]:
+        return self.lines(), self.orders()
+
     def versions(self, member: str) -> DataFrame:
         return self._warehouse.read(f"dim_{member}").where("row_no IS NOT NULL")
 
@@ -99,15 +107,18 @@ class DerivedStar:
     per order rather than per line.
     """
 
-    def __init__(self, feeds: CleanFeeds):
+    def __init__(
+        self, feeds: CleanFeeds, prices: Callable[[CleanFeeds], DataFrame] = paired_prices
+    ):
         self._feeds = feeds
+        self._prices = prices
 
     def lines(self, *attributes: str) -> DataFrame:
         feeds, hot_orders = self._feeds, self._feeds.hot("orders")
         headers = self._assigned(order_headers(feeds), attributes, hot_orders)
         headers = self._described(with_used_campaigns(headers, feeds, hot_orders), attributes)
         with_products = bool(_attributes_of("product", attributes))
-        lines = paired_lines(feeds) if with_products else paired_prices(feeds)
+        lines = paired_lines(feeds) if with_products else self._prices(feeds)
         sold = salted_join(
             lines.where("line_amount IS NOT NULL"),
             headers,
@@ -121,6 +132,11 @@ class DerivedStar:
         fact = order_fact(self._line_totals(attributes), self._feeds, self.campaigns(), NO_HOT_KEYS)
         return self._described(fact, attributes)
 
+    def facts(self) -> tuple[DataFrame, DataFrame]:
+        prices = stage(self._prices(self._feeds).drop(*FILE_ORDER))
+        star = DerivedStar(self._feeds, lambda _: prices)
+        return star.lines(), star.orders()
+
     def versions(self, member: str) -> DataFrame:
         history = member_history(self._feeds, member)
         return describe_users(history) if member == "user" else history
@@ -133,7 +149,7 @@ class DerivedStar:
         feeds = self._feeds
         used = feeds.clean("order_campaigns").where("availed = 1").groupBy("order_id")
         totals = (
-            paired_prices(feeds)
+            self._prices(feeds)
             .groupBy("order_id")
             .agg(F.sum("line_amount").alias("once"))
             .where("once IS NOT NULL")

@@ -62,6 +62,13 @@ def test_reports_read_only_the_feeds_that_they_need(spark, feeds_dir):
     assert read == {f"{FEEDS[feed].raw_table}.parquet" for feed in needed}
 
 
+def test_both_facts_together_share_one_pairing_of_the_lines(spark, feeds_dir):
+    facts = open_star(spark, feeds_dir).facts()
+    lines, orders = ({path.split("/")[-2] for path in fact.inputFiles()} for fact in facts)
+    paired = {f"{FEEDS[feed].raw_table}.parquet" for feed in ("line_products", "line_prices")}
+    assert "scratch" in lines & orders and not paired & (lines | orders)
+
+
 def test_a_month_of_a_fact_is_read_from_its_own_folder(spark, warehouse_dir, plan_of):
     lines = Warehouse(spark, warehouse_dir).read("fact_line_item")
     plan = plan_of(lines.where("month_key = 202203").select("line_amount"), "formatted")
