@@ -35,12 +35,24 @@ class TemplateTree:
     `constant_share` of a line's tokens always stay in its template, so lines with one template
     agree in at least that share. Tokens with a digit count as equal, unless a line has no others.
     Leaves up to `leaf_bytes` are counted within a task, and larger ones by an aggregation.
+
+    The template of a substantial line recurs from `substantial_documents` on. Such a line has
+    `substantial_words` words besides numbers and punctuation, or `substantial_bytes` bytes with
+    each masked number as one. Shorter lines can match by chance, so they need `min_documents`.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     constant_share: float = 0.6
     leaf_bytes: int = LEAF_BYTES
+    substantial_documents: int = 2
+    substantial_words: int = 8
+    substantial_bytes: int = 100
+
+    @property
+    def fewest_documents(self) -> int:
+        """No template recurs in fewer documents than this."""
+        return min(self.substantial_documents, self.min_documents)
 
 
 def drop_recurring_lines(
@@ -50,14 +62,15 @@ def drop_recurring_lines(
 
     Lines end at a line feed and are numbered from 0; blank ones always stay. With `keep_first`, a
     template stays in the document with the smallest `doc_id`, so no content vanishes altogether.
-    A template in exactly `min_documents` documents recurs, however often it stands in each.
+    A template recurs once it is in as many documents as `tree` asks, however often it is in each.
 
     A null text stays null, and one that loses all its lines is empty. Null ids come last, and
     repeated rows count as separate documents. Lines and texts may have any length.
     """
     rows = keyed(docs)
     parsed = _parse(rows, tree)
-    recurring = salted_join(parsed.templates.drop("template"), parsed.recurring, "template_id")
+    templates = parsed.templates.select(*_FORM, "template_id")
+    recurring = salted_join(templates, parsed.recurring, "template_id")
     lines = salted_join(parsed.lines, recurring, _FORM, hot_left=parsed.hot_forms)
     if keep_first:
         lines = lines.where("key != first_key")
@@ -104,8 +117,10 @@ def _parse(rows: DataFrame, tree: TemplateTree) -> _Parsed:
         F.count_distinct("key").alias("n_documents"),
         F.count("*").alias("n_lines"),
         F.min("key").alias("first_key"),
+        F.bool_or("is_substantial").alias("is_substantial"),
     )
-    recurring = settle(counts.where(F.col("n_documents") >= tree.min_documents))
+    needed = F.when(F.col("is_substantial"), tree.fewest_documents).otherwise(tree.min_documents)
+    recurring = settle(counts.where(F.col("n_documents") >= needed).drop("is_substantial"))
     return _Parsed(lines, hot_forms, templates, recurring)
 
 
@@ -131,6 +146,13 @@ def _normal_form(line: Column) -> Column:
     return F.trim(F.regexp_replace(line, r"\s(\s+|(?<! ))", " "))
 
 
+def _is_substantial(form: Column, tree: TemplateTree) -> Column:
+    """Whether a line in normal form says too much to stand in two documents by chance."""
+    size = F.octet_length(F.replace(form, F.lit(VARIABLE), F.lit("0")))
+    words = F.regexp_count(form, F.lit(r"\p{L}\S*"))
+    return (size >= tree.substantial_bytes) | (words >= tree.substantial_words)
+
+
 def _forms_of_busy_leaves(rows: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """One `line` for each form in the leaves that have enough lines for a template to recur."""
     forms = settle(
@@ -141,7 +163,7 @@ def _forms_of_busy_leaves(rows: DataFrame, lines: DataFrame, tree: TemplateTree)
     leaves = forms.groupBy("leaf").agg(
         F.sum("n_lines").alias("leaf_lines"), F.sum("size").alias("leaf_bytes")
     )
-    busy = settle(leaves.where(F.col("leaf_lines") >= tree.min_documents))
+    busy = settle(leaves.where(F.col("leaf_lines") >= tree.fewest_documents))
     wanted = F.collect_list(F.struct(*_FORM, "leaf_bytes", "place.line_no")).alias("wanted")
     requests = salted_join(forms, busy, "leaf").groupBy(F.col("place.key").alias("key")).agg(wanted)
     texts = rows.select("key", "text").join(growing(requests), "key")
@@ -192,5 +214,9 @@ def _generalised(counted: DataFrame, tree: TemplateTree) -> DataFrame:
         F.array_repeat(weakest, F.size("supports")),
         lambda pair, bar: F.when(2 * pair.support > bar, pair.token).otherwise(VARIABLE),
     )
-    templates = counted.select(*_FORM, F.array_join(tokens, " ").alias("template"))
+    templates = counted.select(
+        *_FORM,
+        F.array_join(tokens, " ").alias("template"),
+        _is_substantial(F.col("line"), tree).alias("is_substantial"),
+    )
     return templates.withColumn("template_id", F.md5("template"))

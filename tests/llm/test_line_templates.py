@@ -37,6 +37,28 @@ def test_all_occurrences_can_go_while_other_lines_stay_as_they_are(spark_at_scal
     assert [row["text"] for row in rows[3:]] == [TEXTS[3], "", None]
 
 
+@pytest.mark.parametrize("leaf_bytes", [0, 1 << 20])
+def test_substantial_lines_recur_from_two_documents_and_short_ones_from_ten(spark, leaf_bytes):
+    names = "anna ben cem dora emil fay gus hana ivo".split()
+    recurring = [
+        *([prose(60, f"passage {count}")] * count for count in (2, 3, 9)),
+        *([f"{prose(60, count)} {name}" for name in names[:count]] for count in (2, 3, 9)),
+        [prose(8, "eight words")] * 2,
+        ["語" * 34] * 2,
+        ["Scores" + " 7" * 50] * 2,
+        ["Back to top"] * 10,
+    ]
+    staying = [
+        [prose(7, "seven words")] * 9,
+        ["Total" + f" {number}" * 30 for number in range(9)],
+        ["\n".join([prose(60, "one document")] * 2)],
+    ]
+    docs = corpus(spark, [text for group in recurring + staying for text in group])
+    rows = in_order(drop_recurring_lines(docs, TemplateTree(leaf_bytes=leaf_bytes)))
+    expected = [[first] + [""] * len(later) for first, *later in recurring] + staying
+    assert [row["text"] for row in rows] == [text for group in expected for text in group]
+
+
 def test_the_sample_keeps_each_recurring_template_in_its_first_document(spark):
     def form(line):
         tokens = re.findall(r"\S+", line, re.ASCII)
@@ -55,9 +77,16 @@ def test_the_sample_keeps_each_recurring_template_in_its_first_document(spark):
         for line in filter(form, lines):
             holders[templates[form(line)]].add(number)
 
+    def is_substantial(tokens):
+        words = sum(any(map(str.isalpha, token)) for token in tokens)
+        return words >= 8 or len(" ".join(tokens).replace("<*>", "0").encode()) >= 100
+
+    substantial = {templates[tokens] for tokens in forms if is_substantial(tokens)}
+
     def stays(number, line):
-        found = holders[templates.get(form(line))]
-        return len(found) < 10 or number == min(found)
+        template = templates.get(form(line))
+        found = holders[template]
+        return len(found) < (2 if template in substantial else 10) or number == min(found)
 
     rows = in_order(template_free_texts(spark, sample_dir("sf0.01")))
     expected = [[line for line in lines if stays(n, line)] for n, lines in enumerate(texts)]

@@ -64,7 +64,7 @@ EXPECTED = {
 STAGES = dict(corpus_pipeline.STAGES)
 KEPT_BY_STAGE = {
     "quality_rules": [row for row in ROWS if row[1]],
-    "line_dedup": ROWS,
+    "line_dedup": ROWS[1:],
     "near_dedup": ROWS[1:],
     "decontamination": ROWS,
 }

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from starloom.llm.inputs import PIECE_MODEL, tokenizer_file
 from starloom.llm.pieces import decode_pieces
-from tests.llm.support import in_order, prose
+from tests.llm.support import corpus, in_order, prose
 
 
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
@@ -31,3 +31,12 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     rows = in_order(decode_pieces(encoded, tokenizer_file(PIECE_MODEL)))
     assert [row["text"] for row in rows] == [texts[0], *clean[1:], f"{prose(900, 'b')} ."]
     assert all(row["n_chars"] == len(row["text"]) for row in rows)
+
+
+def test_a_passage_shared_by_a_few_unlike_documents_stays_only_in_the_first(spark, tmp_path):
+    places = [(count, place) for count in (2, 3, 9) for place in range(count)]
+    own = [prose(300, f"{count} {place}") for count, place in places]
+    texts = [f"{text}\n{prose(60, count)}" for text, (count, _) in zip(own, places)]
+    rows = in_order(corpus_pipeline.drop_template_lines(spark, corpus(spark, texts), str(tmp_path)))
+    expected = [rest if place else text for text, rest, (_, place) in zip(texts, own, places)]
+    assert [row["text"] for row in rows] == expected
