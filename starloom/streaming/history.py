@@ -1,21 +1,20 @@
-"""Give each batch the earlier rows of its keys, at a cost that the other keys' rows don't raise."""
+"""Give each batch the earlier rows of its keys, without shuffling those of the other keys."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import HotKeys, hot_keys
-from starloom.sources.files import create_text, list_names, read_text
+from starloom.operators.key_sets import KeySet
+from starloom.operators.skew import SALT, HotKeys, hot_keys
+from starloom.sources.batches import AppendTable
 from starloom.sources.tables import stage
 from starloom.streaming.runner import run_batches
 
-# The state holds these, so their number is fixed for good.
-_SALTS = 1024
+# Up to this many keys are named to the Parquet reader, which then skips the pages that lack them.
+MAX_NAMED_KEYS = 1000
 
 
 def run_with_history(
@@ -27,52 +26,34 @@ def run_with_history(
 ) -> None:
     """Hand `store` all rows so far of the keys in each batch, its hot keys and its number.
 
-    The batch's own rows are marked `is_new`. Rows are kept for good, as one side of a stream-stream
-    join without a watermark. The other side has one request per key and batch.
+    The batch's own rows are marked `is_new`. Rows are kept for good, in files sorted by key: in a
+    state store each would cost several lookups and, by default, room on an executor's heap. A batch
+    is kept under its number, so one that is repeated replaces its own rows.
 
-    The rows of hot keys are dealt over salts, and their requests go to every salt. These are the
-    keys of `backlog_hot` at the first start, and after a restart also those that batches found.
+    The keys of `backlog_hot` count as hot in every batch, along with those found in its rows.
     """
-    known = _KnownHotKeys(stream, f"{folder}/hot_keys", backlog_hot)
-    is_hot, now = HotKeys(lambda: known.values).include(key), F.current_timestamp()
-    own_salt = F.pmod(F.hash(*stream.columns, F.spark_partition_id()), F.lit(_SALTS))
-    rows = stream.withColumns({"salt": F.when(is_hot, own_salt).otherwise(0), "arrived": now})
-
-    def distinct_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({key: batch[key].unique()}) for batch in batches)
-
-    # Dropping duplicates has no step before its shuffle, where a hot key would flood one task.
-    keys = stream.select(key).mapInArrow(distinct_keys, f"{key} string")
-    salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    requests = keys.withColumn("asked", now).dropDuplicates().withColumn("salt", F.explode(salts))
-    # A stored request also meets later rows. These answers are dropped only in the batch, because
-    # a filter in the stream would be pushed below the join, where every request is still new.
-    marks = {"is_new": F.col("arrived") == now, "due": F.col("asked") == now}
-    answers = rows.join(requests, [key, "salt"]).withColumns(marks).select(*stream.columns, *marks)
 
     def store_history(batch: DataFrame, number: int) -> None:
-        history = stage(batch.where("due").drop("due"))
-        hot = hot_keys(history, key)
-        known.add(hot.values)
-        store(history, hot, number)
-
-    run_batches(answers, folder, store_history, mode="append")
+        kept = AppendTable(batch.sparkSession, f"{folder}/history", batch.schema)
+        new = kept.append(_sorted_by(batch.where(F.isnotnull(key)), key), number).rows
+        history = new.withColumn("is_new", F.lit(True))
+        if number:
+            earlier = _of_same_keys(kept.read_batches(range(number)).select(new.columns), new, key)
+            history = history.unionByName(stage(earlier).withColumn("is_new", F.lit(False)))
+        store(history, backlog_hot | hot_keys(history, key), number)
 
+    run_batches(stream, folder, store_history, mode="append")
 
-class _KnownHotKeys:
-    """A stored list that only grows, because rows stay under the salts that they were given."""
 
-    def __init__(self, stream: DataFrame, folder: str, initial: HotKeys):
-        self._spark, self._folder = stream.sparkSession, folder
-        if saved := [name for name in list_names(self._spark, folder) if name[0].isdigit()]:
-            self.values = json.loads(read_text(self._spark, f"{folder}/{saved[-1]}"))
-        else:
-            self._save(initial.values)
+def _sorted_by(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in ranges of keys. A hot key's rows are parted by the task that read them."""
+    salted = rows.withColumn(SALT, F.spark_partition_id())
+    return salted.repartitionByRange(key, SALT).drop(SALT).sortWithinPartitions(key)
 
-    def add(self, values: list) -> None:
-        if new := sorted(set(values) - set(self.values)):
-            self._save(self.values + new)
 
-    def _save(self, values: list) -> None:
-        create_text(self._spark, f"{self._folder}/{len(values):09d}.json", json.dumps(values))
-        self.values = values
+def _of_same_keys(earlier: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    keys = stage(new.select(key).distinct())
+    named = [row[key] for row in keys.take(MAX_NAMED_KEYS + 1)]
+    if len(named) <= MAX_NAMED_KEYS:
+        return earlier.where(F.col(key).isin(named))
+    return KeySet(keys, key).join(earlier)

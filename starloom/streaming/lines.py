@@ -19,7 +19,7 @@ def stream_pair_line_items(
 ) -> DataFrame:
     """Keep each order's row counts and the value of its paired lines current.
 
-    A late row can change which prices are paired, so all rows are kept, as state keyed by order.
+    A late row can change which prices are paired, so all rows are kept, sorted by order.
     A batch recomputes only the orders that it has rows for.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/paired_orders"

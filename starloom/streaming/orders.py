@@ -126,7 +126,7 @@ def stream_orders_with_delays(
 ) -> DataFrame:
     """Append every pair of an order and a delay report as soon as the later of the two arrives.
 
-    A partner can come at any time, so both sides are kept for good, as state keyed by order.
+    A partner can come at any time, so both sides are kept for good, sorted by order.
     """
     folder = f"{output_folder(spark, output_dir)}/streams/orders_with_delays"
     stream = union_all(

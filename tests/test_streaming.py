@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.catalog import JOBS
 from starloom.landing.convert import convert_landing_files
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import NO_HOT_KEYS, HotKeys
 from starloom.sources.batches import AppendTable
 from starloom.sources.raw import BATCH_BYTES_SETTING, stream_raw
-from starloom.streaming.history import run_with_history
+from starloom.streaming.history import MAX_NAMED_KEYS, run_with_history
 from starloom.streaming.runner import INTERVAL_SETTING, run_batches
 from tests.support import (
     assert_rows,
@@ -95,6 +95,20 @@ def test_a_batch_gets_the_history_of_its_own_keys_only(spark, tmp_path):
         assert rows == Counter([(known, "2", False), (known, "1", True), (fresh, "2", True)])
 
 
+def test_a_large_batch_gets_its_history_without_a_state_store(any_spark, tmp_path):
+    count, seen = 2 * MAX_NAMED_KEYS, []
+    first, second = range(count), range(count // 2, 2 * count)
+    for numbers in (first, second):
+        deliver(tmp_path, "raw_order_delays", [(None, "1"), *((f"o-{n}", "1") for n in numbers)])
+        stream = stream_raw(any_spark, str(tmp_path), "raw_order_delays")
+        run_with_history(
+            stream, "order_id", tmp_path, NO_HOT_KEYS, lambda rows, *_: seen.append(bag(rows))
+        )
+    known = [(f"o-{n}", "1", False) for n in first if n in second]
+    assert seen[1] == Counter(known + [(f"o-{n}", "1", True) for n in second])
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
 def test_a_backlog_resumes_at_the_batch_that_failed(spark, tmp_path):
     for number in range(3):
         deliver(tmp_path, "raw_order_delays", [(f"o-{number}", "1")])
