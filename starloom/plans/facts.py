@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds
+from starloom.concurrency import run_together
 from starloom.functions.dates import key_to_date
 from starloom.functions.money import AMOUNT, percent_of, repeated, total, total_if
 from starloom.operators.matching import pick_preferred
+from starloom.operators.portions import PORTION, MonthPortions
 from starloom.operators.skew import (
     NO_HOT_KEYS,
     NULL_KEY,
@@ -32,8 +34,8 @@ ORDER_GRAIN = [
     "date_key",
 ]
 
-# What decides a line's members; an order has one merchant and one staff member.
-_HEADER = ["order_id", "user_id", "date_key"]
+# An order's lines stay together, where they compress well, in runs of up to this many.
+_LINES_PER_RUN = 16
 
 # What the order fact takes from each of the feeds that can have several rows per order.
 _ORDER_DETAILS = {
@@ -50,11 +52,9 @@ def resolve_member(
 
     `<member>_version` is added too. A null or unlisted id becomes the unknown member, version 0.
     """
-    member_id, version = f"{member}_id", f"{member}_version"
-    wanted = {**columns, version: "version_no"}
-    return lookup_version(rows, history, member_id, key_to_date(), wanted, hot).withColumns(
-        {member_id: F.nvl2(version, member_id, F.lit(UNKNOWN)), version: F.zeroifnull(version)}
-    )
+    wanted = {**columns, f"{member}_version": "version_no"}
+    found = lookup_version(rows, history, f"{member}_id", key_to_date(), wanted, hot)
+    return _or_unknown(found, member)
 
 
 def line_fact(
@@ -66,26 +66,26 @@ def line_fact(
     the one with its id and name, else the last that was listed with its id.
 
     Dimensions that can be broadcast are applied to the lines where they lie. Otherwise members are
-    looked up once per order header and products once per id and name, so that the lines themselves
-    are shuffled twice at most.
+    looked up once per id and day and products once per id and name. The members meet their lines in
+    the shuffle that sorts them into months, so lines are shuffled twice at most, write included.
     """
     if all(map(fits_broadcast, dimensions.values())):
-        lines = _with_members(source, dimensions)
-    else:
-        # Under one column, a header with very many lines is a hot key that has a single partner.
-        lines = source.withColumns({"header": F.xxhash64(*_HEADER), "buyer_id": F.col("user_id")})
-        on = ["header", "order_id", "buyer_id", "date_key"]
-        member_ids = [f"{member}_id" for member in dimensions]
-        headers = stage(lines.select(*on, *member_ids).distinct())
-        lines = salted_join(lines.drop(*member_ids), _with_members(headers, dimensions), on)
+        return _with_sold_product(_with_members(source, dimensions), source, dim_product)
+    portions = MonthPortions(source, "order_id", F.expr(f"line_number div {_LINES_PER_RUN}"))
 
-    hot = hot_keys(source, "product_id")
-    if fits_broadcast(dim_product):
-        return _with_product(lines, dim_product, hot)
-    sold = source.selectExpr("product_id", "product_name", "product_name AS sold_name").distinct()
-    products = stage(_with_product(sold, dim_product, NO_HOT_KEYS))
-    lines = lines.withColumnRenamed("product_name", "sold_name")
-    return salted_join(lines, products, ["product_id", "sold_name"], hot_left=hot)
+    def look_up(member: str) -> DataFrame:
+        # A member has one row per day and portion here, however many lines it has, so none is hot.
+        days = portions.label(source).select(PORTION, f"{member}_id", "date_key").distinct()
+        found = point_at(days, dimensions[member], member, NO_HOT_KEYS)
+        return portions.arrange(found.where(f"{member}_version > 0"))
+
+    versions = run_together(source.sparkSession, [partial(look_up, name) for name in dimensions])
+    lines = _in_portions(_with_sold_product(source, source, dim_product), portions, dim_product)
+    for member, found in zip(dimensions, versions):
+        key, on = f"{member}_key", [PORTION, f"{member}_id", "date_key"]
+        lines = lines.join(found.hint("shuffle_hash"), on, "left")
+        lines = _or_unknown(lines, member).withColumn(key, F.zeroifnull(key))
+    return lines
 
 
 def point_at(rows: DataFrame, dimension: DataFrame, member: str, hot: HotKeys) -> DataFrame:
@@ -171,6 +171,34 @@ def _with_members(stored: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
     return rows
 
 
+def _or_unknown(rows: DataFrame, member: str) -> DataFrame:
+    member_id, version = f"{member}_id", f"{member}_version"
+    return rows.withColumns(
+        {member_id: F.nvl2(version, member_id, F.lit(UNKNOWN)), version: F.zeroifnull(version)}
+    )
+
+
+def _in_portions(lines: DataFrame, portions: MonthPortions, dim_product: DataFrame) -> DataFrame:
+    """Arrange the lines. If products can be broadcast, only their keys go through the shuffle."""
+    if not fits_broadcast(dim_product):
+        return portions.arrange(portions.label(lines))
+    keyless_id = F.when(F.isnull("product_key"), F.col("product_id"))
+    bare = lines.withColumn("keyless_id", keyless_id).drop("product_id", "product_name")
+    products = F.broadcast(dim_product.select("product_key", "product_id", "product_name"))
+    named = portions.arrange(portions.label(bare)).join(products, "product_key", "left")
+    return named.withColumn("product_id", F.coalesce("product_id", "keyless_id")).drop("keyless_id")
+
+
+def _with_sold_product(lines: DataFrame, source: DataFrame, dim_product: DataFrame) -> DataFrame:
+    hot = hot_keys(source, "product_id")
+    if fits_broadcast(dim_product):
+        return _with_product(lines, dim_product, hot)
+    sold = source.selectExpr("product_id", "product_name", "product_name AS sold_name").distinct()
+    products = stage(_with_product(sold, dim_product, NO_HOT_KEYS))
+    lines = lines.withColumnRenamed("product_name", "sold_name")
+    return salted_join(lines, products, ["product_id", "sold_name"], hot_left=hot)
+
+
 def _with_product(rows: DataFrame, dim_product: DataFrame, hot: HotKeys) -> DataFrame:
     return pick_preferred(
         rows,

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
 from starloom.concurrency import run_together
+from starloom.functions.dates import key_to_month
 from starloom.operators.matching import union_all
+from starloom.operators.portions import PORTION
 from starloom.operators.quality import conform
 from starloom.operators.skew import hot_keys, salted_join
 from starloom.plans import dimensions, facts
@@ -20,7 +22,15 @@ from starloom.plans.dimensions import VERSIONED_FEEDS, member_history
 from starloom.plans.lines import clean_line_source, sold_lines
 from starloom.plans.schemas import DIMENSIONS, FACT_INPUTS, FACTS, STAR_TABLES, key_column
 from starloom.sources.files import create_text, list_names, output_folder, read_text, scratch_folder
-from starloom.sources.tables import MONTH, Written, by_month, stage, write_months, write_table
+from starloom.sources.tables import (
+    MONTH,
+    Written,
+    by_month,
+    stage,
+    with_row_keys,
+    write_months,
+    write_table,
+)
 
 
 class Warehouse:
@@ -83,15 +93,17 @@ class Warehouse:
         if table in DIMENSIONS:
             declared = conform(rows, DIMENSIONS[table])
         else:
-            declared = by_month(conform(rows, FACTS[table]), key_column(table))
+            declared = with_row_keys(_in_months(rows, FACTS[table]), key_column(table))
         return self._add_load(table, declared, kept=[], load=load)
 
     def replace_months(self, fact: str, rows: DataFrame, months: Collection[int]) -> None:
         """Let `rows` be all that the given months hold; those that come with a key keep it."""
         key, endings = key_column(fact), tuple(f"/{MONTH}={month}" for month in months)
-        keyed = conform(union_all([self.read(fact).limit(0), rows]), f"{key} long, {FACTS[fact]}")
+        complete = union_all([self.read(fact).limit(0), rows])
+        monthly = _in_months(complete, f"{key} long, {FACTS[fact]}")
+        keyed = with_row_keys(monthly, key, above=self.largest_key(fact))
         kept = [folder for folder in self._folders[fact] if not folder.endswith(endings)]
-        self._add_load(fact, by_month(keyed, key, above=self.largest_key(fact)), kept)
+        self._add_load(fact, keyed, kept)
 
     def append(self, dimension: str, members: DataFrame) -> None:
         """Add members to a dimension; the attributes that they lack are null."""
@@ -217,6 +229,14 @@ def orders_by_member(warehouse: Warehouse) -> DataFrame:
     return orders.select(*(c for c in stored.columns if c == "date_key" or not c.endswith("_key")))
 
 
+def _in_months(rows: DataFrame, columns: str) -> DataFrame:
+    """A fact's declared columns, sorted into months unless the rows come in portions of months."""
+    declared = conform(rows, columns)
+    if PORTION in rows.columns:
+        return declared.withColumn(MONTH, key_to_month())
+    return by_month(declared)
+
+
 def _with_inputs(table: str) -> set[str]:
     return {table}.union(*map(_with_inputs, FACT_INPUTS.get(table, [])))
 

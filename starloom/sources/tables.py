@@ -93,11 +93,14 @@ def by_month(rows: DataFrame, row_key: str | None = None, above: int = 0) -> Dat
     `row_key` names a column to fill with unique keys that are larger than `above`.
     """
     monthly = rows.withColumn(MONTH, key_to_month()).hint("rebalance", MONTH)
-    if not row_key:
-        return monthly
+    return with_row_keys(monthly, row_key, above) if row_key else monthly
+
+
+def with_row_keys(rows: DataFrame, row_key: str, above: int = 0) -> DataFrame:
+    """Give rows that are about to be written a unique key above `above`, unless they have one."""
     # Keyed in the writing task itself, whose files are committed once or not at all.
     key = F.monotonically_increasing_id() + (above + 1)
-    return monthly.withColumn(row_key, F.coalesce(row_key, key) if row_key in rows.columns else key)
+    return rows.withColumn(row_key, F.coalesce(row_key, key) if row_key in rows.columns else key)
 
 
 def write_months(monthly: DataFrame, path: str) -> Written:

@@ -6,10 +6,12 @@ import pytest
 
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.operators.skew import fits_broadcast
+from starloom.plans import facts
 from starloom.plans.lines import line_source
 from starloom.plans.staging import Staging
 from starloom.plans.star import open_star
 from starloom.plans.warehouse import Warehouse
+from tests.support import assert_rows
 
 # The JVM interprets a method with more bytes than this instead of compiling it.
 LONGEST_COMPILED_METHOD = 8000
@@ -88,6 +90,26 @@ def test_the_line_fact_shuffles_its_lines_twice(without_broadcasts, warehouse_di
     assert exchanges_carrying("line_amount", plan_of(lines, "formatted")) == 2
 
 
+def test_lines_are_shuffled_once_for_members_and_months(
+    spark, warehouse_dir, plan_of, monkeypatch, tmp_path
+):
+    staging, warehouse, plans = Staging(spark, warehouse_dir), Warehouse(spark, warehouse_dir), []
+
+    class Explained(Warehouse):
+        def write(self, table, rows, path):
+            plans.append(plan_of(rows, "formatted"))
+            return super().write(table, rows, path)
+
+    monkeypatch.setattr(facts, "fits_broadcast", lambda table: "product_key" in table.columns)
+    lines = warehouse.build("fact_line_item", staging, staging.clean("line_source"))
+    copy = Explained(spark, tmp_path)
+    written = copy.replace("fact_line_item", lines).rows
+    assert exchanges_carrying("order_id", plans[0]) == 1
+    assert_rows(written, warehouse.read("fact_line_item").drop("fact_line_item_key").toArrow())
+    months = len(copy.folders("fact_line_item"))
+    assert len(written.inputFiles()) < months + spark.sparkContext.defaultParallelism
+
+
 def test_the_order_fact_shuffles_each_input_once(without_broadcasts, warehouse_dir, plan_of):
     staging = Staging(without_broadcasts, warehouse_dir)
     plan = plan_of(Warehouse(without_broadcasts, warehouse_dir).build("fact_orders", staging))
