@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import CleanFeeds
 from starloom.functions.dates import key_to_month
+from starloom.operators.key_sets import KeySet
 from starloom.operators.matching import union_all
 from starloom.operators.quality import conform
-from starloom.operators.skew import HotKeys, hot_keys, salted_join
+from starloom.operators.skew import HotKeys, hot_keys
 from starloom.plans.facts import campaign_fact, order_fact
 from starloom.plans.schemas import FACTS
 from starloom.plans.warehouse import Warehouse
@@ -17,16 +18,20 @@ from starloom.sources.tables import MONTH, stage
 
 
 class FeedsOfOrders(CleanFeeds):
-    """The rows that order-level feeds have for some stored, distinct `orders`."""
+    """The rows that order-level feeds have for some stored, distinct `orders`.
 
-    def __init__(self, feeds: CleanFeeds, orders: DataFrame):
+    `cleaned` gives, by feed, clean rows that are stored already.
+    """
+
+    def __init__(self, feeds: CleanFeeds, orders: DataFrame, **cleaned: DataFrame):
         super().__init__(feeds.spark)
         self._feeds = feeds
-        self._orders = orders
+        self._cleaned = cleaned
+        self._orders = KeySet(orders, "order_id")
 
     def clean(self, feed: str) -> DataFrame:
-        rows, hot = self._feeds.clean(feed), self._feeds.hot(feed)
-        return salted_join(rows, self._orders, "order_id", hot_left=hot)
+        rows = self._cleaned[feed] if feed in self._cleaned else self._feeds.clean(feed)
+        return self._orders.join(rows, self._feeds.hot(feed))
 
     def _find_hot(self, feed: str, key: str) -> HotKeys:
         return self._feeds.hot(feed, key) and super()._find_hot(feed, key)
@@ -41,16 +46,21 @@ def revise_orders(
     a changed order keeps its files. A replay therefore writes nothing.
     """
     stored, rebuilt = warehouse.read(fact), stage(conform(rebuilt, FACTS[fact]))
-    before = salted_join(stored, orders, "order_id").selectExpr(*rebuilt.columns, "-1 AS copies")
-    balance = before.union(rebuilt.withColumn("copies", F.lit(1))).groupBy(*rebuilt.columns)
+    before = stage(KeySet(orders, "order_id").join(stored).select(rebuilt.columns))
+    # Only orders that are stored already can come out the same, so the others aren't compared.
+    known = stage(before.select("order_id").distinct())
+    after = KeySet(known, "order_id").join(rebuilt).withColumn("copies", F.lit(1))
+    balance = before.withColumn("copies", F.lit(-1)).unionByName(after).groupBy(*rebuilt.columns)
     differences = balance.agg(F.sum("copies").alias("surplus")).where("surplus != 0")
-    changes = stage(differences.select("order_id").distinct().withColumn("is_changed", F.lit(True)))
-
-    marked = salted_join(stored, changes, "order_id", "left")
-    new = salted_join(rebuilt.withColumn(MONTH, key_to_month()), changes, "order_id")
-    if months := months_of(union_all([marked.where("is_changed"), new])):
-        unchanged = marked.where(F.isnull("is_changed") & F.col(MONTH).isin(months))
-        warehouse.replace_months(fact, union_all([unchanged, new]), months)
+    changes = stage(differences.select("order_id").distinct())
+    changed = KeySet(changes, "order_id")
+    intact = KeySet(stage(known.join(changes, "order_id", "anti")), "order_id")
+
+    new = union_all(intact.others(rebuilt))
+    touched = union_all([changed.join(before), new]).withColumn(MONTH, key_to_month())
+    if months := months_of(touched):
+        staying, moved = changed.others(stored.where(F.col(MONTH).isin(months)))
+        warehouse.replace_months(fact, union_all([moved, new]), months, staying)
     return months
 
 
@@ -60,7 +70,7 @@ def roll_up_again(warehouse: Warehouse, feeds: CleanFeeds, orders: DataFrame) ->
         return
     stored = warehouse.read("fact_line_item")
     hot = hot_keys(stored, "order_id")
-    lines = salted_join(stored, orders, "order_id", hot_left=hot)
+    lines = KeySet(orders, "order_id").join(stored, hot)
     rebuilt = order_fact(lines, FeedsOfOrders(feeds, orders), warehouse.read("dim_campaign"), hot)
     months = revise_orders(warehouse, "fact_orders", orders, rebuilt)
     if months and warehouse.has("fact_campaigns"):

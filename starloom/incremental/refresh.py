@@ -13,11 +13,13 @@ from starloom.functions.money import TOTAL
 from starloom.functions.text import trimmed_or_null
 from starloom.incremental.members import merge_members, merge_versions
 from starloom.incremental.orders import FeedsOfOrders, revise_orders, roll_up_again
+from starloom.operators.key_sets import KeySet
 from starloom.operators.matching import union_all
 from starloom.operators.skew import salted_join
 from starloom.plans.dimensions import VERSIONED_FEEDS, campaign_dimension, product_dimension
-from starloom.plans.lines import assigned_orders, clean_line_source
+from starloom.plans.lines import clean_line_source
 from starloom.plans.warehouse import Warehouse, orders_by_member
+from starloom.sources.raw import FILE_ORDER
 from starloom.sources.tables import stage
 
 _ORDER_FEEDS = (
@@ -52,7 +54,9 @@ def apply_deliveries(warehouse: Warehouse, feeds: CleanFeeds, arrived: RawFeeds)
     amounts = warehouse.read("fact_orders").groupBy("order_id")
     amounts = amounts.agg(F.sum("order_amount").cast(TOTAL).alias("earlier_amount"))
 
-    merges = [partial(_merge_history, warehouse, feeds, arrived, m) for m in VERSIONED_FEEDS]
+    assigned = stage(feeds.clean("order_merchants").drop(*FILE_ORDER))
+    merge_history = partial(_merge_history, warehouse, feeds, arrived, assigned)
+    merges = [partial(merge_history, member) for member in VERSIONED_FEEDS]
     affected = run_together(warehouse.spark, [*merges, partial(_merge_campaigns, warehouse, feeds)])
     affected.append(_orders_naming(feeds, "line_products", arrived.clean("products"), "product_id"))
     # Raw rows count, because one that is an issue can still displace an order's assignment.
@@ -60,7 +64,7 @@ def apply_deliveries(warehouse: Warehouse, feeds: CleanFeeds, arrived: RawFeeds)
     affected += [arrived.raw(feed).select(named) for feed in _ORDER_FEEDS]
     orders = stage(union_all(rows.select("order_id") for rows in affected).dropna().distinct())
 
-    source = stage(clean_line_source(FeedsOfOrders(feeds, orders)))
+    source = stage(clean_line_source(FeedsOfOrders(feeds, orders, order_merchants=assigned)))
     _merge_products(warehouse, feeds, orders, source)
     lines = warehouse.build("fact_line_item", feeds, source)
     revise_orders(warehouse, "fact_line_item", orders, lines)
@@ -71,18 +75,19 @@ def apply_deliveries(warehouse: Warehouse, feeds: CleanFeeds, arrived: RawFeeds)
 
 
 def _merge_history(
-    warehouse: Warehouse, feeds: CleanFeeds, arrived: CleanFeeds, member: str
+    warehouse: Warehouse, feeds: CleanFeeds, arrived: CleanFeeds, assigned: DataFrame, member: str
 ) -> DataFrame:
     """Merge a versioned dimension, and return the order rows that may point at a new version."""
     versions, member_id = arrived.clean(VERSIONED_FEEDS[member]), f"{member}_id"
     if member == "user":
         changed = merge_versions(warehouse, member, versions, arrived.clean("orders"))
-        orders, hot = feeds.clean("orders"), feeds.hot("orders", member_id)
+        key = member_id
     else:
-        changed = merge_versions(warehouse, member, versions)
-        orders, hot = assigned_orders(feeds, "inner"), feeds.hot("order_merchants", member_id)
-    of_changed = salted_join(orders, changed, member_id, hot_left=hot)
-    return of_changed.where("transaction_date >= changed_from")
+        members = KeySet(merge_versions(warehouse, member, versions), member_id)
+        of_members = members.join(assigned, feeds.hot("order_merchants", member_id))
+        changed, key = stage(of_members.select("order_id", "changed_from")), "order_id"
+    orders = KeySet(changed, key).join(feeds.clean("orders"), feeds.hot("orders", key))
+    return orders.where("transaction_date >= changed_from")
 
 
 def _merge_campaigns(warehouse: Warehouse, feeds: CleanFeeds) -> DataFrame:

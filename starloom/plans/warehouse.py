@@ -96,14 +96,19 @@ class Warehouse:
             declared = with_row_keys(_in_months(rows, FACTS[table]), key_column(table))
         return self._add_load(table, declared, kept=[], load=load)
 
-    def replace_months(self, fact: str, rows: DataFrame, months: Collection[int]) -> None:
-        """Let `rows` be all that the given months hold; those that come with a key keep it."""
+    def replace_months(
+        self, fact: str, rows: DataFrame, months: Collection[int], staying: DataFrame | None = None
+    ) -> None:
+        """Let `rows` be all that the given months hold; those that come with a key keep it.
+
+        `staying` adds rows read from these months. They lie by month and are copied unshuffled.
+        """
         key, endings = key_column(fact), tuple(f"/{MONTH}={month}" for month in months)
         complete = union_all([self.read(fact).limit(0), rows])
         monthly = _in_months(complete, f"{key} long, {FACTS[fact]}")
         keyed = with_row_keys(monthly, key, above=self.largest_key(fact))
         kept = [folder for folder in self._folders[fact] if not folder.endswith(endings)]
-        self._add_load(fact, keyed, kept)
+        self._add_load(fact, keyed if staying is None else keyed.unionByName(staying), kept)
 
     def append(self, dimension: str, members: DataFrame) -> None:
         """Add members to a dimension; the attributes that they lack are null."""
@@ -219,13 +224,19 @@ def check_references(
 
 
 def orders_by_member(warehouse: Warehouse) -> DataFrame:
-    """The stored order fact with each key replaced by the id and version that it points at."""
+    """The stored order fact with each key replaced by the id and version that it points at.
+
+    The fact holds ids and versions too. Their distinct values are compared with each dimension,
+    and the fact's rows are joined with it only if any of them differ.
+    """
     orders = stored = warehouse.read("fact_orders")
     for member in (*VERSIONED_FEEDS, "campaign"):
         key, names = f"{member}_key", [f"{member}_id", f"{member}_version"]
         members = warehouse.read(f"dim_{member}").withColumnRenamed("version_no", names[1])
         members = members.select(key, *(name for name in names if name in members.columns))
-        orders = salted_join(orders.drop(*names), members, key, "left", hot_keys(stored, key))
+        named = stored.select(members.columns).distinct()
+        if named.join(members, members.columns, "anti").count():
+            orders = salted_join(orders.drop(*names), members, key, "left", hot_keys(stored, key))
     return orders.select(*(c for c in stored.columns if c == "date_key" or not c.endswith("_key")))
 
 

@@ -12,11 +12,13 @@ from starloom.incremental.merchants import (
     find_orders_to_rekey,
     upsert_order_merchants,
 )
+from starloom.incremental.orders import revise_orders
 from starloom.incremental.refresh import refresh_incrementally
 from starloom.incremental.users import merge_user_versions
 from starloom.plans.schemas import key_column
-from starloom.plans.warehouse import Warehouse, build_dim_merchant
+from starloom.plans.warehouse import Warehouse, build_dim_merchant, orders_by_member
 from starloom.sources.batches import UpsertTable
+from starloom.sources.tables import stage
 from tests.support import assert_rows, bag, deliver, files_below, read_raw_table, specified
 
 SPECIFICATIONS = {
@@ -120,6 +122,45 @@ def test_an_incremental_refresh_ends_where_a_full_one_would(spark, feeds_dir, ea
     assert files_below(folder) == files
 
 
+def shuffled_records(spark, group):
+    """How many records the jobs of a job group wrote to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {n for job in jobs for n in job.stageIds if tracker.getStageInfo(n)}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+def test_revising_orders_leaves_the_others_unshuffled(spark, warehouse_dir, tmp_path):
+    session, fact = spark.newSession(), "fact_line_item"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    line = stage(Warehouse(session, warehouse_dir).read(fact).drop("order_id").limit(1))
+    ids = session.range(20_000).selectExpr("string(id) AS order_id")
+    warehouse = Warehouse(session, tmp_path)
+    warehouse.replace(fact, ids.crossJoin(line).withColumn("quantity", F.lit(1)))
+    before = bag(warehouse.read(fact), "order_id", "quantity", key_column(fact))
+    orders = stage(session.sql("VALUES ('0'), ('1'), ('2'), ('new') AS t(order_id)"))
+    rebuilt = session.sql("VALUES ('1', 1), ('2', 5), ('new', 7) AS t(order_id, quantity)")
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "revision")
+    try:
+        revise_orders(warehouse, fact, orders, rebuilt.crossJoin(line.drop("quantity")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < shuffled_records(spark, "revision") < 2000
+    after = bag(warehouse.read(fact), "order_id", "quantity", key_column(fact))
+    assert sorted(row[:2] for row in (before - after).elements()) == [("0", 1), ("2", 1)]
+    assert sorted(row[:2] for row in (after - before).elements()) == [("2", 5), ("new", 7)]
+
+
+def test_orders_are_reported_with_the_members_that_their_keys_name(spark, warehouse_dir, tmp_path):
+    warehouse = Warehouse(spark, shutil.copytree(warehouse_dir, tmp_path / "copy"))
+    renamed = F.concat("staff_id", F.lit("-x")).alias("staff_id")
+    warehouse.replace("dim_staff", warehouse.read("dim_staff").withColumn("staff_id", renamed))
+    expected = warehouse.read("fact_orders").select("order_id", "user_id", renamed)
+    assert_rows(orders_by_member(warehouse), expected.toArrow())
+
+
 def test_a_late_assignment_file_takes_its_place_by_name(spark, tmp_path):
     assignments = AssignmentTable(spark, str(tmp_path / "table"))
     for file, merchant in [("b", "M2"), ("c", "M2"), ("a", "M1"), ("a", "M1")]:
