@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 MONTH = "month_key"
 CURRENT_CONTENTS = "contents=current"
 
+# Ids make up most of every table, and Snappy, the default, hardly shortens them.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 # RFC 4180 quoting; padding is data and a null is an empty field.
 CSV_OPTIONS = {
     "header": True,
@@ -117,7 +120,7 @@ def _counted(rows: DataFrame, is_issue: Column | None = None) -> tuple[DataFrame
 
 
 def _options(file_format: str) -> dict:
-    return CSV_OPTIONS if file_format == "csv" else {}
+    return CSV_OPTIONS if file_format == "csv" else PARQUET_OPTIONS
 
 
 def _writer(

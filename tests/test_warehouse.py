@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -16,7 +17,7 @@ from starloom.plans.refresh import Refresh, warehouse_full_refresh
 from starloom.plans.staging import Staging
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.ad_hoc import query_warehouse
-from starloom.sources.tables import by_month, write_months
+from starloom.sources.tables import by_month, stage, write_months
 from tests.support import assert_rows, bag, deliver, files_below, run_ahead, specified
 
 STAR_REPORTS = [
@@ -57,6 +58,13 @@ def test_a_refresh_stores_and_counts_every_layer(spark, refresh, feeds_dir):
     assert issues == set(bag(specified(feeds_dir, "feed_quality_metrics"), "feed", "issue_rows"))
 
 
+@pytest.mark.parametrize("layer", ["cleaned", "staging", "warehouse"])
+def test_every_layer_is_stored_with_zstd(warehouse_dir, layer):
+    files = Path(warehouse_dir, layer).rglob("*.parquet")
+    footers = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_keys_point_at_the_members_that_the_facts_name(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     lines, orders = (warehouse.read(fact).toArrow() for fact in ("fact_line_item", "fact_orders"))
