@@ -17,7 +17,7 @@ from starloom.plans.refresh import Refresh, warehouse_full_refresh
 from starloom.plans.staging import Staging
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.ad_hoc import query_warehouse
-from starloom.sources.tables import by_month, stage, write_months
+from starloom.sources.tables import CSV_OPTIONS, by_month, write_months
 from tests.support import assert_rows, bag, deliver, files_below, run_ahead, specified
 
 STAR_REPORTS = [
@@ -65,6 +65,12 @@ def test_every_layer_is_stored_with_zstd(warehouse_dir, layer):
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
 
 
+def test_a_refresh_exports_all_lines_as_compressed_csv(spark, warehouse_dir):
+    lines = Staging(spark, warehouse_dir).clean("line_source")
+    reader = spark.read.options(**CSV_OPTIONS).schema(lines.schema)
+    assert_rows(reader.csv(f"{warehouse_dir}/exports/line_source/*.csv.gz"), lines.toArrow())
+
+
 def test_keys_point_at_the_members_that_the_facts_name(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     lines, orders = (warehouse.read(fact).toArrow() for fact in ("fact_line_item", "fact_orders"))
