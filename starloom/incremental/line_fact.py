@@ -13,8 +13,8 @@ from starloom.functions.dates import key_to_month, month_key, parse_date
 from starloom.functions.money import total
 from starloom.functions.text import trimmed_or_null
 from starloom.incremental.orders import months_of, roll_up_again
+from starloom.operators.key_sets import KeySet
 from starloom.operators.ordering import surrogate_keys
-from starloom.operators.skew import fits_broadcast
 from starloom.plans.dimensions import late_products, late_users
 from starloom.plans.lines import clean_line_source
 from starloom.plans.schemas import key_column
@@ -70,15 +70,13 @@ def reload_line_months(warehouse: Warehouse, feeds: RawFeeds, arrived: DataFrame
 def _feeds_of_months(feeds: RawFeeds, months: list[int]) -> RawFeeds:
     """The feeds with only the order rows of some months.
 
-    If these orders are few, the lines of all others are dropped at the scan. Otherwise they are
-    paired too, and fall away for lack of a header.
+    The lines and assignments of other orders are dropped at the scan, an order at a time. The few
+    that may get through are paired too, and fall away for lack of a header.
     """
     feeds = feeds.where("orders", month_key(parse_date("transaction_date")).isin(months))
-    wanted = stage(feeds.clean("orders").selectExpr("order_id AS wanted_id"))
-    if fits_broadcast(wanted):
-        is_wanted = trimmed_or_null("order_id") == F.col("wanted_id")
-        for feed in ("line_products", "line_prices"):
-            feeds = feeds.replace(feed, feeds.raw(feed).join(wanted, is_wanted, "left_semi"))
+    wanted = KeySet(stage(feeds.clean("orders").select("order_id")), "order_id")
+    for feed in ("line_products", "line_prices", "order_merchants"):
+        feeds = feeds.replace(feed, wanted.candidates(feeds.raw(feed), trimmed_or_null("order_id")))
     return feeds
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.cleaning.feeds import FEEDS, RawFeeds
-from starloom.incremental.line_fact import reload_fact_months
+from starloom.incremental.line_fact import _feeds_of_months, reload_fact_months
 from starloom.incremental.merchants import (
     AssignmentTable,
     find_orders_to_rekey,
@@ -216,3 +216,16 @@ def test_a_reload_rewrites_only_the_months_that_gain_lines(spark, feeds_dir, tmp
     files_after = files_below(tmp_path)
     reload_fact_months(spark, feeds_dir, tmp_path, first_new_file)
     assert files_below(tmp_path) == files_after
+
+
+def test_a_reload_of_many_orders_drops_other_months_at_the_scan(spark_at_scale, tmp_path):
+    orders = [("f", n, f" o-{n}") for n in range(1000)]
+    days = [f"2022-{n % 10 + 1:02d}-01" for n in range(1000)]
+    deliver(tmp_path, "raw_orders", [(*order, "U", "1", day) for order, day in zip(orders, days)])
+    feeds = ("line_products", "line_prices", "order_merchants")
+    for feed in feeds:
+        deliver(tmp_path, FEEDS[feed].raw_table, [(*order, "1", "1") for order in orders])
+    january = _feeds_of_months(RawFeeds(spark_at_scale, tmp_path), [202201])
+    for feed in feeds:
+        kept = set(bag(january.clean(feed), "order_id"))
+        assert {(f"o-{n}",) for n in range(0, 1000, 10)} <= kept and len(kept) < 200
