@@ -66,7 +66,8 @@ def survive_failed_loads(earlier: RawFeeds, later: RawFeeds) -> DataFrame:
     """Show what readers get after each of four runs, of which the middle two fail.
 
     Run 1 loads the `earlier` feeds. The refresh from the `later` ones dies while writing the users,
-    is resumed and dies while writing the order fact, and is resumed again to its end.
+    is resumed and dies while writing the order fact, and is resumed again to its end. It keeps
+    the cleaned and staged rows of the feeds whose files haven't changed since run 1.
     """
     spark, folder, readings = earlier.spark, output_folder(earlier.spark), []
 
@@ -74,9 +75,9 @@ def survive_failed_loads(earlier: RawFeeds, later: RawFeeds) -> DataFrame:
         totals = star_totals(Warehouse(spark, folder).star())
         readings.append(stage(totals.select(F.lit(len(readings) + 1).alias("after_run"), "*")))
 
-    Refresh(earlier, Warehouse(spark, folder), convert=False).run()
+    Refresh(earlier, Warehouse(spark, folder), convert=False, reuse=True).run()
     read_back()
-    _run_until_failure(later, folder, "dim_user", resume=False)
+    _run_until_failure(later, folder, "dim_user", resume=False, reuse=True)
     read_back()
     _run_until_failure(later, folder, "fact_orders", resume=True)
     read_back()
@@ -85,8 +86,11 @@ def survive_failed_loads(earlier: RawFeeds, later: RawFeeds) -> DataFrame:
     return union_all(readings)
 
 
-def _run_until_failure(feeds: RawFeeds, folder: str, table: str, resume: bool) -> None:
+def _run_until_failure(
+    feeds: RawFeeds, folder: str, table: str, resume: bool, reuse: bool = False
+) -> None:
+    warehouse = FailingWarehouse(feeds.spark, folder, table)
     try:
-        Refresh(feeds, FailingWarehouse(feeds.spark, folder, table), convert=False).run(resume)
+        Refresh(feeds, warehouse, convert=False, reuse=reuse).run(resume)
     except RunStopped as failure:
         log.warning("the refresh of %s failed: %s", folder, failure)

@@ -12,18 +12,19 @@ from starloom.sources.files import create_text, list_names, read_text
 
 @dataclass(frozen=True)
 class StageRecord:
-    """Which run finished a stage, and what it wrote."""
+    """Which run finished a stage, what it wrote and, if it is reusable, how it left its files."""
 
     run: int
     row_count: int
     issue_count: int
+    fingerprint: str | None = None
 
 
 class Journal:
     """One refresh's folder of small files: one per run started and one per stage finished.
 
     A stage is recorded only after its output is complete, so the record, not the presence of
-    files, says what is done. A new refresh starts a new folder and so trusts nothing older.
+    files, says what is done. A new refresh starts a new folder, in which nothing is finished.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, resume: bool = True):
@@ -32,6 +33,7 @@ class Journal:
         number = max(refreshes, default=0) + (0 if resume and refreshes else 1)
         self._name = f"refresh-{number:06d}"
         self._folder = f"{output_dir}/journal/{self._name}"
+        self._folder_before = f"{output_dir}/journal/refresh-{number - 1:06d}"
 
     def load_name(self, run: int) -> str:
         """The name under which a run of this refresh writes dimensions and facts."""
@@ -39,9 +41,11 @@ class Journal:
 
     def finished(self) -> dict[str, StageRecord]:
         """The finished stages by name."""
-        names = [name for name in list_names(self._spark, self._folder) if name.endswith(".json")]
-        texts = {name: read_text(self._spark, f"{self._folder}/{name}") for name in names}
-        return {n.removesuffix(".json"): StageRecord(**json.loads(t)) for n, t in texts.items()}
+        return self._records(self._folder)
+
+    def finished_before(self) -> dict[str, StageRecord]:
+        """The stages that the refresh before this one finished."""
+        return self._records(self._folder_before)
 
     def require_input(self, input_dir: str) -> None:
         """Refuse to carry on a refresh that began on another input folder."""
@@ -59,6 +63,11 @@ class Journal:
         """Record a finished stage."""
         create_text(self._spark, f"{self._folder}/{stage}.json", json.dumps(asdict(record)))
 
+    def _records(self, folder: str) -> dict[str, StageRecord]:
+        names = [name for name in list_names(self._spark, folder) if name.endswith(".json")]
+        texts = {name: read_text(self._spark, f"{folder}/{name}") for name in names}
+        return {n.removesuffix(".json"): StageRecord(**json.loads(t)) for n, t in texts.items()}
+
     def _run_file(self, run: int) -> str:
         return f"{self._folder}/run-{run:06d}"
 

@@ -35,11 +35,11 @@ class Staging(CleanFeeds):
     def clean(self, feed: str) -> DataFrame:
         """A feed's staged rows."""
         reader = self.spark.read.schema(STAGING_TABLES[TABLE_OF_FEED[feed]].columns)
-        return reader.parquet(self._contents(feed))
+        return reader.parquet(self.path(feed))
 
     def has(self, feed: str) -> bool:
         """Whether a feed has been staged."""
-        return exists(self.spark, self._contents(feed))
+        return exists(self.spark, self.path(feed))
 
     def summary(self) -> DataFrame:
         """Each table's number of rows and of distinct ids, read back from storage."""
@@ -49,7 +49,8 @@ class Staging(CleanFeeds):
         }
         return summarise_each("table_name", ids, F.count_distinct("id").alias("distinct_ids"))
 
-    def _contents(self, feed: str) -> str:
+    def path(self, feed: str) -> str:
+        """The folder with a feed's staged rows."""
         return f"{self.folder}/{TABLE_OF_FEED[feed]}/{CURRENT_CONTENTS}"
 
 
