@@ -116,8 +116,17 @@ def line_source(feeds: CleanFeeds) -> DataFrame:
 
 
 def clean_line_source(feeds: CleanFeeds) -> DataFrame:
-    """The rows of `line_source` that are no issue."""
-    return without_issues(line_source(feeds))
+    """The rows of `line_source` that are no issue.
+
+    All of them have an order row, so merchant, staff and campaign are attached to that, and the
+    lines, which are several times as many, go through one join instead of three.
+    """
+    hot = feeds.hot("orders")
+    headers = with_used_campaigns(with_assignment(order_headers(feeds), feeds, hot), feeds, hot)
+    lines = paired_lines(feeds).where("line_amount IS NOT NULL")
+    crowded = hot | feeds.hot("order_campaigns")
+    sold = salted_join(lines, headers, "order_id", "inner", hot_line_orders(feeds), crowded)
+    return sold.selectExpr(*LINE_SOURCE_COLUMNS)
 
 
 def sold_lines(feeds: CleanFeeds) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.operators.skew import fits_broadcast
 from starloom.plans import facts
-from starloom.plans.lines import line_source
+from starloom.plans.lines import clean_line_source, line_source
 from starloom.plans.staging import Staging
 from starloom.plans.star import open_star
 from starloom.plans.warehouse import Warehouse
@@ -52,6 +52,16 @@ def test_the_line_source_shuffles_each_input_once(without_broadcasts, feeds_dir,
     assert plan.count("FileScan") == 5
 
 
+def test_clean_lines_go_through_one_join(without_broadcasts, feeds_dir, plan_of):
+    feeds = RawFeeds(without_broadcasts, feeds_dir)
+    lines = clean_line_source(feeds)
+    plan = plan_of(lines, "formatted")
+    joined = re.findall(r"\(\d+\) SortMergeJoin.*?Input \[\d+\]: (.*?)\n", plan, re.DOTALL)
+    assert len(joined) == 3 and sum("unit_price" in columns for columns in joined) == 1
+    assert exchanges_carrying("order_id", plan) == 4
+    assert_rows(lines, line_source(feeds).where("NOT is_issue").drop("is_issue").toArrow())
+
+
 def test_nothing_is_broadcast_beyond_the_threshold(spark, without_broadcasts, feeds_dir, plan_of):
     lines = open_star(without_broadcasts, feeds_dir).lines("product_type", "merchant_name")
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(lines))
