@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ class FeedsOfOrders(CleanFeeds):
         rows = self._cleaned[feed] if feed in self._cleaned else self._feeds.clean(feed)
         return self._orders.join(rows, self._feeds.hot(feed))
 
+    def values(self, feed: str, columns: Sequence[str]) -> DataFrame:
+        if feed in self._cleaned:
+            return self._cleaned[feed].select(*columns)
+        return self._feeds.values(feed, columns)
+
     def _find_hot(self, feed: str, key: str) -> HotKeys:
         return self._feeds.hot(feed, key) and super()._find_hot(feed, key)
 

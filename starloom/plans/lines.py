@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from starloom.cleaning.feeds import CleanFeeds, RawFeeds
 from starloom.cleaning.jobs import write_cleaned
 from starloom.functions.money import AMOUNT, line_value, total_if
+from starloom.operators.codes import sort_codes
 from starloom.operators.matching import pair_by_position
 from starloom.operators.ordering import number_within
 from starloom.operators.quality import flag_issues, without_issues
-from starloom.operators.skew import HotKeys, hot_keys, salted_join
+from starloom.operators.skew import HotKeys, fits_broadcast, hot_keys, salted_join
 from starloom.plans.schemas import LINE_SOURCE, LINE_SOURCE_COLUMNS
 from starloom.sources.files import output_folder
 from starloom.sources.raw import FILE_ORDER
 from starloom.sources.tables import Written, write_table
 
+_PRODUCT = ["product_id", "product_name"]
+_PRODUCT_CODE = "_product_code"
+
 
 def hot_line_orders(feeds: CleanFeeds) -> HotKeys:
     """The orders with too many product rows or price rows for one task."""
@@ -31,18 +35,29 @@ def line_amount() -> Column:
 def paired_lines(feeds: CleanFeeds) -> DataFrame:
     """Pair each order's products, sorted by id and name, with its prices in file order.
 
-    This is how the warehouse defines a line. Rows left over on either side vanish.
+    This is how the warehouse defines a line. Rows left over on either side vanish. Where many rows
+    share few products, a number stands in for id and name while the rows are shuffled and sorted.
     """
+    products, hot = feeds.clean("line_products"), hot_line_orders(feeds)
+    codes = None
+    if not fits_broadcast(products):
+        codes = sort_codes(feeds.values("line_products", _PRODUCT), _PRODUCT_CODE)
+    if codes is not None:
+        products = products.join(codes, _PRODUCT, "left").drop(*_PRODUCT)
+    # Rows with the same id and name are interchangeable; their place only splits up hot orders.
+    place = F.when(hot.include("order_id"), F.col("row_no"))
     pairs = pair_by_position(
-        # Rows with the same id and name are interchangeable, so their file needn't be shuffled.
-        feeds.clean("line_products").drop("source_file"),
+        products.drop("source_file").withColumn("row_no", place),
         feeds.clean("line_prices"),
         "order_id",
-        order=["product_id", "product_name", *FILE_ORDER],
+        order=[*(_PRODUCT if codes is None else [_PRODUCT_CODE]), *FILE_ORDER],
         position="line_number",
-        hot=hot_line_orders(feeds),
+        hot=hot,
     )
-    lines = pairs.where("has_left AND has_right").drop("has_left", "has_right", "source_file")
+    if codes is not None:
+        pairs = pairs.join(codes, _PRODUCT_CODE, "left")
+    lines = pairs.where("has_left AND has_right")
+    lines = lines.select("order_id", "line_number", *_PRODUCT, "unit_price", "quantity")
     return lines.withColumn("line_amount", line_amount())
 
 

@@ -7,11 +7,11 @@ import pytest
 from starloom.cleaning.feeds import FEEDS, RawFeeds
 from starloom.operators.skew import fits_broadcast
 from starloom.plans import facts
-from starloom.plans.lines import clean_line_source, line_source
+from starloom.plans.lines import clean_line_source, line_source, paired_lines
 from starloom.plans.staging import Staging
 from starloom.plans.star import open_star
 from starloom.plans.warehouse import Warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, deliver
 
 # The JVM interprets a method with more bytes than this instead of compiling it.
 LONGEST_COMPILED_METHOD = 8000
@@ -62,6 +62,32 @@ def test_clean_lines_go_through_one_join(without_broadcasts, feeds_dir, plan_of)
     assert_rows(lines, line_source(feeds).where("NOT is_issue").drop("is_issue").toArrow())
 
 
+@pytest.mark.parametrize("hot_rows", [10**6, 200])
+def test_products_are_paired_as_numbers_that_sort_alike(
+    spark, tmp_path, plan_of, monkeypatch, hot_rows
+):
+    names = ["pin", "Pin", "\uffee", "\U0001f4cc", "Pin b", None]
+    orders = [f"o{n % 40}" if n % 2 else "hot" for n in range(1200)]
+    products = [("f", n, order, f"P{n % 11}", names[n % 7 % 6]) for n, order in enumerate(orders)]
+    deliver(tmp_path, "raw_line_products", products)
+    deliver(tmp_path, "raw_line_prices", [("f", n, o, "1", str(n)) for n, o in enumerate(orders)])
+    session = spark.newSession()
+    session.conf.set("spark.starloom.smallTableBytes", "0")
+    session.conf.set("spark.starloom.hotKeyRows", hot_rows)
+    monkeypatch.setattr("starloom.plans.lines.fits_broadcast", lambda rows: False, raising=False)
+
+    feeds = RawFeeds(session, tmp_path)
+    lines = paired_lines(feeds).drop("unit_price", "line_amount")
+    assert feeds.hot("line_products").values == (["hot"] if hot_rows == 200 else [])
+    assert exchanges_carrying("product_name", plan_of(lines, "formatted")) == 0
+    expected = []
+    for order in set(orders):
+        sold = sorted(row[3:] for row in products if row[2] == order and row[4])
+        quantities = [n for n, other in enumerate(orders) if other == order]
+        expected += [(order, n, *product, quantities[n]) for n, product in enumerate(sold)]
+    assert_rows(lines, expected)
+
+
 def test_nothing_is_broadcast_beyond_the_threshold(spark, without_broadcasts, feeds_dir, plan_of):
     lines = open_star(without_broadcasts, feeds_dir).lines("product_type", "merchant_name")
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(lines))
