@@ -16,7 +16,7 @@ from starloom.functions.dates import key_to_month
 from starloom.operators.matching import union_all
 from starloom.operators.portions import PORTION
 from starloom.operators.quality import conform
-from starloom.operators.skew import hot_keys, salted_join
+from starloom.operators.skew import fits_broadcast, hot_keys, salted_join
 from starloom.plans import dimensions, facts
 from starloom.plans.dimensions import VERSIONED_FEEDS, member_history
 from starloom.plans.lines import clean_line_source, sold_lines
@@ -211,15 +211,27 @@ def check_references(
 ) -> tuple[DataFrame, dict[str, Column]]:
     """A fact's rows, and per key column the condition that its dimension lacks the key.
 
+    A dimension that can't be broadcast is compared with the fact's distinct keys, and the fact's
+    rows meet only the keys that it lacks. Those of a sound star are therefore never shuffled.
+
     Date keys aren't checked: a mistyped year is loaded although the calendar lacks it.
     """
     rows, is_dangling = tables[fact], {}
     for table in DIMENSIONS:
         key = key_column(table)
-        if table != "dim_date" and key in tables[fact].columns:
-            keys = tables[table].selectExpr(key, f"true AS in_{table}").distinct()
-            rows = salted_join(rows, keys, key, "left", hot_keys(tables[fact], key))
-            is_dangling[key] = F.isnull(f"in_{table}")
+        if table == "dim_date" or key not in tables[fact].columns:
+            continue
+        keys, mark = tables[table].select(key).distinct(), f"met_{key}"
+        if fits_broadcast(keys):
+            is_dangling[key] = F.isnull(mark)
+        else:
+            keys = stage(tables[fact].select(key).distinct().join(keys, key, "anti"))
+            if keys.isEmpty():
+                is_dangling[key] = F.lit(False)
+                continue
+            is_dangling[key] = F.isnull(key) | F.isnotnull(mark)
+        marked = keys.withColumn(mark, F.lit(True))
+        rows = salted_join(rows, marked, key, "left", hot_keys(tables[fact], key))
     return rows, is_dangling
 
 

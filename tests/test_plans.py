@@ -10,7 +10,7 @@ from starloom.plans import facts
 from starloom.plans.lines import clean_line_source, line_source, paired_lines
 from starloom.plans.staging import Staging
 from starloom.plans.star import open_star
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import Warehouse, check_references
 from tests.support import assert_rows, deliver
 
 # The JVM interprets a method with more bytes than this instead of compiling it.
@@ -151,3 +151,23 @@ def test_the_order_fact_shuffles_each_input_once(without_broadcasts, warehouse_d
     plan = plan_of(Warehouse(without_broadcasts, warehouse_dir).build("fact_orders", staging))
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
     assert [key for key in keys if "order_id" in key] == ["order_id"] * 4
+
+
+def test_sound_references_are_checked_without_shuffling_the_fact(
+    without_broadcasts, warehouse_dir, plan_of
+):
+    star = Warehouse(without_broadcasts, warehouse_dir).star()
+    rows, is_dangling = check_references(star, "fact_line_item")
+    assert exchanges_carrying("line_amount", plan_of(rows, "formatted")) == 0
+    verdicts = rows.select(*(condition.alias(key) for key, condition in is_dangling.items()))
+    assert_rows(verdicts.distinct(), [(False,) * 4])
+
+
+def test_null_and_unlisted_keys_dangle_and_repeated_members_add_no_row(any_spark):
+    star = {
+        "dim_user": any_spark.sql("VALUES (1L), (1L), (3L), (NULL) t(user_key)"),
+        "fact_orders": any_spark.sql("VALUES (1L), (2L), (2L), (NULL) t(user_key)"),
+    }
+    rows, is_dangling = check_references(star, "fact_orders")
+    checked = rows.select("user_key", is_dangling["user_key"].alias("is_dangling"))
+    assert_rows(checked, [(1, False), (2, True), (2, True), (None, True)])
