@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from starloom.plans.publish import publish_orders_to_database, publish_warehouse_to_database
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.database import TableLoad, default_database, embedded_database, sql_columns
+from starloom.sources.files import CHECKPOINT_SETTING
 from tests.support import assert_rows, deliver, specified
 
 COLUMNS = {"number": "INT", "name": "VARCHAR(3)"}
@@ -18,6 +19,14 @@ def database(spark):
     return embedded_database(spark)
 
 
+@pytest.fixture
+def spark_with_folder_uri(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, f"file://{tmp_path}/shared folder")
+    return session
+
+
 def test_overlong_ids_are_set_aside_and_publishing_again_replaces(spark, database, tmp_path):
     ids = [("o", "u"), ("o", "u"), ("O", "u" * 30), ("o" * 101, "u"), ("p", "u" * 31)]
     rows = [("f", row_no, *pair, "2days", "2022-03-01") for row_no, pair in enumerate(ids)]
@@ -67,3 +76,10 @@ def test_the_star_is_copied_to_the_database_in_the_settings(spark, database, ref
     assert_rows(counts, specified(feeds_dir, "publish_warehouse_to_database"))
     stored = Warehouse(spark, folder).read("fact_orders").toArrow()
     assert_rows(database.read(spark, "fact_orders", ["date_key"]), stored)
+
+
+def test_orders_are_published_when_the_shared_folder_is_a_uri(spark_with_folder_uri, tmp_path):
+    rows = [("f", row_no, "o", "u", "2days", "2022-03-01") for row_no in range(2)]
+    deliver(tmp_path, "raw_orders", rows)
+    assert_rows(publish_orders_to_database(spark_with_folder_uri, tmp_path), [(202203, 2, 1, 4)])
+    assert len(list((tmp_path / "shared folder").rglob("service.properties"))) == 1
