@@ -9,6 +9,8 @@ from starloom.plans.publish import publish_orders_to_database, publish_warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.database import TableLoad, default_database, embedded_database, sql_columns
 from starloom.sources.files import CHECKPOINT_SETTING
+from starloom.sources.raw import RAW_SCHEMAS
+from tests.odd_rows import ODD_ROWS
 from tests.support import assert_rows, deliver, specified
 
 COLUMNS = {"number": "INT", "name": "VARCHAR(3)"}
@@ -83,3 +85,11 @@ def test_orders_are_published_when_the_shared_folder_is_a_uri(spark_with_folder_
     deliver(tmp_path, "raw_orders", rows)
     assert_rows(publish_orders_to_database(spark_with_folder_uri, tmp_path), [(202203, 2, 1, 4)])
     assert len(list((tmp_path / "shared folder").rglob("service.properties"))) == 1
+
+
+def test_the_star_is_published_when_the_shared_folder_is_a_uri(spark_with_folder_uri, tmp_path):
+    for table in RAW_SCHEMAS:
+        deliver(tmp_path, table, ODD_ROWS.get(table, []))
+    counts = publish_warehouse_to_database(spark_with_folder_uri, str(tmp_path)).toArrow()
+    assert_rows(counts, specified(tmp_path, "publish_warehouse_to_database"))
+    assert all(counts["row_count"].to_pylist())
